@@ -1,0 +1,31 @@
+"""All jobs by name. A job is a function ``(spark, data_dir, ...)`` that returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+Job = Callable[..., DataFrame]
+
+JOB_MODULES = (
+    "blotter.plans.warehouse.jobs",
+    "blotter.plans.quality.jobs",
+    "blotter.plans.maintenance.jobs",
+    "blotter.plans.reporting.jobs",
+    "blotter.plans.analysis.jobs",
+    "blotter.plans.learning.jobs",
+    "blotter.streaming.jobs",
+)
+
+
+def all_jobs() -> dict[str, Job]:
+    """The public functions of the job modules."""
+    return {
+        name: member
+        for module in JOB_MODULES
+        for name, member in vars(import_module(module)).items()
+        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
+    }
