@@ -19,12 +19,16 @@ class Notation:
     pattern: str
     data_type: str
 
-    def accepts(self, text: Column) -> Column:
-        """Whether the text is well formed; null for null."""
-        return text.rlike(rf"\A *+(?:{self.pattern}) *+\z")
+    def accepts(self, text: Column, or_blank: bool = False) -> Column:
+        """Whether the text is well formed. Never null."""
+        matches = text.rlike(rf"\A *+(?:{self.pattern}){'?' if or_blank else ''} *+\z")
+        return F.coalesce(matches, F.lit(or_blank))
 
     def convert(self, text: Column) -> Column:
-        """The value of text that is known to be well formed; null for blank text."""
+        """The value of text that is well formed or null.
+
+        Keep other text away from this: Spark raises and catches an error for each such value.
+        """
         return text.try_cast(self.data_type)
 
     def parse(self, text: Column) -> Column:
@@ -33,24 +37,31 @@ class Notation:
 
 
 class MonthFirstDate(Notation):
-    """A notation that starts with ``MM/dd/yyyy`` and must name a day that exists."""
-
-    def accepts(self, text: Column) -> Column:
-        return super().accepts(text) & self.convert(text).isNotNull()
+    """A notation that starts with ``MM/dd/yyyy``."""
 
     def convert(self, text: Column) -> Column:
-        text = F.trim(text)
-        year, month, day = text.substr(7, 4), text.substr(1, 2), text.substr(4, 2)
+        # Casting the reordered text is faster than Spark's date formatter.
+        text = F.ltrim(text)
+        year, month, day = (F.substring(text, *place) for place in ((7, 4), (1, 2), (4, 2)))
         return F.concat_ws("-", year, month, day).try_cast(self.data_type)
 
 
+# The days that every year has: up to the 28th of any month, and the later days of longer months.
+_COMMON_DAY = (
+    "(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])/(?:29|30)"
+    "|(?:0[13578]|1[02])/31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_REAL_DAY = f"(?:{_COMMON_DAY})/(?!0000)[0-9]{{4}}|02/29/(?:{_LEAP_YEAR})"
+_CLOCK_TIME = "(?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M"
+
+# Like 03/07/2021 12:00:00 AM. The time of day is checked and then discarded.
+REPORT_MOMENT = MonthFirstDate(f"(?:{_REAL_DAY}) {_CLOCK_TIME}", "date")
 REPORT_NUMBER = Notation("[0-9]{1,18}", "bigint")
 CODE = Notation("[0-9]{1,4}", "smallint")
 # Up to three digits, from -255 to 255.
 AGE = Notation("-?(?:[0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5])", "smallint")
 COORDINATE = Notation(r"-?[0-9]{1,3}(?:\.[0-9]+)?", "float")
 MEASUREMENT = Notation(r"[0-9]+(?:\.[0-9]+)?", "float")
-# Like 03/07/2021 12:00:00 AM. The time of day is checked and then discarded.
-REPORT_MOMENT = MonthFirstDate(
-    "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} (?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M", "date"
-)

@@ -18,7 +18,7 @@ def blank_to_null(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or all spaces."""
-    return blank_to_null(text).isNull()
+    return F.isnull(text) | (F.trim(text) == "")
 
 
 def fold_code(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). The edge list never grows, long chains shrink geometrically, and
-no node's neighbours are ever gathered in one place.
+salted joins spread out the edges that gather on the centre of a large component.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_salted, salts_in_use, stack, with_group_figures, with_salt
 from blotter.sources.scratch import materialize
 
 
@@ -30,20 +31,22 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge to that end's lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    salted = with_salt(edges, "high")
+    nodes = (
+        stack([salted.select("low", "salt"), edges.toDF("low", "lower")])
+        .groupBy("low")
+        .agg(F.min("lower").alias("lowest"), salts_in_use())
+    )
+    moved = join_salted(salted, nodes, ["low"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = with_group_figures(edges, ["high"], ["low"], {"lowest": F.min("low")})
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

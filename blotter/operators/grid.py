@@ -22,7 +22,8 @@ def touching_cells(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     return (
         rows.withColumn("step_up", F.explode(steps))
         .withColumn("step_right", F.explode(steps))
-        .withColumns({y: F.col(y) + up, x: F.col(x) + right, "is_own_cell": (up == 0) & (right == 0)})
+        .withColumns({y: F.col(y) + up, x: F.col(x) + right})
+        .withColumn("is_own_cell", (up == 0) & (right == 0))
         .drop("step_up", "step_right")
     )
 
@@ -43,7 +44,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, label: str, cell_size: flo
 
     settled = []
     while not settled or not points.isEmpty():
-        cells = {"y": F.floor(F.col("latitude") / cell_size), "x": F.floor(F.col("longitude") / cell_size)}
+        cells = {f"{name}_cell": F.floor(F.col(name) / cell_size) for name in position}
         nearby = touching_cells(sites.withColumns(cells).select(*cells, "site"), list(cells))
         best = materialize(
             points.withColumns(cells)

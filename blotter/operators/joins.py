@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +28,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def with_salt(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Add a ``salt`` that spreads rows evenly and is the same whenever a task is retried."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(unique_key), F.lit(SALTS)).cast("smallint"))
+def with_salt(rows: DataFrame, *identity: str) -> DataFrame:
+    """Add a ``salt`` made from columns that tell a group's rows apart, so a retry repeats it."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("smallint"))
 
 
 def salts_in_use() -> Column:
@@ -45,7 +45,21 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
     group of one row is not repeated at all and the largest are split ``SALTS`` ways.
     """
     copies = groups.withColumn("salt", F.explode("salts")).drop("salts")
-    return join_null_safe(rows, copies, [*keys, "salt"]).drop("salt")
+    return join_null_safe(rows, never_broadcast(copies), [*keys, "salt"]).drop("salt")
+
+
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], figures: Mapping[str, Column]
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window but with large groups spread out."""
+    salted = with_salt(rows, *identity)
+    named = (figure.alias(name) for name, figure in figures.items())
+    return join_salted(salted, salted.groupBy(*keys).agg(*named, salts_in_use()), keys)
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Ask for a shuffle join. Spark sizes exploded rows as if they had not been multiplied."""
+    return exploded.hint("merge")
 
 
 def range_lookup(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_salted, salts_in_use, with_salt
+from blotter.operators.joins import join_salted, salts_in_use, with_group_figures, with_salt
 from blotter.operators.ranking import count_histogram, top_with_ties
 from blotter.operators.totals import aggregate_levels
 from blotter.plans.reporting.measures import Filters, counts
@@ -123,20 +123,14 @@ def repeat_history(facts: DataFrame, lookback_days: int = 365) -> DataFrame:
 
 def double_reports(facts: DataFrame) -> DataFrame:
     """The facts that share their incident with another, each with its group's first key."""
-    rows = with_salt(facts.dropna(subset="rounded_street"), "crime_key")
-    groups = (
-        rows.groupBy(*INCIDENT)
-        .agg(
-            F.min("crime_key").alias("first_key"),
-            F.count("*").alias("group_size"),
-            (F.min("status") != F.max("status")).alias("statuses_differ"),
-            salts_in_use(),
-        )
-        .filter(F.col("group_size") > 1)
-    )
-    return join_salted(rows, groups, INCIDENT).select(
-        "crime_key", "first_key", "group_size", "statuses_differ"
-    )
+    figures = {
+        "first_key": F.min("crime_key"),
+        "group_size": F.count("*"),
+        "statuses_differ": F.min("status") != F.max("status"),
+    }
+    addressed = facts.dropna(subset="rounded_street")
+    grouped = with_group_figures(addressed, INCIDENT, ["crime_key"], figures)
+    return grouped.filter(F.col("group_size") > 1).select("crime_key", *figures)
 
 
 def _with_address() -> Filters:

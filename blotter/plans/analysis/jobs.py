@@ -41,7 +41,8 @@ def approx_frequent_addresses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, one_in: int = 1000
 ) -> DataFrame:
     """Find the few addresses that each hold a noticeable share of all reports."""
-    return addresses.frequent_addresses(Workspace(spark, data_dir, store_dir).facts(*ADDRESS), one_in)
+    facts = Workspace(spark, data_dir, store_dir).facts(*ADDRESS)
+    return addresses.frequent_addresses(facts, one_in)
 
 
 def repeat_address_history(

@@ -6,17 +6,24 @@ joins on cell numbers, so a crowded corner costs no more than an empty one.
 
 from __future__ import annotations
 
-import json
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.graph import with_component
 from blotter.operators.grid import touching_cells
-from blotter.operators.joins import join_salted, salts_in_use, with_salt
+from blotter.operators.joins import (
+    join_salted,
+    never_broadcast,
+    salts_in_use,
+    with_group_figures,
+    with_salt,
+)
 from blotter.operators.sequences import with_session_start
-from blotter.plans.reporting.model import in_model_period
+from blotter.plans.reporting.model import COORDINATES, in_model_period
 from blotter.plans.warehouse.fact import is_arrest
+from blotter.sources.constants import small_table
 from blotter.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 256
@@ -73,16 +80,14 @@ def hotspot_regions(cells: DataFrame, times_the_mean: int = 2) -> DataFrame:
         .select(*place, "crimes", F.struct(*place).alias("cell"))
     )
     around = touching_cells(hot.select(*place, F.col("cell").alias("neighbour")), CELL)
-    members = with_component(hot, "cell", hot.join(around, place).select("cell", "neighbour"))
-    regions = members.groupBy("component").agg(
-        F.count("*").alias("region_cells"), F.sum("crimes").alias("region_crimes")
-    )
-    return members.join(regions, "component").select(
+    links = hot.join(never_broadcast(around), place).select("cell", "neighbour")
+    figures = {"region_cells": F.count("*"), "region_crimes": F.sum("crimes")}
+    members = with_component(hot, "cell", links)
+    return with_group_figures(members, ["component"], ["cell"], figures).select(
         *place,
         F.col("component.cell_y").alias("region_y"),
         F.col("component.cell_x").alias("region_x"),
-        "region_cells",
-        "region_crimes",
+        *figures,
     )
 
 
@@ -108,59 +113,57 @@ def crime_series(facts: DataFrame, max_days: int = 3) -> DataFrame:
         .filter(~F.col("is_own_cell"))
         .withColumn("report_date", F.explode(soon_after))
     )
-    members = with_component(days, "run", days.join(reach, cell_day).select("run", "neighbour"))
+    links = days.join(never_broadcast(reach), cell_day).select("run", "neighbour")
     figures = {
         "series_id": F.min("first_key"),
         "series_size": F.sum("facts"),
         "first_date": F.min("report_date"),
         "last_date": F.max("report_date"),
     }
-    series = (
-        members.groupBy("component")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .filter(F.col("series_size") > 1)
-    )
-    in_series = members.join(series, "component")
+    members = with_component(days, "run", links)
+    series = with_group_figures(members, ["component"], cell_day, figures)
+    in_series = series.filter(F.col("series_size") > 1)
     return join_salted(rows, in_series, cell_day).select("crime_key", *figures)
 
 
+class Centre(NamedTuple):
+    latitude: float
+    longitude: float
+    crimes: int
+
+
 def patrol_centres(facts: DataFrame, iterations: int = 10) -> DataFrame:
     """K-means over located facts with an ``area``, starting from the mean position of each area.
 
     Only the centres travel between iterations: one per area, so 10,000 at most.
     """
-    position = ("latitude", "longitude")
-    points = materialize(
-        located(facts).groupBy("area", *(F.col(n).cast("double").alias(n) for n in position)).count()
-    )
+    position = [F.col(name).cast("double").alias(name) for name in COORDINATES]
+    points = materialize(located(facts).groupBy("area", *position).count())
 
-    def means(group: Column) -> dict:
+    def means(rows: DataFrame, group: str) -> dict[str | int, Centre]:
         weight = F.col("count")
-        centres = points.groupBy(group.alias("centre")).agg(
-            *(F.sum(F.col(name) * weight) / F.sum(weight) for name in position), F.sum(weight)
+        centres = rows.groupBy(group).agg(
+            *(F.sum(F.col(name) * weight) / F.sum(weight) for name in COORDINATES), F.sum(weight)
         )
-        return {centre: figures for centre, *figures in centres.dropna().collect()}
+        return {key: Centre(*figures) for key, *figures in centres.collect()}
 
-    start = means(F.col("area"))
-    names = sorted(start)
-    centres = [start[name] for name in names]
+    start = means(points.dropna(subset="area"), "area")
+    areas = sorted(start)
+    centres = [start[area] for area in areas]
     for _ in range(iterations if centres else 0):
-        moved = means(_nearest_centre(centres))
-        centres = [moved.get(index, [*old[:2], 0]) for index, old in enumerate(centres)]
-    return facts.sparkSession.createDataFrame(
-        [(name, *centre) for name, centre in zip(names, centres)],
+        moved = means(_with_nearest_centre(points, centres), "centre")
+        centres = [moved.get(i, old._replace(crimes=0)) for i, old in enumerate(centres)]
+    return small_table(
+        facts.sparkSession,
+        [(area, *centre) for area, centre in zip(areas, centres)],
         "start_area string, latitude double, longitude double, crimes bigint",
     )
 
 
-def _nearest_centre(centres: list[list[float]]) -> Column:
-    """The index of the centre nearest to a point; the lowest one in a tie."""
-
-    def standing(centre: Column, index: Column) -> Column:
-        north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
-        return F.struct((north * north + east * east).alias("distance"), index.alias("index"))
-
-    # One array constant keeps the generated code the same for any centres.
-    positions = json.dumps([centre[:2] for centre in centres])
-    listed = F.from_json(F.lit(positions), "array<array<double>>")
-    return F.array_min(F.transform(listed, standing))["index"]
+def _with_nearest_centre(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the index of the nearest ``centre``; the lowest one in a tie."""
+    # Spelt out, the distances are compiled. A lambda over an array of centres is interpreted.
+    offsets = ((f"(latitude - {y!r}D)", f"(longitude - {x!r}D)") for y, x, _ in centres)
+    squared = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return points.withColumn("distances", F.expr(f"array({squared})")).withColumn("centre", nearest)

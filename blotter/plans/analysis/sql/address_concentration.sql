@@ -2,7 +2,8 @@
 -- uses: crime_star
 WITH addresses AS (
     SELECT report_year, violent, count(*) AS n, sum(count(*)) OVER crimes AS total,
-        sum(count(*)) OVER (crimes ORDER BY count(*) DESC ROWS UNBOUNDED PRECEDING) - n AS held_before
+        sum(count(*)) OVER (crimes ORDER BY count(*) DESC ROWS UNBOUNDED PRECEDING) - n
+            AS held_before
     FROM crime_star
     WHERE rounded_street IS NOT NULL
     GROUP BY report_year, violent, district, rounded_street

@@ -15,6 +15,7 @@ judged AS (
         AND own.report_date >= (SELECT min(report_date) + 28 FROM refresh_report_model)
     GROUP BY own.district, own.report_date, own.crimes
 )
-SELECT district, report_date, crimes, total / 28 AS baseline_mean, sqrt(spread) / 28 AS baseline_stddev
+SELECT district, report_date, crimes,
+    total / 28 AS baseline_mean, sqrt(spread) / 28 AS baseline_stddev
 FROM judged
 WHERE (28 * crimes - total) * abs(28 * crimes - total) > 9 * spread

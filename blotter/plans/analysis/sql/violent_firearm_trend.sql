@@ -3,7 +3,9 @@
 WITH grid AS (
     SELECT area, unnest(months)::DATE AS month_start
     FROM (SELECT DISTINCT area FROM crime_star), (
-        SELECT generate_series(date_trunc('month', min(report_date)), max(report_date), INTERVAL 1 MONTH)
+        SELECT generate_series(
+            date_trunc('month', min(report_date)), max(report_date), INTERVAL 1 MONTH
+        )
         FROM crime_star
     ) AS span(months)
 ),

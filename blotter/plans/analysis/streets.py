@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.operators.graph import with_component
+from blotter.operators.joins import with_group_figures
 from blotter.operators.spelling import one_edit_links
 from blotter.sources.scratch import materialize
 
@@ -30,12 +31,12 @@ def spelling_groups(facts: DataFrame) -> DataFrame:
     )
     links = one_edit_links(names, "name_id", "street_name", ["district", "digits"])
     members = with_component(names, "name_id", links)
-    most_used = F.min(F.struct(-F.col("uses"), "street_name"))["street_name"]
-    groups = (
-        members.groupBy("component")
-        .agg(most_used.alias("proposed_name"), F.count("*").alias("group_names"))
+    figures = {
+        "proposed_name": F.min(F.struct(-F.col("uses"), "street_name"))["street_name"],
+        "group_names": F.count("*"),
+    }
+    return (
+        with_group_figures(members, ["component"], ["name_id"], figures)
         .filter(F.col("group_names") > 1)
-    )
-    return members.join(groups, "component").select(
-        "district", "street_name", "uses", "proposed_name", "group_names"
+        .select("district", "street_name", "uses", *figures)
     )

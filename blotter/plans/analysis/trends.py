@@ -78,7 +78,8 @@ def spikes(
         daily.withColumn("total", F.zeroifnull(F.sum(crimes).over(before)))
         .withColumn("squares", F.zeroifnull(F.sum(crimes * crimes).over(before)))
         .filter(F.col("report_date") >= F.date_add(first_day, baseline_days))
-        .filter((crimes >= min_crimes) & (excess > 0) & (excess * excess > variance * deviations**2))
+        .filter(crimes >= min_crimes)
+        .filter((excess > 0) & (excess * excess > variance * deviations**2))
         .select(
             *daily.columns,
             (total.cast("double") / baseline_days).alias("baseline_mean"),

@@ -47,11 +47,9 @@ def age_quantiles(model: ReportModel) -> DataFrame:
     There are only 255 ages, so their histogram is both smaller than a sketch and exact.
     """
     ages = model.star([*AGE_GROUPING, "victim_age"]).dropna(subset="victim_age")
+    percentiles = (percentile("victim_age", p).alias(f"age_p{p}") for p in (10, 50, 90))
     return (
         cumulative_histogram(ages, AGE_GROUPING, "victim_age")
         .groupBy(*AGE_GROUPING)
-        .agg(
-            F.sum("rows").alias("victims"),
-            *(percentile("victim_age", percent).alias(f"age_p{percent}") for percent in (10, 50, 90)),
-        )
+        .agg(F.sum("rows").alias("victims"), *percentiles)
     )

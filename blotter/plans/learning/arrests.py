@@ -20,7 +20,13 @@ FEATURES = ("main_crime", "weapon", "location_type", "victim_age_group")
 INTERCEPT = "intercept"
 
 # Each level is fitted as if it also had this many reports that turned out as expected.
-PRIOR_REPORTS = {INTERCEPT: 2, "main_crime": 20, "weapon": 200, "location_type": 200, "victim_age_group": 200}
+PRIOR_REPORTS = {
+    INTERCEPT: 2,
+    "main_crime": 20,
+    "weapon": 200,
+    "location_type": 200,
+    "victim_age_group": 200,
+}
 
 # Scores are rounded, and kept away from 0 and 1, by this many decimals.
 SCORE_DECIMALS = 6
@@ -51,7 +57,10 @@ def fit_scorecard(training: DataFrame) -> DataFrame:
 
 
 def score(
-    rows: DataFrame, scorecard: DataFrame, features: Sequence[str] = FEATURES, name: str = "probability"
+    rows: DataFrame,
+    scorecard: DataFrame,
+    features: Sequence[str] = FEATURES,
+    name: str = "probability",
 ) -> DataFrame:
     """Add each row's probability of an arrest. A level that was never seen adds nothing."""
     weights = {f: scorecard.filter(F.col("feature") == f) for f in (INTERCEPT, *features)}
@@ -59,7 +68,7 @@ def score(
 
 
 def evaluate(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Log loss and ROC area of the scorecard, of its crime weights alone and of the overall rate."""
+    """Log loss and ROC area of the scorecard, its crime weights alone, and the overall rate."""
     scorers = {"scorecard": FEATURES, "crime_rate": ["main_crime"], "overall_rate": []}
     cells = rows.groupBy(*FEATURES).agg(
         F.count_if("arrested").alias("hits"), F.count_if(~F.col("arrested")).alias("misses")
@@ -89,6 +98,9 @@ def _with_probability(
 ) -> DataFrame:
     scored = rows.withColumn("points", F.lit(0.0))
     for feature, levels in weights.items():
+        if feature == INTERCEPT:
+            scored = scored.withColumn("points", F.zeroifnull(levels.agg(F.sum("weight")).scalar()))
+            continue
         # Features are four-digit codes or age groups, so none has more than 10,000 levels.
         scored = (
             scored.join(F.broadcast(levels), _level(feature) == F.col("level"), "left")

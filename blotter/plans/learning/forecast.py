@@ -42,7 +42,8 @@ def backtest(model: ReportModel) -> DataFrame:
         every_month(held_from, held_to)
         .join(a_year_later, keys, "left")
         .join(fit_seasons(history), "area", "left")
-        .select(*keys, "crimes", "prior_crimes", forecast_for(F.col("month_start")).alias("forecast"))
+        .withColumn("forecast", forecast_for(F.col("month_start")))
+        .select(*keys, "crimes", "prior_crimes", "forecast")
         .fillna({"prior_crimes": 0})
     )
 
@@ -56,7 +57,7 @@ def fit_seasons(history: DataFrame) -> DataFrame:
     area, season = Window.partitionBy("area"), Window.partitionBy("season")
     area_season = Window.partitionBy("area", "season")
     usual = F.col("usual")
-    city_index = F.coalesce(F.try_divide(F.sum(crimes).over(season), F.sum(usual).over(season)), F.lit(1))
+    city_index = F.try_divide(F.sum(crimes).over(season), F.sum(usual).over(season))
     index = (F.sum(crimes).over(area_season) + F.col("city_index") * SEASON_PRIOR_CRIMES) / (
         F.sum(usual).over(area_season) + SEASON_PRIOR_CRIMES
     )
@@ -64,7 +65,7 @@ def fit_seasons(history: DataFrame) -> DataFrame:
     weight = F.col("weight")
     return (
         history.withColumns({"season": F.month("month_start"), "usual": F.avg(crimes).over(area)})
-        .withColumn("city_index", city_index)
+        .withColumn("city_index", F.coalesce(city_index, F.lit(1.0)))
         .withColumns({"index": index, "weight": F.pow(0.5, age / LEVEL_HALF_LIFE_MONTHS)})
         .groupBy("area")
         .agg(

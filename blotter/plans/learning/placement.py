@@ -13,6 +13,9 @@ from blotter.sources.scratch import materialize
 
 POSITION = ("latitude", "longitude")
 
+# Medians are taken to four decimals, which bounds the histogram of a district.
+STEPS_PER_DEGREE = 10_000.0
+
 # About the width of a district. Another value changes the speed of the search, not its result.
 SEARCH_CELL_DEGREES = 1 / 32
 
@@ -27,16 +30,15 @@ def split_by_year(located: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fit_centres(training: DataFrame) -> DataFrame:
     """Each district's median position, which reports filed under a wrong district hardly move."""
-    # The source gives four decimals, which bounds a district's histogram.
-    values = training.unpivot("district", list(POSITION), "axis", "degrees")
-    above_half = F.min(F.when(F.col("reached") * 2 > F.col("valued"), F.col("degrees")))
-    median = (percentile("degrees", 50).cast("double") + above_half) / 2
+    steps = (F.rint(F.col(name) * STEPS_PER_DEGREE).alias(name) for name in POSITION)
+    values = training.select("district", *steps).unpivot("district", list(POSITION), "axis", "step")
+    above_half = F.min(F.when(F.col("reached") * 2 > F.col("valued"), F.col("step")))
+    median = (percentile("step", 50) + above_half) / 2 / STEPS_PER_DEGREE
     return (
-        cumulative_histogram(values, ["district", "axis"], "degrees")
-        .groupBy("district", "axis")
-        .agg(median.alias("median"))
+        cumulative_histogram(values, ["district", "axis"], "step")
         .groupBy("district")
-        .agg(*(F.max(F.when(F.col("axis") == name, F.col("median"))).alias(name) for name in POSITION))
+        .pivot("axis", list(POSITION))
+        .agg(median)
     )
 
 

@@ -90,17 +90,18 @@ def _k_means(profiles: DataFrame, k: int) -> DataFrame:
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0, predictionCol="group").fit(points)
+        k_means = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0, predictionCol="group")
+        return k_means.fit(points)
 
     fits = map_concurrently(profiles.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     grouped = materialize(best.transform(points).drop("features"))
     for missing in range(k - grouped.select("group").distinct().count()):
-        grouped = _split_off_outlier(grouped, new_group=k + missing)
+        grouped = split_off_outlier(grouped, new_group=k + missing)
     return grouped
 
 
-def _split_off_outlier(grouped: DataFrame, new_group: int) -> DataFrame:
+def split_off_outlier(grouped: DataFrame, new_group: int) -> DataFrame:
     """K-means can leave a group empty. Refill it with the profile that fits its own group worst."""
     assigned = grouped.withColumn("segment", F.col("group"))
     apart = distances(assigned, mean_profiles(assigned)).join(grouped, "district")

@@ -6,6 +6,7 @@ fact is then rewritten once, however many there are. Ledgers keep a request from
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +53,6 @@ def judge_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
 
     # Nested, so that it travels to the executors by value and they need not have this package.
     def replay(batches):
-        import pyarrow as pa
-
         first_key_of = {}
 
         def apply(dim_name, member, edit_id, new_member):
@@ -72,8 +71,8 @@ def judge_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
 
         for batch in batches:
             results = [apply(**row) for row in batch.to_pylist()]
-            for position, name in enumerate(("outcome", "first_key")):
-                batch = batch.append_column(name, pa.array([r[position] for r in results], "string"))
+            for name, values in zip(("outcome", "first_key"), zip(*results)):
+                batch = batch.append_column(name, pa.array(values, pa.string()))
             yield batch
 
     schema = f"{in_order.schema.toDDL()}, outcome string, first_key string"
@@ -132,7 +131,8 @@ def judge_deletes(edits: DataFrame, members: DataFrame, facts: DataFrame) -> Dat
     )
     # There are at most 10,000 crime codes, which bounds the broadcast and each list of fates.
     fated = facts.join(F.broadcast(removals), cascading_key, "left")
-    usage = materialize(key_usage(fated, FOREIGN_KEYS, F.count("*").alias("facts"), by=["removed_at"]))
+    tally = F.count("*").alias("facts")
+    usage = materialize(key_usage(fated, FOREIGN_KEYS, tally, by=["removed_at"]))
     fates = F.collect_list(F.struct("removed_at", "facts")).alias("fates")
     of_all_facts = usage.filter(F.col("dim_name") == CASCADING).agg(fates).scalar()
 

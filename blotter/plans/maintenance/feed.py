@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.parsing import REPORT_NUMBER
 from blotter.functions.text import is_blank
 from blotter.plans.warehouse import staging
 from blotter.plans.warehouse.fact import cleaned
@@ -24,8 +25,7 @@ def is_upsert() -> Column:
 
 def is_usable() -> Column:
     """Whether an update is a valid report, or a withdrawal with a readable report number."""
-    number = F.col("dr_no")
-    readable = ~is_blank(number) & ~staging.is_malformed(number, "dr_no")
+    readable = REPORT_NUMBER.accepts(F.col("dr_no"))
     return F.when(is_upsert(), staging.is_valid()).otherwise(readable)
 
 

@@ -56,13 +56,14 @@ def restatements(facts: DataFrame, updates: DataFrame) -> DataFrame:
     state = F.struct(
         *UPDATE_ORDER, month_start("report_date").alias("month"), is_arrest().alias("arrested")
     )
-    earlier = Window.partitionBy("crime_key").orderBy("delivered_on")
+    by_delivery = Window.partitionBy("crime_key").orderBy("delivered_on")
+    earlier = by_delivery.rowsBetween(Window.unboundedPreceding, -1)
     # The extracts' facts count as a delivery without a date, which sorts first.
     newest = (
         stack([updates, facts])
         .groupBy("crime_key", "delivered_on")
         .agg(F.max(state).alias("state"))
-        .withColumn("before", F.max("state").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("before", F.max("state").over(earlier))
         .filter(F.isnull("before") | (F.col("state") > F.col("before")))
     )
 

@@ -42,13 +42,11 @@ def judge_inserts(
     checked = materialize(rows.select("insert_id", refusal.alias("refusal"), *FACT_COLUMNS))
 
     acceptable = checked.filter(F.isnull("refusal"))
-    # Filtering the facts by the few wanted keys spares a shuffle of all fact keys.
-    taken = facts.select("crime_key").join(acceptable, "crime_key", "left_semi")
-    winners = (
-        acceptable.groupBy("crime_key")
-        .agg(F.min("insert_id").alias("insert_id"))
-        .join(taken, "crime_key", "left_anti")
-        .select("insert_id", F.lit("inserted").alias("success"))
+    first = acceptable.groupBy("crime_key").agg(F.min("insert_id").alias("insert_id"))
+    # When few keys are wanted, filtering the facts by them spares a shuffle of all fact keys.
+    taken = facts.select("crime_key").join(first, "crime_key", "left_semi")
+    winners = first.join(taken, "crime_key", "left_anti").select(
+        "insert_id", F.lit("inserted").alias("success")
     )
     outcome = F.coalesce("refusal", "success", F.lit("duplicate_key")).alias("outcome")
     return checked.join(winners, "insert_id", "left").select("insert_id", outcome, *FACT_COLUMNS)

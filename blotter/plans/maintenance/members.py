@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def add_missing_members(draft: Draft, reports: DataFrame) -> None:
     names = stored_dimensions(draft)
     if names:
         reports = materialize(reports.select("delivered_on", *source_columns(names)))
-        added = map_concurrently(draft.store.spark, lambda name: _extend(draft, name, reports), names)
+        added = map_concurrently(draft.store.spark, partial(_extend, draft, reports), names)
         draft.append(ADDED_MEMBERS_TABLE, stack(added))
 
 
@@ -59,7 +60,7 @@ def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
     return members.join(once, ["dim_name", "member_key"], "left").fillna({"is_new": False})
 
 
-def _extend(draft: Draft, name: str, reports: DataFrame) -> DataFrame:
+def _extend(draft: Draft, reports: DataFrame, name: str) -> DataFrame:
     """Append one dimension's missing members, and return their rows for the ledger."""
     dimension = DIMENSIONS[name]
     stored = draft.read(dimension.table)

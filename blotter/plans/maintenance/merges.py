@@ -42,7 +42,8 @@ def merge_download(store: Store, staged: DataFrame) -> Release:
         return store.current()
     # The download overrules whatever else was applied to the fact, as a rebuild would.
     draft.drop_namespace(LEDGERS)
-    _apply(draft, changes, changes.filter(F.col("difference") != REMOVED).select("crime_key", "new.*"))
+    incoming = changes.filter(F.col("difference") != REMOVED).select("crime_key", "new.*")
+    _apply(draft, changes, incoming)
     reports = clean_reports(staged, _REPORT_COLUMNS)
     add_missing_members(draft, reports.withColumn("delivered_on", F.lit(None).cast("date")))
     return draft.publish()
@@ -66,8 +67,8 @@ def merge_updates(store: Store, updates: DataFrame) -> Release:
             draft.append(APPLIED_UPDATES_TABLE, deciding.select("crime_key", *feed.UPDATE_ORDER))
 
     def quarantine() -> None:
-        unusable = feed.unusable_updates(updates)
-        draft.append(UNUSABLE_UPDATES_TABLE, draft.not_in(UNUSABLE_UPDATES_TABLE, unusable, "update_id"))
+        unusable = draft.not_in(UNUSABLE_UPDATES_TABLE, feed.unusable_updates(updates), "update_id")
+        draft.append(UNUSABLE_UPDATES_TABLE, unusable)
 
     def extend_dimensions() -> None:
         add_missing_members(draft, upserted_reports(updates))

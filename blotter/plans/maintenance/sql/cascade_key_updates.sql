@@ -2,8 +2,10 @@
 -- uses: warehouse_members, fact_members
 WITH RECURSIVE requests AS (
     SELECT row_number() OVER (ORDER BY edit_id) AS step,
-        [dim_name || ':' || coalesce(try_cast(key AS INT)::VARCHAR, key) FOR key IN [old_key, new_key]]
-            AS move
+        [
+            dim_name || ':' || coalesce(try_cast(key AS INT)::VARCHAR, key)
+            FOR key IN [old_key, new_key]
+        ] AS move
     FROM dimension_edits
     WHERE edit_kind = 'rekey' AND regexp_full_match(
         old_key || '>' || new_key,

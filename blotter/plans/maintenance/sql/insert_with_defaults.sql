@@ -39,7 +39,8 @@ checked AS (
 )
 SELECT insert_id,
     coalesce(refusal, if(
-        insert_id = min(insert_id) OVER (PARTITION BY crime_key, refusal), 'inserted', 'duplicate_key'
+        insert_id = min(insert_id) OVER (PARTITION BY crime_key, refusal),
+        'inserted', 'duplicate_key'
     )) AS outcome,
     * EXCLUDE (insert_id, refusal)
 FROM checked

@@ -1,11 +1,11 @@
-"""Jobs that tell the source what is wrong with its extracts."""
+"""Jobs that say what is wrong with the extracts, and whether the warehouse is sound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.quality import raw_checks, repairs
-from blotter.plans.warehouse import staging
+from blotter.plans.warehouse import constraints, dimensions, staging
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE
 from blotter.plans.workspace import Workspace
 from blotter.sources.scratch import materialize
@@ -41,12 +41,25 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes that would be orphans in the seven relationships without the load's repairs."""
+    """Find the codes that would be orphans if the load made no repairs."""
     workspace = Workspace(spark, data_dir)
     staged = workspace.staged(*repairs.ORPHAN_CHECK_COLUMNS)
     return repairs.orphans_before_repair(staged, workspace.district_list())
 
 
+def check_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Test every key and not-null constraint of the stored warehouse, such as after merges."""
+    store = Workspace(spark, data_dir, store_dir).warehouse()
+    return constraints.constraint_report(store.current())
+
+
+def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the labels that the load must choose between, and the codes it cannot place."""
+    workspace = Workspace(spark, data_dir)
+    staged = workspace.staged(*dimensions.source_columns(dimensions.LEARNED_DIMENSIONS))
+    return dimensions.all_findings(staged, workspace.district_list())
+
+
 def audit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per year how many reports each cleaning rule touches, to spot drift in the source."""
     return repairs.repair_counts(staging.stage(Workspace(spark, data_dir).raw_reports()))

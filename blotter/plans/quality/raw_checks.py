@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from blotter.operators.joins import stack
 from blotter.plans.warehouse.dimensions import DESCRIBED_CODES
 from blotter.plans.warehouse.staging import NOTATIONS, is_malformed
 from blotter.schemas import EXTRACT_SCHEMA, REQUIRED_FACT_COLUMNS, STAGED_NAMES
+from blotter.sources.constants import small_table
 from blotter.sources.scratch import materialize
 
 EXTRACTS = ("archive", "recent")
@@ -50,11 +52,9 @@ def column_profile(raw: DataFrame, extracts: Sequence[str] = EXTRACTS) -> DataFr
         .count()
     )
     # These rows count nothing. They keep the columns of an empty extract in the result.
-    every_column = (
-        raw.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(extracts))).alias("extract_name"))
-        .withColumn("column_name", F.explode(F.lit(list(EXTRACT_SCHEMA))))
-    )
+    names = product(extracts, EXTRACT_SCHEMA)
+    every_column = small_table(raw.sparkSession, names, "extract_name string, column_name string")
+    required = [_RAW_NAMES[column] for column in REQUIRED_FACT_COLUMNS]
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
@@ -64,7 +64,7 @@ def column_profile(raw: DataFrame, extracts: Sequence[str] = EXTRACTS) -> DataFr
         stack([values, every_column])
         .groupBy("extract_name", name)
         .agg(
-            name.isin([_RAW_NAMES[column] for column in REQUIRED_FACT_COLUMNS]).alias("is_required"),
+            name.isin(required).alias("is_required"),
             F.zeroifnull(F.sum("count")).alias("row_count"),
             rows_where(value.isNull()).alias("null_values"),
             rows_where(value.isNotNull() & is_blank(value)).alias("blank_values"),

@@ -12,6 +12,7 @@ from blotter.operators.joins import stack
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
 from blotter.plans.warehouse.fact import clean_reports, cleaned
 from blotter.schemas import DIMENSIONS, FOREIGN_KEYS
+from blotter.sources.constants import small_table
 
 # These dimensions are made from the reports. Districts and statuses have lists of their own.
 _DERIVED = ("crime", "sex", "ethnicity", "location_type", "weapon")
@@ -23,15 +24,15 @@ ORPHAN_CHECK_COLUMNS = ("report_date", "district", "status", *source_columns(_DE
 def orphans_before_repair(staged: DataFrame, district_list: DataFrame) -> DataFrame:
     """The staged codes, null included, that have no member in their relationship."""
     reports = clean_reports(staged, staged.columns)
-    statuses = F.explode(F.lit(list(rules.STATUS_KEYS))).alias("status")
     known = {
         "district": district_list,
-        "status": staged.sparkSession.range(1, numPartitions=1).select(statuses),
+        "status": small_table(staged.sparkSession, zip(rules.STATUS_KEYS), "status string"),
         **{name: build_dimension(name, reports) for name in _DERIVED},
     }
     members = stack(
         table.select(
-            F.lit(name).alias("dim_name"), F.col(DIMENSIONS[name].key).cast("string").alias("member")
+            F.lit(name).alias("dim_name"),
+            F.col(DIMENSIONS[name].key).cast("string").alias("member"),
         )
         for name, table in known.items()
     )

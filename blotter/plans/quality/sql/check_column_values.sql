@@ -18,6 +18,9 @@ SELECT extract_name, column_name,
     count(*) FILTER (list_contains(split(malformed_columns, ','), column_name)) AS malformed_values,
     count(DISTINCT text) FILTER (trim(text, ' ') <> '') AS distinct_values,
     max(length(text))::INT AS max_length
-FROM (SELECT unnest(['archive', 'recent']) AS extract_name, column_name FROM (DESCRIBE reports_archive))
+FROM (
+    SELECT unnest(['archive', 'recent']) AS extract_name, column_name
+    FROM (DESCRIBE reports_archive)
+)
 LEFT JOIN cells USING (extract_name, column_name)
 GROUP BY extract_name, column_name

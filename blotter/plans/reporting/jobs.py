@@ -7,13 +7,12 @@ part of the model that it needs from the raw inputs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.reporting import dashboard, measures, reports, selections
 from blotter.plans.reporting.ad_hoc import MeasureQuery
-from blotter.plans.reporting.lookups import as_lookup, with_display_names
+from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup, with_display_names
 from blotter.plans.reporting.model import CRIME_COLUMNS, CRIMES_TABLE, STAR_COLUMNS, ReportModel
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
 from blotter.plans.warehouse.rebuild import Rebuild
@@ -50,6 +49,12 @@ def publish_crime_report(
     return release.read(YEARLY_REPORT_TABLE)
 
 
+def model_lookups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the labels of all seven lookups with their crimes, to fill the report's filters."""
+    labels = (name for names in LOOKUP_COLUMNS.values() for name in names)
+    return reports.lookup_labels(Workspace(spark, data_dir, store_dir).model(*labels))
+
+
 def dim_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Generate the calendar of whole years that all time measures use."""
     return Workspace(spark, data_dir, store_dir).model().calendar()
@@ -76,7 +81,7 @@ def crime_star(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def top_areas_by_year(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, n: int = 5
 ) -> DataFrame:
-    """List each year's areas with most crimes, their arrests and their change on the year before."""
+    """List each year's areas with most crimes, with their arrests and their yearly change."""
     model = Workspace(spark, data_dir, store_dir).model("area", "status")
     return reports.yearly_top_areas(model, n)
 
@@ -196,7 +201,7 @@ def drill_through_top_clusters(
     store = workspace.store
     release = store.publish({DRILL_THROUGH_TABLE: reports.arrests_in_top_clusters(model, n)})
     arrests = release.read(DRILL_THROUGH_TABLE)
-    own_folder = f"top_cluster_arrests/{release.number:08d}-{uuid4().hex[:12]}"
+    own_folder = f"top_cluster_arrests-{release.number:08d}"
     export_csv(arrests, csv_dir or store.folder.path("exports", own_folder))
     return arrests
 

@@ -93,11 +93,11 @@ def _counts_by_status(
 
     # There are six statuses, so this table has at most 36 rows.
     statuses = model.lookups["status"]
-    members = statuses.filter(all_of(tests.values())).agg(F.collect_set(F.struct(*shown)))
-    pairs = statuses.withColumn("members", members.scalar()) if shown else statuses
     if shown:
-        pairs = pairs.withColumn("member", F.explode("members"))
-    seen = pairs.select(
+        members = statuses.filter(all_of(tests.values())).agg(F.collect_set(F.struct(*shown)))
+        statuses = statuses.withColumn("members", members.scalar())
+        statuses = statuses.withColumn("member", F.explode("members"))
+    seen = statuses.select(
         F.col("status").alias("counted_status"),
         *(f"member.{name}" for name in shown),
         *(sees(COUNTS[name]).alias(name) for name in measures),
@@ -131,7 +131,8 @@ def most_common_crime(
     model: ReportModel, by: Sequence[str] = (), where: Filters | None = None
 ) -> DataFrame:
     """Each group's most frequent crime, with its count (``top_crimes``) and the group's."""
-    return leading_description(counts(model, ["crimes"], _plus(by, "crime_description"), where), by)
+    described = list(dict.fromkeys([*by, "crime_description"]))
+    return leading_description(counts(model, ["crimes"], described, where), by)
 
 
 def leading_description(described: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -155,7 +156,7 @@ def leading_description(described: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def card_labels() -> dict[str, Column]:
     """``crimes_label`` and ``arrests_label``: the compact figures of the report's cards."""
-    return {f"{name}_label": compact_count(F.col(name), tiers) for name, tiers in CARD_TIERS.items()}
+    return {f"{name}_label": compact_count(F.col(name), CARD_TIERS[name]) for name in CARD_TIERS}
 
 
 def year_captions(first_year: Column, last_year: Column) -> dict[str, Column]:
@@ -169,7 +170,3 @@ def year_captions(first_year: Column, last_year: Column) -> dict[str, Column]:
         "juvenile_title": text(last_year, " Juvenile Arrests"),
         "trend_title": text("CRIME TREND [", first_year, "-", last_year, "]"),
     }
-
-
-def _plus(columns: Sequence[str], name: str) -> list[str]:
-    return list(dict.fromkeys([*columns, name]))

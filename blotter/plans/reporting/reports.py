@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from blotter import rules
 from blotter.functions.dates import month_and_day
 from blotter.functions.ratios import relative_change
+from blotter.operators.integrity import key_usage
 from blotter.operators.joins import join_null_safe, stack
 from blotter.operators.ranking import rank_within, share_within
 from blotter.operators.totals import aggregate_levels
+from blotter.plans.reporting.lookups import LOOKUP_COLUMNS
 from blotter.plans.reporting.measures import COUNTS, Filters, card_labels, counts, year_over_year
 from blotter.plans.reporting.model import ReportModel
 from blotter.plans.warehouse.fact import is_arrest
+from blotter.schemas import DIMENSIONS, FOREIGN_KEYS
 from blotter.sources.scratch import materialize
 
 YEAR_AREA_SCOPES = {
@@ -115,6 +118,19 @@ def cluster_sizes(model: ReportModel) -> DataFrame:
     )
 
 
+def lookup_labels(model: ReportModel) -> DataFrame:
+    """One row per lookup member and ``attribute``, with its ``label`` and the member's crimes."""
+    labels = stack(
+        model.lookups[name]
+        .withColumn("dim_name", F.lit(name))
+        .withColumn("member", F.col(DIMENSIONS[name].key).cast("string"))
+        .unpivot(["dim_name", "member"], list(attributes), "attribute", "label")
+        for name, attributes in LOOKUP_COLUMNS.items()
+    )
+    usage = key_usage(model.crimes, FOREIGN_KEYS, F.count("*").alias("crimes"))
+    return labels.join(usage, ["dim_name", "member"], "left")
+
+
 def geography_totals(model: ReportModel) -> DataFrame:
     """The four counts per year for every district, area and bureau, and for the city."""
     finest = GEOGRAPHY_LEVELS["district"]

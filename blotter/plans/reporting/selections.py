@@ -39,7 +39,7 @@ def selected_counts(
 
 
 def selection_totals(model: ReportModel, selections: DataFrame) -> DataFrame:
-    """One row per selection: its base counts, and its crimes against the same days a year before."""
+    """Each selection's base counts, and its crimes against the same days a year before."""
     first_day, last_day = F.col("first_day"), F.col("last_day")
     months = F.array_union(
         months_covering(first_day, last_day),

@@ -11,6 +11,7 @@ from blotter.operators.integrity import key_usage, null_violations, primary_key_
 from blotter.operators.joins import stack
 from blotter.plans.warehouse.tables import all_members
 from blotter.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS, REQUIRED_FACT_COLUMNS
+from blotter.sources.constants import small_table
 from blotter.sources.store import Release
 
 
@@ -45,6 +46,20 @@ def violations(release: Release) -> DataFrame:
     )
 
 
+def constraint_report(release: Release) -> DataFrame:
+    """Every constraint with the number of ``rows`` that break it, which is 0 where it holds."""
+    declared = [(FACT_TABLE, "primary_key", "crime_key")]
+    declared += [(FACT_TABLE, "not_null", name) for name in REQUIRED_FACT_COLUMNS]
+    for dimension in DIMENSIONS.values():
+        declared.append((FACT_TABLE, "foreign_key", dimension.fact_column))
+        declared.append((dimension.table, "primary_key", dimension.key))
+        if dimension.label:
+            declared.append((dimension.table, "not_null", dimension.label))
+    schema = "table_name string, rule string, column_name string"
+    every = small_table(release.store.spark, declared, schema)
+    return every.join(violations(release), every.columns, "left").fillna({"rows": 0})
+
+
 def require_none(broken: DataFrame) -> None:
     """Fail with all the rows of a violations table, of which there is one per constraint."""
     problems = [
@@ -58,24 +73,28 @@ def require_none(broken: DataFrame) -> None:
 def table_summary(release: Release) -> DataFrame:
     """For each of the eight tables: its rows, keys, keys that facts use, and load times."""
     facts = release.read(FACT_TABLE)
+    of_fact = facts.agg(F.count("*").alias("row_count")).select(
+        F.lit(FACT_TABLE).alias("table_name"),
+        "row_count",
+        facts.agg(F.count_distinct("crime_key")).scalar().alias("distinct_keys"),
+        F.col("row_count").alias("used_keys"),
+        facts.agg(F.count_distinct("loaded_at")).scalar().alias("load_times"),
+    )
     usage = key_usage(facts, FOREIGN_KEYS, F.count("*").alias("facts"))
     members = all_members(release).join(usage, ["dim_name", "member"], "left")
-    # An empty dimension has no rows to be grouped by, so every name gets a row that counts nothing.
-    names = facts.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(DIMENSIONS))).alias("dim_name")
-    )
-
-    def figures(key: str, used: str) -> list[Column]:
-        return [
+    # These rows count nothing. They keep an empty dimension in the result.
+    names = small_table(facts.sparkSession, zip(DIMENSIONS), "dim_name string")
+    of_dimensions = (
+        stack([members, names])
+        .groupBy(_of_dimension("table").alias("table_name"))
+        .agg(
             F.count("loaded_at").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.count(used).alias("used_keys"),
+            F.count_distinct("member").alias("distinct_keys"),
+            F.count("facts").alias("used_keys"),
             F.count_distinct("loaded_at").alias("load_times"),
-        ]
-
-    of_fact = facts.agg(F.lit(FACT_TABLE).alias("table_name"), *figures("crime_key", "crime_key"))
-    by_table = stack([members, names]).groupBy(_of_dimension("table").alias("table_name"))
-    return of_fact.unionByName(by_table.agg(*figures("member", "facts")))
+        )
+    )
+    return of_fact.unionByName(of_dimensions)
 
 
 def _of_dimension(attribute: str) -> Column:

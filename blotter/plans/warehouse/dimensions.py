@@ -18,6 +18,7 @@ from blotter.operators.dedupe import commonest
 from blotter.operators.joins import stack
 from blotter.plans.warehouse import districts
 from blotter.schemas import DIMENSIONS, FACT_SCHEMA
+from blotter.sources.constants import small_table
 
 # The staged code and description columns from which labels are learned.
 DESCRIBED_CODES = {
@@ -76,10 +77,15 @@ def dimension_findings(
     return stack([_description_findings("area", staged), unplaced])
 
 
+def all_findings(staged: DataFrame, district_list: DataFrame) -> DataFrame:
+    """The findings of all the learned dimensions."""
+    return stack(dimension_findings(name, staged, district_list) for name in LEARNED_DIMENSIONS)
+
+
 def _unknown_member(spark: SparkSession, name: str) -> DataFrame:
     dimension = DIMENSIONS[name]
-    key = F.lit(dimension.unknown).cast(FACT_SCHEMA[dimension.fact_column])
-    return spark.range(1, numPartitions=1).select(key.alias(dimension.key))
+    schema = f"{dimension.key} {FACT_SCHEMA[dimension.fact_column]}"
+    return small_table(spark, [[dimension.unknown]], schema)
 
 
 def _spellings(name: str, reports: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.functions.parsing import CODE, MEASUREMENT
-from blotter.functions.text import blank_to_null, is_blank, title_case
+from blotter.functions.text import blank_to_null, title_case
 from blotter.operators.dedupe import commonest
 from blotter.operators.joins import range_lookup, stack
 
@@ -34,7 +34,7 @@ def type_district_list(listing: DataFrame) -> DataFrame:
 def unconvertible_values(listing: DataFrame) -> DataFrame:
     """The values that ``type_district_list`` loses, by ``repdist`` and ``column_name``."""
     return stack(
-        listing.filter(~is_blank(F.col(name)) & ~notation.accepts(F.col(name))).select(
+        listing.filter(~notation.accepts(F.col(name), or_blank=True)).select(
             "repdist", F.lit(name).alias("column_name"), F.col(name).alias("value")
         )
         for name, notation in _LIST_NOTATIONS.items()
@@ -105,7 +105,7 @@ def block_coverage(reports: DataFrame, district_list: DataFrame) -> DataFrame:
 
 
 def place_districts(districts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Give districts the area and bureau of their block, if exactly one of ``blocks`` holds them."""
+    """Give districts the area and bureau of their block, if exactly one block holds them."""
     holders = F.count("block_start")
     return (
         _in_blocks(districts, blocks)

@@ -7,14 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from blotter.concurrency import map_concurrently
-from blotter.operators.joins import stack
 from blotter.plans.warehouse import constraints, districts, staging, tables
-from blotter.plans.warehouse.dimensions import (
-    LEARNED_DIMENSIONS,
-    build_dimension,
-    dimension_findings,
-    source_columns,
-)
+from blotter.plans.warehouse.dimensions import all_findings, build_dimension, source_columns
 from blotter.plans.warehouse.fact import clean_reports
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.scratch import materialize
@@ -54,8 +48,7 @@ class Rebuild:
             if name == QUARANTINE_TABLE:
                 draft.write(name, staging.refused_rows(self._raw, resolved))
             elif name == FINDINGS_TABLE:
-                findings = (dimension_findings(d, staged, district_list) for d in LEARNED_DIMENSIONS)
-                draft.write(name, stack(findings))
+                draft.write(name, all_findings(staged, district_list))
             else:
                 _write_from_reports(draft, name, reports, district_list)
 

@@ -2,7 +2,8 @@
 SELECT * REPLACE (
     coalesce(district, 0)::SMALLINT AS district,
     nullif(abs(victim_age), 0)::SMALLINT AS victim_age,
-    CASE upper(rtrim(victim_sex, ' ')) WHEN 'M' THEN 'M' WHEN 'F' THEN 'F' ELSE 'X' END AS victim_sex,
+    CASE upper(rtrim(victim_sex, ' ')) WHEN 'M' THEN 'M' WHEN 'F' THEN 'F' ELSE 'X' END
+        AS victim_sex,
     coalesce(nullif(upper(rtrim(victim_ethnicity, ' ')), '-'), 'X') AS victim_ethnicity,
     if(location_type_name IS NULL, 0, coalesce(location_type, 0))::SMALLINT AS location_type,
     if(weapon_name IS NULL, 0, coalesce(weapon, 0))::SMALLINT AS weapon,

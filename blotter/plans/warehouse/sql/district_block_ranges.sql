@@ -9,7 +9,8 @@ WITH blocks AS (
     GROUP BY area, bureau
 ),
 unlisted AS (
-    SELECT district FROM stage_reports ANTI JOIN listed_districts USING (district) WHERE district <> 0
+    SELECT district FROM stage_reports ANTI JOIN listed_districts USING (district)
+    WHERE district <> 0
 )
 SELECT blocks.*, count(DISTINCT district) AS missing_districts, count(district) AS missing_reports
 FROM blocks LEFT JOIN unlisted ON district BETWEEN block_start AND block_end

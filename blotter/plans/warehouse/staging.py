@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.errors import IntegrityError
 from blotter.functions import parsing
-from blotter.functions.logic import any_of, first_match, names_where
+from blotter.functions.logic import all_of, first_match, names_where
 from blotter.functions.text import blank_to_null, is_blank
 from blotter.operators.dedupe import collapse_copies
 from blotter.operators.joins import stack
@@ -47,13 +47,15 @@ def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 def is_malformed(text: Column, column_name: str) -> Column:
     """Whether a value is present but not in its column's notation."""
-    return ~is_blank(text) & ~NOTATIONS[column_name].accepts(text)
+    return ~NOTATIONS[column_name].accepts(text, or_blank=True)
 
 
 def is_valid() -> Column:
     """Whether a raw row has its mandatory values and no malformed one. Never null."""
-    missing = [is_blank(F.col(name)) for name in MANDATORY]
-    return ~any_of(missing + [is_malformed(F.col(name), name) for name in NOTATIONS])
+    return all_of(
+        notation.accepts(F.col(name), or_blank=name not in MANDATORY)
+        for name, notation in NOTATIONS.items()
+    )
 
 
 def invalid_reason() -> Column:
@@ -71,9 +73,10 @@ def staged_columns() -> list[Column]:
     """The columns of a valid raw row, renamed and typed, with blanks as nulls."""
     columns = []
     for name, staged_name in STAGED_NAMES.items():
-        is_typed = name in NOTATIONS and name not in STAGED_AS_TEXT
-        convert = NOTATIONS[name].convert if is_typed else blank_to_null
-        columns.append(convert(F.col(name)).alias(staged_name))
+        value = blank_to_null(F.col(name))
+        if name in NOTATIONS and name not in STAGED_AS_TEXT:
+            value = NOTATIONS[name].convert(value)
+        columns.append(value.alias(staged_name))
     return columns
 
 
@@ -93,9 +96,13 @@ def stage(raw: DataFrame) -> DataFrame:
 
 
 def refused_rows(raw: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The raw rows that are invalid or belong to a conflicting key, with the ``reason``."""
+    """The raw rows that are invalid or belong to a conflicting key, with the ``reason``.
+
+    The conflicting keys are stored first. Spark then broadcasts them if they are few, and
+    otherwise its adaptive join splits a key that has very many rows.
+    """
     conflicts = materialize(resolved.filter("in_conflict").select("crime_key"))
-    number = parsing.REPORT_NUMBER.convert(F.col("dr_no"))
+    number = parsing.REPORT_NUMBER.parse(F.col("dr_no"))
     valid = is_valid()
     invalid = raw.filter(~valid).withColumn("reason", invalid_reason())
     conflicting = (
@@ -113,9 +120,8 @@ def row_balance(raw: DataFrame, resolved: DataFrame, refused: DataFrame) -> Data
     kept = resolved.filter(~F.col("in_conflict")).select(
         F.lit(1).alias("accepted_reports"), (F.col("copies") - 1).alias("surplus_copies")
     )
-    entries = stack(
-        [raw.select(F.lit(1).alias("raw_rows")), kept, refused.select(F.lit(1).alias("refused_rows"))]
-    )
+    received = raw.select(F.lit(1).alias("raw_rows"))
+    entries = stack([received, kept, refused.select(F.lit(1).alias("refused_rows"))])
     return entries.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in entries.columns))
 
 

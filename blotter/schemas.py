@@ -33,6 +33,35 @@ STAGED_NAMES = {
 
 EXTRACT_SCHEMA = dict.fromkeys(STAGED_NAMES, "string")
 
+# The headings of the city's CSV downloads, and the input column that each one is.
+SOURCE_HEADINGS = {
+    "DR_NO": "dr_no",
+    "Date Rptd": "date_rptd",
+    "AREA": "area",
+    "AREA NAME": "area_name",
+    "Rpt Dist No": "rpt_dist_no",
+    "Crm Cd": "crm_cd",
+    "Crm Cd Desc": "crm_cd_desc",
+    "Vict Age": "vict_age",
+    "Vict Sex": "vict_sex",
+    "Vict Descent": "vict_descent",
+    "Premis Cd": "premis_cd",
+    "Premis Desc": "premis_desc",
+    "Weapon Used Cd": "weapon_used_cd",
+    "Weapon Desc": "weapon_desc",
+    "Status": "status_cd",
+    "Status Desc": "status_desc",
+    "LOCATION": "street_location",
+    "Cross Street": "cross_street",
+    "LAT": "lat",
+    "LON": "lon",
+    "REPDIST": "repdist",
+    "PREC": "prec",
+    "BUREAU": "bureau",
+    "Shape__Area": "shape_area",
+    "Shape__Length": "shape_length",
+}
+
 FACT_SCHEMA = {
     "crime_key": "bigint",
     "report_date": "date",

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blotter.functions.text import is_blank
 from blotter.schemas import ddl
+from blotter.sources.constants import small_table
 
 # Quotes inside a quoted field are doubled; backslashes and spaces are ordinary characters.
 DIALECT = {
@@ -33,7 +34,9 @@ def write_split_files(lines: DataFrame, folder: str) -> None:
     A large file becomes many parts, so no task has to write it alone. Parts have no header.
     """
     records = lines.filter(F.col("line_no") != 1).select("file_name", "line_text")
-    records.write.mode("append").partitionBy("file_name").text(folder)
+    # One blank line, which is no record, keeps the folder readable when there is nothing else.
+    filler = small_table(lines.sparkSession, [("none", "")], "file_name string, line_text string")
+    records.union(filler).write.mode("append").partitionBy("file_name").text(folder)
 
 
 def read_split_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -67,6 +70,12 @@ def parse_records(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     return records.select(*lines.columns, "is_good", *fields)
 
 
+def read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Sound CSV files, with a text column for each heading. A wrong number of fields fails."""
+    reader = spark.read.options(**DIALECT, columnPruning=False)
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as CSV files, each with a header."""
     rows.write.options(**DIALECT).csv(folder, header=True)

@@ -27,7 +27,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         matches = self._fs.globStatus(self._locate(pattern)) or ()
-        return sorted(match.getPath().toString()[len(self._root) + 1 :] for match in matches)
+        return [self._name_of(match) for match in matches]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last of the names that match a glob pattern."""
+        matches = self._fs.globStatus(self._locate(pattern))
+        return self._name_of(matches[-1]) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -55,5 +60,8 @@ class Folder:
         self._fs.deleteOnExit(created)
         return self.path(name)
 
+    def _name_of(self, status) -> str:
+        return status.getPath().toString()[len(self._root) + 1 :]
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -7,13 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import SchemaError
-from blotter.schemas import INPUT_SCHEMAS
+from blotter.schemas import INPUT_SCHEMAS, SOURCE_HEADINGS
+from blotter.sources.csv_files import read_as_text
+from blotter.sources.folders import Folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check its columns."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return require_schema(rows, INPUT_SCHEMAS[name], name)
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check its columns.
+
+    The extracts and the district list can also be given just as downloaded, as ``<name>.csv``.
+    """
+    folder, parquet, csv = Folder(spark, data_dir), f"{name}.parquet", f"{name}.csv"
+    if not folder.exists(parquet) and folder.exists(csv):
+        rows = read_as_text(spark, folder.path(csv)).withColumnsRenamed(SOURCE_HEADINGS)
+        return require_schema(rows, INPUT_SCHEMAS[name], name).fillna("")
+    return require_schema(spark.read.parquet(folder.path(parquet)), INPUT_SCHEMAS[name], name)
 
 
 def require_schema(rows: DataFrame, schema: Mapping[str, str], name: str) -> DataFrame:

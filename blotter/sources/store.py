@@ -180,10 +180,10 @@ class Store:
 
     def current(self) -> Release:
         """The latest release; an empty one if nothing is published yet."""
-        manifests = self.folder.find("_releases/*.json")
-        if not manifests:
+        latest = self.folder.find_last("_releases/*.json")
+        if latest is None:
             return Release(self, 0, {}, {})
-        manifest = json.loads(self.folder.read_text(manifests[-1]))
+        manifest = json.loads(self.folder.read_text(latest))
         tables = {name: TableFiles(**table) for name, table in manifest["tables"].items()}
         return Release(self, manifest["number"], tables, manifest["marks"])
 
@@ -198,3 +198,23 @@ class Store:
         draft = self.draft()
         draft.write_all(tables, partition_by)
         return draft.publish()
+
+    def compact(self) -> Release:
+        """Rewrite as one folder each table that appends and merges have spread over several."""
+        current = self.current()
+        spread = {name: table for name, table in current.tables.items() if len(table.folders) > 1}
+        partition_by = {name: table.partition_by for name, table in spread.items()}
+        return self.publish({name: current.read(name) for name in spread}, partition_by)
+
+    def unused_folders(self) -> list[str]:
+        """Table folders that only earlier releases or failed runs hold, for a retention job.
+
+        Folders of the next release are not listed, as a running job may be writing them.
+        """
+        current = self.current()
+        used = {folder for table in current.tables.values() for folder in table.folders}
+        return [
+            self.folder.path(folder)
+            for folder in self.folder.find(f"[!_]*/*/{'[0-9]' * 8}-*")
+            if folder not in used and int(folder.rsplit("/", 1)[1][:8]) <= current.number
+        ]

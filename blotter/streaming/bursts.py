@@ -13,7 +13,7 @@ from blotter.plans.analysis.addresses import ADDRESS
 from blotter.plans.maintenance import feed
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release
-from blotter.streaming.logs import unseen_updates
+from blotter.streaming.logs import append_unseen
 
 BURSTS_TABLE = "feed.address_bursts"
 ADDRESS_UPSERTS_TABLE = "feed_state.address_upserts"
@@ -26,7 +26,9 @@ def find_bursts(upserts: DataFrame) -> DataFrame:
     """All bursts among distinct upserts, including those of a single report."""
     rows = with_salt(upserts.withColumn("day", F.to_date("changed_at")), "update_id")
     days = rows.groupBy(*ADDRESS, "day").agg(
-        F.min("changed_at").alias("day_first"), F.max("changed_at").alias("day_last"), salts_in_use()
+        F.min("changed_at").alias("day_first"),
+        F.max("changed_at").alias("day_last"),
+        salts_in_use(),
     )
     chained = with_session_start(days, ADDRESS, "day_first", "day_last", _max_pause())
     return (
@@ -44,8 +46,7 @@ def find_bursts(upserts: DataFrame) -> DataFrame:
 def update_bursts(draft: Draft, updates: DataFrame) -> None:
     """Redo each touched address from the first stored burst that a new upsert can reach."""
     upserts = feed.clean_updates(updates.filter(feed.is_upsert()), ADDRESS)
-    unseen = unseen_updates(draft, ADDRESS_UPSERTS_TABLE, upserts.dropna(subset="rounded_street"))
-    fresh = draft.append(ADDRESS_UPSERTS_TABLE, unseen)
+    fresh = append_unseen(draft, ADDRESS_UPSERTS_TABLE, upserts.dropna(subset="rounded_street"))
     if BURSTS_TABLE not in draft:
         draft.write(BURSTS_TABLE, find_bursts(fresh), partition_by="last_month")
         return

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.concurrency import map_concurrently
 from blotter.functions.dates import month_number
 from blotter.operators.changes import replace_rows
 from blotter.operators.dedupe import latest_per_key, newer_than
@@ -13,7 +14,7 @@ from blotter.plans.warehouse import staging
 from blotter.schemas import EXTRACT_SCHEMA, FACT_COLUMNS
 from blotter.sources.csv_files import parse_records
 from blotter.sources.scratch import materialize
-from blotter.sources.store import Draft, Release
+from blotter.sources.store import Draft
 
 DOWNLOADED_REPORTS_TABLE = "staging.downloaded_reports"
 REFUSED_RECORDS_TABLE = "quarantine.downloaded_records"
@@ -25,16 +26,17 @@ LATEST_REPORTS_TABLE = "feed.latest_reports"
 LATEST_REPORT_COLUMNS = (*FACT_COLUMNS, "update_id", "changed_at", "withdrawn")
 
 
-def unseen_updates(release: Release, log: str, updates: DataFrame) -> DataFrame:
-    """One copy of each update that the stored ``log`` does not hold yet.
+def append_unseen(draft: Draft, log: str, updates: DataFrame) -> DataFrame:
+    """Append one copy of each update that the table ``log`` does not hold yet, and return those.
 
     Copies are identical down to their delivery date, so older parts of the log are skipped.
     """
-    once = updates.distinct()
-    if log not in release:
-        return once
-    earliest = updates.agg(F.min("delivered_on")).scalar()
-    return once.join(release.read(log).filter(F.col("delivered_on") >= earliest), "update_id", "left_anti")
+    unseen = updates.distinct()
+    if log in draft:
+        earliest = updates.agg(F.min("delivered_on")).scalar()
+        recent = draft.read(log).filter(F.col("delivered_on") >= earliest)
+        unseen = unseen.join(recent, "update_id", "left_anti")
+    return draft.append(log, unseen)
 
 
 def stage_downloads(draft: Draft, lines: DataFrame) -> None:
@@ -43,9 +45,8 @@ def stage_downloads(draft: Draft, lines: DataFrame) -> None:
     is_bad, is_loaded = ~F.col("is_good"), F.isnull("reason")
     reason = F.when(is_bad, "bad_record").when(~staging.is_valid(), staging.invalid_reason())
     # Parsing happens once, and only refused records need their text kept.
-    judged = materialize(
-        records.withColumn("reason", reason).withColumn("line_text", F.when(~is_loaded, F.col("line_text")))
-    )
+    refused_text = F.when(~is_loaded, F.col("line_text"))
+    judged = materialize(records.withColumn("reason", reason).withColumn("line_text", refused_text))
     report_date = F.when(is_loaded, staging.NOTATIONS["date_rptd"].convert(F.col("date_rptd")))
     ledger = judged.groupBy("file_name").agg(
         F.count("*").alias("records"),
@@ -58,7 +59,11 @@ def stage_downloads(draft: Draft, lines: DataFrame) -> None:
     reports = judged.filter(is_loaded).select("file_name", *staging.staged_columns())
     refused = judged.filter(~is_loaded).select("file_name", "reason", "line_text")
     draft.append_all(
-        {DOWNLOADED_REPORTS_TABLE: reports, REFUSED_RECORDS_TABLE: refused, DOWNLOAD_LEDGER_TABLE: ledger}
+        {
+            DOWNLOADED_REPORTS_TABLE: reports,
+            REFUSED_RECORDS_TABLE: refused,
+            DOWNLOAD_LEDGER_TABLE: ledger,
+        }
     )
 
 
@@ -68,7 +73,7 @@ def append_changes(draft: Draft, updates: DataFrame) -> None:
         CHANGE_LOG_TABLE: feed.clean_updates(updates),
         REFUSED_UPDATES_TABLE: feed.unusable_updates(updates),
     }
-    draft.append_all({name: unseen_updates(draft, name, rows) for name, rows in tables.items()})
+    map_concurrently(draft.store.spark, lambda log: append_unseen(draft, log, tables[log]), tables)
 
 
 def upsert_latest(draft: Draft, updates: DataFrame) -> None:

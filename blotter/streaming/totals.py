@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,13 @@ from blotter.operators.joins import stack
 from blotter.operators.ranking import rank_within
 from blotter.operators.sequences import with_neighbours
 from blotter.plans.maintenance import feed
+from blotter.plans.reporting.measures import COUNTS
 from blotter.plans.reporting.model import in_model_period
-from blotter.plans.warehouse.fact import is_arrest, is_firearm, is_juvenile_arrest
+from blotter.plans.warehouse.fact import is_arrest, is_firearm
 from blotter.schemas import DIMENSIONS
+from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release, Store
-from blotter.streaming.logs import unseen_updates
+from blotter.streaming.logs import append_unseen
 
 MONTHLY_TOTALS_TABLE = "feed.monthly_totals"
 AREA_ACTIVITY_TABLE = "feed.daily_area_activity"
@@ -35,38 +39,38 @@ LATE_AFTER_DAYS = 7
 PERIOD_WEEKS = 4
 WITHDRAWN_STATE = 0
 
-_MONTHLY_GROUP = ("month_start", "district")
-
 
 def start_monthly_totals(store: Store, facts: DataFrame) -> None:
     """Store the totals of the facts, and where each report is counted."""
     draft = store.draft()
-    no_update = F.lit(None).cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
     counted = facts.filter(in_model_period()).select(
-        "crime_key", *(no_update[name].alias(name) for name in feed.UPDATE_ORDER), _counted_in()
+        "crime_key",
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("update_id"),
+        _counted_in(),
     )
-    _add_to_monthly_totals(draft, draft.write(COUNTED_REPORTS_TABLE, counted), counted_in=1)
+    _add_to_monthly_totals(draft, draft.write(COUNTED_REPORTS_TABLE, counted), {"counted_in": 1})
     draft.publish()
 
 
 def update_monthly_totals(draft: Draft, updates: DataFrame) -> None:
     """Move each report that has a newer update out of its old group and into its new one."""
     cleaned = feed.clean_updates(updates, ["report_date", "district", "status"])
-    arrived = cleaned.select("crime_key", *feed.UPDATE_ORDER, _counted_in())
-    earlier = draft.read(COUNTED_REPORTS_TABLE)
-    arrived = draft.append(COUNTED_REPORTS_TABLE, _last(arrived))
-    earlier = earlier.join(arrived, "crime_key", "left_semi").withColumn("is_earlier", F.lit(True))
+    states = cleaned.select("crime_key", *feed.UPDATE_ORDER, _counted_in())
+    latest = latest_per_key(states, ["crime_key"], feed.UPDATE_ORDER)
+    known = draft.read(COUNTED_REPORTS_TABLE).withColumn("was_known", F.lit(True))
+    arrived = draft.append(COUNTED_REPORTS_TABLE, latest)
 
     position = F.struct(*feed.UPDATE_ORDER)
-    moves = stack([earlier, arrived]).groupBy("crime_key").agg(
-        F.max_by("counted_in", F.when(F.col("is_earlier"), position)).alias("before"),
-        F.max_by("counted_in", position).alias("after"),
+    moves = (
+        stack([known.join(arrived, "crime_key", "left_semi"), arrived])
+        .groupBy("crime_key")
+        .agg(
+            F.max_by("counted_in", F.when(F.col("was_known"), position)).alias("before"),
+            F.max_by("counted_in", position).alias("after"),
+        )
     )
-    _add_to_monthly_totals(draft, moves, before=-1, after=1)
-
-
-def _last(updates: DataFrame) -> DataFrame:
-    return latest_per_key(updates, ["crime_key"], feed.UPDATE_ORDER)
+    _add_to_monthly_totals(draft, moves, {"before": -1, "after": 1})
 
 
 def _counted_in() -> Column:
@@ -75,18 +79,22 @@ def _counted_in() -> Column:
     return F.when(in_model_period(), group).alias("counted_in")
 
 
-def _add_to_monthly_totals(draft: Draft, reports: DataFrame, **signs: int) -> None:
+def _add_to_monthly_totals(draft: Draft, reports: DataFrame, signs: Mapping[str, int]) -> None:
+    """Count the reports in each of the named ``_counted_in`` columns, with that column's sign."""
     entries = (F.col(name).withField("sign", F.lit(sign)) for name, sign in signs.items())
-    counted = {"crimes": F.lit(True), "arrests": is_arrest(), "juvenile_arrests": is_juvenile_arrest()}
-    amounts = (F.when(test, F.col("sign")).otherwise(0).alias(n) for n, test in counted.items())
-    deltas = reports.select(F.inline(F.array(*entries))).dropna(subset="sign")
-    add_to_totals(draft, MONTHLY_TOTALS_TABLE, deltas.select(*_MONTHLY_GROUP, *amounts), _MONTHLY_GROUP)
+    signed = reports.select(F.inline(F.array(*entries))).dropna(subset="sign")
+    amounts = (
+        F.when(COUNTS[name].condition(), F.col("sign")).otherwise(0).alias(name)
+        for name in ("crimes", "arrests", "juvenile_arrests")
+    )
+    group = ["month_start", "district"]
+    add_to_totals(draft, MONTHLY_TOTALS_TABLE, signed.select(*group, *amounts), group)
 
 
 def update_area_activity(draft: Draft, updates: DataFrame) -> None:
     """Count new upserts by the day of their change and the area of their district."""
     upserts = feed.clean_updates(updates.filter(feed.is_upsert()), ["district", "status", "weapon"])
-    fresh = draft.append(COUNTED_UPSERTS_TABLE, unseen_updates(draft, COUNTED_UPSERTS_TABLE, upserts))
+    fresh = append_unseen(draft, COUNTED_UPSERTS_TABLE, upserts)
     changed_on = F.to_date("changed_at")
     counted = {
         "upserts": F.lit(True),
@@ -108,7 +116,7 @@ def update_leaderboard(draft: Draft, updates: DataFrame, n: int = 5) -> None:
     """Count each report once per sliding period and district, and rank the districts again."""
     upserts = feed.clean_updates(updates.filter(feed.is_upsert()), ["district"])
     monday = week_start("changed_at")
-    periods = F.sequence(F.date_sub(monday, 7 * (PERIOD_WEEKS - 1)), monday, F.expr("interval 7 days"))
+    periods = F.array(*(F.date_sub(monday, 7 * weeks) for weeks in range(PERIOD_WEEKS)))
     reports = (
         upserts.filter(F.col("district") != rules.UNKNOWN_CODE)
         .select(F.explode(periods).alias("period_start"), "district", "crime_key")
@@ -136,13 +144,14 @@ def update_transitions(draft: Draft, updates: DataFrame) -> None:
     states = feed.clean_updates(updates, ["status"]).select(
         "crime_key", *feed.UPDATE_ORDER, "delivered_on", state
     )
-    earlier = draft.read(STATES_TABLE) if STATES_TABLE in draft else states.limit(0)
-    fresh = draft.append(STATES_TABLE, unseen_updates(draft, STATES_TABLE, states))
-    earlier = earlier.join(fresh, "crime_key", "left_semi")
-    histories = stack(
-        [earlier.withColumn("sign", F.explode(F.lit([-1, 1]))), fresh.withColumn("sign", F.lit(1))]
-    ).withColumn("hour", hour_number("changed_at"))
-
+    known = draft.read(STATES_TABLE) if STATES_TABLE in draft else None
+    histories = append_unseen(draft, STATES_TABLE, states).withColumn("sign", F.lit(1))
+    if known is not None:
+        touched = materialize(histories.select("crime_key").distinct())
+        earlier = known.join(touched, "crime_key", "left_semi")
+        histories = stack([histories, earlier.withColumn("sign", F.explode(F.lit([-1, 1])))])
+
+    histories = histories.withColumn("hour", hour_number("changed_at"))
     steps = with_neighbours(
         histories, ["crime_key", "sign"], "hour", feed.UPDATE_ORDER, carry=["state", "changed_at"]
     )
