@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, with its number of rows (``copies``) and whether they differ.
+def collapse_copies(rows: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
+    """One row per key: the ``keep`` columns, its number of ``copies``, and whether they differ.
 
-    The values of a key that is ``in_conflict`` are those of any of its rows. Rows are compared
-    by a 64-bit fingerprint, so columns that the caller does not go on to use stay out of the
-    shuffle. Only rows of the same key are compared: a conflict is missed once in 2**64.
+    The values of a key that is ``in_conflict`` are those of any of its rows. Whole rows are
+    compared, but by a 64-bit fingerprint, so that only the kept columns are shuffled. A row meets
+    only those of its own key, and so a conflict is missed once in 2**64.
     """
     values = [name for name in rows.columns if name != key]
     # The hash skips nulls, so their places are hashed too.
-    fingerprint = F.xxhash64(*values, *map(F.isnull, values))
+    fingerprint = F.xxhash64(*values, *map(F.isnull, values)).alias("fingerprint")
+    # One struct passes through an aggregate nearly twice as fast as twenty columns do.
+    kept = F.struct(*(name for name in keep if name != key)).alias("kept")
     return (
-        rows.withColumn("fingerprint", fingerprint)
+        rows.select(key, fingerprint, kept)
         .groupBy(key)
         .agg(
-            *(F.first(name).alias(name) for name in values),
+            F.first("kept").alias("kept"),
             F.count("*").alias("copies"),
             (F.min("fingerprint") != F.max("fingerprint")).alias("in_conflict"),
         )
+        .select(key, "kept.*", "copies", "in_conflict")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_start, months_covering
@@ -12,10 +12,13 @@ from blotter.sources.scratch import materialize
 
 HORIZON_MONTHS = 12
 
-# In an area's level, a month weighs half as much as the one this many months later.
+# In an area's level, a month's weight halves with each so many months or crimes after it,
+# whichever comes first. Busy areas have little noise to average out, so they follow changes faster.
 LEVEL_HALF_LIFE_MONTHS = 6
+LEVEL_HALF_LIFE_CRIMES = 5000
 
-# An area's own seasons outweigh the city's once a calendar month holds this many of its crimes.
+# An area's seasons lean on the city's, and the city's on none, until a calendar month holds this
+# many crimes.
 SEASON_PRIOR_CRIMES = 1000
 
 
@@ -51,22 +54,28 @@ def backtest(model: ReportModel) -> DataFrame:
 def fit_seasons(history: DataFrame) -> DataFrame:
     """Each area's ``level`` and ``seasons`` (an index per calendar month).
 
-    ``history`` has ``crimes`` for every area and month, so the windows see one row for each.
+    ``history`` has ``crimes`` for every area and month, so the windows see one row for each. A
+    season's index compares its months with the mean of the twelve months around them.
     """
-    crimes = F.col("crimes")
-    area, season = Window.partitionBy("area"), Window.partitionBy("season")
-    area_season = Window.partitionBy("area", "season")
-    usual = F.col("usual")
-    city_index = F.try_divide(F.sum(crimes).over(season), F.sum(usual).over(season))
-    index = (F.sum(crimes).over(area_season) + F.col("city_index") * SEASON_PRIOR_CRIMES) / (
-        F.sum(usual).over(area_season) + SEASON_PRIOR_CRIMES
-    )
+    crimes, usual, weight = F.col("crimes"), F.col("usual"), F.col("weight")
+    area = Window.partitionBy("area")
+    year_around = area.orderBy("month_start").rowsBetween(-6, 5)
+    yearly_mean = F.when(F.count("*").over(year_around) == 12, F.avg(crimes).over(year_around))
+
+    def index(window: WindowSpec, prior: Column) -> Column:
+        seen = F.zeroifnull(F.sum(F.when(usual.isNotNull(), crimes)).over(window))
+        expected = F.zeroifnull(F.sum(usual).over(window))
+        return (seen + prior * SEASON_PRIOR_CRIMES) / (expected + SEASON_PRIOR_CRIMES)
+
     age = F.months_between(F.max("month_start").over(area), "month_start")
-    weight = F.col("weight")
+    halvings_per_month = F.greatest(
+        F.lit(1 / LEVEL_HALF_LIFE_MONTHS), F.avg(crimes).over(area) / LEVEL_HALF_LIFE_CRIMES
+    )
     return (
-        history.withColumns({"season": F.month("month_start"), "usual": F.avg(crimes).over(area)})
-        .withColumn("city_index", F.coalesce(city_index, F.lit(1.0)))
-        .withColumns({"index": index, "weight": F.pow(0.5, age / LEVEL_HALF_LIFE_MONTHS)})
+        history.withColumns({"season": F.month("month_start"), "usual": yearly_mean})
+        .withColumn("weight", F.pow(0.5, age * halvings_per_month))
+        .withColumn("city_index", index(Window.partitionBy("season"), F.lit(1.0)))
+        .withColumn("index", index(Window.partitionBy("area", "season"), F.col("city_index")))
         .groupBy("area")
         .agg(
             F.try_divide(F.sum(weight * crimes), F.sum(weight * F.col("index"))).alias("level"),

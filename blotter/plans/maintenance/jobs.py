@@ -61,8 +61,8 @@ def merge_weekly_extract(
 ) -> DataFrame:
     """Bring the stored fact up to date with the new download by merging only the differences."""
     workspace = Workspace(spark, data_dir, store_dir)
-    goal = stage(workspace.raw_reports(["archive", "refreshed"]))
-    release = merges.merge_download(workspace.warehouse([FACT_TABLE]), goal)
+    refreshed = workspace.raw_reports(["archive", "refreshed"])
+    release = merges.merge_download(workspace.warehouse([FACT_TABLE]), refreshed)
     return release.read(FACT_TABLE).select(*FACT_COLUMNS, LOAD_NO)
 
 
@@ -102,7 +102,9 @@ def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_to_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each crime how long new reports wait until an arrest is recorded."""
     workspace = Workspace(spark, data_dir)
-    return history.arrest_waits(*_facts_and_updates(workspace, "report_date", *history.TRACKED))
+    columns = ("report_date", *history.TRACKED)
+    updates = feed.clean_updates(workspace.input("report_updates"), columns)
+    return history.arrest_waits(workspace.extract_facts("crime_key"), updates)
 
 
 def _facts_and_updates(workspace: Workspace, *columns: str) -> tuple[DataFrame, DataFrame]:

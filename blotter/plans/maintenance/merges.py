@@ -14,17 +14,16 @@ from blotter.operators.changes import REMOVED, differences, replace_rows
 from blotter.operators.dedupe import latest_per_key, newer_than
 from blotter.plans.maintenance import feed
 from blotter.plans.maintenance.members import add_missing_members
-from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.warehouse.dimensions import source_columns
+from blotter.plans.warehouse.fact import stage_and_clean
 from blotter.plans.warehouse.tables import LEDGERS, LOAD_NO, as_stored_facts
-from blotter.schemas import FACT_COLUMNS, FACT_TABLE, STAGED_NAMES
+from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release, Store
 
 APPLIED_UPDATES_TABLE = f"{LEDGERS}.applied_updates"
 UNUSABLE_UPDATES_TABLE = "quarantine.updates"
 
-_REPORT_COLUMNS = tuple(STAGED_NAMES.values())
-
 
 def download_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The reports that were added, removed or changed between two staged downloads."""
@@ -33,18 +32,18 @@ def download_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.select("crime_key", "difference", "changed_columns", report_date)
 
 
-def merge_download(store: Store, staged: DataFrame) -> Release:
-    """Make the stored fact equal to that of the staged reports. Unchanged rows keep their load."""
+def merge_download(store: Store, raw: DataFrame) -> Release:
+    """Make the stored fact equal to that of the raw reports. Unchanged rows keep their load."""
     draft = store.draft()
     stored = draft.read(FACT_TABLE).select(*FACT_COLUMNS)
-    changes = materialize(differences(stored, clean_reports(staged), "crime_key").drop("old"))
+    changes = materialize(differences(stored, stage_and_clean(raw), "crime_key").drop("old"))
     if changes.isEmpty():
         return store.current()
     # The download overrules whatever else was applied to the fact, as a rebuild would.
     draft.drop_namespace(LEDGERS)
     incoming = changes.filter(F.col("difference") != REMOVED).select("crime_key", "new.*")
     _apply(draft, changes, incoming)
-    reports = clean_reports(staged, _REPORT_COLUMNS)
+    reports = stage_and_clean(raw, source_columns(DIMENSIONS))
     add_missing_members(draft, reports.withColumn("delivered_on", F.lit(None).cast("date")))
     return draft.publish()
 
@@ -78,9 +77,9 @@ def merge_updates(store: Store, updates: DataFrame) -> Release:
 
 
 def upserted_reports(updates: DataFrame) -> DataFrame:
-    """Every usable upsert once, superseded or not, cleaned and with its descriptions."""
-    upserts = feed.clean_updates(updates.filter(feed.is_upsert()), _REPORT_COLUMNS)
-    return upserts.dropDuplicates(["update_id"])
+    """The cleaned codes and descriptions of every usable upsert, superseded or not, once each."""
+    upserts = feed.clean_updates(updates.filter(feed.is_upsert()), source_columns(DIMENSIONS))
+    return upserts.distinct()
 
 
 def _apply(draft: Draft, changed: DataFrame, facts: DataFrame) -> None:

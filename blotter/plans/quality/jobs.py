@@ -19,7 +19,7 @@ def quarantine_reports(
     """List every raw row that the load refuses, with the reason, and account for all other rows."""
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
-    resolved = materialize(staging.resolve_keys(raw).select("crime_key", "copies", "in_conflict"))
+    resolved = materialize(staging.resolve_keys(raw, ["crime_key"]))
     refused = draft.write(QUARANTINE_TABLE, staging.refused_rows(raw, resolved))
     staging.require_balance(draft.write(BALANCE_TABLE, staging.row_balance(raw, resolved, refused)))
     return draft.publish().read(QUARANTINE_TABLE)
@@ -62,11 +62,12 @@ def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per year how many reports each cleaning rule touches, to spot drift in the source."""
-    return repairs.repair_counts(staging.stage(Workspace(spark, data_dir).raw_reports()))
+    raw = Workspace(spark, data_dir).raw_reports()
+    return repairs.repair_counts(staging.stage(raw, repairs.REPAIRED_COLUMNS))
 
 
 def area_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports whose stated area is not their district's, under which the model counts them."""
     workspace = Workspace(spark, data_dir)
-    staged = staging.stage(workspace.raw_reports())
+    staged = staging.stage(workspace.raw_reports(), ["report_date", "area_code", "district"])
     return repairs.area_mismatches(staged, workspace.district_list())

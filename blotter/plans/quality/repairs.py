@@ -19,6 +19,15 @@ _DERIVED = ("crime", "sex", "ethnicity", "location_type", "weapon")
 _LETTER_CODES = ("victim_sex", "victim_ethnicity", "status")
 
 ORPHAN_CHECK_COLUMNS = ("report_date", "district", "status", *source_columns(_DERIVED))
+REPAIRED_COLUMNS = (
+    "report_date",
+    "district",
+    "victim_age",
+    "latitude",
+    "longitude",
+    *_LETTER_CODES,
+    *source_columns(["location_type", "weapon"]),
+)
 
 
 def orphans_before_repair(staged: DataFrame, district_list: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from blotter.functions.dates import month_start
 from blotter.functions.labels import band
 from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
-from blotter.plans.warehouse.fact import clean_reports
-from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
+from blotter.plans.warehouse.fact import stage_and_clean
+from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, STAGED_COLUMNS
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Release, Store
 
@@ -87,8 +87,8 @@ class ReportModel:
         return cls(release.read(CRIMES_TABLE), lookups)
 
     @classmethod
-    def from_staged(
-        cls, staged: DataFrame, columns: Sequence[str], district_list: DataFrame | None = None
+    def from_extracts(
+        cls, raw: DataFrame, columns: Sequence[str], district_list: DataFrame | None = None
     ) -> ReportModel:
         """Just the part of the model that has the given columns, without a warehouse.
 
@@ -100,12 +100,12 @@ class ReportModel:
             wanted.add("victim_age")
         # The reports' own status description is not the lookup's column of that name.
         wanted.discard("status_name")
-        reports = materialize(clean_reports(staged, [c for c in staged.columns if c in wanted]))
+        reports = materialize(stage_and_clean(raw, [c for c in STAGED_COLUMNS if c in wanted]))
 
         def lookup(name: str) -> DataFrame:
             return materialize(as_lookup(name, build_dimension(name, reports, district_list)))
 
-        lookups = map_concurrently(staged.sparkSession, lookup, names)
+        lookups = map_concurrently(raw.sparkSession, lookup, names)
         facts = reports.select(*(name for name in FACT_COLUMNS if name in wanted))
         return cls(_model_facts(facts), dict(zip(names, lookups)))
 

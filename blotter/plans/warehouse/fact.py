@@ -12,8 +12,12 @@ from blotter import rules
 from blotter.functions.labels import decode
 from blotter.functions.parsing import COORDINATE
 from blotter.functions.text import collapse_spaces, fold_code, title_case
+from blotter.plans.warehouse.staging import stage
 from blotter.schemas import FACT_COLUMNS
 
+# Codes that count as unknown unless the report also describes them.
+_DESCRIPTIONS = {"location_type": "location_type_name", "weapon": "weapon_name"}
+
 
 def _district(code: Column) -> Column:
     return F.coalesce(code, F.lit(rules.UNKNOWN_CODE).cast("smallint"))
@@ -55,8 +59,8 @@ _CLEANING: dict[str, Callable[[Column], Column]] = {
     "victim_age": _age,
     "victim_sex": _sex,
     "victim_ethnicity": _ethnicity,
-    "location_type": partial(_described_code, description="location_type_name"),
-    "weapon": partial(_described_code, description="weapon_name"),
+    "location_type": partial(_described_code, description=_DESCRIPTIONS["location_type"]),
+    "weapon": partial(_described_code, description=_DESCRIPTIONS["weapon"]),
     "status": _status,
     "rounded_street": _street,
     "cross_street": _street,
@@ -79,6 +83,12 @@ def clean_reports(staged: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> D
     return staged.select(*(cleaned(name).alias(name) for name in columns))
 
 
+def stage_and_clean(raw: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+    """The given columns of the cleaned reports, staging only what they are made from."""
+    descriptions = [_DESCRIPTIONS[name] for name in columns if name in _DESCRIPTIONS]
+    return clean_reports(stage(raw, list(dict.fromkeys([*columns, *descriptions]))), columns)
+
+
 def is_arrest() -> Column:
     """Whether a fact ended in an arrest."""
     return F.col("status") <= rules.LAST_ARREST_STATUS

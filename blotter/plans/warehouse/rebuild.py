@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from blotter.concurrency import map_concurrently
 from blotter.plans.warehouse import constraints, districts, staging, tables
 from blotter.plans.warehouse.dimensions import all_findings, build_dimension, source_columns
-from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.warehouse.fact import clean_reports, stage_and_clean
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release, Store
@@ -71,7 +71,7 @@ def load_tables(
     dimensions = [_DIMENSION_IN[name] for name in names if name != FACT_TABLE]
     fact_columns = FACT_COLUMNS if FACT_TABLE in names else ()
     columns = dict.fromkeys([*fact_columns, *source_columns(dimensions)])
-    reports = clean_reports(staging.stage(raw), list(columns))
+    reports = stage_and_clean(raw, list(columns))
     if dimensions:
         reports = materialize(reports)
     if "district" in dimensions:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from blotter.functions.logic import all_of, first_match, names_where
 from blotter.functions.text import blank_to_null, is_blank
 from blotter.operators.dedupe import collapse_copies
 from blotter.operators.joins import stack
-from blotter.schemas import EXTRACT_SCHEMA, STAGED_NAMES
+from blotter.schemas import EXTRACT_SCHEMA, STAGED_COLUMNS, STAGED_NAMES
 from blotter.sources.inputs import require_schema
 from blotter.sources.scratch import materialize
 
@@ -80,9 +80,9 @@ def staged_columns() -> list[Column]:
     return columns
 
 
-def resolve_keys(raw: DataFrame) -> DataFrame:
+def resolve_keys(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     """One row per report number among the valid rows, with ``copies`` and ``in_conflict``."""
-    return collapse_copies(raw.filter(is_valid()).select(staged_columns()), "crime_key")
+    return collapse_copies(raw.filter(is_valid()).select(staged_columns()), "crime_key", columns)
 
 
 def accepted(resolved: DataFrame) -> DataFrame:
@@ -90,9 +90,9 @@ def accepted(resolved: DataFrame) -> DataFrame:
     return resolved.filter(~F.col("in_conflict")).drop("copies", "in_conflict")
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """One typed row per accepted report, for the price of one scan and one shuffle."""
-    return accepted(resolve_keys(raw))
+def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+    """One typed row per accepted report, from one scan and one shuffle of just these columns."""
+    return accepted(resolve_keys(raw, columns)).select(*columns)
 
 
 def refused_rows(raw: DataFrame, resolved: DataFrame) -> DataFrame:

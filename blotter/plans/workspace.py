@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.concurrency import map_concurrently
 from blotter.plans.reporting.model import COORDINATES, CRIMES_TABLE, ReportModel, lookups_for
 from blotter.plans.warehouse import staging
 from blotter.plans.warehouse.districts import type_district_list
-from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.warehouse.fact import stage_and_clean
 from blotter.plans.warehouse.rebuild import load_tables
 from blotter.schemas import DIMENSIONS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.inputs import read_input
@@ -37,9 +38,10 @@ class Workspace:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self._data_dir, name)
 
-    def raw_reports(self, extracts: Iterable[str] = ("archive", "recent")) -> DataFrame:
+    def raw_reports(self, extracts: Sequence[str] = ("archive", "recent")) -> DataFrame:
         """The rows of the inputs ``reports_<extract>``, stacked."""
-        return staging.stack_extracts({name: self.input(f"reports_{name}") for name in extracts})
+        tables = map_concurrently(self.spark, self.input, (f"reports_{name}" for name in extracts))
+        return staging.stack_extracts(dict(zip(extracts, tables)))
 
     def district_list(self) -> DataFrame:
         return type_district_list(self.input("reporting_districts"))
@@ -51,11 +53,11 @@ class Workspace:
 
     def staged(self, *columns: str) -> DataFrame:
         """Some columns of the staged reports, computed once so that they can be read often."""
-        return materialize(staging.stage(self.raw_reports()).select(*columns))
+        return materialize(staging.stage(self.raw_reports(), columns))
 
     def extract_facts(self, *columns: str) -> DataFrame:
         """Some columns of the facts that the extracts alone give, whatever was merged since."""
-        return clean_reports(staging.stage(self.raw_reports()), columns)
+        return stage_and_clean(self.raw_reports(), columns)
 
     def facts(self, *columns: str) -> DataFrame:
         """Some columns of the current facts of all years, ready to be read more than once."""
@@ -72,7 +74,7 @@ class Workspace:
         if all(name in release for name in WAREHOUSE_TABLES):
             return ReportModel.from_warehouse(release)
         district_list = self.district_list() if "district" in lookups_for(columns) else None
-        return ReportModel.from_staged(staging.stage(self.raw_reports()), columns, district_list)
+        return ReportModel.from_extracts(self.raw_reports(), columns, district_list)
 
     def warehouse(self, tables: Iterable[str] = WAREHOUSE_TABLES) -> Store:
         """The store, after loading those of the given warehouse tables that it lacks."""

@@ -32,6 +32,7 @@ STAGED_NAMES = {
 }
 
 EXTRACT_SCHEMA = dict.fromkeys(STAGED_NAMES, "string")
+STAGED_COLUMNS = tuple(STAGED_NAMES.values())
 
 # The headings of the city's CSV downloads, and the input column that each one is.
 SOURCE_HEADINGS = {

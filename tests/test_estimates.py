@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from blotter.plans.analysis.jobs import approx_distinct_addresses, patrol_centres
-from blotter.plans.learning import jobs, segments
+from blotter.plans.learning import forecast, jobs, segments
 from tests.support import assert_rows, defined_result, frame, listed, report, write_inputs
 
 POSITION = ["latitude", "longitude"]
@@ -113,6 +115,19 @@ def test_the_forecast_beats_repeating_the_prior_year(spark, sample_city, star, s
     assert list(recorded) == pytest.approx(errors)
 
 
+def test_the_forecast_follows_trend_and_seasons_where_counts_are_too_large_for_noise(spark):
+    def crimes(month: int) -> int:
+        return int(1e9 * 1.002**month * (1 + 0.15 * np.sin(month * np.pi / 6)))
+
+    months = [(n, date(2016 + n // 12, n % 12 + 1, 1), "North", crimes(n)) for n in range(102)]
+    rows = frame(spark, "n int, month_start date, area string, crimes bigint", months)
+    fitted = rows.filter("n >= 90").join(forecast.fit_seasons(rows.filter("n < 90")), "area")
+    guesses = fitted.select("n", forecast.forecast_for(fitted.month_start)).collect()
+
+    prior_year_error = sum(abs(crimes(n - 12) - crimes(n)) for n, _ in guesses)
+    assert sum(abs(guess - crimes(n)) for n, guess in guesses) < prior_year_error
+
+
 def test_held_out_months_do_not_move_the_forecast(spark, tmp_path):
     steady = [f"{year}-{month:02d}-05" for year in (2018, 2019) for month in range(1, 13)] * 2
     days = [*steady, *["2020-01-01"] * 50, "2021-01-15"]

@@ -35,8 +35,10 @@ def smallest_connected(nodes, links) -> dict:
 
 def test_copies_collapse_while_moved_nulls_and_moved_text_are_conflicts(spark):
     rows = [(1, "a", None)] * 3 + [(2, "a", None), (2, None, "a"), (3, "ab", "c"), (3, "a", "bc")]
-    collapsed = dedupe.collapse_copies(frame(spark, "key int, x string, y string", rows), "key")
+    table = frame(spark, "key int, x string, y string", rows)
+    collapsed = dedupe.collapse_copies(table, "key", keep=["x", "y"])
     assert_rows(collapsed.drop("x", "y"), [(1, 3, False), (2, 2, True), (3, 2, True)])
+    assert_rows(dedupe.collapse_copies(table, "key", keep=[]), collapsed.drop("x", "y"))
     assert_rows(collapsed.filter("key = 1").select("x", "y"), [("a", None)])
 
 

@@ -25,7 +25,8 @@ def plan_of(capsys):
 def test_staging_shuffles_once_after_reducing_and_only_what_is_needed(spark, sample_city, plan_of):
     plan = plan_of(Workspace(spark, sample_city).extract_facts("report_date", "district"))
     assert plan.count("Exchange") == 1
-    assert re.findall(r"partial_first\((\w+)", plan) == ["report_date", "district"]
+    assert re.findall(r"partial_first\((\w+)", plan) == ["kept"]
+    assert re.search(r"struct\(report_date, [\w#]+, district, [\w#]+\) AS kept", plan)
 
 
 def test_a_measure_prunes_years_and_columns_and_shuffles_once(spark, sample_store, plan_of):
