@@ -5,8 +5,12 @@ class BlotterError(Exception):
     """Base class of the library's own errors."""
 
 
-class SchemaError(BlotterError):
-    """An input does not have the declared columns."""
+class InputError(BlotterError):
+    """An input is missing, or does not have the declared columns."""
+
+
+class QuestionError(BlotterError, ValueError):
+    """A question names a measure, column or grain that the model does not have."""
 
 
 class IntegrityError(BlotterError):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of, names_where
 from blotter.operators.joins import stack
-from blotter.sources.store import Draft
+from blotter.sources.store import Draft, rebalanced
 
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
@@ -48,7 +48,7 @@ def replace_rows(draft: Draft, table: str, outgoing: DataFrame, *incoming: DataF
     if touched:
         kept = stored.filter(F.col(partition).isin(touched))
         kept = kept.join(outgoing, outgoing.columns, "left_anti")
-        draft.append(table, stack([kept, *incoming]), replacing=touched)
+        draft.append(table, rebalanced(stack([kept, *incoming]), partition), replacing=touched)
 
 
 def add_to_totals(draft: Draft, table: str, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:

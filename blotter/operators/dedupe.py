@@ -11,21 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.hashing import fingerprint
+
 
 def collapse_copies(rows: DataFrame, key: str, keep: Sequence[str]) -> DataFrame:
     """One row per key: the ``keep`` columns, its number of ``copies``, and whether they differ.
 
     The values of a key that is ``in_conflict`` are those of any of its rows. Whole rows are
-    compared, but by a 64-bit fingerprint, so that only the kept columns are shuffled. A row meets
-    only those of its own key, and so a conflict is missed once in 2**64.
+    compared, but by their fingerprints, so that only the kept columns are shuffled.
     """
     values = [name for name in rows.columns if name != key]
-    # The hash skips nulls, so their places are hashed too.
-    fingerprint = F.xxhash64(*values, *map(F.isnull, values)).alias("fingerprint")
     # One struct passes through an aggregate nearly twice as fast as twenty columns do.
     kept = F.struct(*(name for name in keep if name != key)).alias("kept")
     return (
-        rows.select(key, fingerprint, kept)
+        rows.select(key, fingerprint(*values).alias("fingerprint"), kept)
         .groupBy(key)
         .agg(
             F.first("kept").alias("kept"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,27 @@ from blotter.sources.scratch import materialize
 # How much coarser the grid gets for the points that a finer one could not settle.
 WIDENING = 4
 
+_STEPS = list(product((-1, 0, 1), repeat=2))
+
 
 def touching_cells(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Repeat each row in its cell and the eight around it, marking the one that ``is_own_cell``."""
+    return _moved(rows, cell, _STEPS)
+
+
+def later_touching_cells(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Repeat each row in four of the cells around it, so that two touching cells meet once."""
+    return _moved(rows, cell, [step for step in _STEPS if step > (0, 0)]).drop("is_own_cell")
+
+
+def _moved(rows: DataFrame, cell: Sequence[str], steps: Sequence[tuple[int, int]]) -> DataFrame:
     y, x = cell
-    steps = F.sequence(F.lit(-1), F.lit(1))
-    up, right = F.col("step_up"), F.col("step_right")
+    up, right = F.col("step")[0], F.col("step")[1]
     return (
-        rows.withColumn("step_up", F.explode(steps))
-        .withColumn("step_right", F.explode(steps))
+        rows.withColumn("step", F.explode(F.lit([list(step) for step in steps])))
         .withColumns({y: F.col(y) + up, x: F.col(x) + right})
         .withColumn("is_own_cell", (up == 0) & (right == 0))
-        .drop("step_up", "step_right")
+        .drop("step")
     )
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.hashing import DIGEST, digest
+
 
 def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
     """Links that connect the distinct texts of a group that differ by one code point.
@@ -23,9 +25,9 @@ def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str])
     patterns = (
         _with_a_shared_half(rows, node, text, within)
         .withColumn("step", F.explode(F.sequence(F.lit(0), length * 2)))
-        .select(node, *_digest(*within, head, tail))
+        .select(node, *digest(*within, head, tail))
     )
-    hub = F.min(node).over(Window.partitionBy("digest_high", "digest_low"))
+    hub = F.min(node).over(Window.partitionBy(*DIGEST))
     return patterns.select(node, hub.alias("hub")).filter(F.col(node) != F.col("hub"))
 
 
@@ -43,11 +45,3 @@ def _with_a_shared_half(rows: DataFrame, node: str, text: str, within: Sequence[
     offers = rows.select(node, F.explode(F.array(*halves)).alias("half"))
     shared = offers.groupBy("half").count().filter(F.col("count") > 1)
     return rows.join(offers.join(shared, "half", "left_semi"), node, "left_semi")
-
-
-def _digest(*parts: Column | str) -> list[Column]:
-    """128 bits that stand for the parts, so that long texts do not travel once per pattern."""
-    return [
-        F.xxhash64(F.lit(seed), *parts).alias(name)
-        for seed, name in enumerate(("digest_high", "digest_low"))
-    ]

@@ -65,19 +65,19 @@ def street_spelling_groups(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Group the misspellings of a street that survive cleaning, and propose one spelling."""
-    facts = Workspace(spark, data_dir, store_dir).facts(*ADDRESS, "cross_street")
+    facts = Workspace(spark, data_dir, store_dir).facts(*ADDRESS, "cross_street", read_once=True)
     return streets.spelling_groups(facts)
 
 
 def crime_grid(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count crimes per year on a map grid, as the data of a heat map."""
-    facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS)
+    facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS, read_once=True)
     return places.with_nearby_crimes(places.yearly_cells(facts))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge neighbouring high-crime grid cells into connected hot spot regions for each year."""
-    facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS)
+    facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS, read_once=True)
     return places.hotspot_regions(places.yearly_cells(facts))
 
 

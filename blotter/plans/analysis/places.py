@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.graph import with_component
-from blotter.operators.grid import touching_cells
+from blotter.operators.grid import later_touching_cells, touching_cells
 from blotter.operators.joins import (
     join_salted,
     never_broadcast,
@@ -27,6 +27,8 @@ from blotter.sources.constants import small_table
 from blotter.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 256
+# Coordinates have three digits before the point, so no row of cells is longer than this.
+GRID_WIDTH = 2_000 * CELLS_PER_DEGREE
 CELL = ("cell_y", "cell_x")
 LOCATION_COLUMNS = ("report_date", "latitude", "longitude")
 
@@ -69,61 +71,70 @@ def with_nearby_crimes(cells: DataFrame) -> DataFrame:
 
 def hotspot_regions(cells: DataFrame, times_the_mean: int = 2) -> DataFrame:
     """Each year's hot cells, joined into regions where they touch by a side or a corner."""
-    cells = materialize(cells.select("report_year", *CELL, "crimes"))
+    place = ["report_year", *CELL]
+    cells = materialize(cells.select(*place, "crimes"))
     years = cells.groupBy("report_year").agg(
         F.sum("crimes").alias("year_crimes"), F.count("*").alias("year_cells")
     )
-    place = ["report_year", *CELL]
+    year, y, x = (F.col(name).cast("bigint") for name in place)
     hot = materialize(
         cells.join(years, "report_year")
         .filter(F.col("crimes") * F.col("year_cells") >= F.col("year_crimes") * times_the_mean)
-        .select(*place, "crimes", F.struct(*place).alias("cell"))
-    )
-    around = touching_cells(hot.select(*place, F.col("cell").alias("neighbour")), CELL)
-    links = hot.join(never_broadcast(around), place).select("cell", "neighbour")
-    figures = {"region_cells": F.count("*"), "region_crimes": F.sum("crimes")}
-    members = with_component(hot, "cell", links)
-    return with_group_figures(members, ["component"], ["cell"], figures).select(
-        *place,
-        F.col("component.cell_y").alias("region_y"),
-        F.col("component.cell_x").alias("region_x"),
-        *figures,
+        .select(*place, "crimes", ((year * GRID_WIDTH + y) * GRID_WIDTH + x).alias("node"))
     )
+    around = later_touching_cells(hot.select(*place, F.col("node").alias("neighbour")), CELL)
+    links = hot.join(never_broadcast(around), place).select("node", "neighbour")
+    first_cell = F.min(F.struct(*CELL))
+    figures = {
+        "region_y": first_cell["cell_y"],
+        "region_x": first_cell["cell_x"],
+        "region_cells": F.count("*"),
+        "region_crimes": F.sum("crimes"),
+    }
+    members = with_component(hot, "node", links)
+    return with_group_figures(members, ["component"], ["node"], figures).select(*place, *figures)
 
 
 def crime_series(facts: DataFrame, max_days: int = 3) -> DataFrame:
     """Chain located facts that lie in touching cells and at most ``max_days`` apart.
 
-    The graph's nodes are not facts but runs: the unbroken stretches of days within one cell. The
-    more crowded a cell is, the fewer runs it has.
+    Time is cut into slots so short that all facts of a cell and slot are linked. A cell's slots
+    are chained into runs, and only runs become nodes: the more crowded a cell, the fewer it has.
     """
-    cell_day = [*CELL, "report_date"]
-    rows = with_salt(located(facts).select("crime_key", *cell_day), "crime_key")
-    days = rows.groupBy(*cell_day).agg(
-        F.min("crime_key").alias("first_key"), F.count("*").alias("facts"), salts_in_use()
-    )
-    days = materialize(
-        with_session_start(days, CELL, "report_date", "report_date", F.lit(max_days))
-        .withColumn("run", F.struct("session_start", *CELL))
-        .drop("session_start")
+    box = [*CELL, "slot"]
+    slot = F.floor(F.unix_date("report_date") / (max_days + 1)).alias("slot")
+    rows = with_salt(located(facts).select("crime_key", "report_date", *CELL, slot), "crime_key")
+    boxes = rows.groupBy(*box).agg(
+        F.min("crime_key").alias("first_key"),
+        F.count("*").alias("facts"),
+        F.min("report_date").alias("since"),
+        F.max("report_date").alias("until"),
+        salts_in_use(),
     )
-    soon_after = F.sequence("report_date", F.date_add("report_date", max_days))
-    reach = (
-        touching_cells(days.select(*cell_day, F.col("run").alias("neighbour")), CELL)
-        .filter(~F.col("is_own_cell"))
-        .withColumn("report_date", F.explode(soon_after))
-    )
-    links = days.join(never_broadcast(reach), cell_day).select("run", "neighbour")
+    run = F.min("first_key").over(Window.partitionBy(*CELL, "session_start"))
+    chained = with_session_start(boxes, CELL, "since", "until", F.lit(max_days))
+    boxes = materialize(chained.withColumn("run", run))
+
     figures = {
         "series_id": F.min("first_key"),
         "series_size": F.sum("facts"),
-        "first_date": F.min("report_date"),
-        "last_date": F.max("report_date"),
+        "first_date": F.min("since"),
+        "last_date": F.max("until"),
     }
-    members = with_component(days, "run", links)
-    series = with_group_figures(members, ["component"], cell_day, figures)
+    members = with_component(boxes, "run", _links_between_cells(boxes, max_days))
+    series = with_group_figures(members, ["component"], box, figures)
     in_series = series.filter(F.col("series_size") > 1)
-    return join_salted(rows, in_series, cell_day).select("crime_key", *figures)
+    return join_salted(rows, in_series, box).select("crime_key", *figures)
+
+
+def _links_between_cells(boxes: DataFrame, max_days: int) -> DataFrame:
+    """Pairs of runs that come within ``max_days`` of each other in touching cells."""
+    others = boxes.select(*CELL, "slot", F.struct("run", "since", "until").alias("other"))
+    slots = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
+    reach = later_touching_cells(others, CELL).withColumn("slot", F.explode(slots))
+    apart = F.greatest(F.datediff("since", "other.until"), F.datediff("other.since", "until"))
+    met = boxes.join(never_broadcast(reach), [*CELL, "slot"])
+    return met.filter(apart <= max_days).select("run", F.col("other.run").alias("neighbour"))
 
 
 class Centre(NamedTuple):
@@ -137,6 +148,7 @@ def patrol_centres(facts: DataFrame, iterations: int = 10) -> DataFrame:
 
     Only the centres travel between iterations: one per area, so 10,000 at most.
     """
+    spark = facts.sparkSession
     position = [F.col(name).cast("double").alias(name) for name in COORDINATES]
     points = materialize(located(facts).groupBy("area", *position).count())
 
@@ -150,20 +162,21 @@ def patrol_centres(facts: DataFrame, iterations: int = 10) -> DataFrame:
     start = means(points.dropna(subset="area"), "area")
     areas = sorted(start)
     centres = [start[area] for area in areas]
+    distances = F.array(*(_squared_distance(F.col("centres")[i]) for i in range(len(centres))))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
     for _ in range(iterations if centres else 0):
-        moved = means(_with_nearest_centre(points, centres), "centre")
+        # As data and not as constants, the centres leave the compiled code the same each time.
+        listed = small_table(spark, [[centres]], "centres array<array<double>>").scalar()
+        measured = points.withColumn("centres", listed).withColumn("distances", distances)
+        moved = means(measured.withColumn("centre", nearest), "centre")
         centres = [moved.get(i, old._replace(crimes=0)) for i, old in enumerate(centres)]
     return small_table(
-        facts.sparkSession,
+        spark,
         [(area, *centre) for area, centre in zip(areas, centres)],
         "start_area string, latitude double, longitude double, crimes bigint",
     )
 
 
-def _with_nearest_centre(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the index of the nearest ``centre``; the lowest one in a tie."""
-    # Spelt out, the distances are compiled. A lambda over an array of centres is interpreted.
-    offsets = ((f"(latitude - {y!r}D)", f"(longitude - {x!r}D)") for y, x, _ in centres)
-    squared = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return points.withColumn("distances", F.expr(f"array({squared})")).withColumn("centre", nearest)
+def _squared_distance(centre: Column) -> Column:
+    north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
+    return north * north + east * east

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of
 from blotter.operators.integrity import with_defaults
-from blotter.plans.warehouse.tables import LEDGERS, LOAD_NO, as_stored_facts
+from blotter.plans.warehouse.tables import LEDGERS, append_facts
 from blotter.schemas import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -60,6 +60,5 @@ def apply_inserts(store: Store, statements: DataFrame) -> Release:
     judged = draft.append(INSERTS_TABLE, judge_inserts(waiting, draft.read(FACT_TABLE), dimensions))
     inserted = judged.filter(F.col("outcome") == "inserted")
     if not inserted.isEmpty():
-        draft.marks[LOAD_NO] += 1
-        draft.append(FACT_TABLE, as_stored_facts(inserted, draft))
+        append_facts(draft, inserted)
     return draft.publish()

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import map_concurrently
-from blotter.operators.changes import REMOVED, differences, replace_rows
+from blotter.operators.changes import REMOVED, differences
 from blotter.operators.dedupe import latest_per_key, newer_than
 from blotter.plans.maintenance import feed
 from blotter.plans.maintenance.members import add_missing_members
 from blotter.plans.warehouse.dimensions import source_columns
 from blotter.plans.warehouse.fact import stage_and_clean
-from blotter.plans.warehouse.tables import LEDGERS, LOAD_NO, as_stored_facts
+from blotter.plans.warehouse.tables import LEDGERS, replace_facts
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from blotter.sources.scratch import materialize
-from blotter.sources.store import Draft, Release, Store
+from blotter.sources.store import Release, Store
 
 APPLIED_UPDATES_TABLE = f"{LEDGERS}.applied_updates"
 UNUSABLE_UPDATES_TABLE = "quarantine.updates"
@@ -42,7 +42,7 @@ def merge_download(store: Store, raw: DataFrame) -> Release:
     # The download overrules whatever else was applied to the fact, as a rebuild would.
     draft.drop_namespace(LEDGERS)
     incoming = changes.filter(F.col("difference") != REMOVED).select("crime_key", "new.*")
-    _apply(draft, changes, incoming)
+    replace_facts(draft, changes, incoming)
     reports = stage_and_clean(raw, source_columns(DIMENSIONS))
     add_missing_members(draft, reports.withColumn("delivered_on", F.lit(None).cast("date")))
     return draft.publish()
@@ -62,7 +62,7 @@ def merge_updates(store: Store, updates: DataFrame) -> Release:
             latest = newer_than(latest, applied, "crime_key", feed.UPDATE_ORDER)
         deciding = materialize(latest)
         if not deciding.isEmpty():
-            _apply(draft, deciding, deciding.filter(feed.is_upsert()))
+            replace_facts(draft, deciding, deciding.filter(feed.is_upsert()))
             draft.append(APPLIED_UPDATES_TABLE, deciding.select("crime_key", *feed.UPDATE_ORDER))
 
     def quarantine() -> None:
@@ -80,8 +80,3 @@ def upserted_reports(updates: DataFrame) -> DataFrame:
     """The cleaned codes and descriptions of every usable upsert, superseded or not, once each."""
     upserts = feed.clean_updates(updates.filter(feed.is_upsert()), source_columns(DIMENSIONS))
     return upserts.distinct()
-
-
-def _apply(draft: Draft, changed: DataFrame, facts: DataFrame) -> None:
-    draft.marks[LOAD_NO] += 1
-    replace_rows(draft, FACT_TABLE, changed.select("crime_key"), as_stored_facts(facts, draft))

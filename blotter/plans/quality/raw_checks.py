@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.hashing import digest
 from blotter.functions.logic import first_match
 from blotter.functions.parsing import CODE, REPORT_NUMBER
 from blotter.functions.text import fold_code, is_blank
@@ -26,12 +27,12 @@ _RAW_NAMES = {staged: raw for raw, staged in STAGED_NAMES.items()}
 def repeated_keys(raw: DataFrame, extracts: Sequence[str] = EXTRACTS) -> DataFrame:
     """The report numbers that repeat or cannot be read, with their rows and distinct versions.
 
-    Rows are grouped by their whole content first, which spreads out a much repeated number.
+    Rows are grouped by a digest of their content first, which spreads out a much repeated number.
     """
     content = [name for name in EXTRACT_SCHEMA if name != "dr_no"]
     number = REPORT_NUMBER.parse(F.col("dr_no")).alias("crime_key")
     keys = (
-        raw.groupBy(number, *content)
+        raw.groupBy(number, *digest(*content))
         .agg(*_rows_per_extract(extracts))
         .groupBy("crime_key")
         .agg(*_summed_rows(extracts), F.count("*").alias("versions"))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.errors import QuestionError
 from blotter.functions.dates import is_leap_day
 from blotter.functions.logic import all_of, any_of
 from blotter.functions.ratios import relative_change
@@ -71,7 +72,7 @@ class MeasureQuery:
 
     def __post_init__(self) -> None:
         if not self.measures:
-            raise ValueError("name at least one measure")
+            raise QuestionError("name at least one measure")
         _require_known("measure", self.measures, MEASURES)
         _require_known("column", [*self.by, *self.where], [*STAR_COLUMNS, *DATE_PARTS])
         _require_known("grain", [self.grain] if self.grain else [], list(GRAINS))
@@ -146,7 +147,8 @@ class MeasureQuery:
 def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
     for name in names:
         if name not in known:
-            raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(sorted({*known}))}")
+            choices = ", ".join(sorted({*known}))
+            raise QuestionError(f"unknown {kind} {name!r}; choose from {choices}")
 
 
 def _condition(name: str, allowed: Column | Sequence) -> Column:

@@ -1,12 +1,14 @@
 """Measures for all saved filter selections in one run.
 
-Crimes are first counted per day and filter column, which bounds the work whatever the number of
-reports. Each selection then meets only the counts of the months that it covers.
+Crimes are first counted per month and filter column, and per day only in months that a selection
+cuts through. That bounds the work whatever the number of reports. Each selection then meets only
+the counts of the months that it covers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,22 +104,32 @@ def _within_calendar(model: ReportModel, selections: DataFrame) -> DataFrame:
 def _matching_days(
     model: ReportModel, selections: DataFrame, months: Column, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Daily counts in each selection's ``months`` that pass its area and sex lists."""
+    """Dated counts in each selection's ``months`` that pass its area and sex lists."""
     by = list(dict.fromkeys(["report_date", *LIST_FILTERS.values(), *extra]))
-    days = counts(model, MEASURES, by).withColumn("month_start", month_start("report_date"))
-    wanted = (
-        _within_calendar(model, selections)
-        .withColumns({name: F.transform(name, F.lower) for name in LIST_FILTERS})
-        .withColumn("month_start", F.explode(months))
-    )
+    ranges = _within_calendar(model, selections)
+    folded = ranges.withColumns({name: F.transform(name, F.lower) for name in LIST_FILTERS})
     return (
-        days.withColumns({f"{name}_entry": F.lower(own) for name, own in LIST_FILTERS.items()})
-        .join(wanted, "month_start")
+        counts(_dated_coarsely(model, ranges), MEASURES, by)
+        .withColumn("month_start", month_start("report_date"))
+        .withColumns({f"{name}_entry": F.lower(own) for name, own in LIST_FILTERS.items()})
+        .join(folded.withColumn("month_start", F.explode(months)), "month_start")
         .filter(_allows("areas") & _allows("victim_sexes"))
         .withColumn("is_chosen", _allows("clusters"))
     )
 
 
+def _dated_coarsely(model: ReportModel, ranges: DataFrame) -> ReportModel:
+    """Date crimes to the first of their month, unless a range or its prior year cuts that month."""
+    borders = ranges.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("day"))
+    month = month_start("day")
+    cut = borders.filter(F.dayofmonth("day") > 1).agg(
+        F.array_union(F.collect_set(month), F.collect_set(F.add_months(month, -12)))
+    )
+    day, first = F.col("report_date"), month_start("report_date")
+    dated = F.when(F.array_contains(cut.scalar(), first), day).otherwise(first)
+    return replace(model, crimes=model.crimes.withColumn("report_date", dated))
+
+
 def _allows(name: str) -> Column:
     listed = F.coalesce(F.array_contains(name, F.col(f"{name}_entry")), F.lit(False))
     return F.isnull(name) | (F.size(name) == 0) | listed

@@ -102,16 +102,20 @@ def refused_rows(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     otherwise its adaptive join splits a key that has very many rows.
     """
     conflicts = materialize(resolved.filter("in_conflict").select("crime_key"))
-    number = parsing.REPORT_NUMBER.parse(F.col("dr_no"))
-    valid = is_valid()
-    invalid = raw.filter(~valid).withColumn("reason", invalid_reason())
-    conflicting = (
-        raw.filter(valid)
-        .join(conflicts, number == F.col("crime_key"), "left_semi")
-        .withColumn("reason", F.lit("key_conflict"))
-    )
-    return invalid.unionByName(conflicting).select(
-        "extract_name", "reason", malformed_columns().alias("malformed_columns"), *EXTRACT_SCHEMA
+    valid, in_conflict = F.col("is_valid"), F.isnotnull("crime_key")
+    # Invalid rows get scattered negative numbers, which match nothing and crowd no task.
+    scattered = F.xxhash64(*EXTRACT_SCHEMA).bitwiseOR(-(2**63))
+    number = F.when(valid, parsing.REPORT_NUMBER.convert(F.col("dr_no"))).otherwise(scattered)
+    return (
+        raw.withColumn("is_valid", is_valid())
+        .join(conflicts, number == F.col("crime_key"), "left")
+        .filter(~valid | in_conflict)
+        .select(
+            "extract_name",
+            F.when(valid, "key_conflict").otherwise(invalid_reason()).alias("reason"),
+            malformed_columns().alias("malformed_columns"),
+            *EXTRACT_SCHEMA,
+        )
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.changes import replace_rows
 from blotter.operators.joins import stack
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
-from blotter.sources.store import Draft, Release
+from blotter.sources.store import Draft, Release, rebalanced
 
 FACT_PARTITION = "report_year"
 
@@ -26,28 +27,28 @@ def stamp(rows: DataFrame, draft: Draft) -> DataFrame:
     return rows.withColumn("loaded_at", F.lit(draft.loaded_at.isoformat()).cast("timestamp_ntz"))
 
 
-def as_stored_facts(facts: DataFrame, draft: Draft) -> DataFrame:
-    """Facts with their audit columns and the year by which they are partitioned."""
-    update_id = F.col("update_id") if "update_id" in facts.columns else F.lit(None).cast("bigint")
-    return stamp(facts, draft).select(
-        *FACT_COLUMNS,
-        "loaded_at",
-        F.lit(draft.marks[LOAD_NO]).alias(LOAD_NO),
-        update_id.alias("update_id"),
-        F.year("report_date").alias(FACT_PARTITION),
-    )
-
-
 def write_fact(draft: Draft, facts: DataFrame) -> DataFrame:
     """Store the facts as load number 1."""
     draft.marks[LOAD_NO] = 1
-    return draft.write(FACT_TABLE, as_stored_facts(facts, draft), FACT_PARTITION)
+    return draft.write(FACT_TABLE, _by_year(facts, draft), FACT_PARTITION)
+
+
+def append_facts(draft: Draft, facts: DataFrame) -> None:
+    """Add facts as the next load."""
+    draft.marks[LOAD_NO] += 1
+    draft.append(FACT_TABLE, _by_year(facts, draft))
+
+
+def replace_facts(draft: Draft, outgoing: DataFrame, facts: DataFrame) -> None:
+    """Take out the facts whose keys are in ``outgoing``, and add ``facts``, as the next load."""
+    draft.marks[LOAD_NO] += 1
+    replace_rows(draft, FACT_TABLE, outgoing.select("crime_key"), _as_stored(facts, draft))
 
 
 def in_key_order(name: str, members: DataFrame) -> DataFrame:
     """A dimension laid out in as few files as its size allows, each sorted by key."""
     key = DIMENSIONS[name].key
-    return members.hint("rebalance", key).sortWithinPartitions(key)
+    return rebalanced(members, key).sortWithinPartitions(key)
 
 
 def write_dimension(draft: Draft, name: str, members: DataFrame) -> DataFrame:
@@ -69,3 +70,19 @@ def all_members(release: Release) -> DataFrame:
         )
         for name, dimension in DIMENSIONS.items()
     )
+
+
+def _as_stored(facts: DataFrame, draft: Draft) -> DataFrame:
+    """Facts with their audit columns and the year by which they are partitioned."""
+    update_id = F.col("update_id") if "update_id" in facts.columns else F.lit(None).cast("bigint")
+    return stamp(facts, draft).select(
+        *FACT_COLUMNS,
+        "loaded_at",
+        F.lit(draft.marks[LOAD_NO]).alias(LOAD_NO),
+        update_id.alias("update_id"),
+        F.year("report_date").alias(FACT_PARTITION),
+    )
+
+
+def _by_year(facts: DataFrame, draft: Draft) -> DataFrame:
+    return rebalanced(_as_stored(facts, draft), FACT_PARTITION)

@@ -59,12 +59,13 @@ class Workspace:
         """Some columns of the facts that the extracts alone give, whatever was merged since."""
         return stage_and_clean(self.raw_reports(), columns)
 
-    def facts(self, *columns: str) -> DataFrame:
-        """Some columns of the current facts of all years, ready to be read more than once."""
+    def facts(self, *columns: str, read_once: bool = False) -> DataFrame:
+        """Some columns of the current facts of all years, stored unless they are ``read_once``."""
         release = self.store.current()
         if FACT_TABLE in release:
             return release.read(FACT_TABLE).select(*columns)
-        return materialize(self.extract_facts(*columns))
+        facts = self.extract_facts(*columns)
+        return facts if read_once else materialize(facts)
 
     def model(self, *columns: str) -> ReportModel:
         """A reporting model that has at least the given columns."""

@@ -28,9 +28,10 @@ def _view_text(release: Release, name: str) -> str:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types.items())
     columns = ", ".join(f"`{column}`" for column in types)
     parts = [f"SELECT {nulls} WHERE false"]
-    for folder, replaced in table.folders.items():
-        if table.partition_by and not root.find(f"{folder}/{table.partition_by}=*"):
-            continue
-        kept = " AND ".join(f"{table.partition_by} <> {value}" for value in replaced) or "true"
-        parts.append(f"SELECT {columns} FROM parquet.`{root.path(folder)}` WHERE {kept}")
+    for folder, partitions in table.folders.items():
+        scan = f"SELECT {columns} FROM parquet.`{root.path(folder)}`"
+        if not table.partition_by:
+            parts.append(scan)
+        elif partitions:
+            parts.append(f"{scan} WHERE {table.partition_by} IN ({','.join(map(str, partitions))})")
     return " UNION ALL ".join(parts)

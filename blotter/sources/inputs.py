@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.errors import SchemaError
+from blotter.errors import InputError
 from blotter.schemas import INPUT_SCHEMAS, SOURCE_HEADINGS
 from blotter.sources.csv_files import read_as_text
 from blotter.sources.folders import Folder
@@ -18,10 +18,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The extracts and the district list can also be given just as downloaded, as ``<name>.csv``.
     """
     folder, parquet, csv = Folder(spark, data_dir), f"{name}.parquet", f"{name}.csv"
-    if not folder.exists(parquet) and folder.exists(csv):
+    if folder.exists(parquet):
+        return require_schema(spark.read.parquet(folder.path(parquet)), INPUT_SCHEMAS[name], name)
+    if folder.exists(csv):
         rows = read_as_text(spark, folder.path(csv)).withColumnsRenamed(SOURCE_HEADINGS)
         return require_schema(rows, INPUT_SCHEMAS[name], name).fillna("")
-    return require_schema(spark.read.parquet(folder.path(parquet)), INPUT_SCHEMAS[name], name)
+    raise InputError(f"{folder.path()} has neither {parquet} nor {csv}")
 
 
 def require_schema(rows: DataFrame, schema: Mapping[str, str], name: str) -> DataFrame:
@@ -33,5 +35,5 @@ def require_schema(rows: DataFrame, schema: Mapping[str, str], name: str) -> Dat
         if found.get(column) != kind
     ]
     if problems:
-        raise SchemaError(f"{name}: {'; '.join(problems)}")
+        raise InputError(f"{name}: {'; '.join(problems)}")
     return rows if list(found) == list(schema) else rows.select(*schema)

@@ -30,17 +30,27 @@ from blotter.errors import StoreError
 from blotter.sources.folders import Folder
 
 
+def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Rows laid out for few, evenly sized files. A partition that is too large is split."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """A table's entry in a manifest.
 
-    ``folders`` maps each folder to those of its partitions that a later folder has replaced.
+    ``folders`` maps each folder to its partitions that still count, if the table has partitions.
     """
 
     schema: dict
     partition_by: str | None
     folders: dict[str, list[int]]
 
+    def folders_without(self, replaced: Collection[int]) -> dict[str, list[int]]:
+        """What is left of the folders once some partitions are replaced."""
+        left = {name: sorted({*own} - {*replaced}) for name, own in self.folders.items()}
+        return {name: own for name, own in left.items() if own or not self.partition_by}
+
 
 class Release:
     """The tables of a store at one moment. Later publications do not change it."""
@@ -60,13 +70,12 @@ class Release:
             raise StoreError(f"{self.store.folder.path()} has no table {name}")
         table = self.tables[name]
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
+        path = self.store.folder.path
         if table.partition_by is None:
-            return reader.parquet(*map(self.store.folder.path, table.folders))
+            return reader.parquet(*map(path, table.folders))
         parts = (
-            reader.parquet(self.store.folder.path(folder)).filter(
-                ~F.col(table.partition_by).isin(replaced)
-            )
-            for folder, replaced in table.folders.items()
+            reader.parquet(path(folder)).filter(F.col(table.partition_by).isin(partitions))
+            for folder, partitions in table.folders.items()
         )
         return reduce(DataFrame.unionByName, parts)
 
@@ -93,10 +102,11 @@ class Draft(Release):
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table, and return its stored rows.
 
-        ``partition_by`` names an integer column that is never null.
+        ``partition_by`` names an integer column that is never null. Rows are written as they lie,
+        so pass them through ``rebalanced`` unless they come from a table partitioned that way.
         """
-        folder = self._write_folder(name, rows, partition_by)
-        self._finish(name, TableFiles(rows.schema.jsonValue(), partition_by, {folder: []}))
+        folder, partitions = self._write_folder(name, rows, partition_by)
+        self._finish(name, TableFiles(rows.schema.jsonValue(), partition_by, {folder: partitions}))
         return self.read(name)
 
     def write_all(
@@ -119,9 +129,10 @@ class Draft(Release):
             return self.write(name, rows)
         table = self.tables[name]
         schema = StructType.fromJson(table.schema).toNullable()
-        folder = self._write_folder(name, rows.select(*schema.names).to(schema), table.partition_by)
-        earlier = {path: sorted({*gone, *replacing}) for path, gone in table.folders.items()}
-        self._finish(name, replace(table, folders={**earlier, folder: []}))
+        typed = rows.select(*schema.names).to(schema)
+        folder, partitions = self._write_folder(name, typed, table.partition_by)
+        folders = {**table.folders_without(replacing), folder: partitions}
+        self._finish(name, replace(table, folders=folders))
         return self.store.spark.read.schema(schema).parquet(self.store.folder.path(folder))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -146,13 +157,13 @@ class Draft(Release):
             raise StoreError(f"another job published release {self.number} first") from error
         return Release(self.store, self.number, dict(self.tables), dict(self.marks))
 
-    def _write_folder(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
+    def _write_folder(
+        self, name: str, rows: DataFrame, partition_by: str | None
+    ) -> tuple[str, list[int]]:
         folder = f"{name.replace('.', '/')}/{self.number:08d}-{uuid4().hex[:12]}"
-        if partition_by:
-            # Rebalancing gives few, evenly sized files and splits a partition that is too large.
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(self.store.folder.path(folder), partitionBy=partition_by)
-        return folder
+        written = self.store.folder.find(f"{folder}/{partition_by}=*") if partition_by else []
+        return folder, [int(partition.rpartition("=")[2]) for partition in written]
 
     def _finish(self, name: str, table: TableFiles) -> None:
         if self._run:
@@ -204,7 +215,8 @@ class Store:
         current = self.current()
         spread = {name: table for name, table in current.tables.items() if len(table.folders) > 1}
         partition_by = {name: table.partition_by for name, table in spread.items()}
-        return self.publish({name: current.read(name) for name in spread}, partition_by)
+        tables = {name: rebalanced(current.read(name), partition_by[name]) for name in spread}
+        return self.publish(tables, partition_by)
 
     def unused_folders(self) -> list[str]:
         """Table folders that only earlier releases or failed runs hold, for a retention job.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -52,18 +52,12 @@ def backfill(
     ignore what they have seen, so a backfill may be repeated or overlap the live stream.
     """
     name, inbox = f"backfill-{uuid4().hex[:12]}", scratch_path(store.spark, "inbox")
-    parts = list(_in_instalments(archive, channel.arrival, instalments))
-    for part in parts:
+    for part in _in_instalments(archive, channel.arrival, instalments) or [archive]:
         channel.deliver(part, inbox)
         runner.catch_up(channel.read(store.spark, inbox), store, name, handle)
-    if not parts:
-        # Nothing arrives, but readers should still find the tables.
-        draft = store.draft()
-        handle(draft, archive)
-        draft.publish()
 
 
-def _in_instalments(archive: DataFrame, arrival: str, instalments: int) -> Iterator[DataFrame]:
+def _in_instalments(archive: DataFrame, arrival: str, instalments: int) -> list[DataFrame]:
     ranges = (
         archive.select(arrival)
         .distinct()
@@ -71,5 +65,5 @@ def _in_instalments(archive: DataFrame, arrival: str, instalments: int) -> Itera
         .groupBy(F.spark_partition_id())
         .agg(F.min(arrival), F.max(arrival))
     )
-    for _, first, last in sorted(ranges.collect()):
-        yield archive.filter(F.col(arrival).between(first, last))
+    in_order = sorted(ranges.collect())
+    return [archive.filter(F.col(arrival).between(first, last)) for _, first, last in in_order]

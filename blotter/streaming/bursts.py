@@ -12,7 +12,7 @@ from blotter.operators.sequences import with_session_start
 from blotter.plans.analysis.addresses import ADDRESS
 from blotter.plans.maintenance import feed
 from blotter.sources.scratch import materialize
-from blotter.sources.store import Draft, Release
+from blotter.sources.store import Draft, Release, rebalanced
 from blotter.streaming.logs import append_unseen
 
 BURSTS_TABLE = "feed.address_bursts"
@@ -48,7 +48,7 @@ def update_bursts(draft: Draft, updates: DataFrame) -> None:
     upserts = feed.clean_updates(updates.filter(feed.is_upsert()), ADDRESS)
     fresh = append_unseen(draft, ADDRESS_UPSERTS_TABLE, upserts.dropna(subset="rounded_street"))
     if BURSTS_TABLE not in draft:
-        draft.write(BURSTS_TABLE, find_bursts(fresh), partition_by="last_month")
+        draft.write(BURSTS_TABLE, rebalanced(find_bursts(fresh), "last_month"), "last_month")
         return
 
     address = list(ADDRESS)
@@ -59,7 +59,8 @@ def update_bursts(draft: Draft, updates: DataFrame) -> None:
     starts = materialize(starts.groupBy(address).agg(F.min("since").alias("since")))
 
     def from_start(table: str, moment: str) -> DataFrame:
-        return draft.read(table).join(starts, address).filter(F.col(moment) >= F.col("since"))
+        recent = draft.read(table).filter(F.col(moment) >= starts.agg(F.min("since")).scalar())
+        return recent.join(starts, address).filter(F.col(moment) >= F.col("since"))
 
     redone = materialize(find_bursts(from_start(ADDRESS_UPSERTS_TABLE, "changed_at")))
     outgoing = from_start(BURSTS_TABLE, "first_at").select(*address, "first_at")

@@ -14,7 +14,7 @@ from blotter.plans.warehouse import staging
 from blotter.schemas import EXTRACT_SCHEMA, FACT_COLUMNS
 from blotter.sources.csv_files import parse_records
 from blotter.sources.scratch import materialize
-from blotter.sources.store import Draft
+from blotter.sources.store import Draft, rebalanced
 
 DOWNLOADED_REPORTS_TABLE = "staging.downloaded_reports"
 REFUSED_RECORDS_TABLE = "quarantine.downloaded_records"
@@ -87,7 +87,7 @@ def upsert_latest(draft: Draft, updates: DataFrame) -> None:
         .select(*LATEST_REPORT_COLUMNS, month_number("changed_at").alias("changed_month"))
     )
     if LATEST_REPORTS_TABLE not in draft:
-        draft.write(LATEST_REPORTS_TABLE, latest, partition_by="changed_month")
+        draft.write(LATEST_REPORTS_TABLE, rebalanced(latest, "changed_month"), "changed_month")
         return
     stored = draft.read(LATEST_REPORTS_TABLE)
     newer = materialize(newer_than(latest, stored, "crime_key", feed.UPDATE_ORDER))

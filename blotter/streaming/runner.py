@@ -1,8 +1,8 @@
 """Running a stream into a store, exactly once.
 
 Changes can arrive months late and must still count, so no watermark could ever close a window
-and Spark's state would only grow. What a stream must remember is kept in stored tables instead,
-where a batch reads just the part that it touches and other jobs can read the rest.
+and Spark's state would only grow. What a stream must remember is kept in narrow stored tables
+instead, which are published together with its results and which other jobs can read.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.errors import StoreError
 from blotter.schemas import UPDATE_SCHEMA, ddl
+from blotter.sources.constants import small_table
 from blotter.sources.store import Draft, Store
 
 BatchHandler = Callable[[Draft, DataFrame], None]
@@ -32,7 +33,7 @@ def start(
     All tables that a batch changes are published in one release, together with the batch's
     number. Spark repeats the last batch after a crash, and that number shows if it is in already.
     """
-    mark = f"stream:{name}"
+    mark = _mark(name)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
@@ -60,3 +61,14 @@ def catch_up(source: DataFrame, store: Store, name: str, handle: BatchHandler) -
         query.awaitTermination()
     finally:
         query.stop()
+    draft = store.draft()
+    if _mark(name) not in draft.marks:
+        # Nothing has ever arrived, but readers should still find the tables.
+        handle(draft, small_table(store.spark, [], source.schema.toDDL()))
+        draft.marks[_mark(name)] = -1
+        draft.publish()
+
+
+def _mark(name: str) -> str:
+    """The release mark that holds the number of a stream's last published batch."""
+    return f"stream:{name}"

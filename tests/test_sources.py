@@ -10,7 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from blotter.errors import SchemaError, StoreError
+from blotter.errors import InputError, StoreError
 from blotter.operators.changes import add_to_totals, replace_rows
 from blotter.schemas import EXTRACT_SCHEMA, SOURCE_HEADINGS
 from blotter.sources import csv_files
@@ -31,10 +31,15 @@ def as_csv(records, **dialect) -> str:
 
 def test_a_missing_or_retyped_column_is_named_in_the_error(spark):
     rows = frame(spark, "b int, a string", [])
-    with pytest.raises(SchemaError, match="b should be string but is int; c .* is missing"):
+    with pytest.raises(InputError, match="b should be string but is int; c .* is missing"):
         require_schema(rows, THREE_FIELDS, "extract")
 
 
+def test_a_missing_input_is_named_in_the_error(spark, tmp_path):
+    with pytest.raises(InputError, match="neither reports_recent.parquet nor reports_recent.csv"):
+        read_input(spark, str(tmp_path), "reports_recent")
+
+
 def test_an_extract_can_be_given_as_downloaded_with_further_columns(spark, tmp_path):
     row = report(7, crm_cd_desc='THEFT, "PETTY"', street_location=" 1  A\\B ")
     headings = {heading: row[name] for heading, name in SOURCE_HEADINGS.items() if name in row}

@@ -90,6 +90,7 @@ def test_a_late_upsert_joins_two_bursts_into_one(spark, tmp_path, store, inbox):
         bursts = jobs.stream_address_bursts(spark, str(tmp_path), store.folder.path(), str(inbox))
         return [(row.first_at.day, row.last_at.day, row.reports) for row in bursts.collect()]
 
+    assert jobs.stream_address_bursts(spark, "", store.folder.path(), str(inbox)).isEmpty()
     assert_rows(bursts_after("on_time", [1, 4, 10, 13, 17]), [(1, 4, 2), (10, 13, 2)])
     assert_rows(bursts_after("late", [7]), [(1, 13, 5)])
 
