@@ -64,19 +64,15 @@ def visual_data(model: ReportModel, selections: DataFrame, page: str, visual: st
 
 def publish_extracts(store: Store, model: ReportModel, selections: DataFrame) -> DataFrame:
     """Store all visuals as one release, and return an index of their tables."""
-    draft = store.draft()
-
-    def write(name: tuple[str, str]) -> DataFrame:
-        page, visual = name
-        table = f"dashboard.{page}_{visual}"
-        return draft.write(table, visual_data(model, selections, page, visual)).agg(
+    names = {f"dashboard.{page}_{name}": (page, name) for page, name in (*FEATURES, *BREAKDOWNS)}
+    release = store.publish({t: visual_data(model, selections, *names[t]) for t in names})
+    return stack(
+        release.read(table).agg(
             F.lit(page).alias("page"),
             F.lit(visual).alias("visual"),
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("selection_id").alias("selections"),
         )
-
-    index = stack(map_concurrently(store.spark, write, [*FEATURES, *BREAKDOWNS]))
-    draft.publish()
-    return index
+        for table, (page, visual) in names.items()
+    )

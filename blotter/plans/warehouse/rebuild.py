@@ -32,6 +32,7 @@ class Rebuild:
         self, store: Store, raw: DataFrame, district_list: DataFrame, run_id: str | None = None
     ):
         self.draft = store.draft(run_id)
+        tables.start_afresh(self.draft)
         self._raw = raw
         self._district_list = district_list
 
@@ -59,7 +60,6 @@ class Rebuild:
         """Write what is left, and publish it unless a constraint is broken."""
         self.write((QUARANTINE_TABLE, FINDINGS_TABLE, *WAREHOUSE_TABLES, tables.BLOCKS_TABLE))
         constraints.require_none(constraints.violations(self.draft))
-        self.draft.drop_namespace(tables.LEDGERS)
         return self.draft.publish()
 
 
@@ -77,6 +77,8 @@ def load_tables(
     if "district" in dimensions:
         names.append(tables.BLOCKS_TABLE)
     draft = store.draft()
+    if FACT_TABLE in names:
+        tables.start_afresh(draft)
     map_concurrently(
         store.spark, lambda name: _write_from_reports(draft, name, reports, district_list), names
     )

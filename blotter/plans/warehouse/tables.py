@@ -27,9 +27,14 @@ def stamp(rows: DataFrame, draft: Draft) -> DataFrame:
     return rows.withColumn("loaded_at", F.lit(draft.loaded_at.isoformat()).cast("timestamp_ntz"))
 
 
-def write_fact(draft: Draft, facts: DataFrame) -> DataFrame:
-    """Store the facts as load number 1."""
+def start_afresh(draft: Draft) -> None:
+    """Forget the earlier loads and changes, because the fact is about to be built anew."""
     draft.marks[LOAD_NO] = 1
+    draft.drop_namespace(LEDGERS)
+
+
+def write_fact(draft: Draft, facts: DataFrame) -> DataFrame:
+    """Store the facts as the first load, once ``start_afresh`` has been called."""
     return draft.write(FACT_TABLE, _by_year(facts, draft), FACT_PARTITION)
 
 

@@ -11,6 +11,7 @@ from blotter.plans.maintenance import cascades, jobs, merges
 from blotter.plans.reporting.model import ReportModel
 from blotter.plans.warehouse.constraints import violations
 from blotter.plans.warehouse.jobs import rebuild_warehouse
+from blotter.plans.warehouse.rebuild import Rebuild
 from blotter.plans.workspace import Workspace
 from blotter.schemas import FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.inputs import read_input
@@ -94,6 +95,15 @@ def test_updates_merge_to_the_same_fact_in_any_batches(spark, odd_city, warehous
     assert usable + unusable == updates.distinct().count()
 
 
+def test_a_rebuild_that_resumed_after_writing_the_fact_can_be_merged_into(spark, odd_city, store):
+    workspace = Workspace(spark, odd_city)
+    Rebuild(store, workspace.raw_reports(), workspace.district_list(), "run").write([FACT_TABLE])
+    rebuild_warehouse(spark, odd_city, store.folder.path(), "run")
+
+    merged = jobs.merge_weekly_extract(spark, odd_city, store.folder.path())
+    assert_rows(merged, defined_result(odd_city, "merge_weekly_extract").fetchall())
+
+
 def test_a_rebuild_undoes_merges_and_lets_them_run_again(spark, odd_city, warehouse):
     folder = warehouse.folder.path()
     merged = jobs.merge_report_updates(spark, odd_city, folder)
