@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,10 +21,13 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to all items at once, so that small tables do not queue behind large ones.
 
-    The actions inherit the caller's job group. If one fails, its error is raised after the
-    running ones have ended.
+    The actions inherit the caller's job group and context. If one fails, its error is raised after
+    the others have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         # Each call is wrapped anew, because a wrapper holds one copy of the job properties.
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in started]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.hashing import DIGEST, digest
+from blotter.operators.joins import with_group_figures
 
 
 def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -43,5 +44,5 @@ def _with_a_shared_half(rows: DataFrame, node: str, text: str, within: Sequence[
         for side, part in enumerate((F.left(text, half), F.right(text, half))):
             halves.append(F.xxhash64(*within, shorter, F.lit(side), part))
     offers = rows.select(node, F.explode(F.array(*halves)).alias("half"))
-    shared = offers.groupBy("half").count().filter(F.col("count") > 1)
-    return rows.join(offers.join(shared, "half", "left_semi"), node, "left_semi")
+    counted = with_group_figures(offers, ["half"], [node], {"offers": F.count("*")})
+    return rows.join(counted.filter(F.col("offers") > 1), node, "left_semi")

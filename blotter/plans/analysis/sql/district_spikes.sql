@@ -5,7 +5,7 @@ WITH daily AS (
     WHERE district <> 0
     GROUP BY ALL
 ),
-judged AS (
+compared AS (
     SELECT own.*, coalesce(sum(other.crimes), 0) AS total,
         28 * coalesce(sum(other.crimes * other.crimes), 0) - total * total AS spread
     FROM daily AS own
@@ -17,5 +17,5 @@ judged AS (
 )
 SELECT district, report_date, crimes,
     total / 28 AS baseline_mean, sqrt(spread) / 28 AS baseline_stddev
-FROM judged
+FROM compared
 WHERE (28 * crimes - total) * abs(28 * crimes - total) > 9 * spread

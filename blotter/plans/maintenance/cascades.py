@@ -32,7 +32,7 @@ _LETTERED = [name for name, dimension in DIMENSIONS.items() if dimension.lettere
 CASCADING = "crime"
 
 
-def judge_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
+def decide_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
     """Each rekey request's ``outcome`` and, if applied, the key that its member had at first.
 
     Whether a key is free depends on every earlier request for that dimension, so one task per
@@ -83,8 +83,8 @@ def apply_rekeys(store: Store, edits: DataFrame) -> DataFrame:
     """Publish the renumbered warehouse, and return its facts marked as ``changed`` or not."""
     draft = store.draft()
     waiting = draft.not_in(REKEYS_TABLE, edits.filter(F.col("edit_kind") == "rekey"), "edit_id")
-    judged = draft.append(REKEYS_TABLE, judge_rekeys(waiting, all_members(draft)))
-    applied = judged.filter(F.col("outcome") == "applied")
+    decided = draft.append(REKEYS_TABLE, decide_rekeys(waiting, all_members(draft)))
+    applied = decided.filter(F.col("outcome") == "applied")
     moves = materialize(latest_per_key(applied, ["dim_name", "first_key"], ["edit_id"]))
 
     def rekeyed(rows: DataFrame, name: str, column: str) -> DataFrame:
@@ -113,7 +113,7 @@ def apply_rekeys(store: Store, edits: DataFrame) -> DataFrame:
     return facts.withColumn("changed", keys != F.col("keys_before")).drop("keys_before")
 
 
-def judge_deletes(edits: DataFrame, members: DataFrame, facts: DataFrame) -> DataFrame:
+def decide_deletes(edits: DataFrame, members: DataFrame, facts: DataFrame) -> DataFrame:
     """Each delete request's ``outcome``, the facts that use its member, and the facts left.
 
     A fact lives until the first request for its crime type. One pass counts the facts per member
@@ -172,11 +172,11 @@ def apply_deletes(store: Store, edits: DataFrame) -> DataFrame:
     draft = store.draft()
     facts = draft.read(FACT_TABLE)
     waiting = draft.not_in(DELETES_TABLE, edits.filter(F.col("edit_kind") == "delete"), "edit_id")
-    judged = draft.append(DELETES_TABLE, judge_deletes(waiting, all_members(draft), facts))
+    decided = draft.append(DELETES_TABLE, decide_deletes(waiting, all_members(draft), facts))
 
     def deleted(name: str, column: str) -> DataFrame:
         kind = FACT_SCHEMA[DIMENSIONS[name].fact_column]
-        own = judged.filter((F.col("dim_name") == name) & (F.col("outcome") == "deleted"))
+        own = decided.filter((F.col("dim_name") == name) & (F.col("outcome") == "deleted"))
         return own.select(F.col("member").try_cast(kind).alias(column))
 
     def reduce_dimension(name: str) -> None:

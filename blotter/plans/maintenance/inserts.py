@@ -24,13 +24,13 @@ from blotter.sources.store import Release, Store
 INSERTS_TABLE = f"{LEDGERS}.inserts"
 
 
-def judge_inserts(
+def decide_inserts(
     statements: DataFrame, facts: DataFrame, dimensions: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Each statement with its defaults, and the ``outcome`` that it would have in turn.
 
     Order matters only among acceptable statements for one key, where the first wins. That is an
-    aggregate, so all statements are judged at once.
+    aggregate, so all statements are decided at once.
     """
     rows = with_defaults(statements, F.col("named_columns"), FACT_SCHEMA, FACT_DEFAULTS)
     for name, dimension in DIMENSIONS.items():
@@ -57,8 +57,8 @@ def apply_inserts(store: Store, statements: DataFrame) -> Release:
     draft = store.draft()
     dimensions = {name: draft.read(dimension.table) for name, dimension in DIMENSIONS.items()}
     waiting = draft.not_in(INSERTS_TABLE, statements, "insert_id")
-    judged = draft.append(INSERTS_TABLE, judge_inserts(waiting, draft.read(FACT_TABLE), dimensions))
-    inserted = judged.filter(F.col("outcome") == "inserted")
+    decided = decide_inserts(waiting, draft.read(FACT_TABLE), dimensions)
+    inserted = draft.append(INSERTS_TABLE, decided).filter(F.col("outcome") == "inserted")
     if not inserted.isEmpty():
         append_facts(draft, inserted)
     return draft.publish()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.concurrency import map_concurrently
 from blotter.operators.joins import stack
 from blotter.operators.ranking import share_within
 from blotter.plans.reporting import selections as selected

@@ -125,7 +125,7 @@ class ReportModel:
         for name in lookups_for(columns):
             dimension = DIMENSIONS[name]
             lookup = self.lookups[name].withColumnRenamed(dimension.key, dimension.fact_column)
-            # Four-digit keys bound a lookup to 10,000 rows. The others are judged by file size.
+            # Four-digit keys bound a lookup to 10,000 rows. Spark sizes the others by file.
             bounded = lookup if dimension.lettered else F.broadcast(lookup)
             rows = rows.join(bounded, dimension.fact_column)
         return rows.select(*columns)

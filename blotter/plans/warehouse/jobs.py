@@ -11,7 +11,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.concurrency import map_concurrently
 from blotter.functions.dates import month_start
 from blotter.operators.joins import stack
 from blotter.plans.warehouse import constraints, districts, imports, staging, tables
@@ -24,9 +23,9 @@ from blotter.plans.warehouse.dimensions import (
 from blotter.plans.warehouse.fact import clean_reports, is_arrest
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE, Rebuild
 from blotter.plans.workspace import Workspace
-from blotter.schemas import FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
+from blotter.schemas import FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources import csv_files
-from blotter.sources.scratch import materialize, scratch_path
+from blotter.sources.scratch import materialize, scratch_path, self_contained_step
 
 STAGED_TABLE = "staging.reports"
 STAGED_FACT_TABLE = "staging.crimes_fact"
@@ -61,9 +60,10 @@ def stage_reports(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Stack and validate both extracts, keep one row per report and quarantine what is refused."""
     workspace = Workspace(spark, data_dir, store_dir)
     raw = workspace.raw_reports()
-    resolved = materialize(staging.resolve_keys(raw))
-    staged, refused = staging.accepted(resolved), staging.refused_rows(raw, resolved)
-    release = workspace.store.publish({STAGED_TABLE: staged, QUARANTINE_TABLE: refused})
+    with self_contained_step(spark):
+        resolved = materialize(staging.resolve_keys(raw))
+        staged, refused = staging.accepted(resolved), staging.refused_rows(raw, resolved)
+        release = workspace.store.publish({STAGED_TABLE: staged, QUARANTINE_TABLE: refused})
     return release.read(STAGED_TABLE)
 
 
@@ -71,17 +71,15 @@ def build_crime_fact(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Turn the raw extracts into the cleaned, typed and checked fact table."""
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
-    resolved = materialize(staging.resolve_keys(raw))
-
-    def write(table: str) -> None:
-        if table == QUARANTINE_TABLE:
-            draft.write(table, staging.refused_rows(raw, resolved))
-        else:
-            facts = draft.write(table, clean_reports(staging.accepted(resolved)))
-            constraints.require_none(constraints.fact_violations(facts, table))
-
-    map_concurrently(spark, write, (STAGED_FACT_TABLE, QUARANTINE_TABLE))
-    return draft.publish().read(STAGED_FACT_TABLE).select(*FACT_COLUMNS)
+    with self_contained_step(spark):
+        resolved = materialize(staging.resolve_keys(raw))
+        facts = clean_reports(staging.accepted(resolved))
+        refused = staging.refused_rows(raw, resolved)
+        draft.write_all({STAGED_FACT_TABLE: facts, QUARANTINE_TABLE: refused})
+    stored = draft.read(STAGED_FACT_TABLE)
+    constraints.require_none(constraints.fact_violations(stored, STAGED_FACT_TABLE))
+    draft.publish()
+    return stored
 
 
 def rebuild_warehouse(

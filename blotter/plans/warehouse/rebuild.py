@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from blotter.plans.warehouse import constraints, districts, staging, tables
 from blotter.plans.warehouse.dimensions import all_findings, build_dimension, source_columns
 from blotter.plans.warehouse.fact import clean_reports, stage_and_clean
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, self_contained_step
 from blotter.sources.store import Draft, Release, Store
 
 RESOLVED_TABLE = "staging.resolved_keys"
@@ -51,7 +52,7 @@ class Rebuild:
             elif name == FINDINGS_TABLE:
                 draft.write(name, all_findings(staged, district_list))
             else:
-                _write_from_reports(draft, name, reports, district_list)
+                _write_from_reports(draft, reports, district_list, name)
 
         pending = [name for name in names if name not in draft.finished]
         map_concurrently(draft.store.spark, write_one, pending)
@@ -72,21 +73,20 @@ def load_tables(
     fact_columns = FACT_COLUMNS if FACT_TABLE in names else ()
     columns = dict.fromkeys([*fact_columns, *source_columns(dimensions)])
     reports = stage_and_clean(raw, list(columns))
-    if dimensions:
-        reports = materialize(reports)
     if "district" in dimensions:
         names.append(tables.BLOCKS_TABLE)
     draft = store.draft()
     if FACT_TABLE in names:
         tables.start_afresh(draft)
-    map_concurrently(
-        store.spark, lambda name: _write_from_reports(draft, name, reports, district_list), names
-    )
+    with self_contained_step(store.spark):
+        source = materialize(reports) if dimensions else reports
+        write = partial(_write_from_reports, draft, source, district_list)
+        map_concurrently(store.spark, write, names)
     return draft.publish()
 
 
 def _write_from_reports(
-    draft: Draft, table: str, reports: DataFrame, district_list: DataFrame | None
+    draft: Draft, reports: DataFrame, district_list: DataFrame | None, table: str
 ) -> None:
     if table == FACT_TABLE:
         tables.write_fact(draft, reports)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -54,11 +56,23 @@ class Folder:
 
     def new_temporary(self, prefix: str) -> str:
         """Create a uniquely named subfolder that goes away when this application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        created = self._locate(name)
-        self._fs.mkdirs(created)
+        created = self._new_subfolder(prefix)
         self._fs.deleteOnExit(created)
-        return self.path(name)
+        return created.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that goes away when the block ends."""
+        created = self._new_subfolder(prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
+    def _new_subfolder(self, prefix: str):
+        created = self._locate(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(created)
+        return created
 
     def _name_of(self, status) -> str:
         return status.getPath().toString()[len(self._root) + 1 :]

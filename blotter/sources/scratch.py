@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -14,10 +17,12 @@ from blotter.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach. It lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex[:12]}"
+    return _unused_path(_application_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,20 +32,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it in a join only if it really is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = _unused_path(_step_folder.get() or _application_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def self_contained_step(spark: SparkSession) -> Iterator[None]:
+    """Free what a block materialises when it ends, and not only with the application."""
+    with Folder(spark, _application_folder(spark)).temporary("step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if not spark.sparkContext.master.startswith("local"):
+    if not named and not spark.sparkContext.master.startswith("local"):
         raise StoreError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return _own_subfolder(spark, named or Path(tempfile.gettempdir()).as_uri())
 
 
 @cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+def _own_subfolder(spark: SparkSession, shared_folder: str) -> str:
     return Folder(spark, shared_folder).new_temporary("blotter")

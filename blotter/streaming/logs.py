@@ -46,9 +46,9 @@ def stage_downloads(draft: Draft, lines: DataFrame) -> None:
     reason = F.when(is_bad, "bad_record").when(~staging.is_valid(), staging.invalid_reason())
     # Parsing happens once, and only refused records need their text kept.
     refused_text = F.when(~is_loaded, F.col("line_text"))
-    judged = materialize(records.withColumn("reason", reason).withColumn("line_text", refused_text))
+    parsed = materialize(records.withColumn("reason", reason).withColumn("line_text", refused_text))
     report_date = F.when(is_loaded, staging.NOTATIONS["date_rptd"].convert(F.col("date_rptd")))
-    ledger = judged.groupBy("file_name").agg(
+    ledger = parsed.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(is_bad).alias("bad_records"),
         F.count_if(~is_bad & ~is_loaded).alias("invalid_reports"),
@@ -56,8 +56,8 @@ def stage_downloads(draft: Draft, lines: DataFrame) -> None:
         F.min(report_date).alias("first_date"),
         F.max(report_date).alias("last_date"),
     )
-    reports = judged.filter(is_loaded).select("file_name", *staging.staged_columns())
-    refused = judged.filter(~is_loaded).select("file_name", "reason", "line_text")
+    reports = parsed.filter(is_loaded).select("file_name", *staging.staged_columns())
+    refused = parsed.filter(~is_loaded).select("file_name", "reason", "line_text")
     draft.append_all(
         {
             DOWNLOADED_REPORTS_TABLE: reports,

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.errors import StoreError
 from blotter.schemas import UPDATE_SCHEMA, ddl
 from blotter.sources.constants import small_table
+from blotter.sources.scratch import self_contained_step
 from blotter.sources.store import Draft, Store
 
 BatchHandler = Callable[[Draft, DataFrame], None]
@@ -41,7 +42,8 @@ def start(
         if batch_id < published:
             raise StoreError(f"the checkpoint of stream {name} is older than its tables")
         if batch_id > published:
-            handle(draft, batch)
+            with self_contained_step(store.spark):
+                handle(draft, batch)
             draft.marks[mark] = batch_id
             draft.publish()
 

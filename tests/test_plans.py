@@ -15,8 +15,8 @@ from blotter.registry import all_jobs
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain()
+    def explain(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -32,8 +32,9 @@ def test_staging_shuffles_once_after_reducing_and_only_what_is_needed(spark, sam
 def test_a_measure_prunes_years_and_columns_and_shuffles_once(spark, sample_store, plan_of):
     model = Workspace(spark, "", sample_store).model()
     in_2020 = {"report_year": F.col("report_year") == 2020}
-    plan = plan_of(counts(model, ["arrests"], ["area"], in_2020))
-    assert re.search(r"PartitionFilters: \[[^]]*report_year#\d+ = 2020", plan)
+    arrests = counts(model, ["arrests"], ["area"], in_2020)
+    plan, unabridged = plan_of(arrests), plan_of(arrests, "formatted")
+    assert re.search(r"PartitionFilters: \[[^]]*report_year#\d+ = 2020", unabridged)
     assert "ReadSchema: struct<district:smallint,status:smallint>" in plan
     assert plan.count("BroadcastHashJoin") == plan.count("Exchange hashpartitioning") == 1
 

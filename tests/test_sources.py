@@ -7,16 +7,18 @@ import io
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from blotter.concurrency import map_concurrently
 from blotter.errors import InputError, StoreError
 from blotter.operators.changes import add_to_totals, replace_rows
 from blotter.schemas import EXTRACT_SCHEMA, SOURCE_HEADINGS
 from blotter.sources import csv_files
 from blotter.sources.catalog import register_views
 from blotter.sources.inputs import read_input, require_schema
-from blotter.sources.scratch import materialize, scratch_path
+from blotter.sources.scratch import materialize, scratch_path, self_contained_step
 from tests.support import assert_rows, frame, report
 
 THREE_FIELDS = dict.fromkeys("abc", "string")
@@ -94,6 +96,16 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_step_frees_its_own_intermediate_results_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with self_contained_step(spark):
+        (brief,) = map_concurrently(spark, materialize, [spark.range(3)])
+        files = [Path(urlparse(name).path) for name in brief.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
