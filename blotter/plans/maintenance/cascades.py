@@ -39,8 +39,10 @@ def decide_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
     dimension reads them in order. It holds only the keys in use, of which there are 10,000 at most.
     """
     requests = edits.select(
-        "dim_name",
         "edit_id",
+        "dim_name",
+        "old_key",
+        "new_key",
         _well_formed(F.col("old_key")).alias("member"),
         _well_formed(F.col("new_key")).alias("new_member"),
     )
@@ -55,7 +57,7 @@ def decide_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
     def replay(batches):
         first_key_of = {}
 
-        def apply(dim_name, member, edit_id, new_member):
+        def apply(dim_name, member, edit_id, new_member, **_):
             old, new = (dim_name, member), (dim_name, new_member)
             if edit_id is None:
                 first_key_of[old] = member

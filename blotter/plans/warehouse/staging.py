@@ -36,6 +36,12 @@ MANDATORY = {"dr_no": "missing_key", "date_rptd": "missing_date", "crm_cd": "mis
 # Coordinates are staged as text, because "0" means unknown and "0.0" does not.
 STAGED_AS_TEXT = ("lat", "lon")
 
+# This many repeated report numbers take some 50 MB as a broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# Beyond its 1,000 most repeated numbers, none can have more than a thousandth of an extract's rows.
+CROWDED_KEYS = 1_000
+
 
 def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Check each extract's columns and stack them, marked with their ``extract_name``."""
@@ -98,24 +104,29 @@ def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
 def refused_rows(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     """The raw rows that are invalid or belong to a conflicting key, with the ``reason``.
 
-    The conflicting keys are stored first. Spark then broadcasts them if they are few, and
-    otherwise its adaptive join splits a key that has very many rows.
+    If the repeated keys are few, they are broadcast and no raw row is shuffled. Otherwise only
+    the most repeated are, which keeps their rows out of the shuffle join that settles the rest.
     """
-    conflicts = materialize(resolved.filter("in_conflict").select("crime_key"))
-    valid, in_conflict = F.col("is_valid"), F.isnotnull("crime_key")
-    # Invalid rows get scattered negative numbers, which match nothing and crowd no task.
-    scattered = F.xxhash64(*EXTRACT_SCHEMA).bitwiseOR(-(2**63))
-    number = F.when(valid, parsing.REPORT_NUMBER.convert(F.col("dr_no"))).otherwise(scattered)
-    return (
-        raw.withColumn("is_valid", is_valid())
-        .join(conflicts, number == F.col("crime_key"), "left")
-        .filter(~valid | in_conflict)
-        .select(
-            "extract_name",
-            F.when(valid, "key_conflict").otherwise(invalid_reason()).alias("reason"),
-            malformed_columns().alias("malformed_columns"),
-            *EXTRACT_SCHEMA,
-        )
+    keys = resolved.select("crime_key", "copies", "in_conflict")
+    repeated = materialize(keys.filter(F.col("copies") > 1))
+    are_few = repeated.count() <= MAX_BROADCAST_KEYS
+    most_repeated = repeated.orderBy(F.desc("copies"), "crime_key").limit(CROWDED_KEYS)
+
+    number = F.when(is_valid(), parsing.REPORT_NUMBER.convert(F.col("dr_no")))
+    marked = raw.withColumn("crime_key", number).join(
+        F.broadcast(repeated if are_few else most_repeated), "crime_key", "left"
+    )
+    invalid = F.isnull("crime_key")
+    refused = marked.filter(invalid | F.col("in_conflict"))
+    if not are_few:
+        unsettled = marked.filter(~invalid & F.isnull("in_conflict"))
+        conflicting = unsettled.join(repeated.filter("in_conflict"), "crime_key", "left_semi")
+        refused = refused.unionByName(conflicting)
+    return refused.select(
+        "extract_name",
+        F.when(invalid, invalid_reason()).otherwise("key_conflict").alias("reason"),
+        malformed_columns().alias("malformed_columns"),
+        *EXTRACT_SCHEMA,
     )
 
 

@@ -52,6 +52,15 @@ def test_copies_count_once_and_a_key_with_two_versions_is_refused_whole(spark):
     )
 
 
+def test_the_quarantine_is_the_same_when_repeated_keys_are_too_many_to_broadcast(
+    spark, odd_city, monkeypatch
+):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_KEYS", 20)
+    monkeypatch.setattr(staging, "CROWDED_KEYS", 10)
+    expected = defined_result(odd_city, "quarantine_reports").fetchall()
+    assert_rows(quarantine_reports(spark, odd_city), expected)
+
+
 def test_each_cleaning_rule(spark):
     cases = [
         ({"rpt_dist_no": ""}, "district", 0),
