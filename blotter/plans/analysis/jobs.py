@@ -17,7 +17,10 @@ VICTIM_CUBE_TABLE = "report.victim_profile"
 def top_addresses_with_ties(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, n: int = 10
 ) -> DataFrame:
-    """List each area's addresses with most crimes per year, keeping all ties at the cut."""
+    """Point each area to the ``n`` addresses where most of a year's crimes happened.
+
+    Addresses that tie at the cut all stay, so there can be more than ``n``.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area", "status", *ADDRESS)
     return addresses.top_addresses(model, n)
 
@@ -25,14 +28,21 @@ def top_addresses_with_ties(
 def address_concentration(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Measure how few addresses account for a quarter and for half of each year's crimes."""
+    """Tell whether watching a few addresses would cover much of the crime.
+
+    Returns, per year for violent and for other crimes, the fewest addresses that hold a quarter and
+    a half of them.
+    """
     return addresses.concentration(Workspace(spark, data_dir, store_dir).model("violent", *ADDRESS))
 
 
 def approx_distinct_addresses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many different addresses had crimes, by year and area and in total."""
+    """Estimate over how many addresses crime is spread, to within about one percent.
+
+    An address counts once in a total over years, so totals are less than the sum of their parts.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area", *ADDRESS)
     return addresses.distinct_address_estimates(model)
 
@@ -40,7 +50,10 @@ def approx_distinct_addresses(
 def approx_frequent_addresses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, one_in: int = 1000
 ) -> DataFrame:
-    """Find the few addresses that each hold a noticeable share of all reports."""
+    """List the addresses that hold at least one in ``one_in`` of all reports with an address.
+
+    Such an address is either a true hot spot or a default that the source files reports under.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts(*ADDRESS)
     return addresses.frequent_addresses(facts, one_in)
 
@@ -48,7 +61,11 @@ def approx_frequent_addresses(
 def repeat_address_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Tell for every report how recently and how often the same address was hit before."""
+    """Give each report the history of its address, to study repeat victimisation.
+
+    Returns the days since the last earlier report there, and the other reports of that day and of
+    the 365 days before.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts("crime_key", "report_date", *ADDRESS)
     return addresses.repeat_history(facts)
 
@@ -56,7 +73,10 @@ def repeat_address_history(
 def suspected_double_reports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find incidents that seem to have been filed under more than one report number."""
+    """Flag reports that agree in day, address, crime, place and victim, and may be one incident.
+
+    Returns each such report with its group's first number and size. Nothing is removed.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts("crime_key", "status", *INCIDENT)
     return addresses.double_reports(facts)
 
@@ -64,19 +84,29 @@ def suspected_double_reports(
 def street_spelling_groups(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Group the misspellings of a street that survive cleaning, and propose one spelling."""
+    """Suggest one spelling for street names of a district that differ only by typos.
+
+    Typos split an address and hide its repeats. Returns each name that has a variant, with its uses
+    and the most used name of its group.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts(*ADDRESS, "cross_street", read_once=True)
     return streets.spelling_groups(facts)
 
 
 def crime_grid(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Count crimes per year on a map grid, as the data of a heat map."""
+    """Give a heat map its yearly counts, in cells of 1/256 of a degree.
+
+    ``nearby_crimes`` includes the eight cells around, for a smoother picture.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS, read_once=True)
     return places.with_nearby_crimes(places.yearly_cells(facts))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge neighbouring high-crime grid cells into connected hot spot regions for each year."""
+    """Outline each year's hot spots: touching cells with at least twice the mean crimes.
+
+    Returns a row per hot cell with its region, which is named by its first cell.
+    """
     facts = Workspace(spark, data_dir, store_dir).facts("status", *LOCATION_COLUMNS, read_once=True)
     return places.hotspot_regions(places.yearly_cells(facts))
 
@@ -84,7 +114,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str, store_dir: str | None =
 def burglary_series(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, max_days: int = 3
 ) -> DataFrame:
-    """Link burglaries that are close in place and time into series."""
+    """Find runs of burglaries that may be one offender's work.
+
+    Burglaries in touching grid cells at most ``max_days`` apart are chained. Returns each one that
+    has company, with the size and dates of its series.
+    """
     columns = ("crime_key", "crime_cluster", *LOCATION_COLUMNS)
     crimes = Workspace(spark, data_dir, store_dir).model(*columns).star(columns)
     return places.crime_series(crimes.filter(F.col("crime_cluster") == "Burglary"), max_days)
@@ -93,7 +127,11 @@ def burglary_series(
 def patrol_centres(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, iterations: int = 10
 ) -> DataFrame:
-    """Move one centre per area towards where crimes gather, to compare with the present areas."""
+    """Suggest where patrols would be based if areas followed the crimes.
+
+    Each area's centre starts at the mean position of its crimes and is moved by k-means. Returns
+    the final positions and the crimes that each would serve.
+    """
     columns = ("area", *LOCATION_COLUMNS)
     crimes = Workspace(spark, data_dir, store_dir).model(*columns).star(columns)
     return places.patrol_centres(crimes, iterations)
@@ -102,26 +140,39 @@ def patrol_centres(
 def violent_firearm_trend(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Follow each area's violent crimes by month, with the trailing-year share of firearms."""
+    """Show whether firearms are becoming more common in each area's violent crimes.
+
+    Returns every month for every area. The share covers twelve months, as single ones are too
+    noisy.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area", "violent", "weapon")
     return trends.firearm_trend(model)
 
 
 def district_density(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Relate each district's yearly crimes to its surface, and to the density of the city."""
+    """Make large and small districts comparable by dividing their crimes by their surface.
+
+    A ``density_ratio`` above 1 is denser than the city. Districts without a surface are left out.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     return trends.density(workspace.model("district"), workspace.district_shapes())
 
 
 def district_spikes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Flag days on which a district had far more reports than in its previous four weeks."""
+    """Raise an alert for a district's day that is far above its last four weeks.
+
+    A spike has at least three crimes and lies over three standard deviations above the mean.
+    """
     return trends.spikes(Workspace(spark, data_dir, store_dir).model("district"))
 
 
 def victim_profile_cube(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store counts for every combination of year, sex, ethnicity and age, with all subtotals."""
+    """Precompute victim statistics for any combination of year, sex, ethnicity and age group.
+
+    ``rolled_up`` has a bit for each of these that a row totals over: 8, 4, 2 and 1 in that order.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     cube = victims.profile_cube(workspace.model("violent", "status", *victims.PROFILE))
     return workspace.store.publish({VICTIM_CUBE_TABLE: cube}).read(VICTIM_CUBE_TABLE)
@@ -130,7 +181,10 @@ def victim_profile_cube(
 def approx_victim_age_quantiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give the spread of victim ages for each crime cluster, year and victim sex."""
+    """Show how young or old the victims of each cluster are, by year and sex.
+
+    Returns the 10th, 50th and 90th percentile of the known ages.
+    """
     model = Workspace(spark, data_dir, store_dir).model("victim_age", *victims.AGE_GROUPING)
     return victims.age_quantiles(model)
 
@@ -138,7 +192,11 @@ def approx_victim_age_quantiles(
 def audit_sample(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, size: int = 25
 ) -> DataFrame:
-    """Draw a weighted sample per year and area that an auditor can reproduce from the numbers."""
+    """Pick ``size`` reports of each year and area for a manual audit.
+
+    The choice follows from the SHA-256 of the report numbers, so anyone can check that it was not
+    steered. Weights scale the sample back up to all crimes.
+    """
     columns = ("crime_key", "report_year", "area")
     crimes = Workspace(spark, data_dir, store_dir).model(*columns).star(columns)
     sample = stratified_sample(crimes, "crime_key", ["report_year", "area"], size)

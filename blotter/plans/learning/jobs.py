@@ -21,7 +21,10 @@ SEGMENT_PROFILES_TABLE = "learning.segment_profiles"
 
 
 def predict_arrest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Learn from earlier years how likely a report is to end in an arrest, and score the latest."""
+    """Score the latest year's reports by their chance of an arrest, as learned from earlier years.
+
+    The scorecard is stored, and so are its log loss and ROC area beside those of two simpler ones.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     columns = ("crime_key", "report_year", "status", *arrests.FEATURES)
     model, draft = workspace.model(*columns), workspace.store.draft()
@@ -38,7 +41,11 @@ def predict_arrest(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def forecast_monthly_crimes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Fit each area's level and seasons, and test the forecast on the last twelve whole months."""
+    """Show how well each area's monthly crimes can be forecast a year ahead.
+
+    Returns the last twelve complete months with the forecast, the true count and that of a year
+    earlier. The errors of both guesses are stored.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     draft = workspace.store.draft()
     forecasts = draft.write(FORECAST_TABLE, forecast.backtest(workspace.model("area")))
@@ -49,7 +56,11 @@ def forecast_monthly_crimes(
 def infer_unknown_districts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Learn districts from coordinates, to suggest one for the reports filed without."""
+    """Suggest a district for reports that have coordinates but none of their own.
+
+    The latest year is held out and placed too, which gives the accuracy that is stored with the
+    model.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     facts = located(workspace.facts("crime_key", "district", *LOCATION_COLUMNS))
     training, to_place = placement.split_by_year(facts)
@@ -67,7 +78,11 @@ def segment_districts(
     n: int = 6,
     min_crimes: int = 10,
 ) -> DataFrame:
-    """Sort the districts into types by their mix of crime clusters."""
+    """Divide the districts into ``n`` types with a similar mix of crimes.
+
+    Returns each district that has ``min_crimes`` with its type and its distance from the type's
+    mean, which is stored.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     profiles = segments.district_profiles(workspace.model("district", "crime_cluster"), min_crimes)
     assigned = segments.assign_segments(profiles, n)

@@ -21,7 +21,11 @@ STATUS_HISTORY_TABLE = "history.report_status"
 def insert_with_defaults(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Append rows to the fact under its defaults and constraints, and give each one's outcome."""
+    """Run the waiting insert statements against the stored fact.
+
+    Columns that a statement leaves out take their defaults. Returns every statement as
+    ``inserted``, or as refused for a missing value, an unknown member or a key that is taken.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     release = inserts.apply_inserts(workspace.warehouse(), workspace.input("fact_inserts"))
     return release.read(inserts.INSERTS_TABLE)
@@ -30,7 +34,11 @@ def insert_with_defaults(
 def cascade_key_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Renumber dimension members and carry the new keys into every fact that uses them."""
+    """Carry out the requests to renumber members, in the dimensions and in the facts.
+
+    Requests count in order, so they can chain or swap keys. Returns each fact's seven keys
+    afterwards, and whether this run changed one. Refusals are kept in a ledger.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     facts = cascades.apply_rekeys(workspace.warehouse(), workspace.input("dimension_edits"))
     keys = (name for name in FACT_COLUMNS if name in FOREIGN_KEYS.values())
@@ -40,7 +48,11 @@ def cascade_key_updates(
 def cascade_member_deletes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Delete dimension members: a crime type takes its facts along, others must be unused."""
+    """Carry out the requests to delete members, without ever orphaning a fact.
+
+    Deleting a crime type deletes its facts; any other member must be unused by then. Returns each
+    request's outcome, the facts that used its member, and the facts left.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     ledger = cascades.apply_deletes(workspace.warehouse(), workspace.input("dimension_edits"))
     return ledger.drop("member")
@@ -49,7 +61,11 @@ def cascade_member_deletes(
 def diff_weekly_extracts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the reports added, removed or changed between two downloads of the open extract."""
+    """Record what the source did to the open extract between two downloads.
+
+    Returns a row per added, removed or changed report, naming the changed columns. A report that
+    has turned invalid counts as removed.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     old, new = (stage(workspace.raw_reports([name])) for name in ("recent", "refreshed"))
     release = workspace.store.publish({WEEKLY_CHANGES_TABLE: merges.download_differences(old, new)})
@@ -59,7 +75,11 @@ def diff_weekly_extracts(
 def merge_weekly_extract(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored fact up to date with the new download by merging only the differences."""
+    """Apply this week's download to the stored fact, touching only the facts that differ.
+
+    The outcome equals a rebuild, but unchanged facts keep their load time. Returns the stored facts
+    with the ``load_no`` that last wrote each.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     refreshed = workspace.raw_reports(["archive", "refreshed"])
     release = merges.merge_download(workspace.warehouse([FACT_TABLE]), refreshed)
@@ -69,7 +89,11 @@ def merge_weekly_extract(
 def merge_report_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change feed's new, corrected and withdrawn reports into the stored fact."""
+    """Apply the change feed to the stored fact, letting each report's last change win.
+
+    Returns the stored facts with the ``update_id`` that wrote each, if one did. Updates that cannot
+    be used go to quarantine.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     store = workspace.warehouse([FACT_TABLE])
     release = merges.merge_updates(store, workspace.input("report_updates"))
@@ -79,7 +103,11 @@ def merge_report_updates(
 def upsert_dimension_members(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Add the codes that first appear in the change feed to the stored dimensions."""
+    """Extend the stored dimensions with the new codes in the change feed.
+
+    Standing members keep their labels. Returns all crimes, districts, places and weapons, with the
+    first delivery of those that are new.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     draft = workspace.warehouse(DIMENSIONS[name].table for name in LEARNED_DIMENSIONS).draft()
     members.add_missing_members(draft, merges.upserted_reports(workspace.input("report_updates")))
@@ -87,20 +115,32 @@ def upsert_dimension_members(
 
 
 def status_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Keep the history of each report's status and crime code as versions with validity periods."""
+    """Store what each report's status and crime code were at any time.
+
+    Returns a row per report and version, each valid until the next begins. A withdrawal is a
+    version without values.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     versions = history.status_versions(*_facts_and_updates(workspace, *history.TRACKED))
     return workspace.store.publish({STATUS_HISTORY_TABLE: versions}).read(STATUS_HISTORY_TABLE)
 
 
 def restated_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each weekly delivery restated the published monthly crime and arrest counts."""
+    """Explain why a month's published figures differ from one week to the next.
+
+    Returns a row per delivery and month whose crimes or arrests it moved, with the new counts and
+    the movement.
+    """
     workspace = Workspace(spark, data_dir)
     return history.restatements(*_facts_and_updates(workspace, "report_date", "status"))
 
 
 def days_to_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each crime how long new reports wait until an arrest is recorded."""
+    """Measure how quickly each kind of crime leads to an arrest.
+
+    Only reports that begin in the feed count, as only their history is known. Returns the median,
+    90th percentile and mean wait in days per crime code.
+    """
     workspace = Workspace(spark, data_dir)
     columns = ("report_date", *history.TRACKED)
     updates = feed.clean_updates(workspace.input("report_updates"), columns)

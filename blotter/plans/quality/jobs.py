@@ -16,7 +16,11 @@ BALANCE_TABLE = "audit.row_balance"
 def quarantine_reports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List every raw row that the load refuses, with the reason, and account for all other rows."""
+    """Collect the raw rows that never reach the warehouse, to send back to the source.
+
+    Returns each such row unchanged, with the first reason that applies and its malformed columns.
+    The job fails unless refused rows, accepted reports and their copies add up to the input.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
     resolved = materialize(staging.resolve_keys(raw, ["crime_key"]))
@@ -26,48 +30,77 @@ def quarantine_reports(
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the report numbers that would break the fact table's primary key."""
+    """Show where the report number fails as a key in the raw extracts.
+
+    Returns a row per repeated number, and one for all unreadable ones. ``versions`` tells harmless
+    copies from rows that differ.
+    """
     return raw_checks.repeated_keys(Workspace(spark, data_dir).raw_reports())
 
 
 def check_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column for missing and unconvertible values."""
+    """Count the nulls, blanks, malformed and distinct values of each raw column.
+
+    Returns a row per extract and column, and marks the columns that the fact requires.
+    """
     return raw_checks.column_profile(Workspace(spark, data_dir).raw_reports())
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes that carry more than one description within or across the extracts."""
+    """Show where the source describes one area, crime, place or weapon in several ways.
+
+    Returns a row per such code and label, with its raw rows in each extract, so that a rewording
+    can be told from a typo.
+    """
     return raw_checks.label_conflicts(Workspace(spark, data_dir).raw_reports())
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes that would be orphans if the load made no repairs."""
+    """Show the codes that only the load's repairs keep from being orphans.
+
+    Returns a row per relationship and unmatched code, null included, with the number and the date
+    range of its reports.
+    """
     workspace = Workspace(spark, data_dir)
     staged = workspace.staged(*repairs.ORPHAN_CHECK_COLUMNS)
     return repairs.orphans_before_repair(staged, workspace.district_list())
 
 
 def check_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Test every key and not-null constraint of the stored warehouse, such as after merges."""
+    """Test every key and not-null constraint of the stored warehouse, such as after merges.
+
+    Returns a row per constraint with the number of rows that break it.
+    """
     store = Workspace(spark, data_dir, store_dir).warehouse()
     return constraints.constraint_report(store.current())
 
 
 def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labels that the load must choose between, and the codes it cannot place."""
+    """List the labels that the load must choose between, and the codes it cannot place.
+
+    These are the findings that a rebuild stores, without running one.
+    """
     workspace = Workspace(spark, data_dir)
     staged = workspace.staged(*dimensions.source_columns(dimensions.LEARNED_DIMENSIONS))
     return dimensions.all_findings(staged, workspace.district_list())
 
 
 def audit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per year how many reports each cleaning rule touches, to spot drift in the source."""
+    """Track how much cleaning each year's reports need.
+
+    Returns a row per year and rule with the reports that it changed and their share. A rising share
+    means that the source is getting worse.
+    """
     raw = Workspace(spark, data_dir).raw_reports()
     return repairs.repair_counts(staging.stage(raw, repairs.REPAIRED_COLUMNS))
 
 
 def area_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reports whose stated area is not their district's, under which the model counts them."""
+    """Show reports that are counted under another area than the one written on them.
+
+    The model reaches the area through the district. Returns a row per district and disagreeing
+    area, with its share of the district's reports.
+    """
     workspace = Workspace(spark, data_dir)
     staged = staging.stage(workspace.raw_reports(), ["report_date", "area_code", "district"])
     return repairs.area_mismatches(staged, workspace.district_list())

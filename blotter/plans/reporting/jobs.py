@@ -26,7 +26,11 @@ DRILL_THROUGH_TABLE = "report.top_cluster_arrests"
 def refresh_report_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, display_names: bool = False
 ) -> DataFrame:
-    """Load the stored warehouse into the reporting model, and return its crimes table."""
+    """Publish the tables that reports read, from the stored warehouse.
+
+    These are the crimes from 2016 with their age group, seven labelled lookups and the calendar.
+    Returns the crimes, with headings for people if ``display_names``.
+    """
     store = Workspace(spark, data_dir, store_dir).warehouse()
     release = ReportModel.from_warehouse(store.current()).publish(store)
     crimes = release.read(CRIMES_TABLE).select(*CRIME_COLUMNS)
@@ -50,18 +54,28 @@ def publish_crime_report(
 
 
 def model_lookups(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List the labels of all seven lookups with their crimes, to fill the report's filters."""
+    """List the labels of all seven lookups with their crimes, to fill the report's filters.
+
+    Returns a row per member and attribute. A member without crimes has a null count.
+    """
     labels = (name for names in LOOKUP_COLUMNS.values() for name in names)
     return reports.lookup_labels(Workspace(spark, data_dir, store_dir).model(*labels))
 
 
 def dim_calendar(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Generate the calendar of whole years that all time measures use."""
+    """List the days of the model's time axis, with their year, quarter and month.
+
+    It spans whole years without gaps, so that periods without crimes can still be shown.
+    """
     return Workspace(spark, data_dir, store_dir).model().calendar()
 
 
 def cluster_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten the extracts' crime names and sort them into clusters by keyword."""
+    """Group the many crime codes into the few clusters that reports can chart.
+
+    Returns a row per code with its short name and its cluster. A name that holds no keyword is a
+    cluster of its own.
+    """
     described = Workspace(spark, data_dir).extract_facts(*source_columns(["crime"]))
     return as_lookup("crime", build_dimension("crime", described)).drop("violent")
 
@@ -69,19 +83,26 @@ def cluster_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_violent_crimes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Mark each crime cluster as violent or not, and count the crimes under it."""
+    """Show which clusters the reports treat as violent, and how large each cluster is."""
     return reports.cluster_sizes(Workspace(spark, data_dir, store_dir).model("violent"))
 
 
 def crime_star(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Join the model's crimes to all seven lookups, giving one wide labelled table."""
+    """Flatten the model into one row per crime with every label, for export or exploration.
+
+    The job fails if the joins would lose or repeat a crime.
+    """
     return Workspace(spark, data_dir, store_dir).model(*STAR_COLUMNS).checked_star()
 
 
 def top_areas_by_year(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, n: int = 5
 ) -> DataFrame:
-    """List each year's areas with most crimes, with their arrests and their yearly change."""
+    """Answer the main question: where was crime highest each year, and is it rising there?
+
+    Returns the areas in each year's first ``n`` ranks, ties included, with their arrests and their
+    change on the year before.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area", "status")
     return reports.yearly_top_areas(model, n)
 
@@ -89,14 +110,21 @@ def top_areas_by_year(
 def totals_by_geography(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give the four counts per year, from the city through bureaus and areas to districts."""
+    """Count crimes and their outcomes for drilling down from the city to a district.
+
+    Returns a row per year and city, bureau, area or district. ``geo_level`` tells a total from an
+    area or bureau that is unknown.
+    """
     return reports.geography_totals(Workspace(spark, data_dir, store_dir).model("area", "status"))
 
 
 def crime_share_by_victim(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show each victim group's share of the crimes of a year and area."""
+    """Show who the victims are in each year and area.
+
+    Returns a row per ethnicity group, sex and age group, with shares that add up to 1 there.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area", *reports.VICTIM_GROUPS)
     return reports.victim_shares(model)
 
@@ -104,7 +132,10 @@ def crime_share_by_victim(
 def arrest_share_by_place(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show how each year's arrests for violent crimes divide among places and weapon types."""
+    """Show where arrests for violent crimes are made, with and without firearms.
+
+    The share is of the year's arrests for violent crimes. It is not an arrest rate.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     model = workspace.model("violent", "loc_type_description", "weapon_type", "status")
     return reports.violent_arrest_shares(model)
@@ -113,7 +144,10 @@ def arrest_share_by_place(
 def juvenile_share_by_cluster(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show which crime clusters account for the juvenile arrests of each year and bureau."""
+    """Show what juveniles are arrested for in each year and bureau.
+
+    Returns a row per cluster, with shares that add up to 1 there.
+    """
     model = Workspace(spark, data_dir, store_dir).model("bureau", "crime_cluster", "status")
     return reports.juvenile_shares(model)
 
@@ -121,7 +155,11 @@ def juvenile_share_by_cluster(
 def measures_by_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Break the counts down by status, where a measure's own condition replaces the grouping."""
+    """Give the yearly counts for each status, person type and outcome.
+
+    A count that is defined by one of these columns ignores a grouping on it. So every status shows
+    all arrests, and every person type shows all juvenile arrests.
+    """
     model = Workspace(spark, data_dir, store_dir).model(*measures.STATUS_COLUMNS)
     return reports.status_breakdown(model)
 
@@ -129,7 +167,10 @@ def measures_by_status(
 def crimes_change_by_district(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Compare each district's crimes per cluster with the year before."""
+    """Show which kinds of crime are rising or falling in each district.
+
+    Returns a row per year, district and cluster with crimes in that year or the one before.
+    """
     by = ("district", "crime_cluster")
     return reports.yearly_change(Workspace(spark, data_dir, store_dir).model(*by), by)
 
@@ -137,7 +178,11 @@ def crimes_change_by_district(
 def year_to_date_change(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Compare the incomplete current year fairly, by cutting every year at the same day."""
+    """Show each area's change per cluster so far this year, and at this point in earlier years.
+
+    Every year is counted only up to the month and day of the latest report, so that an unfinished
+    year does not look like a fall in crime.
+    """
     by = ("area", "crime_cluster")
     return reports.year_to_date_change(Workspace(spark, data_dir, store_dir).model(*by), by)
 
@@ -145,7 +190,7 @@ def year_to_date_change(
 def arrests_change_by_month(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Compare each area's monthly arrests with the same month a year earlier."""
+    """Follow each area's arrests by month against a year earlier, which cancels out the seasons."""
     model = Workspace(spark, data_dir, store_dir).model("area", "status")
     return measures.year_over_year(model, "arrests", "month_start", ["area"])
 
@@ -153,14 +198,20 @@ def arrests_change_by_month(
 def juvenile_change_by_quarter(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Compare each bureau's quarterly juvenile arrests, violent and other, with a year earlier."""
+    """Follow each bureau's juvenile arrests by quarter against a year earlier.
+
+    Violent and other crimes are shown apart.
+    """
     by = ("bureau", "violent")
     model = Workspace(spark, data_dir, store_dir).model(*by, "status")
     return reports.quarterly_juvenile_change(model, by)
 
 
 def daily_prior_year(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Set each area's daily crime count beside that of the same date a year earlier."""
+    """Give the two lines of an area's daily chart: this year's crimes and last year's.
+
+    29 February is set against the 28th of the year before.
+    """
     model = Workspace(spark, data_dir, store_dir).model("area")
     days = measures.year_over_year(model, "crimes", "report_date", ["area"])
     return days.withColumnRenamed("report_date", "calendar_date").drop("crimes_change")
@@ -169,19 +220,28 @@ def daily_prior_year(spark: SparkSession, data_dir: str, store_dir: str | None =
 def most_common_crime(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Name the most common crime for each area, victim sex and age group."""
+    """Tell what most often happens to each sex and age group in each area.
+
+    Returns the leading crime with its count and the group's. Ties go to the first name.
+    """
     by = ("area", "victim_sex", "victim_age_group")
     model = Workspace(spark, data_dir, store_dir).model(*by, "crime_description")
     return measures.most_common_crime(model, by)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Produce the compact crime and arrest figures for the report's cards."""
+    """Give the headline counts of crimes and arrests with short labels such as ``1.13K``.
+
+    ``card_scope`` says whether a row is for a year and area, a year, an area or everything.
+    """
     return reports.cards(Workspace(spark, data_dir, store_dir).model("area", "status"))
 
 
 def rank_districts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rank the districts of each year within their area and the city, and show how they moved."""
+    """Give each district's yearly place by crimes, in its area and in the city.
+
+    ``places_gained`` is positive for a district that moved towards the top since the year before.
+    """
     return reports.district_ranks(Workspace(spark, data_dir, store_dir).model("area"))
 
 
@@ -192,7 +252,7 @@ def drill_through_top_clusters(
     n: int = 3,
     csv_dir: str | None = None,
 ) -> DataFrame:
-    """Export the single arrests behind each area's most frequent clusters of the year.
+    """Export the arrests in the ``n`` largest clusters of each year and area, one row each.
 
     The CSV files go to the new folder ``csv_dir``, or else under ``exports`` in the store.
     """
@@ -209,21 +269,32 @@ def drill_through_top_clusters(
 def selection_measures(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Evaluate the base counts and the prior-year change for every saved selection."""
+    """Count crimes and arrests under each saved state of the report's filters.
+
+    Returns a row per selection, with its change on the same days a year earlier. All selections
+    share one pass over the crimes.
+    """
     return selections.selection_totals(*_model_and_selections(spark, data_dir, store_dir))
 
 
 def top_areas_with_total(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List every saved selection's top areas, with a total over all its areas."""
+    """Fill the table of top areas for each saved selection.
+
+    The total row counts all the areas that are selected, shown or not.
+    """
     return selections.top_areas(*_model_and_selections(spark, data_dir, store_dir))
 
 
 def top_clusters_frequency(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give the shares of all crimes held by every saved selection's top clusters."""
+    """Fill the chart of the most frequent clusters for each saved selection.
+
+    Each cluster, and the total of those shown, is given as a fraction of the crimes in all
+    clusters, including clusters that the selection filters out.
+    """
     model, saved = _model_and_selections(spark, data_dir, store_dir)
     return selections.top_clusters(model, saved, ["crimes", "frequency"])
 
@@ -231,13 +302,19 @@ def top_clusters_frequency(
 def top_clusters_arrests(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give the shares of all arrests held by every saved selection's clusters with most crimes."""
+    """Show how much of the arrests the most frequent clusters of each saved selection make up.
+
+    Clusters are ranked by crimes, so this chart lines up with that of their frequency.
+    """
     model, saved = _model_and_selections(spark, data_dir, store_dir)
     return selections.top_clusters(model, saved, ["arrests", "arrests_share"])
 
 
 def period_captions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the report's three year captions for every saved selection."""
+    """Make the titles that name the years which each saved selection covers.
+
+    The years come from the calendar, so they do not depend on the other filters.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     return selections.captions(workspace.model(), workspace.input("report_selections"))
 
@@ -252,7 +329,11 @@ def ad_hoc_measure_query(
     grain: str | None = "quarter",
     top_n: int = 5,
 ) -> DataFrame:
-    """Evaluate named measures under a grouping, filters, time grain and top-N of your choice."""
+    """Answer a question that no standing report covers.
+
+    ``MeasureQuery`` describes the arguments. The defaults give each area's crimes, share of arrests
+    and change per quarter, and repeat the crimes of each quarter's top areas.
+    """
     query = MeasureQuery(measures, by, where or {}, grain, top_n)
     return query.evaluate(Workspace(spark, data_dir, store_dir).model(*query.model_columns))
 
@@ -260,7 +341,10 @@ def ad_hoc_measure_query(
 def dashboard_page_extracts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the data behind every visual of every report page, and list the stored tables."""
+    """Compute all visuals for all saved selections ahead of time, so that pages open at once.
+
+    Run it after refreshing the model. Returns a row per stored table with its page and size.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     model = workspace.model(*dashboard.MODEL_COLUMNS)
     return dashboard.publish_extracts(workspace.store, model, workspace.input("report_selections"))

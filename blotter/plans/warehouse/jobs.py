@@ -34,9 +34,11 @@ STAGED_FACT_TABLE = "staging.crimes_fact"
 def import_csv_extracts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Import CSV extracts with every column as text, setting broken records aside.
+    """Bring CSV downloads into staging as plain text, leaving all typing for later.
 
-    The files are those in ``csv_dir``, or else those held line by line in ``extract_lines``.
+    Returns the good records with their file name. Lines with an open quote or the wrong number of
+    fields go to quarantine. The files are those in ``csv_dir``, or else those held line by line in
+    ``extract_lines``.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     if csv_dir:
@@ -51,13 +53,21 @@ def import_csv_extracts(
 def import_district_lookup(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the city's district list with its types, and report values that do not convert."""
+    """Store the city's district list with proper types.
+
+    Returns a row per district. Values that do not convert become null and are listed in an audit
+    table; a repeated district fails the job.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     return imports.import_district_list(workspace.store, workspace.input("reporting_districts"))
 
 
 def stage_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stack and validate both extracts, keep one row per report and quarantine what is refused."""
+    """Reduce the two extracts to one valid, typed row per report number.
+
+    This is the common starting point of the fact and the dimensions. Values are not repaired yet.
+    Invalid rows and numbers with conflicting rows go to quarantine.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     raw = workspace.raw_reports()
     with self_contained_step(spark):
@@ -68,7 +78,11 @@ def stage_reports(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def build_crime_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Turn the raw extracts into the cleaned, typed and checked fact table."""
+    """Build the fact table on its own, to inspect it without touching the warehouse.
+
+    Returns a row per accepted report of any year, with codes repaired and streets tidied. Its key
+    and required columns are checked before it is published.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
     with self_contained_step(spark):
@@ -85,9 +99,10 @@ def build_crime_fact(spark: SparkSession, data_dir: str, store_dir: str | None =
 def rebuild_warehouse(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Rebuild, check and publish the fact and its seven dimensions, and summarise them.
+    """Replace the whole star schema in one step, provided that all its constraints hold.
 
-    Give the scheduler's ``run_id`` so that a retry keeps the tables that were already written.
+    Returns the rows, keys and load times of the eight stored tables. Give the scheduler's
+    ``run_id`` so that a retry keeps the tables that were already written.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     rebuild = Rebuild(workspace.store, workspace.raw_reports(), workspace.district_list(), run_id)
@@ -122,7 +137,11 @@ def restart_warehouse_rebuild(
 def weekly_full_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Rebuild from the new weekly download, and show how the monthly figures moved."""
+    """Rebuild the warehouse from this week's download of the open extract.
+
+    The source revises old reports, so the result sets each month's facts and arrests before the
+    refresh beside those after it.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     store, district_list = workspace.store, workspace.district_list()
     before = store.current()
@@ -145,46 +164,67 @@ def weekly_full_refresh(
 
 
 def district_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the blocks of district numbers that each area owns, and the unlisted districts there."""
+    """Show the ranges of district numbers by which unlisted districts are placed.
+
+    Returns a row per area and bureau: its listed districts, their range widened to whole hundreds,
+    and the unlisted districts and reports inside. Ranges can overlap.
+    """
     workspace = Workspace(spark, data_dir)
     staged = workspace.staged(*source_columns(["district"]))
     return districts.block_coverage(staged, workspace.district_list())
 
 
 def dim_district(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the districts: listed ones, unlisted ones placed by their block, and the unknown."""
+    """Give every district in the list or in a report its area, bureau and shapes.
+
+    The list is incomplete, so a district that it lacks inherits from the one block that holds its
+    number, if there is exactly one. District 0 stands for none.
+    """
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "district")
 
 
 def dim_crime(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the crime dimension from the codes and descriptions in the reports."""
+    """Name each crime code by the description that most of its reports carry.
+
+    The source has no list of crimes and rewords them over time. Codes with several descriptions or
+    none are written to an audit table.
+    """
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "crime")
 
 
 def dim_ethnicity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the victim ethnicity dimension by decoding the letters that occur."""
+    """Spell out the victim descent codes that are in use.
+
+    A code without a known meaning keeps its own row and reads ``Unknown``, as X does.
+    """
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "ethnicity")
 
 
 def dim_sex(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the victim sex dimension, folding stray codes into the unknown member."""
+    """Spell out the victim sex codes that are in use: M, F, and X for anything else."""
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "sex")
 
 
 def dim_location_type(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build the dimension of kinds of place, folding undescribed ones into the unknown member."""
+    """Name each kind of place by the description that most of its reports carry.
+
+    A code that is never described gets no row, because its facts fall under member 0.
+    """
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "location_type")
 
 
 def dim_weapon(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the weapon dimension, folding undescribed weapons into the unknown member."""
+    """Name each weapon by the description that most of its reports carry.
+
+    A code that is never described gets no row, because its facts fall under member 0.
+    """
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "weapon")
 
 
 def dim_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the investigation status dimension with outcome and person type."""
+    """Split the case statuses that are in use into an outcome and adult or juvenile."""
     return _stage_dimension(Workspace(spark, data_dir, store_dir), "status")
 
 

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The jobs work in any session."""
+"""A Spark session for the command line and for tests. Jobs need none of these settings."""
 
 from __future__ import annotations
 

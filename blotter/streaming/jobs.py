@@ -22,7 +22,11 @@ from blotter.streaming.backfill import DOWNLOADS, UPDATES, backfill
 def stream_csv_extracts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Validate and stage each CSV download once as it arrives, and keep a ledger per file."""
+    """Load CSV downloads into staging as they land, each file exactly once.
+
+    Returns the ledger: a row per file with its bad, invalid and loaded records. Repeated reports
+    are not removed here.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     store = workspace.store
     if inbox:
@@ -36,7 +40,10 @@ def stream_csv_extracts(
 def stream_ingest_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Validate and clean the change feed, appending each update exactly once to a change log."""
+    """Turn the raw change feed into a clean log that holds every usable update once.
+
+    Returns the log, superseded updates included. The others go to quarantine.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     return _follow(workspace, inbox, "change_log", logs.append_changes).read(logs.CHANGE_LOG_TABLE)
 
@@ -44,7 +51,10 @@ def stream_ingest_updates(
 def stream_latest_reports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Keep each report's latest version up to date, with markers for withdrawn reports."""
+    """Hold the current version of every report that the feed has touched.
+
+    Returns a row per report. A withdrawn one stays as a marker without values.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     release = _follow(workspace, inbox, "latest_reports", logs.upsert_latest)
     return release.read(logs.LATEST_REPORTS_TABLE).select(*logs.LATEST_REPORT_COLUMNS)
@@ -53,7 +63,11 @@ def stream_latest_reports(
 def stream_monthly_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Maintain monthly totals per district, taking back corrected and withdrawn reports."""
+    """Keep each district's monthly counts current between rebuilds.
+
+    They start from the extracts. A correction moves a report to its new month and district, and a
+    withdrawal takes it out.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     if totals.MONTHLY_TOTALS_TABLE not in workspace.store.current():
         facts = workspace.extract_facts("crime_key", "report_date", "district", "status")
@@ -65,7 +79,10 @@ def stream_monthly_totals(
 def stream_daily_area_activity(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Count incoming changes per day and area, labelled from the standing district dimension."""
+    """Monitor the feed: how many reports each area files or changes per day, and how many late.
+
+    Areas come from the stored district dimension; a district that it lacks has none.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     workspace.warehouse([DIMENSIONS["district"].table])
     release = _follow(workspace, inbox, "area_activity", totals.update_area_activity)
@@ -79,7 +96,10 @@ def stream_top_districts(
     inbox: str | None = None,
     n: int = 5,
 ) -> DataFrame:
-    """Keep a leaderboard of the districts with most changed reports over sliding four weeks."""
+    """Rank the districts by how many reports were filed or changed there in four weeks.
+
+    A period starts every Monday. Returns the first ``n`` ranks of each, ties included.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     release = _follow(workspace, inbox, "leaderboard", partial(totals.update_leaderboard, n=n))
     return release.read(totals.LEADERBOARD_TABLE)
@@ -88,7 +108,10 @@ def stream_top_districts(
 def stream_status_transitions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Track each case's status through the change feed, and count the moves by month."""
+    """Measure how cases move from one status to another, and how long that takes.
+
+    Returns a row per month and pair of statuses, in which 0 stands for withdrawn.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     release = _follow(workspace, inbox, "transitions", totals.update_transitions)
     return totals.read_transitions(release)
@@ -97,7 +120,10 @@ def stream_status_transitions(
 def stream_address_bursts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Detect bursts in which several reports at one address are changed in quick succession."""
+    """Spot addresses where several reports are filed or changed with pauses of 72 hours at most.
+
+    Returns a row per burst. A late update can join two bursts into one.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     return bursts.read_bursts(_follow(workspace, inbox, "bursts", bursts.update_bursts))
 
