@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time shows up any calculation that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Berlin",
