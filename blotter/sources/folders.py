@@ -23,6 +23,12 @@ class Folder:
         """The full path of the folder or of something in it."""
         return "/".join((self._root, *names))
 
+    def create(self) -> str:
+        """Make sure that the folder exists, and give its percent-encoded URI."""
+        root = self._hadoop_path(self._root)
+        self._fs.mkdirs(root)
+        return root.toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
