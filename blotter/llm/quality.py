@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from blotter.llm.arrays import bounds_of, flat, portions, ranges, reduce_lists
+from blotter.llm.arrays import bounds_of, flat, portions, reduce_lists
 from blotter.llm.factorisation import FactorisationMachine
 from blotter.llm.sparse import BLOCK_BYTES, SparseRows, gather_examples, labelled_sample
 from blotter.llm.words import WHITESPACE, Words, shingles, text_bytes

@@ -16,7 +16,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Fills all but the first few of eight bytes with 0xFF, which UTF-8 never has.
+_PADDING = np.array([(1 << 64) - (1 << 8 * kept) for kept in range(9)], np.uint64)
 _ODD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 Texts = pa.Array | pa.ChunkedArray
@@ -63,7 +64,7 @@ class Words:
 
     def _read(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         from_each_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        return from_each_byte[starts] & _FIRST_BYTES[np.minimum(lengths, width)]
+        return from_each_byte[starts] | _PADDING[np.minimum(lengths, width)]
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
