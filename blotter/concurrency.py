@@ -31,3 +31,8 @@ def map_concurrently(
             for item in items
         ]
         return [future.result() for future in started]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call all the actions at once, as ``map_concurrently`` does, and return their results."""
+    return map_concurrently(spark, lambda action: action(), actions)

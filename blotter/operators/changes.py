@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +35,34 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def replace_rows(draft: Draft, table: str, outgoing: DataFrame, *incoming: DataFrame) -> None:
+def replace_rows(draft: Draft, table: str, outgoing: DataFrame, *incoming: DataFrame) -> DataFrame:
     """Take the rows that match ``outgoing`` out of a partitioned table, and add ``incoming``.
 
-    Rows match on all columns of ``outgoing``. Only partitions that lose or gain a row are
-    written again. The frames are read twice, so pass stored rows.
+    Rows match on all columns of ``outgoing``. If those include the partition, the table need not be
+    searched. Only partitions that lose or gain a row are written again, and their rows are
+    returned. The frames are read twice, so pass stored rows.
     """
     stored, partition = draft.read(table), draft.tables[table].partition_by
-    losing = stored.join(outgoing, outgoing.columns, "left_semi")
-    partitions = stack(rows.select(partition) for rows in (losing, *incoming)).distinct()
-    touched = [row[partition] for row in partitions.collect()]
-    if touched:
-        kept = stored.filter(F.col(partition).isin(touched))
-        kept = kept.join(outgoing, outgoing.columns, "left_anti")
-        draft.append(table, rebalanced(stack([kept, *incoming]), partition), replacing=touched)
+    is_located = partition in outgoing.columns
+    losing = outgoing if is_located else stored.join(outgoing, outgoing.columns, "left_semi")
+
+    def exchange(rows: DataFrame) -> DataFrame:
+        return stack([rows.join(outgoing, outgoing.columns, "left_anti"), *incoming])
+
+    touching = stack(rows.select(partition) for rows in (losing, *incoming))
+    return rewrite_partitions(draft, table, touching, exchange)
+
+
+def rewrite_partitions(
+    draft: Draft, table: str, touching: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``change`` to the partitions that occur in ``touching``, and return their new rows."""
+    stored, partition = draft.read(table), draft.tables[table].partition_by
+    touched = [row[partition] for row in touching.select(partition).distinct().collect()]
+    rows = stored.filter(F.col(partition).isin(touched))
+    if not touched:
+        return rows
+    return draft.append(table, rebalanced(change(rows), partition), replacing=touched)
 
 
 def add_to_totals(draft: Draft, table: str, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:

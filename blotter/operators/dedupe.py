@@ -21,13 +21,18 @@ def collapse_copies(rows: DataFrame, key: str, keep: Sequence[str]) -> DataFrame
     compared, but by their fingerprints, so that only the kept columns are shuffled.
     """
     values = [name for name in rows.columns if name != key]
-    # One struct passes through an aggregate nearly twice as fast as twenty columns do.
-    kept = F.struct(*(name for name in keep if name != key)).alias("kept")
+    kept = [name for name in keep if name != key]
+    if any(dict(rows.dtypes)[name] == "string" for name in kept):
+        # Text forces a sort, through which one struct passes twice as fast as twenty columns.
+        kept, any_row = [F.struct(*kept).alias("kept")], F.first("kept")
+    else:
+        # Columns of fixed width fit a hash aggregate, which needs no sort.
+        any_row = F.struct(*(F.first(name).alias(name) for name in kept))
     return (
-        rows.select(key, fingerprint(*values).alias("fingerprint"), kept)
+        rows.select(key, fingerprint(*values).alias("fingerprint"), *kept)
         .groupBy(key)
         .agg(
-            F.first("kept").alias("kept"),
+            any_row.alias("kept"),
             F.count("*").alias("copies"),
             (F.min("fingerprint") != F.max("fingerprint")).alias("in_conflict"),
         )

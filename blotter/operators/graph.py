@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_salted, salts_in_use, stack, with_group_figures, with_salt
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import repeat_until
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -20,14 +20,13 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, which can be of any ordered type.
     """
     one, other = links.columns
-    edges = materialize(
+    edges = (
         links.filter(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    labelled = rows.join(edges.toDF(node, "component"), node, "left")
+    stars = repeat_until(edges, lambda current: _small_star(_large_star(current)), _is_stars)
+    labelled = rows.join(stars.toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

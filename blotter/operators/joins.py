@@ -57,6 +57,15 @@ def with_group_figures(
     return join_salted(salted, salted.groupBy(*keys).agg(*named, salts_in_use()), keys)
 
 
+def lookup_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """An inner join to a table with one row per key, in which a common key is spread out."""
+    salted = with_salt(rows, *identity)
+    in_use = salted.groupBy(*keys).agg(salts_in_use())
+    return join_salted(salted, join_null_safe(in_use, lookup, keys), keys)
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Ask for a shuffle join. Spark sizes exploded rows as if they had not been multiplied."""
     return exploded.hint("merge")

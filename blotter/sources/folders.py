@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -18,6 +19,7 @@ class Folder:
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(root).toString()
+        self._temporaries = {}
 
     def path(self, *names: str) -> str:
         """The full path of the folder or of something in it."""
@@ -32,6 +34,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all the files below a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         matches = self._fs.globStatus(self._locate(pattern)) or ()
@@ -50,22 +56,35 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a file that readers see whole or not at all. An existing file is an error."""
+        """Add a file that readers see whole or not at all. An existing file is an error.
+
+        Of two writers at the same instant only one succeeds on a disk and on HDFS. An object store
+        without an atomic rename cannot promise that.
+        """
         pending = self._locate(f"{name}.{uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(pending, self._locate(name)):
-            raise FileExistsError(self.path(name))
+        try:
+            self._claim(pending, name)
+        finally:
+            self._fs.delete(pending, False)
 
     def new_temporary(self, prefix: str) -> str:
         """Create a uniquely named subfolder that goes away when this application ends."""
         created = self._new_subfolder(prefix)
         self._fs.deleteOnExit(created)
+        self._temporaries[created.toString()] = created
         return created.toString()
 
+    def discard(self, temporary: str) -> None:
+        """Remove early a subfolder that this object's ``new_temporary`` made, and nothing else."""
+        created = self._temporaries.pop(temporary)
+        self._fs.delete(created, True)
+        self._fs.cancelDeleteOnExit(created)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[str]:
         """Create a uniquely named subfolder that goes away when the block ends."""
@@ -75,6 +94,13 @@ class Folder:
         finally:
             self._fs.delete(created, True)
 
+    def _claim(self, pending, name: str) -> None:
+        if self._root.startswith("file:"):
+            # Renaming on a disk replaces the target, whereas linking refuses to.
+            os.link(pending.toUri().getPath(), self._locate(name).toUri().getPath())
+        elif self.exists(name) or not self._fs.rename(pending, self._locate(name)):
+            raise FileExistsError(self.path(name))
+
     def _new_subfolder(self, prefix: str):
         created = self._locate(f"{prefix}-{uuid4().hex}")
         self._fs.mkdirs(created)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -25,16 +25,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _unused_path(_application_folder(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into shared storage and read them back.
 
     The copy outlives lost executors and has no lineage. Its size on disk is known, so Spark
     broadcasts it in a join only if it really is small.
     """
-    spark = rows.sparkSession
-    path = _unused_path(_step_folder.get() or _application_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _working_folder(rows.sparkSession), partition_by)
+
+
+def repeat_until(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Materialise rows and apply ``step`` until they are done. Each pass frees the one before."""
+    folder = Folder(rows.sparkSession, _working_folder(rows.sparkSession))
+    current = folder.new_temporary("pass")
+    rows = _stored(rows, current)
+    while not is_done(rows):
+        previous, current = current, folder.new_temporary("pass")
+        rows = _stored(step(rows), current)
+        folder.discard(previous)
+    return rows
 
 
 @contextmanager
@@ -48,6 +59,16 @@ def self_contained_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
+def _stored(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = _unused_path(folder, "rows")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _working_folder(spark: SparkSession) -> str:
+    return _step_folder.get() or _application_folder(spark)
+
+
 def _unused_path(folder: str, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid4().hex[:12]}"
 

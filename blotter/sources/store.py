@@ -14,7 +14,7 @@ A store takes one writer at a time and deletes nothing.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
@@ -29,6 +29,8 @@ from blotter.concurrency import map_concurrently
 from blotter.errors import StoreError
 from blotter.sources.folders import Folder
 
+MAX_FOLDERS = 8
+
 
 def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Rows laid out for few, evenly sized files. A partition that is too large is split."""
@@ -68,7 +70,13 @@ class Release:
         """The table ``namespace.name``."""
         if name not in self:
             raise StoreError(f"{self.store.folder.path()} has no table {name}")
-        table = self.tables[name]
+        return self._read_files(self.tables[name])
+
+    def not_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table does not hold; all of them if there is no such table."""
+        return rows.join(self.read(name), key, "left_anti") if name in self else rows
+
+    def _read_files(self, table: TableFiles) -> DataFrame:
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
         path = self.store.folder.path
         if table.partition_by is None:
@@ -79,10 +87,6 @@ class Release:
         )
         return reduce(DataFrame.unionByName, parts)
 
-    def not_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table does not hold; all of them if there is no such table."""
-        return rows.join(self.read(name), key, "left_anti") if name in self else rows
-
 
 class Draft(Release):
     """The next release, while it is being written. Only its own job can read it.
@@ -139,6 +143,25 @@ class Draft(Release):
         """Add rows to several tables side by side."""
         map_concurrently(self.store.spark, lambda name: self.append(name, tables[name]), tables)
 
+    def fold(self, name: str, tidy: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge a table's small folders once it has many, passing their rows through ``tidy``.
+
+        A folder that is larger than all smaller ones together is left alone, so a row is written
+        again only a logarithmic number of times.
+        """
+        table = self.tables[name]
+        if len(table.folders) <= MAX_FOLDERS:
+            return
+        sizes = {folder: self.store.folder.size(folder) for folder in table.folders}
+        small = sorted(sizes, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        left = dict(table.folders)
+        rows = self._read_files(replace(table, folders={each: left.pop(each) for each in small}))
+        rows = tidy(rows) if tidy else rebalanced(rows, table.partition_by)
+        folder, partitions = self._write_folder(name, rows, table.partition_by)
+        self._finish(name, replace(table, folders={**left, folder: partitions}))
+
     def drop_namespace(self, namespace: str) -> None:
         """Leave a namespace's tables out of this release. Their files stay."""
         for name in [name for name in self.tables if name.startswith(f"{namespace}.")]:
