@@ -89,12 +89,15 @@ UPDATE_SCHEMA = {
     **EXTRACT_SCHEMA,
 }
 
+LINE_SCHEMA = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
+
 INPUT_SCHEMAS = {
     "reports_archive": EXTRACT_SCHEMA,
     "reports_recent": EXTRACT_SCHEMA,
     "reports_refreshed": EXTRACT_SCHEMA,
     "report_updates": UPDATE_SCHEMA,
-    "extract_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "extract_lines": LINE_SCHEMA,
+    "download_lines": LINE_SCHEMA,
     "fact_inserts": {"insert_id": "bigint", "named_columns": "array<string>", **FACT_SCHEMA},
     "reporting_districts": dict.fromkeys(
         ("repdist", "prec", "bureau", "shape_area", "shape_length"), "string"

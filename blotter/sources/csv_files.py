@@ -7,9 +7,9 @@ keeps the text of bad records for the quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,6 +25,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
 
 
@@ -33,7 +35,9 @@ def write_split_files(lines: DataFrame, folder: str) -> None:
 
     A large file becomes many parts, so no task has to write it alone. Parts have no header.
     """
-    records = lines.filter(F.col("line_no") != 1).select("file_name", "line_text")
+    # Readers drop a byte order mark that opens a file, so a blank line goes before such a record.
+    guarded = F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", "\n$0").alias("line_text")
+    records = lines.filter(F.col("line_no") != 1).select("file_name", guarded)
     # One blank line, which is no record, keeps the folder readable when there is nothing else.
     filler = small_table(lines.sparkSession, [("none", "")], "file_name string, line_text string")
     records.union(filler).write.mode("append").partitionBy("file_name").text(folder)
@@ -46,11 +50,53 @@ def read_split_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
 
 
 def read_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of the lines after the header of files as downloaded."""
+    """``file_uri`` and ``line_text`` of the lines after the headers of files as downloaded."""
     # No line holds a carriage return, so as a separator it leaves every line in one piece.
-    lines = reader.schema("line_text string").csv(path, header=True, sep="\r", quote="")
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(escaped_name).alias("file_name"), "line_text")
+    options = {"header": True, "sep": "\r", "quote": "", "recursiveFileLookup": True}
+    lines = reader.schema("line_text string").csv(path, **options)
+    return lines.select(F.col("_metadata.file_path").alias("file_uri"), "line_text")
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The same, and ``file_name``, for the line that ``read_whole_files`` leaves out of a file."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    opening = lines.filter((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+    return (
+        opening.select(F.col("_metadata.file_path").alias("file_uri"), "value")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_uri")
+        .agg(F.min_by("value", "place").alias("line_text"))
+        .withColumn("file_name", _download_name(F.col("file_uri")))
+    )
+
+
+def write_whole_files(lines: DataFrame, folder: str, part_lines: int = 500_000) -> None:
+    """Lay out ``file_name, line_no, line_text`` rows as CSV files that each open with a header.
+
+    A large file becomes parts of ``part_lines``, so no task has to write it alone.
+    """
+    parts = lines.withColumn("part", F.floor(F.col("line_no") / part_lines))
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("line_text")
+    files = parts.groupBy("file_name").agg(header, F.collect_set("part").alias("part"))
+    headers = files.withColumns({"part": F.explode("part"), "line_no": F.lit(1)})
+    laid_out = (
+        headers.unionByName(parts.filter(F.col("line_no") != 1))
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", F.col("line_no") != 1, "line_no")
+    )
+    laid_out.drop("line_no").write.partitionBy("file_name", "part").text(folder)
+
+
+def split_fields(line: Column) -> Column:
+    """A line's fields, still in their quotes; null if a quote is left open."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of one of ``split_fields``."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def parse_records(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -61,10 +107,12 @@ def parse_records(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """
     line = F.col("line_text")
     complete = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z"
+    # The parser drops a byte order mark that opens its first line, so an empty field goes first.
+    guarded = F.when(F.col("is_good"), F.concat(F.lit(","), line))
     records = (
         lines.filter(~is_blank(line))
         .withColumn("is_good", line.rlike(complete))
-        .withColumn("record", F.from_csv(F.when(F.col("is_good"), line), ddl(schema), DIALECT))
+        .withColumn("record", F.from_csv(guarded, f"guard string, {ddl(schema)}", DIALECT))
     )
     fields = (F.coalesce(f"record.{name}", F.lit("")).alias(name) for name in schema)
     return records.select(*lines.columns, "is_good", *fields)
@@ -79,3 +127,15 @@ def read_as_text(spark: SparkSession, path: str) -> DataFrame:
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as CSV files, each with a header."""
     rows.write.options(**DIALECT).csv(folder, header=True)
+
+
+def path_of(uri: Column) -> Column:
+    """The path that Spark's readers take, from a percent-encoded ``file_uri``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _download_name(uri: Column) -> Column:
+    """A file's name or, for a part that ``write_whole_files`` wrote, that of the whole."""
+    path = path_of(uri)
+    laid_out = F.regexp_extract(path, "/file_name=([^/]+)/part=[0-9]+/[^/]+$", 1)
+    return F.when(laid_out != "", path_of(laid_out)).otherwise(F.substring_index(path, "/", -1))
