@@ -1,28 +1,31 @@
 """Renumbering and deleting dimension members, carried through to the facts.
 
 Requests count one after another, but their net effect is worked out on the requests alone. The
-fact is then rewritten once, however many there are. Ledgers keep a request from running twice.
+months that they touch are then rewritten once. Ledgers keep a request from running twice.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import map_concurrently
 from blotter.functions.parsing import CODE
-from blotter.operators.changes import replace_rows
+from blotter.operators.changes import rewrite_partitions
 from blotter.operators.dedupe import latest_per_key
 from blotter.operators.integrity import key_usage
 from blotter.operators.joins import stack
-from blotter.plans.warehouse import constraints
-from blotter.plans.warehouse.tables import FACT_PARTITION, LEDGERS, all_members, in_key_order
-from blotter.schemas import DIMENSIONS, FACT_SCHEMA, FACT_TABLE, FOREIGN_KEYS
-from blotter.sources.scratch import materialize
-from blotter.sources.store import Store
-
-REKEYS_TABLE = f"{LEDGERS}.rekeys"
+from blotter.plans.warehouse.constraints import Inspection
+from blotter.plans.warehouse.key_map import Key, KeyMap, as_key
+from blotter.plans.warehouse.tables import KEY_LEDGERS, LEDGERS, all_members, in_key_order
+from blotter.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS
+from blotter.sources.scratch import materialize, self_contained_step
+from blotter.sources.store import Release, Store
+
+REKEYS_TABLE = f"{KEY_LEDGERS}.rekeys"
 DELETES_TABLE = f"{LEDGERS}.deletes"
 
 _MEMBER = ["dim_name", "member"]
@@ -81,38 +84,29 @@ def decide_rekeys(edits: DataFrame, members: DataFrame) -> DataFrame:
     return in_order.mapInArrow(replay, schema).filter(F.isnotnull("outcome"))
 
 
-def apply_rekeys(store: Store, edits: DataFrame) -> DataFrame:
-    """Publish the renumbered warehouse, and return its facts marked as ``changed`` or not."""
+def apply_rekeys(store: Store, edits: DataFrame) -> Release:
+    """Publish the renumbered warehouse. Only months and dimensions with a moved key are written."""
     draft = store.draft()
     waiting = draft.not_in(REKEYS_TABLE, edits.filter(F.col("edit_kind") == "rekey"), "edit_id")
     decided = draft.append(REKEYS_TABLE, decide_rekeys(waiting, all_members(draft)))
     applied = decided.filter(F.col("outcome") == "applied")
-    moves = materialize(latest_per_key(applied, ["dim_name", "first_key"], ["edit_id"]))
+    last_moves = latest_per_key(applied, ["dim_name", "first_key"], ["edit_id"])
 
-    def rekeyed(rows: DataFrame, name: str, column: str) -> DataFrame:
-        kind = FACT_SCHEMA[DIMENSIONS[name].fact_column]
-        own = moves.filter(F.col("dim_name") == name).select(
-            F.col("first_key").try_cast(kind).alias("moved_from"),
-            F.col("new_member").try_cast(kind).alias("moved_to"),
-        )
-        # One move per member with a well-formed key: at most 10,000 rows.
-        return (
-            rows.join(F.broadcast(own), F.col(column) == F.col("moved_from"), "left")
-            .withColumn(column, F.coalesce("moved_to", column))
-            .drop("moved_from", "moved_to")
-        )
+    moves, key_map = KeyMap(), KeyMap.of(draft)
+    for name, changes in _changes_per_dimension(last_moves, "first_key", "new_member").items():
+        moves, key_map = moves.with_keys(name, changes), key_map.after(name, changes)
+    key_map.keep_in(draft)
 
-    keys = F.struct(*FOREIGN_KEYS.values())
-    facts = draft.read(FACT_TABLE).withColumn("keys_before", keys)
-    tables = {}
-    for name, dimension in DIMENSIONS.items():
-        facts = rekeyed(facts, name, dimension.fact_column)
-        members = rekeyed(draft.read(dimension.table), name, dimension.key)
-        tables[dimension.table] = in_key_order(name, members)
-    draft.write_all({FACT_TABLE: facts.drop("keys_before"), **tables}, {FACT_TABLE: FACT_PARTITION})
-    constraints.require_none(constraints.foreign_key_violations(draft))
-    draft.publish()
-    return facts.withColumn("changed", keys != F.col("keys_before")).drop("keys_before")
+    def renumber(name: str) -> None:
+        members = moves.on_members(name, draft.read(DIMENSIONS[name].table))
+        draft.write(DIMENSIONS[name].table, in_key_order(name, members))
+
+    if moves.moves:
+        map_concurrently(store.spark, renumber, moves.moves)
+        moving = draft.read(FACT_TABLE).filter(moves.touches_fact())
+        written = rewrite_partitions(draft, FACT_TABLE, moving, moves.on_facts)
+        Inspection.of(draft, written).require_sound()
+    return draft.publish()
 
 
 def decide_deletes(edits: DataFrame, members: DataFrame, facts: DataFrame) -> DataFrame:
@@ -174,26 +168,37 @@ def apply_deletes(store: Store, edits: DataFrame) -> DataFrame:
     draft = store.draft()
     facts = draft.read(FACT_TABLE)
     waiting = draft.not_in(DELETES_TABLE, edits.filter(F.col("edit_kind") == "delete"), "edit_id")
-    decided = draft.append(DELETES_TABLE, decide_deletes(waiting, all_members(draft), facts))
-
-    def deleted(name: str, column: str) -> DataFrame:
-        kind = FACT_SCHEMA[DIMENSIONS[name].fact_column]
-        own = decided.filter((F.col("dim_name") == name) & (F.col("outcome") == "deleted"))
-        return own.select(F.col("member").try_cast(kind).alias(column))
+    with self_contained_step(store.spark):
+        decided = draft.append(DELETES_TABLE, decide_deletes(waiting, all_members(draft), facts))
+    deleted = decided.filter(F.col("outcome") == "deleted")
+    gone = _changes_per_dimension(deleted, "member", F.lit(None))
 
     def reduce_dimension(name: str) -> None:
         dimension = DIMENSIONS[name]
         if name == CASCADING:
-            replace_rows(draft, FACT_TABLE, deleted(name, dimension.fact_column))
-        gone = deleted(name, dimension.key)
-        left = draft.read(dimension.table).join(gone, dimension.key, "left_anti")
+            goes = F.col(dimension.fact_column).isin(*gone[name])
+            rewrite_partitions(draft, FACT_TABLE, facts.filter(goes), lambda own: own.filter(~goes))
+        left = draft.read(dimension.table).filter(~F.col(dimension.key).isin(*gone[name]))
         draft.write(dimension.table, in_key_order(name, left))
 
-    map_concurrently(store.spark, reduce_dimension, DIMENSIONS)
-    constraints.require_none(constraints.foreign_key_violations(draft))
+    if gone:
+        map_concurrently(store.spark, reduce_dimension, gone)
+        for name, changes in gone.items():
+            KeyMap.of(draft).after(name, changes).keep_in(draft)
+        Inspection.of(draft).require_sound()
     return draft.publish().read(DELETES_TABLE)
 
 
+def _changes_per_dimension(
+    requests: DataFrame, old: str, new: str | Column
+) -> dict[str, dict[Key, Key | None]]:
+    """The old and new keys of granted requests, of which there is at most one per member."""
+    changes = defaultdict(dict)
+    for name, before, after in requests.select("dim_name", old, new).collect():
+        changes[name][as_key(name, before)] = after and as_key(name, after)
+    return changes
+
+
 def _well_formed(key: Column) -> Column:
     """A key in the form that ``all_members`` gives it, or null if it is not a possible key."""
     letter = F.when(key.rlike(r"\A[A-Z]\z"), key)

@@ -29,14 +29,18 @@ def is_usable() -> Column:
     return F.when(is_upsert(), staging.is_valid()).otherwise(readable)
 
 
+def staged_updates(updates: DataFrame) -> DataFrame:
+    """The usable updates: their envelope and the staged columns."""
+    return updates.filter(is_usable()).select(*ENVELOPE, *staging.staged_columns())
+
+
 def clean_updates(updates: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The usable updates: their envelope, ``crime_key`` and the given columns, cleaned as facts.
 
     A withdrawal has nulls in those columns. Copies of an update are still there.
     """
     values = (F.when(is_upsert(), cleaned(c)).alias(c) for c in columns if c != "crime_key")
-    staged = updates.filter(is_usable()).select(*ENVELOPE, *staging.staged_columns())
-    return staged.select(*ENVELOPE, "crime_key", *values)
+    return staged_updates(updates).select(*ENVELOPE, "crime_key", *values)
 
 
 def unusable_updates(updates: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that change a standing warehouse, and jobs that trace the change feed.
 
-If the store lacks the tables that a job changes, they are first loaded from the extracts.
+If the store has no warehouse yet, one is first built from the extracts.
 """
 
 from __future__ import annotations
@@ -8,15 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.maintenance import cascades, feed, history, inserts, members, merges
+from blotter.plans.reporting.model import ReportModel
 from blotter.plans.warehouse.dimensions import LEARNED_DIMENSIONS
+from blotter.plans.warehouse.key_map import KeyMap
 from blotter.plans.warehouse.staging import stage
 from blotter.plans.warehouse.tables import LOAD_NO
 from blotter.plans.workspace import Workspace
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS
+from blotter.sources.scratch import self_contained_step
+from blotter.sources.store import Release
 
 WEEKLY_CHANGES_TABLE = "audit.weekly_changes"
 STATUS_HISTORY_TABLE = "history.report_status"
 
+MAINTAINED_COLUMNS = (
+    *("crime_key", "report_date", "district", "main_crime", "location_type", "weapon", "status"),
+    *("area", "crime_description", "crime_cluster", "sex_description", "ethnicity_description"),
+    *("loc_type_description", "weapon_description", "status_name"),
+)
+
 
 def insert_with_defaults(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
@@ -37,12 +47,14 @@ def cascade_key_updates(
     """Carry out the requests to renumber members, in the dimensions and in the facts.
 
     Requests count in order, so they can chain or swap keys. Returns each fact's seven keys
-    afterwards, and whether this run changed one. Refusals are kept in a ledger.
+    afterwards, and whether one differs from the source's code. Refusals are kept in a ledger, and
+    later merges go on reading the source's codes as the members that first had them.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    facts = cascades.apply_rekeys(workspace.warehouse(), workspace.input("dimension_edits"))
+    release = cascades.apply_rekeys(workspace.warehouse(), workspace.input("dimension_edits"))
     keys = (name for name in FACT_COLUMNS if name in FOREIGN_KEYS.values())
-    return facts.select("crime_key", *keys, "changed")
+    changed = KeyMap.of(release).inverse().touches_fact().alias("changed")
+    return release.read(FACT_TABLE).select("crime_key", *keys, changed)
 
 
 def cascade_member_deletes(
@@ -80,9 +92,7 @@ def merge_weekly_extract(
     The outcome equals a rebuild, but unchanged facts keep their load time. Returns the stored facts
     with the ``load_no`` that last wrote each.
     """
-    workspace = Workspace(spark, data_dir, store_dir)
-    refreshed = workspace.raw_reports(["archive", "refreshed"])
-    release = merges.merge_download(workspace.warehouse([FACT_TABLE]), refreshed)
+    release = _merge_download(Workspace(spark, data_dir, store_dir))
     return release.read(FACT_TABLE).select(*FACT_COLUMNS, LOAD_NO)
 
 
@@ -110,10 +120,29 @@ def upsert_dimension_members(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     draft = workspace.warehouse(DIMENSIONS[name].table for name in LEARNED_DIMENSIONS).draft()
-    members.add_missing_members(draft, merges.upserted_reports(workspace.input("report_updates")))
+    upserts = merges.upserted_reports(workspace.input("report_updates"))
+    with self_contained_step(spark):
+        members.add_missing_members(draft, upserts)
     return members.member_listing(draft.publish(), LEARNED_DIMENSIONS)
 
 
+def maintain_warehouse(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Do a week's upkeep: renumber, merge the download, merge the feed, and refresh the model.
+
+    Each step starts from what the one before has published, and all can be repeated. Returns the
+    model's crimes with their present keys and their labels, which renumbering never changes.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    store = workspace.warehouse()
+    cascades.apply_rekeys(store, workspace.input("dimension_edits"))
+    _merge_download(workspace)
+    merged = merges.merge_updates(store, workspace.input("report_updates"))
+    refreshed = ReportModel.from_warehouse(merged).publish(store)
+    return ReportModel.published_in(refreshed).star(MAINTAINED_COLUMNS)
+
+
 def status_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store what each report's status and crime code were at any time.
 
@@ -147,6 +176,12 @@ def days_to_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.arrest_waits(workspace.extract_facts("crime_key"), updates)
 
 
+def _merge_download(workspace: Workspace) -> Release:
+    store = workspace.warehouse([FACT_TABLE])
+    listing = workspace.district_list() if DIMENSIONS["district"].table in store.current() else None
+    return merges.merge_download(store, workspace.raw_reports(["archive", "refreshed"]), listing)
+
+
 def _facts_and_updates(workspace: Workspace, *columns: str) -> tuple[DataFrame, DataFrame]:
     updates = feed.clean_updates(workspace.input("report_updates"), columns)
     return workspace.extract_facts("crime_key", *columns), updates

@@ -10,37 +10,50 @@ from pyspark.sql import functions as F
 
 from blotter.concurrency import map_concurrently
 from blotter.operators.joins import stack
-from blotter.plans.warehouse.dimensions import build_dimension, source_columns
 from blotter.plans.warehouse.districts import place_districts
-from blotter.plans.warehouse.tables import BLOCKS_TABLE, LEDGERS, stamp
+from blotter.plans.warehouse.key_map import KeyMap, as_key, spare_key
+from blotter.plans.warehouse.profile import Profile, count_codes
+from blotter.plans.warehouse.tables import BLOCKS_TABLE, KEY_LEDGERS, stamp, stored_dimensions
 from blotter.schemas import DIMENSIONS
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release
 
-ADDED_MEMBERS_TABLE = f"{LEDGERS}.added_members"
+ADDED_MEMBERS_TABLE = f"{KEY_LEDGERS}.added_members"
 
+_CODE = ["dim_name", "code"]
 
-def stored_dimensions(release: Release) -> list[str]:
-    """The names of the dimensions that a release holds."""
-    return [name for name, dimension in DIMENSIONS.items() if dimension.table in release]
 
+def add_missing_members(
+    draft: Draft, reports: DataFrame, district_list: DataFrame | None = None
+) -> None:
+    """Give every stored dimension a member for each code in the reports that has none.
 
-def add_missing_members(draft: Draft, reports: DataFrame) -> None:
-    """Give every stored dimension the members that cleaned reports use and it lacks.
-
-    Standing members do not change. A ledger notes the earliest ``delivered_on`` of each new one.
+    Standing members do not change. A new member's key is its code, unless a renumbered member has
+    taken that. New districts are described as a rebuild from these reports would if the list is
+    given, and else by the stored blocks. A ledger notes each new code's first ``delivered_on``.
     """
     names = stored_dimensions(draft)
-    if names:
-        reports = materialize(reports.select("delivered_on", *source_columns(names)))
-        added = map_concurrently(draft.store.spark, partial(_extend, draft, reports), names)
-        draft.append(ADDED_MEMBERS_TABLE, stack(added))
+    if not names:
+        return
+    first_delivery = F.min("delivered_on").alias("delivered_on")
+    profile = Profile(materialize(count_codes(reports, names, first_delivery)), district_list)
+    missing = draft.append(ADDED_MEMBERS_TABLE, _codes_without_member(draft, profile, names))
+
+    key_map = KeyMap.of(draft)
+    held = [f"{name}:{key}" for name, own in key_map.moves.items() for key in own.values()]
+    taken = F.collect_list(F.when(F.concat_ws(":", *_CODE).isin(held), F.col("code")))
+    growing = dict(missing.groupBy("dim_name").agg(taken).collect())
+    for name, texts in growing.items():
+        codes = (as_key(name, text) for text in texts)
+        key_map = key_map.with_keys(name, {code: spare_key(code) for code in codes})
+    key_map.keep_in(draft)
+    map_concurrently(draft.store.spark, partial(_extend, draft, profile, missing), growing)
 
 
 def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
-    """The members of dimensions with numeric keys, marking those added since the rebuild."""
+    """The members of dimensions with numeric codes, marking those added since the rebuild."""
     members = stack(
-        release.read(DIMENSIONS[name].table).select(
+        _by_code(release, name).select(
             F.lit(name).alias("dim_name"),
             F.col(DIMENSIONS[name].key).alias("member_key"),
             F.col(DIMENSIONS[name].label or "area").alias("label"),
@@ -49,7 +62,7 @@ def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
     )
     added = release.read(ADDED_MEMBERS_TABLE).select(
         "dim_name",
-        F.col("member").try_cast("smallint").alias("member_key"),
+        F.col("code").try_cast("smallint").alias("member_key"),
         F.lit(True).alias("is_new"),
         "first_delivered_on",
     )
@@ -60,20 +73,31 @@ def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
     return members.join(once, ["dim_name", "member_key"], "left").fillna({"is_new": False})
 
 
-def _extend(draft: Draft, reports: DataFrame, name: str) -> DataFrame:
-    """Append one dimension's missing members, and return their rows for the ledger."""
-    dimension = DIMENSIONS[name]
-    stored = draft.read(dimension.table)
-    missing = materialize(
-        reports.groupBy(F.col(dimension.fact_column).alias(dimension.key))
-        .agg(F.min("delivered_on").alias("first_delivered_on"))
-        .join(stored, dimension.key, "left_anti")
+def _by_code(release: Release, name: str) -> DataFrame:
+    """A stored dimension with the source's codes in place of its keys."""
+    return KeyMap.of(release).inverse().on_members(name, release.read(DIMENSIONS[name].table))
+
+
+def _codes_without_member(release: Release, profile: Profile, names: Sequence[str]) -> DataFrame:
+    def codes(name: str, rows: DataFrame, column: str, *more: str) -> DataFrame:
+        return rows.select(F.lit(name), F.col(column).cast("string"), *more).toDF(*_CODE, *more)
+
+    used = stack(
+        codes(name, profile.cleaned(name), DIMENSIONS[name].fact_column, "delivered_on")
+        for name in names
     )
-    if not missing.isEmpty():
-        if name == "district":
-            members = place_districts(missing, draft.read(BLOCKS_TABLE))
-        else:
-            members = build_dimension(name, reports).join(missing, dimension.key, "left_semi")
-        draft.append(dimension.table, stamp(members, draft).to(stored.schema))
-    member = F.col(dimension.key).cast("string").alias("member")
-    return missing.select(F.lit(name).alias("dim_name"), member, "first_delivered_on")
+    known = stack(codes(name, _by_code(release, name), DIMENSIONS[name].key) for name in names)
+    first_used = used.groupBy(_CODE).agg(F.min("delivered_on").alias("first_delivered_on"))
+    return first_used.join(known, _CODE, "left_anti")
+
+
+def _extend(draft: Draft, profile: Profile, missing: DataFrame, name: str) -> None:
+    dimension, stored = DIMENSIONS[name], draft.read(DIMENSIONS[name].table)
+    code = F.col("code").try_cast(stored.schema[dimension.key].dataType).alias(dimension.key)
+    codes = missing.filter(F.col("dim_name") == name).select(code)
+    if name == "district" and profile.district_list is None:
+        members = place_districts(codes, draft.read(BLOCKS_TABLE))
+    else:
+        members = profile.dimension(name).join(codes, dimension.key, "left_semi")
+    keyed = KeyMap.of(draft).on_members(name, members)
+    draft.append(dimension.table, stamp(keyed, draft).to(stored.schema))

@@ -1,7 +1,8 @@
 """Merging a new download or the change feed into the stored fact.
 
-A merge rewrites only the years that change, extends any stored dimensions so that no fact is
-orphaned, and publishes once. It can therefore be repeated, or stopped and started again.
+A merge first extends the stored dimensions so that no fact is orphaned. It then turns the source's
+codes into the warehouse's keys, rewrites and checks only the months that change, and publishes
+once. It can therefore be repeated, or stopped and started again.
 """
 
 from __future__ import annotations
@@ -9,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.concurrency import map_concurrently
-from blotter.operators.changes import REMOVED, differences
+from blotter.concurrency import run_concurrently
+from blotter.operators.changes import differences
 from blotter.operators.dedupe import latest_per_key, newer_than
 from blotter.plans.maintenance import feed
 from blotter.plans.maintenance.members import add_missing_members
+from blotter.plans.warehouse import staging
+from blotter.plans.warehouse.constraints import Inspection
 from blotter.plans.warehouse.dimensions import source_columns
-from blotter.plans.warehouse.fact import stage_and_clean
+from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.warehouse.key_map import KeyMap
+from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE
 from blotter.plans.warehouse.tables import LEDGERS, replace_facts
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, self_contained_step
 from blotter.sources.store import Release, Store
 
 APPLIED_UPDATES_TABLE = f"{LEDGERS}.applied_updates"
@@ -32,19 +37,28 @@ def download_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.select("crime_key", "difference", "changed_columns", report_date)
 
 
-def merge_download(store: Store, raw: DataFrame) -> Release:
+def merge_download(store: Store, raw: DataFrame, district_list: DataFrame | None = None) -> Release:
     """Make the stored fact equal to that of the raw reports. Unchanged rows keep their load."""
     draft = store.draft()
-    stored = draft.read(FACT_TABLE).select(*FACT_COLUMNS)
-    changes = materialize(differences(stored, stage_and_clean(raw), "crime_key").drop("old"))
-    if changes.isEmpty():
-        return store.current()
-    # The download overrules whatever else was applied to the fact, as a rebuild would.
-    draft.drop_namespace(LEDGERS)
-    incoming = changes.filter(F.col("difference") != REMOVED).select("crime_key", "new.*")
-    replace_facts(draft, changes, incoming)
-    reports = stage_and_clean(raw, source_columns(DIMENSIONS))
-    add_missing_members(draft, reports.withColumn("delivered_on", F.lit(None).cast("date")))
+    with self_contained_step(store.spark):
+        judged = materialize(staging.judge_rows(raw))
+        staged = staging.accepted(judged)
+        undated = staged.withColumn("delivered_on", F.lit(None).cast("date"))
+        run_concurrently(
+            store.spark,
+            lambda: add_missing_members(draft, undated, district_list),
+            lambda: draft.write(QUARANTINE_TABLE, staging.refused_rows(judged)),
+        )
+        stored = draft.read(FACT_TABLE).select(*FACT_COLUMNS)
+        goal = KeyMap.of(draft).on_facts(clean_reports(staged))
+        stored_on = F.col("old.report_date").alias("report_date")
+        changes = differences(stored, goal, "crime_key").select("crime_key", stored_on, "new")
+        changes = materialize(changes)
+        if not changes.isEmpty():
+            # The download overrules whatever else was applied to the facts, as a rebuild would.
+            draft.drop_namespace(LEDGERS)
+            incoming = changes.filter(F.isnotnull("new")).select("crime_key", "new.*")
+            Inspection.of(draft, replace_facts(draft, changes, incoming)).require_sound()
     return draft.publish()
 
 
@@ -55,15 +69,14 @@ def merge_updates(store: Store, updates: DataFrame) -> Release:
     """
     draft = store.draft()
 
-    def merge() -> None:
+    def decide() -> DataFrame:
         latest = latest_per_key(feed.clean_updates(updates), ["crime_key"], feed.UPDATE_ORDER)
         if APPLIED_UPDATES_TABLE in draft:
             applied = draft.read(APPLIED_UPDATES_TABLE)
             latest = newer_than(latest, applied, "crime_key", feed.UPDATE_ORDER)
         deciding = materialize(latest)
-        if not deciding.isEmpty():
-            replace_facts(draft, deciding, deciding.filter(feed.is_upsert()))
-            draft.append(APPLIED_UPDATES_TABLE, deciding.select("crime_key", *feed.UPDATE_ORDER))
+        draft.append(APPLIED_UPDATES_TABLE, deciding.select("crime_key", *feed.UPDATE_ORDER))
+        return deciding
 
     def quarantine() -> None:
         unusable = draft.not_in(UNUSABLE_UPDATES_TABLE, feed.unusable_updates(updates), "update_id")
@@ -72,11 +85,16 @@ def merge_updates(store: Store, updates: DataFrame) -> Release:
     def extend_dimensions() -> None:
         add_missing_members(draft, upserted_reports(updates))
 
-    map_concurrently(store.spark, lambda step: step(), (merge, quarantine, extend_dimensions))
+    with self_contained_step(store.spark):
+        deciding, *_ = run_concurrently(store.spark, decide, quarantine, extend_dimensions)
+        if not deciding.isEmpty():
+            incoming = KeyMap.of(draft).on_facts(deciding.filter(feed.is_upsert()))
+            written = replace_facts(draft, deciding.select("crime_key"), incoming)
+            Inspection.of(draft, written).require_sound()
     return draft.publish()
 
 
 def upserted_reports(updates: DataFrame) -> DataFrame:
-    """The cleaned codes and descriptions of every usable upsert, superseded or not, once each."""
-    upserts = feed.clean_updates(updates.filter(feed.is_upsert()), source_columns(DIMENSIONS))
-    return upserts.distinct()
+    """The staged codes and descriptions of every usable upsert, superseded or not, once each."""
+    upserts = feed.staged_updates(updates.filter(feed.is_upsert()))
+    return upserts.select("update_id", "delivered_on", *source_columns(DIMENSIONS)).distinct()

@@ -8,7 +8,7 @@ from blotter.plans.quality import raw_checks, repairs
 from blotter.plans.warehouse import constraints, dimensions, staging
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE
 from blotter.plans.workspace import Workspace
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, self_contained_step
 
 BALANCE_TABLE = "audit.row_balance"
 
@@ -23,9 +23,11 @@ def quarantine_reports(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
-    resolved = materialize(staging.resolve_keys(raw, ["crime_key"]))
-    refused = draft.write(QUARANTINE_TABLE, staging.refused_rows(raw, resolved))
-    staging.require_balance(draft.write(BALANCE_TABLE, staging.row_balance(raw, resolved, refused)))
+    with self_contained_step(spark):
+        judged = materialize(staging.judge_rows(raw, ["crime_key"]))
+        refused = draft.write(QUARANTINE_TABLE, staging.refused_rows(judged))
+        balance = draft.write(BALANCE_TABLE, staging.row_balance(raw, judged, refused))
+    staging.require_balance(balance)
     return draft.publish().read(QUARANTINE_TABLE)
 
 
@@ -72,7 +74,7 @@ def check_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None =
     Returns a row per constraint with the number of rows that break it.
     """
     store = Workspace(spark, data_dir, store_dir).warehouse()
-    return constraints.constraint_report(store.current())
+    return constraints.Inspection.of(store.current()).constraints()
 
 
 def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,7 @@ def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the findings that a rebuild stores, without running one.
     """
-    workspace = Workspace(spark, data_dir)
-    staged = workspace.staged(*dimensions.source_columns(dimensions.LEARNED_DIMENSIONS))
-    return dimensions.all_findings(staged, workspace.district_list())
+    return Workspace(spark, data_dir).profile(dimensions.LEARNED_DIMENSIONS).findings()
 
 
 def audit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

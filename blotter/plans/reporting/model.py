@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from blotter import rules
 from blotter.concurrency import map_concurrently
 from blotter.errors import IntegrityError
-from blotter.functions.dates import month_start
+from blotter.functions.counting import WEIGHT, count_reports
+from blotter.functions.dates import month_number, month_start
 from blotter.functions.labels import band
+from blotter.functions.logic import all_of
 from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
-from blotter.plans.warehouse.fact import stage_and_clean
+from blotter.plans.warehouse.fact import RULE_DIMENSIONS, stage_and_clean
+from blotter.plans.warehouse.key_map import MODEL_KEYS, KeyMap
+from blotter.plans.warehouse.tables import FACT_PARTITION
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, STAGED_COLUMNS
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Release, Store
@@ -65,26 +69,40 @@ def with_date_parts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReportModel:
-    """The crimes table and its lookups, by dimension name. All measures are defined on it."""
+    """The crimes table and its lookups, by dimension name. All measures are defined on it.
+
+    ``key_map`` says which keys are not the source's codes. A summary, whose rows each stand for
+    many crimes, keeps the calendar of the ``whole`` model that it was made from.
+    """
 
     crimes: DataFrame
     lookups: Mapping[str, DataFrame]
+    key_map: KeyMap = field(default_factory=KeyMap)
+    whole: ReportModel | None = None
 
     @classmethod
     def from_warehouse(cls, release: Release) -> ReportModel:
-        """The model as a view of a stored warehouse, still with the coordinates."""
-        facts = release.read(FACT_TABLE).filter(F.col("report_year") >= rules.MODEL_START.year)
-        lookups = {
-            name: as_lookup(name, release.read(dimension.table))
-            for name, dimension in DIMENSIONS.items()
-        }
-        return cls(_model_facts(facts.select(*FACT_COLUMNS, "report_year")), lookups)
+        """The model as a view of a stored warehouse, still with the coordinates.
+
+        Members are classified by their codes, so that renumbering changes no label.
+        """
+        first_month = month_number(F.lit(rules.MODEL_START.isoformat()).cast("date"))
+        facts = release.read(FACT_TABLE).filter(F.col(FACT_PARTITION) >= first_month)
+        year = (F.col(FACT_PARTITION) / 100).cast("int").alias("report_year")
+        key_map = KeyMap.of(release)
+
+        def lookup(name: str) -> DataFrame:
+            by_code = key_map.inverse().on_members(name, release.read(DIMENSIONS[name].table))
+            return key_map.on_members(name, as_lookup(name, by_code))
+
+        lookups = {name: lookup(name) for name in DIMENSIONS}
+        return cls(_model_facts(facts.select(*FACT_COLUMNS, year)), lookups, key_map)
 
     @classmethod
     def published_in(cls, release: Release) -> ReportModel:
         """The model that ``publish`` stored."""
         lookups = {name: release.read(table) for name, table in LOOKUP_TABLES.items()}
-        return cls(release.read(CRIMES_TABLE), lookups)
+        return cls(release.read(CRIMES_TABLE), lookups, KeyMap.of(release, MODEL_KEYS))
 
     @classmethod
     def from_extracts(
@@ -116,7 +134,32 @@ class ReportModel:
             CALENDAR_TABLE: self.calendar(),
             **{table: self.lookups[name] for name, table in LOOKUP_TABLES.items()},
         }
-        return store.publish(tables, partition_by={CRIMES_TABLE: "report_year"})
+        draft = store.draft()
+        draft.write_all(tables, partition_by={CRIMES_TABLE: "report_year"})
+        self.key_map.keep_in(draft, MODEL_KEYS)
+        return draft.publish()
+
+    def for_measures(self) -> ReportModel:
+        """The model with the source's codes back in the dimensions whose codes carry rules."""
+        codes = self.key_map.only(RULE_DIMENSIONS).inverse()
+        lookups = {name: codes.on_members(name, rows) for name, rows in self.lookups.items()}
+        others = self.key_map.only(name for name in DIMENSIONS if name not in RULE_DIMENSIONS)
+        return ReportModel(codes.on_facts(self.crimes), lookups, others)
+
+    def summary(self, columns: Iterable[str], where: Mapping[str, Column]) -> ReportModel:
+        """A small stored model with the same counts by ``columns``, of the crimes that pass.
+
+        It takes one scan. Unless ``report_date`` is among the columns, a crime is dated to the
+        first of its month.
+        """
+        columns = list(columns)
+        columns += [DIMENSIONS[name].fact_column for name in lookups_for(columns)]
+        kept = [name for name in CRIME_COLUMNS if name in columns and name != "report_date"]
+        day = F.col("report_date") if "report_date" in columns else month_start("report_date")
+        rows = self.star(["report_date", *kept, *where]).filter(all_of(where.values()))
+        groups = rows.groupBy(day.alias("report_date"), *kept)
+        counted = materialize(groups.agg(count_reports(rows).alias(WEIGHT)))
+        return replace(self, crimes=counted, whole=self)
 
     def star(self, columns: Iterable[str] = STAR_COLUMNS) -> DataFrame:
         """One row per crime with the given columns, joining only the lookups that hold them."""
@@ -128,7 +171,7 @@ class ReportModel:
             # Four-digit keys bound a lookup to 10,000 rows. Spark sizes the others by file.
             bounded = lookup if dimension.lettered else F.broadcast(lookup)
             rows = rows.join(bounded, dimension.fact_column)
-        return rows.select(*columns)
+        return rows.select(*columns, *({WEIGHT} & {*self.crimes.columns}))
 
     def checked_star(self) -> DataFrame:
         """The whole star, after making sure that its joins keep the number of crimes."""
@@ -141,6 +184,8 @@ class ReportModel:
     @cached_property
     def report_dates(self) -> tuple[Column, Column]:
         """The earliest and the latest report date as literals; null without crimes."""
+        if self.whole:
+            return self.whole.report_dates
         days = F.unix_date("report_date")
         bounds = self.crimes.agg(F.min(days), F.max(days)).first()
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in bounds)

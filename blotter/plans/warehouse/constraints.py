@@ -2,109 +2,154 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from blotter.concurrency import run_concurrently
 from blotter.errors import IntegrityError
-from blotter.functions.labels import decode
-from blotter.operators.integrity import key_usage, null_violations, primary_key_violations
+from blotter.operators.integrity import key_usage
 from blotter.operators.joins import stack
-from blotter.plans.warehouse.tables import all_members
+from blotter.plans.warehouse.tables import all_members, stored_dimensions
 from blotter.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS, REQUIRED_FACT_COLUMNS
 from blotter.sources.constants import small_table
 from blotter.sources.store import Release
 
+_CONSTRAINTS = "table_name string, rule string, column_name string, rows bigint"
+_SUMMARY = (
+    "table_name string, row_count bigint, distinct_keys bigint, used_keys bigint, load_times bigint"
+)
+
+
+class Inspection:
+    """A few figures per table, from which all checks and the summary follow.
+
+    The facts are read twice: by report number, and by their foreign keys. ``members`` is laid out
+    like ``all_members`` and covers the dimensions in ``names``. Either table may be missing.
+    """
+
+    def __init__(
+        self,
+        facts: DataFrame | None,
+        members: DataFrame | None = None,
+        names: Sequence[str] = (),
+        fact_table: str = FACT_TABLE,
+    ):
+        self._spark = (members if facts is None else facts).sparkSession
+        self._names, self._fact_table = names, fact_table
+        self._fact, self._dimensions = run_concurrently(
+            self._spark,
+            lambda: None if facts is None else _fact_figures(facts),
+            lambda: _dimension_figures(facts, members, names) if names else {},
+        )
 
-def foreign_key_violations(release: Release) -> DataFrame:
-    """The fact columns that hold keys without a member, laid out like ``violations``."""
-    usage = key_usage(release.read(FACT_TABLE), FOREIGN_KEYS, F.count("*").alias("rows"))
-    orphans = usage.join(all_members(release), ["dim_name", "member"], "left_anti")
-    return _tally(orphans, F.lit(FACT_TABLE), "foreign_key", _of_dimension("fact_column"))
-
-
-def fact_violations(facts: DataFrame, table: str = FACT_TABLE) -> DataFrame:
-    """A fact table's broken key and not-null rules, laid out like ``violations``."""
-    keys = primary_key_violations(facts, ["crime_key"])
-    nulls = null_violations(facts, REQUIRED_FACT_COLUMNS)
-    return _tally(keys, F.lit(table), "primary_key", F.lit("crime_key")).union(
-        _tally(nulls, F.lit(table), "not_null", F.col("column_name"))
-    )
+    @classmethod
+    def of(cls, release: Release, facts: DataFrame | None = None) -> Inspection:
+        """Inspect the warehouse tables that a release holds.
+
+        After a change that cannot have harmed the other ``facts``, pass only those it wrote.
+        """
+        if facts is None and FACT_TABLE in release:
+            facts = release.read(FACT_TABLE)
+        names = stored_dimensions(release)
+        return cls(facts, all_members(release) if names else None, names)
+
+    def constraints(self) -> DataFrame:
+        """Every constraint with the number of ``rows`` that break it, which is 0 where it holds."""
+        return small_table(self._spark, self._offences(), _CONSTRAINTS)
+
+    def require_sound(self) -> None:
+        """Fail with every broken constraint."""
+        problems = [
+            f"{table}.{column} breaks {rule} in {rows} rows"
+            for table, rule, column, rows in self._offences()
+            if rows
+        ]
+        if problems:
+            raise IntegrityError("; ".join(sorted(problems)))
+
+    def summary(self) -> DataFrame:
+        """For each table of a whole warehouse: its rows, keys, keys in use, and load times."""
+        fact, load_times = self._fact, self._figure(self._names[0], "fact_load_times")
+        rows = [(self._fact_table, fact.row_count, fact.distinct_keys, fact.row_count, load_times)]
+        for name in self._names:
+            figures = ("row_count", "distinct_keys", "used_keys", "load_times")
+            rows.append((DIMENSIONS[name].table, *(self._figure(name, each) for each in figures)))
+        return small_table(self._spark, rows, _SUMMARY)
+
+    def _offences(self) -> list[tuple[str, str, str, int]]:
+        table, fact, offences = self._fact_table, self._fact, []
+        if fact:
+            offences.append((table, "primary_key", "crime_key", fact.key_offences))
+            offences += [(table, "not_null", name, fact[name]) for name in REQUIRED_FACT_COLUMNS]
+        for name in self._names:
+            dimension = DIMENSIONS[name]
+            rules = [(dimension.table, "primary_key", dimension.key, "key_offences")]
+            if dimension.label:
+                rules.append((dimension.table, "not_null", dimension.label, "unlabelled"))
+            if fact:
+                rules.append((table, "foreign_key", dimension.fact_column, "orphans"))
+            offences += [(*rule, self._figure(name, figure)) for *rule, figure in rules]
+        return offences
+
+    def _figure(self, name: str, figure: str) -> int:
+        return self._dimensions[name][figure] if name in self._dimensions else 0
 
 
 def violations(release: Release) -> DataFrame:
     """One row per broken constraint: ``table_name``, ``rule``, ``column_name`` and ``rows``."""
-    members, table = all_members(release), _of_dimension("table")
-    keys = primary_key_violations(members, ["dim_name", "member"])
-    nulls = members.filter(F.isnull("label") & F.isnotnull("member"))
-    return stack(
-        [
-            fact_violations(release.read(FACT_TABLE)),
-            _tally(keys, table, "primary_key", _of_dimension("key")),
-            _tally(nulls, table, "not_null", _of_dimension("label")),
-            foreign_key_violations(release),
-        ]
+    return Inspection.of(release).constraints().filter(F.col("rows") > 0)
+
+
+def _fact_figures(facts: DataFrame) -> Row:
+    """The key figures, and under each required column's name the number of its nulls."""
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in REQUIRED_FACT_COLUMNS)
+    keys = facts.groupBy(F.col("crime_key").alias("member")).agg(F.count("*").alias("rows"), *nulls)
+    all_nulls = (_total(F.col(name)).alias(name) for name in REQUIRED_FACT_COLUMNS)
+    return keys.agg(*_key_figures(), *all_nulls).first()
+
+
+def _dimension_figures(
+    facts: DataFrame | None, members: DataFrame, names: Sequence[str]
+) -> dict[str, Row]:
+    unused = {"facts": F.lit(0), "fact_loaded_at": F.lit(None).cast("timestamp_ntz")}
+    entries = members.withColumns({"rows": F.lit(1), **unused})
+    if facts is not None:
+        keys = {name: FOREIGN_KEYS[name] for name in names}
+        usage = key_usage(facts, keys, F.count("*").alias("facts"), by=["loaded_at"])
+        entries = stack([entries, usage.withColumnRenamed("loaded_at", "fact_loaded_at")])
+    per_key = entries.groupBy("dim_name", "member").agg(
+        F.count("rows").alias("rows"),
+        F.count("label").alias("labels"),
+        F.sum("facts").alias("facts"),
+        F.collect_set("loaded_at").alias("load_times"),
+        F.collect_set("fact_loaded_at").alias("fact_load_times"),
     )
-
-
-def constraint_report(release: Release) -> DataFrame:
-    """Every constraint with the number of ``rows`` that break it, which is 0 where it holds."""
-    declared = [(FACT_TABLE, "primary_key", "crime_key")]
-    declared += [(FACT_TABLE, "not_null", name) for name in REQUIRED_FACT_COLUMNS]
-    for dimension in DIMENSIONS.values():
-        declared.append((FACT_TABLE, "foreign_key", dimension.fact_column))
-        declared.append((dimension.table, "primary_key", dimension.key))
-        if dimension.label:
-            declared.append((dimension.table, "not_null", dimension.label))
-    schema = "table_name string, rule string, column_name string"
-    every = small_table(release.store.spark, declared, schema)
-    return every.join(violations(release), every.columns, "left").fillna({"rows": 0})
-
-
-def require_none(broken: DataFrame) -> None:
-    """Fail with all the rows of a violations table, of which there is one per constraint."""
-    problems = [
-        f"{row.table_name}.{row.column_name} breaks {row.rule} in {row.rows} rows"
-        for row in broken.collect()
-    ]
-    if problems:
-        raise IntegrityError("; ".join(sorted(problems)))
-
-
-def table_summary(release: Release) -> DataFrame:
-    """For each of the eight tables: its rows, keys, keys that facts use, and load times."""
-    facts = release.read(FACT_TABLE)
-    of_fact = facts.agg(F.count("*").alias("row_count")).select(
-        F.lit(FACT_TABLE).alias("table_name"),
-        "row_count",
-        facts.agg(F.count_distinct("crime_key")).scalar().alias("distinct_keys"),
-        F.col("row_count").alias("used_keys"),
-        facts.agg(F.count_distinct("loaded_at")).scalar().alias("load_times"),
+    has_key = F.isnotnull("member")
+    is_member = has_key & (F.col("rows") > 0)
+    figures = per_key.groupBy("dim_name").agg(
+        *_key_figures(),
+        F.count_if(is_member & (F.col("facts") > 0)).alias("used_keys"),
+        _total(F.when(~is_member, F.col("facts"))).alias("orphans"),
+        _total(F.when(has_key, F.col("rows") - F.col("labels"))).alias("unlabelled"),
+        *(
+            F.size(F.array_distinct(F.flatten(F.collect_set(times)))).alias(times)
+            for times in ("load_times", "fact_load_times")
+        ),
     )
-    usage = key_usage(facts, FOREIGN_KEYS, F.count("*").alias("facts"))
-    members = all_members(release).join(usage, ["dim_name", "member"], "left")
-    # These rows count nothing. They keep an empty dimension in the result.
-    names = small_table(facts.sparkSession, zip(DIMENSIONS), "dim_name string")
-    of_dimensions = (
-        stack([members, names])
-        .groupBy(_of_dimension("table").alias("table_name"))
-        .agg(
-            F.count("loaded_at").alias("row_count"),
-            F.count_distinct("member").alias("distinct_keys"),
-            F.count("facts").alias("used_keys"),
-            F.count_distinct("loaded_at").alias("load_times"),
-        )
-    )
-    return of_fact.unionByName(of_dimensions)
+    return {row.dim_name: row for row in figures.collect()}
 
 
-def _of_dimension(attribute: str) -> Column:
-    """An attribute of the dimension that a row names in ``dim_name``."""
-    values = {name: getattr(dimension, attribute) for name, dimension in DIMENSIONS.items()}
-    return decode(F.col("dim_name"), values)
+def _key_figures() -> list[Column]:
+    """Aggregates over the number of ``rows`` per key, which is in ``member``."""
+    rows, has_key = F.col("rows"), F.isnotnull("member")
+    return [
+        _total(rows).alias("row_count"),
+        F.count_if(has_key & (rows > 0)).alias("distinct_keys"),
+        _total(F.when(~has_key | (rows > 1), rows)).alias("key_offences"),
+    ]
 
 
-def _tally(offenders: DataFrame, table: Column, rule: str, column: Column) -> DataFrame:
-    rows = F.sum("rows") if "rows" in offenders.columns else F.count("*")
-    return offenders.groupBy(
-        table.alias("table_name"), F.lit(rule).alias("rule"), column.alias("column_name")
-    ).agg(rows.alias("rows"))
+def _total(amounts: Column) -> Column:
+    return F.coalesce(F.sum(amounts), F.lit(0))

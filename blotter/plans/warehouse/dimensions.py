@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import rules
+from blotter.functions.counting import count_reports
 from blotter.functions.labels import decode
 from blotter.functions.text import title_case
 from blotter.operators.dedupe import commonest
@@ -77,11 +78,6 @@ def dimension_findings(
     return stack([_description_findings("area", staged), unplaced])
 
 
-def all_findings(staged: DataFrame, district_list: DataFrame) -> DataFrame:
-    """The findings of all the learned dimensions."""
-    return stack(dimension_findings(name, staged, district_list) for name in LEARNED_DIMENSIONS)
-
-
 def _unknown_member(spark: SparkSession, name: str) -> DataFrame:
     dimension = DIMENSIONS[name]
     schema = f"{dimension.key} {FACT_SCHEMA[dimension.fact_column]}"
@@ -90,7 +86,8 @@ def _unknown_member(spark: SparkSession, name: str) -> DataFrame:
 
 def _spellings(name: str, reports: DataFrame) -> DataFrame:
     """``code``, ``label`` and ``reports`` per spelling. Area names alone keep their case."""
-    counted = reports.groupBy(*DESCRIBED_CODES[name]).count().toDF("code", "label", "reports")
+    spellings = reports.groupBy(*DESCRIBED_CODES[name]).agg(count_reports(reports))
+    counted = spellings.toDF("code", "label", "reports")
     return counted if name == "area" else counted.withColumn("label", title_case(F.col("label")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import rules
+from blotter.functions.counting import count_reports
 from blotter.functions.parsing import CODE, MEASUREMENT
 from blotter.functions.text import blank_to_null, title_case
 from blotter.operators.dedupe import commonest
@@ -43,8 +44,9 @@ def unconvertible_values(listing: DataFrame) -> DataFrame:
 
 def listed_districts(reports: DataFrame, district_list: DataFrame) -> DataFrame:
     """The listed districts, each with the name that most reports give to its area code."""
-    votes = reports.groupBy("area_code", F.col("area_name").alias("area")).count()
-    area_names = commonest(votes, ["area_code"], "area", "count")
+    spellings = reports.groupBy("area_code", F.col("area_name").alias("area"))
+    votes = spellings.agg(count_reports(reports).alias("reports"))
+    area_names = commonest(votes, ["area_code"], "area", "reports")
     # Area codes have four digits, so there are at most 10,000 names.
     return district_list.join(F.broadcast(area_names), "area_code", "left").select(
         "district",
@@ -60,7 +62,7 @@ def unlisted_districts(reports: DataFrame, known: DataFrame) -> DataFrame:
     return (
         reports.filter(F.col("district") != rules.UNKNOWN_CODE)
         .groupBy("district")
-        .agg(F.count("*").alias("reports"))
+        .agg(count_reports(reports).alias("reports"))
         .join(known, "district", "left_anti")
     )
 

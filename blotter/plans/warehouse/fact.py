@@ -15,6 +15,10 @@ from blotter.functions.text import collapse_spaces, fold_code, title_case
 from blotter.plans.warehouse.staging import stage
 from blotter.schemas import FACT_COLUMNS
 
+# Rules and saved filters name these dimensions' members by the source's codes, so that is how
+# measures must see them, whatever keys they have been given since.
+RULE_DIMENSIONS = ("status", "weapon", "ethnicity", "sex")
+
 # Codes that count as unknown unless the report also describes them.
 _DESCRIPTIONS = {"location_type": "location_type_name", "weapon": "weapon_name"}
 

@@ -9,21 +9,42 @@ from blotter.errors import IntegrityError
 from blotter.operators.integrity import primary_key_violations
 from blotter.plans.warehouse.districts import type_district_list, unconvertible_values
 from blotter.schemas import EXTRACT_SCHEMA
-from blotter.sources.csv_files import parse_records
+from blotter.sources import downloads
+from blotter.sources.csv_files import read_whole_files
+from blotter.sources.scratch import self_contained_step
 from blotter.sources.store import Store
 
 IMPORTED_TABLE = "staging.imported_extracts"
 BAD_RECORDS_TABLE = "quarantine.csv_records"
+REFUSED_FILES_TABLE = "quarantine.csv_files"
 DISTRICT_LIST_TABLE = "staging.district_list"
 DISTRICT_VALUES_TABLE = "audit.district_list_values"
 
 
-def import_extract_lines(store: Store, lines: DataFrame) -> DataFrame:
-    """Publish the good records of CSV lines as text and return them; quarantine the bad ones."""
-    records = parse_records(lines, EXTRACT_SCHEMA)
-    good = records.filter("is_good").select("file_name", *EXTRACT_SCHEMA)
-    bad = records.filter(~F.col("is_good")).select("file_name", "line_text")
-    return store.publish({IMPORTED_TABLE: good, BAD_RECORDS_TABLE: bad}).read(IMPORTED_TABLE)
+def import_records(
+    store: Store, records: DataFrame, refused_files: DataFrame | None = None
+) -> DataFrame:
+    """Publish the good ones of parsed records as text and return them; quarantine the rest."""
+    tables = {
+        IMPORTED_TABLE: records.filter("is_good").select("file_name", *EXTRACT_SCHEMA),
+        BAD_RECORDS_TABLE: records.filter(~F.col("is_good")).select("file_name", "line_text"),
+    }
+    if refused_files is not None:
+        tables[REFUSED_FILES_TABLE] = refused_files
+    return store.publish(tables).read(IMPORTED_TABLE)
+
+
+def import_downloads(store: Store, folder: str, skip_refused: bool = False) -> DataFrame:
+    """Import the files in or below a folder by their headings.
+
+    A file that lacks or repeats a heading fails the import, or is just listed if ``skip_refused``.
+    """
+    with self_contained_step(store.spark):
+        layouts = downloads.read_layouts(store.spark, [folder])
+        if not skip_refused:
+            downloads.require_loadable(layouts)
+        records = downloads.parse_downloads(read_whole_files(store.spark.read, folder), layouts)
+        return import_records(store, records, downloads.refused_files(layouts))
 
 
 def import_district_list(store: Store, listing: DataFrame) -> DataFrame:

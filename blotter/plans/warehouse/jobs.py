@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import month_start
 from blotter.operators.joins import stack
-from blotter.plans.warehouse import constraints, districts, imports, staging, tables
-from blotter.plans.warehouse.dimensions import (
-    LEARNED_DIMENSIONS,
-    build_dimension,
-    dimension_findings,
-    source_columns,
-)
+from blotter.plans.warehouse import districts, imports, staging, tables
+from blotter.plans.warehouse.constraints import Inspection
+from blotter.plans.warehouse.dimensions import LEARNED_DIMENSIONS
 from blotter.plans.warehouse.fact import clean_reports, is_arrest
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE, Rebuild
 from blotter.plans.workspace import Workspace
-from blotter.schemas import FACT_TABLE, WAREHOUSE_TABLES
+from blotter.schemas import EXTRACT_SCHEMA, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources import csv_files
 from blotter.sources.scratch import materialize, scratch_path, self_contained_step
 
@@ -37,17 +33,35 @@ def import_csv_extracts(
     """Bring CSV downloads into staging as plain text, leaving all typing for later.
 
     Returns the good records with their file name. Lines with an open quote or the wrong number of
-    fields go to quarantine. The files are those in ``csv_dir``, or else those held line by line in
-    ``extract_lines``.
+    fields go to quarantine. The files in ``csv_dir`` are read by their headings, and a missing one
+    fails the job. Without it, the files held line by line in ``extract_lines`` are read by place.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     if csv_dir:
-        lines = csv_files.read_whole_files(spark.read, csv_dir)
-    else:
-        folder = scratch_path(spark, "downloads")
-        csv_files.write_split_files(workspace.input("extract_lines"), folder)
-        lines = csv_files.read_split_files(spark.read, folder)
-    return imports.import_extract_lines(workspace.store, lines)
+        return imports.import_downloads(workspace.store, csv_dir)
+    folder = scratch_path(spark, "downloads")
+    csv_files.write_split_files(workspace.input("extract_lines"), folder)
+    lines = csv_files.read_split_files(spark.read, folder)
+    return imports.import_records(workspace.store, csv_files.parse_records(lines, EXTRACT_SCHEMA))
+
+
+def load_warehouse_from_downloads(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Replace the warehouse by one built from CSV downloads of any width and column order.
+
+    The files are those in ``csv_dir``, or else those held line by line in ``download_lines``. Files
+    with a missing or repeated heading, bad records and refused reports go to quarantine, and the
+    rest still loads. Returns the published facts with their area and three descriptions.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    if not csv_dir:
+        csv_dir = scratch_path(spark, "downloads")
+        csv_files.write_whole_files(workspace.input("download_lines"), csv_dir)
+    records = imports.import_downloads(workspace.store, csv_dir, skip_refused=True)
+    raw = records.withColumnRenamed("file_name", "extract_name")
+    release = Rebuild(workspace.store, raw, workspace.district_list()).finish()
+    return tables.described_facts(release, ("district", "crime", "location_type", "weapon"))
 
 
 def import_district_lookup(
@@ -71,8 +85,8 @@ def stage_reports(spark: SparkSession, data_dir: str, store_dir: str | None = No
     workspace = Workspace(spark, data_dir, store_dir)
     raw = workspace.raw_reports()
     with self_contained_step(spark):
-        resolved = materialize(staging.resolve_keys(raw))
-        staged, refused = staging.accepted(resolved), staging.refused_rows(raw, resolved)
+        judged = materialize(staging.judge_rows(raw))
+        staged, refused = staging.accepted(judged), staging.refused_rows(judged)
         release = workspace.store.publish({STAGED_TABLE: staged, QUARANTINE_TABLE: refused})
     return release.read(STAGED_TABLE)
 
@@ -86,12 +100,11 @@ def build_crime_fact(spark: SparkSession, data_dir: str, store_dir: str | None =
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
     with self_contained_step(spark):
-        resolved = materialize(staging.resolve_keys(raw))
-        facts = clean_reports(staging.accepted(resolved))
-        refused = staging.refused_rows(raw, resolved)
+        judged = materialize(staging.judge_rows(raw))
+        facts, refused = clean_reports(staging.accepted(judged)), staging.refused_rows(judged)
         draft.write_all({STAGED_FACT_TABLE: facts, QUARANTINE_TABLE: refused})
     stored = draft.read(STAGED_FACT_TABLE)
-    constraints.require_none(constraints.fact_violations(stored, STAGED_FACT_TABLE))
+    Inspection(stored, fact_table=STAGED_FACT_TABLE).require_sound()
     draft.publish()
     return stored
 
@@ -106,7 +119,8 @@ def rebuild_warehouse(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     rebuild = Rebuild(workspace.store, workspace.raw_reports(), workspace.district_list(), run_id)
-    return constraints.table_summary(rebuild.finish())
+    rebuild.finish()
+    return rebuild.inspection.summary()
 
 
 def restart_warehouse_rebuild(
@@ -127,9 +141,9 @@ def restart_warehouse_rebuild(
     Rebuild(store, raw, district_list, run_id).finish()
     seen["restarted"] = store.current()
     return stack(
-        constraints.table_summary(release).select(
-            F.lit(phase).alias("phase"), "table_name", "row_count", "used_keys"
-        )
+        Inspection.of(release)
+        .summary()
+        .select(F.lit(phase).alias("phase"), "table_name", "row_count", "used_keys")
         for phase, release in seen.items()
     )
 
@@ -169,9 +183,8 @@ def district_block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per area and bureau: its listed districts, their range widened to whole hundreds,
     and the unlisted districts and reports inside. Ranges can overlap.
     """
-    workspace = Workspace(spark, data_dir)
-    staged = workspace.staged(*source_columns(["district"]))
-    return districts.block_coverage(staged, workspace.district_list())
+    profile = Workspace(spark, data_dir).profile(["district"])
+    return districts.block_coverage(profile.cleaned("district"), profile.district_list)
 
 
 def dim_district(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -229,13 +242,10 @@ def dim_status(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 
 def _stage_dimension(workspace: Workspace, name: str) -> DataFrame:
-    columns, table = source_columns([name]), f"staging.dim_{name}"
-    if name in LEARNED_DIMENSIONS:
-        district_list = workspace.district_list() if name == "district" else None
-        staged = workspace.staged(*columns)
-        members = build_dimension(name, clean_reports(staged, columns), district_list)
-        findings = {f"audit.{name}_findings": dimension_findings(name, staged, district_list)}
-    else:
-        members, findings = build_dimension(name, workspace.extract_facts(*columns)), {}
-    release = workspace.store.publish({table: tables.in_key_order(name, members), **findings})
-    return release.read(table)
+    table = f"staging.dim_{name}"
+    with self_contained_step(workspace.spark):
+        profile = workspace.profile([name])
+        written = {table: tables.in_key_order(name, profile.dimension(name))}
+        if name in LEARNED_DIMENSIONS:
+            written[f"audit.{name}_findings"] = profile.findings([name])
+        return workspace.store.publish(written).read(table)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from blotter.concurrency import map_concurrently
-from blotter.plans.warehouse import constraints, districts, staging, tables
-from blotter.plans.warehouse.dimensions import all_findings, build_dimension, source_columns
-from blotter.plans.warehouse.fact import clean_reports, stage_and_clean
-from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
-from blotter.sources.scratch import materialize, self_contained_step
-from blotter.sources.store import Draft, Release, Store
-
-RESOLVED_TABLE = "staging.resolved_keys"
+from blotter.concurrency import map_concurrently, run_concurrently
+from blotter.plans.warehouse import staging, tables
+from blotter.plans.warehouse.constraints import Inspection
+from blotter.plans.warehouse.dimensions import LEARNED_DIMENSIONS, source_columns
+from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.warehouse.profile import Profile, count_codes
+from blotter.schemas import DIMENSIONS, FACT_TABLE, STAGED_COLUMNS, WAREHOUSE_TABLES
+from blotter.sources.store import Release, Store
+
+JUDGED_TABLE = "staging.judged_rows"
+PROFILE_TABLE = "staging.code_profile"
 QUARANTINE_TABLE = "quarantine.reports"
 FINDINGS_TABLE = "audit.dimension_findings"
 
@@ -27,72 +29,73 @@ class Rebuild:
 
     Readers see the earlier warehouse until ``finish`` returns. After a stop, a rebuild with the
     same ``run_id`` and inputs keeps the tables that were complete; one without starts afresh.
+    ``only`` limits it to some of the eight tables, for a store that no other job will use.
     """
 
     def __init__(
-        self, store: Store, raw: DataFrame, district_list: DataFrame, run_id: str | None = None
+        self,
+        store: Store,
+        raw: DataFrame,
+        district_list: DataFrame | None,
+        run_id: str | None = None,
+        only: Sequence[str] = WAREHOUSE_TABLES,
     ):
         self.draft = store.draft(run_id)
         tables.start_afresh(self.draft)
         self._raw = raw
         self._district_list = district_list
+        self._tables = only
+        self._dimensions = [_DIMENSION_IN[table] for table in only if table != FACT_TABLE]
+
+    @cached_property
+    def inspection(self) -> Inspection:
+        """The figures of the written tables, which serve both their checks and their summary."""
+        return Inspection.of(self.draft)
 
     def write(self, names: Iterable[str]) -> None:
         """Write those of the named tables that this run has not written yet."""
-        draft, district_list = self.draft, self._district_list
-        if RESOLVED_TABLE not in draft.finished:
-            draft.write(RESOLVED_TABLE, staging.resolve_keys(self._raw))
-        resolved = draft.read(RESOLVED_TABLE)
-        staged = staging.accepted(resolved)
-        reports = clean_reports(staged, staged.columns)
-
-        def write_one(name: str) -> None:
-            if name == QUARANTINE_TABLE:
-                draft.write(name, staging.refused_rows(self._raw, resolved))
-            elif name == FINDINGS_TABLE:
-                draft.write(name, all_findings(staged, district_list))
-            else:
-                _write_from_reports(draft, reports, district_list, name)
-
+        draft, spark = self.draft, self.draft.store.spark
         pending = [name for name in names if name not in draft.finished]
-        map_concurrently(draft.store.spark, write_one, pending)
+        codes = ["crime_key", *source_columns(self._dimensions)]
+        columns = STAGED_COLUMNS if FACT_TABLE in self._tables else codes
+        judged = self._once(JUDGED_TABLE, lambda: staging.judge_rows(self._raw, columns))
+        staged = staging.accepted(judged)
+
+        from_rows = {
+            FACT_TABLE: lambda: tables.write_fact(draft, clean_reports(staged)),
+            QUARANTINE_TABLE: lambda: draft.write(QUARANTINE_TABLE, staging.refused_rows(judged)),
+        }
+        steps = [from_rows[name] for name in pending if name in from_rows]
+        if from_profile := [name for name in pending if name not in from_rows]:
+            steps.append(lambda: self._write_from_profile(staged, from_profile))
+        run_concurrently(spark, *steps)
 
     def finish(self) -> Release:
         """Write what is left, and publish it unless a constraint is broken."""
-        self.write((QUARANTINE_TABLE, FINDINGS_TABLE, *WAREHOUSE_TABLES, tables.BLOCKS_TABLE))
-        constraints.require_none(constraints.violations(self.draft))
+        names = [QUARANTINE_TABLE, *self._tables]
+        if {*LEARNED_DIMENSIONS} <= {*self._dimensions}:
+            names.insert(0, FINDINGS_TABLE)
+        if "district" in self._dimensions:
+            names.append(tables.BLOCKS_TABLE)
+        self.write(names)
+        self.inspection.require_sound()
         return self.draft.publish()
 
+    def _write_from_profile(self, staged: DataFrame, names: Sequence[str]) -> None:
+        counts = self._once(PROFILE_TABLE, lambda: count_codes(staged, self._dimensions))
+        draft, profile = self.draft, Profile(counts, self._district_list)
+
+        def write(table: str) -> None:
+            if name := _DIMENSION_IN.get(table):
+                tables.write_dimension(draft, name, profile.dimension(name))
+            elif table == FINDINGS_TABLE:
+                draft.write(table, profile.findings())
+            else:
+                draft.write(table, profile.blocks())
+
+        map_concurrently(draft.store.spark, write, names)
 
-def load_tables(
-    store: Store, names: Iterable[str], raw: DataFrame, district_list: DataFrame | None
-) -> Release:
-    """Publish just the named warehouse tables, as the starting point of a job that changes them."""
-    names = list(names)
-    dimensions = [_DIMENSION_IN[name] for name in names if name != FACT_TABLE]
-    fact_columns = FACT_COLUMNS if FACT_TABLE in names else ()
-    columns = dict.fromkeys([*fact_columns, *source_columns(dimensions)])
-    reports = stage_and_clean(raw, list(columns))
-    if "district" in dimensions:
-        names.append(tables.BLOCKS_TABLE)
-    draft = store.draft()
-    if FACT_TABLE in names:
-        tables.start_afresh(draft)
-    with self_contained_step(store.spark):
-        source = materialize(reports) if dimensions else reports
-        write = partial(_write_from_reports, draft, source, district_list)
-        map_concurrently(store.spark, write, names)
-    return draft.publish()
-
-
-def _write_from_reports(
-    draft: Draft, reports: DataFrame, district_list: DataFrame | None, table: str
-) -> None:
-    if table == FACT_TABLE:
-        tables.write_fact(draft, reports)
-    elif table == tables.BLOCKS_TABLE:
-        listed = districts.listed_districts(reports, district_list)
-        draft.write(table, districts.block_ranges(listed))
-    else:
-        name = _DIMENSION_IN[table]
-        tables.write_dimension(draft, name, build_dimension(name, reports, district_list))
+    def _once(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if table not in self.draft.finished:
+            self.draft.write(table, build())
+        return self.draft.read(table)

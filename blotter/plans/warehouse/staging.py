@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import IntegrityError
 from blotter.functions import parsing
+from blotter.functions.hashing import fingerprint
 from blotter.functions.logic import all_of, first_match, names_where
 from blotter.functions.text import blank_to_null, is_blank
 from blotter.operators.dedupe import collapse_copies
 from blotter.operators.joins import stack
 from blotter.schemas import EXTRACT_SCHEMA, STAGED_COLUMNS, STAGED_NAMES
 from blotter.sources.inputs import require_schema
-from blotter.sources.scratch import materialize
 
 NOTATIONS = {
     "dr_no": parsing.REPORT_NUMBER,
@@ -36,8 +36,8 @@ MANDATORY = {"dr_no": "missing_key", "date_rptd": "missing_date", "crm_cd": "mis
 # Coordinates are staged as text, because "0" means unknown and "0.0" does not.
 STAGED_AS_TEXT = ("lat", "lon")
 
-# This many repeated report numbers take some 50 MB as a broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
+# A report number with more rows than this is crowded, and its rows are not brought together.
+CROWDED_ROWS = 10_000
 
 # Beyond its 1,000 most repeated numbers, none can have more than a thousandth of an extract's rows.
 CROWDED_KEYS = 1_000
@@ -77,62 +77,75 @@ def malformed_columns() -> Column:
 
 def staged_columns() -> list[Column]:
     """The columns of a valid raw row, renamed and typed, with blanks as nulls."""
-    columns = []
-    for name, staged_name in STAGED_NAMES.items():
-        value = blank_to_null(F.col(name))
-        if name in NOTATIONS and name not in STAGED_AS_TEXT:
-            value = NOTATIONS[name].convert(value)
-        columns.append(value.alias(staged_name))
-    return columns
-
-
-def resolve_keys(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-    """One row per report number among the valid rows, with ``copies`` and ``in_conflict``."""
-    return collapse_copies(raw.filter(is_valid()).select(staged_columns()), "crime_key", columns)
-
-
-def accepted(resolved: DataFrame) -> DataFrame:
-    """The reports whose rows all agree. Nothing says which of two versions is right."""
-    return resolved.filter(~F.col("in_conflict")).drop("copies", "in_conflict")
+    return [value.alias(name) for name, value in _staged_values().items()]
 
 
 def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-    """One typed row per accepted report, from one scan and one shuffle of just these columns."""
-    return accepted(resolve_keys(raw, columns)).select(*columns)
+    """One typed row per accepted report, from one scan and one shuffle of just these columns.
+
+    A report is accepted if its valid rows all agree, as nothing says which of two is right.
+    """
+    return _unanimous(raw, columns).select(*columns)
 
 
-def refused_rows(raw: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The raw rows that are invalid or belong to a conflicting key, with the ``reason``.
+def judge_rows(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+    """Every accepted report and every refused row, for ``accepted`` and ``refused_rows`` to read.
 
-    If the repeated keys are few, they are broadcast and no raw row is shuffled. Otherwise only
-    the most repeated are, which keeps their rows out of the shuffle join that settles the rest.
+    The raw rows are shuffled once, by report number. Crowded numbers are found in a pass over that
+    column alone and settled by an aggregate. Their rows, like those without a number, then stay in
+    the pieces in which they were read.
     """
-    keys = resolved.select("crime_key", "copies", "in_conflict")
-    repeated = materialize(keys.filter(F.col("copies") > 1))
-    are_few = repeated.count() <= MAX_BROADCAST_KEYS
-    most_repeated = repeated.orderBy(F.desc("copies"), "crime_key").limit(CROWDED_KEYS)
-
-    number = F.when(is_valid(), parsing.REPORT_NUMBER.convert(F.col("dr_no")))
-    marked = raw.withColumn("crime_key", number).join(
-        F.broadcast(repeated if are_few else most_repeated), "crime_key", "left"
+    number, validity = parsing.REPORT_NUMBER.parse(F.col("dr_no")), is_valid()
+    crowded, agreed = _settle_crowded_numbers(raw, number)
+
+    is_crowded, valid = F.col("number").isin(crowded), F.col("valid")
+    piece = F.when(F.isnull("number") | is_crowded, F.spark_partition_id())
+    in_order = Window.partitionBy("number", "piece").orderBy(valid.desc())
+    same = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = F.when(valid & (F.col("copies") > 1), fingerprint(*_staged_values().values()))
+    in_conflict = is_crowded | (F.min("version").over(same) != F.max("version").over(same))
+    marked = (
+        raw.filter(~(number.isin(agreed) & validity))
+        .withColumn("number", number)
+        .withColumn("piece", piece)
+        .repartition("number", "piece")
+        .withColumn("valid", validity)
+        .withColumns({"copies": F.count_if(valid).over(same), "nth": F.row_number().over(in_order)})
+        .withColumn("version", version)
+        .withColumn("is_refused", ~valid | in_conflict.eqNullSafe(True))
+        .filter(F.col("is_refused") | (F.col("nth") == 1))
     )
-    invalid = F.isnull("crime_key")
-    refused = marked.filter(invalid | F.col("in_conflict"))
-    if not are_few:
-        unsettled = marked.filter(~invalid & F.isnull("in_conflict"))
-        conflicting = unsettled.join(repeated.filter("in_conflict"), "crime_key", "left_semi")
-        refused = refused.unionByName(conflicting)
-    return refused.select(
+    refusal = F.struct(
         "extract_name",
-        F.when(invalid, invalid_reason()).otherwise("key_conflict").alias("reason"),
-        malformed_columns().alias("malformed_columns"),
+        F.when(valid, "key_conflict").otherwise(invalid_reason()).alias("reason"),
         *EXTRACT_SCHEMA,
     )
+    values = _staged_values()
+    judged = marked.select(
+        *(F.when(valid, values[name]).alias(name) for name in columns),
+        "copies",
+        F.when(F.col("is_refused"), refusal).alias("refusal"),
+    )
+    if not agreed:
+        return judged
+    return stack([judged, _unanimous(raw.filter(number.isin(agreed)), columns)])
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """One typed row per accepted report."""
+    return judged.filter(F.isnull("refusal.reason")).drop("copies", "refusal")
+
 
+def refused_rows(judged: DataFrame) -> DataFrame:
+    """The raw rows that are invalid or belong to a conflicting key, with the ``reason``."""
+    refused = judged.filter(F.isnotnull("refusal.reason")).select("refusal.*")
+    malformed = malformed_columns().alias("malformed_columns")
+    return refused.select("extract_name", "reason", malformed, *EXTRACT_SCHEMA)
 
-def row_balance(raw: DataFrame, resolved: DataFrame, refused: DataFrame) -> DataFrame:
+
+def row_balance(raw: DataFrame, judged: DataFrame, refused: DataFrame) -> DataFrame:
     """One row that counts the raw rows, and each of the three things that can become of them."""
-    kept = resolved.filter(~F.col("in_conflict")).select(
+    kept = judged.filter(F.isnull("refusal.reason")).select(
         F.lit(1).alias("accepted_reports"), (F.col("copies") - 1).alias("surplus_copies")
     )
     received = raw.select(F.lit(1).alias("raw_rows"))
@@ -145,3 +158,30 @@ def require_balance(balance: DataFrame) -> None:
     counts = balance.first()
     if counts.raw_rows != counts.accepted_reports + counts.surplus_copies + counts.refused_rows:
         raise IntegrityError(f"staging lost or doubled rows: {counts.asDict()}")
+
+
+def _staged_values() -> dict[str, Column]:
+    values = {}
+    for name, staged_name in STAGED_NAMES.items():
+        value = blank_to_null(F.col(name))
+        is_typed = name in NOTATIONS and name not in STAGED_AS_TEXT
+        values[staged_name] = NOTATIONS[name].convert(value) if is_typed else value
+    return values
+
+
+def _per_number(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return collapse_copies(raw.filter(is_valid()).select(staged_columns()), "crime_key", columns)
+
+
+def _unanimous(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _per_number(raw, columns).filter(~F.col("in_conflict")).drop("in_conflict")
+
+
+def _settle_crowded_numbers(raw: DataFrame, number: Column) -> tuple[list[int], list[int]]:
+    """The crowded report numbers, and those of them whose valid rows all agree."""
+    counted = raw.groupBy(number.alias("number")).count().filter(F.col("count") > CROWDED_ROWS)
+    commonest = counted.orderBy(F.desc("count"), "number").limit(CROWDED_KEYS).collect()
+    crowded = [row.number for row in commonest if row.number is not None]
+    settled = _per_number(raw.filter(number.isin(crowded)), ()).collect() if crowded else []
+    agreed = [row.crime_key for row in settled if not row.in_conflict]
+    return crowded, agreed

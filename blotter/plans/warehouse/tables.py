@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import month_number
 from blotter.operators.changes import replace_rows
 from blotter.operators.joins import stack
+from blotter.plans.warehouse.key_map import KeyMap
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from blotter.sources.store import Draft, Release, rebalanced
 
-FACT_PARTITION = "report_year"
+# The month as a number such as 202407. A change rewrites only the months that it touches.
+FACT_PARTITION = "report_period"
 
 # Kept with the warehouse so that districts that appear later are placed by the same blocks.
 BLOCKS_TABLE = "staging.district_blocks"
 
-# Tables in this namespace record the changes that have been applied since the last full load.
+# Tables in this namespace record the changes to the facts since they last equalled the extracts.
 LEDGERS = "ledger"
 
+# These record the changes to members' keys, which only a rebuild undoes.
+KEY_LEDGERS = "key_ledger"
+
 # The release mark that counts the loads into the fact since it was last built.
 LOAD_NO = "load_no"
 
@@ -28,32 +36,40 @@ def stamp(rows: DataFrame, draft: Draft) -> DataFrame:
 
 
 def start_afresh(draft: Draft) -> None:
-    """Forget the earlier loads and changes, because the fact is about to be built anew."""
+    """Forget the earlier loads and changes, because the warehouse is about to be built anew."""
     draft.marks[LOAD_NO] = 1
     draft.drop_namespace(LEDGERS)
+    draft.drop_namespace(KEY_LEDGERS)
+    KeyMap().keep_in(draft)
 
 
 def write_fact(draft: Draft, facts: DataFrame) -> DataFrame:
     """Store the facts as the first load, once ``start_afresh`` has been called."""
-    return draft.write(FACT_TABLE, _by_year(facts, draft), FACT_PARTITION)
+    return draft.write(FACT_TABLE, _by_month(facts, draft), FACT_PARTITION)
 
 
 def append_facts(draft: Draft, facts: DataFrame) -> None:
     """Add facts as the next load."""
     draft.marks[LOAD_NO] += 1
-    draft.append(FACT_TABLE, _by_year(facts, draft))
+    draft.append(FACT_TABLE, _by_month(facts, draft))
 
 
-def replace_facts(draft: Draft, outgoing: DataFrame, facts: DataFrame) -> None:
-    """Take out the facts whose keys are in ``outgoing``, and add ``facts``, as the next load."""
+def replace_facts(draft: Draft, outgoing: DataFrame, facts: DataFrame) -> DataFrame:
+    """Take out the facts whose keys are in ``outgoing``, and add ``facts``, as the next load.
+
+    If ``outgoing`` has the stored ``report_date``, the other months are not read. Returns the facts
+    of the months that were written again.
+    """
     draft.marks[LOAD_NO] += 1
-    replace_rows(draft, FACT_TABLE, outgoing.select("crime_key"), _as_stored(facts, draft))
+    keys = ["crime_key"]
+    if "report_date" in outgoing.columns:
+        keys.append(month_number("report_date").alias(FACT_PARTITION))
+    return replace_rows(draft, FACT_TABLE, outgoing.select(keys).dropna(), _as_stored(facts, draft))
 
 
 def in_key_order(name: str, members: DataFrame) -> DataFrame:
-    """A dimension laid out in as few files as its size allows, each sorted by key."""
-    key = DIMENSIONS[name].key
-    return rebalanced(members, key).sortWithinPartitions(key)
+    """A dimension sorted by key, within and across its files."""
+    return members.orderBy(DIMENSIONS[name].key)
 
 
 def write_dimension(draft: Draft, name: str, members: DataFrame) -> DataFrame:
@@ -61,8 +77,23 @@ def write_dimension(draft: Draft, name: str, members: DataFrame) -> DataFrame:
     return draft.write(DIMENSIONS[name].table, in_key_order(name, stamp(members, draft)))
 
 
+def described_facts(release: Release, names: Sequence[str]) -> DataFrame:
+    """The facts of all years with the named dimensions' descriptions, or a district's area."""
+    facts, labels = release.read(FACT_TABLE), []
+    for dimension in map(DIMENSIONS.get, names):
+        labels.append(dimension.label or "area")
+        members = release.read(dimension.table).select(dimension.key, labels[-1])
+        facts = facts.join(members.toDF(dimension.fact_column, labels[-1]), dimension.fact_column)
+    return facts.select(*FACT_COLUMNS, *labels)
+
+
+def stored_dimensions(release: Release) -> list[str]:
+    """The names of the dimensions that a release holds."""
+    return [name for name, dimension in DIMENSIONS.items() if dimension.table in release]
+
+
 def all_members(release: Release) -> DataFrame:
-    """The seven dimensions as one table: ``dim_name``, ``member``, ``label`` and ``loaded_at``.
+    """The stored dimensions as one table: ``dim_name``, ``member``, ``label`` and ``loaded_at``.
 
     ``member`` is the key as text. A dimension without a required label repeats its key there.
     """
@@ -74,20 +105,21 @@ def all_members(release: Release) -> DataFrame:
             "loaded_at",
         )
         for name, dimension in DIMENSIONS.items()
+        if dimension.table in release
     )
 
 
 def _as_stored(facts: DataFrame, draft: Draft) -> DataFrame:
-    """Facts with their audit columns and the year by which they are partitioned."""
+    """Facts with their audit columns and the month by which they are partitioned."""
     update_id = F.col("update_id") if "update_id" in facts.columns else F.lit(None).cast("bigint")
     return stamp(facts, draft).select(
         *FACT_COLUMNS,
         "loaded_at",
         F.lit(draft.marks[LOAD_NO]).alias(LOAD_NO),
         update_id.alias("update_id"),
-        F.year("report_date").alias(FACT_PARTITION),
+        month_number("report_date").alias(FACT_PARTITION),
     )
 
 
-def _by_year(facts: DataFrame, draft: Draft) -> DataFrame:
+def _by_month(facts: DataFrame, draft: Draft) -> DataFrame:
     return rebalanced(_as_stored(facts, draft), FACT_PARTITION)

@@ -8,12 +8,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.concurrency import map_concurrently
+from blotter.errors import StoreError
 from blotter.plans.reporting.model import COORDINATES, CRIMES_TABLE, ReportModel, lookups_for
 from blotter.plans.warehouse import staging
+from blotter.plans.warehouse.dimensions import source_columns
 from blotter.plans.warehouse.districts import type_district_list
-from blotter.plans.warehouse.fact import stage_and_clean
-from blotter.plans.warehouse.rebuild import load_tables
+from blotter.plans.warehouse.fact import RULE_DIMENSIONS, stage_and_clean
+from blotter.plans.warehouse.key_map import KeyMap
+from blotter.plans.warehouse.profile import Profile, count_codes
+from blotter.plans.warehouse.rebuild import Rebuild
 from blotter.schemas import DIMENSIONS, FACT_TABLE, WAREHOUSE_TABLES
+from blotter.sources.folders import Folder
 from blotter.sources.inputs import read_input
 from blotter.sources.scratch import materialize, scratch_path
 from blotter.sources.store import Store
@@ -38,6 +43,10 @@ class Workspace:
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self._data_dir, name)
 
+    def input_mb(self, name: str) -> float:
+        """The stored size of a Parquet input."""
+        return Folder(self.spark, self._data_dir).size(f"{name}.parquet") / 2**20
+
     def raw_reports(self, extracts: Sequence[str] = ("archive", "recent")) -> DataFrame:
         """The rows of the inputs ``reports_<extract>``, stacked."""
         tables = map_concurrently(self.spark, self.input, (f"reports_{name}" for name in extracts))
@@ -55,6 +64,12 @@ class Workspace:
         """Some columns of the staged reports, computed once so that they can be read often."""
         return materialize(staging.stage(self.raw_reports(), columns))
 
+    def profile(self, names: Sequence[str]) -> Profile:
+        """The extracts' code profile for the named dimensions."""
+        staged = staging.stage(self.raw_reports(), source_columns(names))
+        district_list = self.district_list() if "district" in names else None
+        return Profile(materialize(count_codes(staged, names)), district_list)
+
     def extract_facts(self, *columns: str) -> DataFrame:
         """Some columns of the facts that the extracts alone give, whatever was merged since."""
         return stage_and_clean(self.raw_reports(), columns)
@@ -63,7 +78,8 @@ class Workspace:
         """Some columns of the current facts of all years, stored unless they are ``read_once``."""
         release = self.store.current()
         if FACT_TABLE in release:
-            return release.read(FACT_TABLE).select(*columns)
+            codes = KeyMap.of(release).only(RULE_DIMENSIONS).inverse()
+            return codes.on_facts(release.read(FACT_TABLE).select(*columns))
         facts = self.extract_facts(*columns)
         return facts if read_once else materialize(facts)
 
@@ -71,18 +87,24 @@ class Workspace:
         """A reporting model that has at least the given columns."""
         release = self.store.current()
         if CRIMES_TABLE in release and set(columns).isdisjoint(COORDINATES):
-            return ReportModel.published_in(release)
+            return ReportModel.published_in(release).for_measures()
         if all(name in release for name in WAREHOUSE_TABLES):
-            return ReportModel.from_warehouse(release)
+            return ReportModel.from_warehouse(release).for_measures()
         district_list = self.district_list() if "district" in lookups_for(columns) else None
         return ReportModel.from_extracts(self.raw_reports(), columns, district_list)
 
-    def warehouse(self, tables: Iterable[str] = WAREHOUSE_TABLES) -> Store:
-        """The store, after loading those of the given warehouse tables that it lacks."""
+    def warehouse(self, needed: Iterable[str] = WAREHOUSE_TABLES) -> Store:
+        """The store, after building its warehouse if it has none.
+
+        A named store always gets all eight tables, because later jobs rely on them fitting
+        together. A throwaway store gets only the ``needed`` ones.
+        """
+        tables = WAREHOUSE_TABLES if self._store_dir else tuple(needed)
         release = self.store.current()
         missing = [name for name in tables if name not in release]
+        if missing and any(name in release for name in WAREHOUSE_TABLES):
+            raise StoreError(f"the warehouse lacks {', '.join(missing)}; rebuild it")
         if missing:
-            needs_list = DIMENSIONS["district"].table in missing
-            district_list = self.district_list() if needs_list else None
-            load_tables(self.store, missing, self.raw_reports(), district_list)
+            listing = self.district_list() if DIMENSIONS["district"].table in tables else None
+            Rebuild(self.store, self.raw_reports(), listing, only=tables).finish()
         return self.store
