@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import operator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,6 +48,9 @@ MEASURES = (
 )
 
 _CALENDAR_COLUMNS = ("report_date", *DATE_PARTS)
+# Some measure ignores a filter on each of these columns, so those filters are applied last.
+_SET_ASIDE = (*_CALENDAR_COLUMNS, *STATUS_COLUMNS, "crime_cluster")
+_ENDS = {"from": operator.ge, "to": operator.le}
 
 
 @dataclass(frozen=True)
@@ -58,17 +62,21 @@ class MeasureQuery:
             select. A top-N measure is shown per member if its column is in ``by``, and as its
             total otherwise.
         by: model columns to group by.
-        where: for each filtered column, a condition or a list of allowed values. Listed text is
-            compared without regard to case.
+        where: for each filtered column, a condition, a list of allowed values, or a range such as
+            ``{"from": "2021-03-01", "to": "2021-06-30"}``. Listed text is compared without regard
+            to case. A range includes its ends, and either may be left out.
         grain: a key of ``GRAINS``, to group by time as well.
         top_n: how many ranks the top-N measures show.
+        totals: whether to add, marked by ``is_total``, the rows that the question would have
+            without its last ``by`` column, or without its grain if it has none.
     """
 
     measures: Sequence[str]
     by: Sequence[str] = ()
-    where: Mapping[str, Column | Sequence] = field(default_factory=dict)
+    where: Mapping[str, Column | Sequence | Mapping] = field(default_factory=dict)
     grain: str | None = None
     top_n: int = 5
+    totals: bool = False
 
     def __post_init__(self) -> None:
         if not self.measures:
@@ -76,6 +84,8 @@ class MeasureQuery:
         _require_known("measure", self.measures, MEASURES)
         _require_known("column", [*self.by, *self.where], [*STAR_COLUMNS, *DATE_PARTS])
         _require_known("grain", [self.grain] if self.grain else [], list(GRAINS))
+        for allowed in self.where.values():
+            _require_known("end", list(allowed) if isinstance(allowed, Mapping) else [], _ENDS)
 
     @property
     def groups(self) -> list[str]:
@@ -90,8 +100,35 @@ class MeasureQuery:
         return [*named, *members, *(STATUS_COLUMNS if by_status else ["status"])]
 
     def evaluate(self, model: ReportModel) -> DataFrame:
-        """One row per group in which at least one of the measures has a value."""
+        """One row per group in which at least one of the measures has a value.
+
+        The crimes are aggregated once, and all measures and totals come from that summary.
+        """
         where = {name: _condition(name, allowed) for name, allowed in self.where.items()}
+        late = {name: test for name, test in where.items() if name in _SET_ASIDE}
+        early = {name: test for name, test in where.items() if name not in late}
+        if dates := {name: test for name, test in where.items() if name in _CALENDAR_COLUMNS}:
+            early["report_year"] = F.col("report_year").isin(self._years_read(model, dates))
+        columns = replace(self, where=late).model_columns
+        summary = model.summary(columns, early)
+
+        detail = self._answer(summary, late)
+        if not self.totals:
+            return detail
+        coarser = replace(self, by=self.by[:-1]) if self.by else replace(self, grain=None)
+        levels = {False: detail, True: coarser._answer(summary, late)}
+        return stack(rows.select(F.lit(key).alias("is_total"), "*") for key, rows in levels.items())
+
+    @property
+    def _compared(self) -> list[str]:
+        """The counts that are wanted for the prior year."""
+        return [n for n in COUNTS if {f"prior_{n}", f"{n}_change"}.intersection(self.measures)]
+
+    def _years_read(self, model: ReportModel, dates: Filters) -> list[int]:
+        selected = _selected_days(model, dates).select(F.year("report_date")).distinct().collect()
+        return sorted({year - back for (year,) in selected for back in (0, bool(self._compared))})
+
+    def _answer(self, model: ReportModel, where: Filters) -> DataFrame:
         parts = stack([*self._counts(model, where), *self._member_measures(model, where)])
         figures = [name for name in parts.columns if name not in self.groups]
         result = parts.groupBy(*self.groups).agg(*(F.max(name).alias(name) for name in figures))
@@ -109,8 +146,7 @@ class MeasureQuery:
 
     def _counts(self, model: ReportModel, where: Filters) -> Iterator[DataFrame]:
         yield counts(model, list(COUNTS), self.groups, where)
-        compared = [n for n in COUNTS if {f"prior_{n}", f"{n}_change"}.intersection(self.measures)]
-        if compared:
+        if compared := self._compared:
             dates = {name: test for name, test in where.items() if name in _CALENDAR_COLUMNS}
             others = {name: test for name, test in where.items() if name not in dates}
             earlier = _a_year_later(model, dates, by_day="report_date" in self.groups)
@@ -144,16 +180,19 @@ class MeasureQuery:
         return rows.select(*self.groups, *(F.col(old).alias(new) for new, old in figures.items()))
 
 
-def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> None:
+def _require_known(kind: str, names: Sequence[str], known: Collection[str]) -> None:
     for name in names:
         if name not in known:
             choices = ", ".join(sorted({*known}))
             raise QuestionError(f"unknown {kind} {name!r}; choose from {choices}")
 
 
-def _condition(name: str, allowed: Column | Sequence) -> Column:
+def _condition(name: str, allowed: Column | Sequence | Mapping) -> Column:
     if isinstance(allowed, Column):
         return allowed
+    if isinstance(allowed, Mapping):
+        ends = {end: bound for end, bound in allowed.items() if bound is not None}
+        return all_of(_ENDS[end](F.col(name), bound) for end, bound in ends.items())
     values = allowed if isinstance(allowed, (list, tuple, set)) else [allowed]
     return any_of(
         F.lower(F.col(name).cast("string")) == value.lower()
@@ -163,11 +202,14 @@ def _condition(name: str, allowed: Column | Sequence) -> Column:
     )
 
 
+def _selected_days(model: ReportModel, dates: Filters) -> DataFrame:
+    days = model.calendar().select(F.col("calendar_date").alias("report_date"))
+    return with_date_parts(days, dates).filter(all_of(dates.values()))
+
+
 def _a_year_later(model: ReportModel, dates: Filters, by_day: bool) -> ReportModel:
     """The crimes that the selected calendar days look back to, dated as those days."""
-    days = model.calendar().select(F.col("calendar_date").alias("report_date"))
-    selected = with_date_parts(days, dates).filter(all_of(dates.values()))
-    day = F.col("report_date")
+    selected, day = _selected_days(model, dates), F.col("report_date")
     prior_day = F.add_months(day, -12)
     if by_day:
         bridge = selected.select(prior_day.alias("prior_day"), day)

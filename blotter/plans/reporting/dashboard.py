@@ -10,35 +10,23 @@ from blotter.operators.ranking import share_within
 from blotter.plans.reporting import selections as selected
 from blotter.plans.reporting.measures import card_labels, leading_description
 from blotter.plans.reporting.model import ReportModel
+from blotter.plans.reporting.selections import DatedCounts
+from blotter.sources.scratch import self_contained_step
 from blotter.sources.store import Store
 
-
-def _cards(model: ReportModel, selections: DataFrame) -> DataFrame:
-    totals = selected.selection_totals(model, selections).withColumns(card_labels())
-    return totals.join(selected.captions(model, selections), "selection_id")
-
-
-def _top_clusters(model: ReportModel, selections: DataFrame) -> DataFrame:
-    figures = ["crimes", "frequency", "arrests", "arrests_share"]
-    return selected.top_clusters(model, selections, figures)
-
-
-def _most_common_crime(model: ReportModel, selections: DataFrame) -> DataFrame:
-    described = selected.selected_counts(model, selections, ["crime_description"])
-    return leading_description(described, ["selection_id"])
-
-
 # Visuals with a measure of their own, by page and name.
-FEATURES = {
-    ("overview", "cards"): _cards,
-    ("overview", "top_areas"): selected.top_areas,
-    ("crimes", "top_clusters"): _top_clusters,
-    ("crimes", "most_common_crime"): _most_common_crime,
-}
+CARDS, TOP_AREAS, TOP_CLUSTERS, MOST_COMMON_CRIME = FEATURES = (
+    ("overview", "cards"),
+    ("overview", "top_areas"),
+    ("crimes", "top_clusters"),
+    ("crimes", "most_common_crime"),
+)
+
+_BY_MONTH = ("month_start",)
 
 # Visuals that break the base counts and their shares down by some columns.
 BREAKDOWNS = {
-    ("overview", "monthly_trend"): ("month_start",),
+    ("overview", "monthly_trend"): _BY_MONTH,
     ("crimes", "violence_and_weapons"): ("violent", "weapon_type"),
     ("arrests", "bureaus"): ("bureau",),
     ("arrests", "places"): ("loc_type_description",),
@@ -53,18 +41,30 @@ MODEL_COLUMNS = (
 )
 
 
-def visual_data(model: ReportModel, selections: DataFrame, page: str, visual: str) -> DataFrame:
-    """The rows of one visual for all selections."""
-    if (page, visual) in FEATURES:
-        return FEATURES[page, visual](model, selections)
+def visuals(model: ReportModel, selections: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """The rows of every visual for all selections, from one aggregate of the crimes."""
+    levels = [(), ("crime_description",), *(by for by in BREAKDOWNS.values() if by != _BY_MONTH)]
+    counted = dict(zip(levels, DatedCounts.by_each(model, selections, levels)))
+    base = counted[_BY_MONTH] = counted[()]
+
+    cards = base.totals().withColumns(card_labels())
+    described = counted["crime_description",].selected(["crime_description"])
     shares = {f"{name}_share": share_within(name, ["selection_id"]) for name in selected.MEASURES}
-    return selected.selected_counts(model, selections, BREAKDOWNS[page, visual]).withColumns(shares)
+    return {
+        CARDS: cards.join(selected.captions(model, selections), "selection_id"),
+        TOP_AREAS: base.top_areas(),
+        TOP_CLUSTERS: base.top_clusters(["crimes", "frequency", "arrests", "arrests_share"]),
+        MOST_COMMON_CRIME: leading_description(described, ["selection_id"]),
+        **{name: counted[by].selected(by).withColumns(shares) for name, by in BREAKDOWNS.items()},
+    }
 
 
 def publish_extracts(store: Store, model: ReportModel, selections: DataFrame) -> DataFrame:
     """Store all visuals as one release, and return an index of their tables."""
     names = {f"dashboard.{page}_{name}": (page, name) for page, name in (*FEATURES, *BREAKDOWNS)}
-    release = store.publish({t: visual_data(model, selections, *names[t]) for t in names})
+    with self_contained_step(store.spark):
+        rows = visuals(model, selections)
+        release = store.publish({table: rows[visual] for table, visual in names.items()})
     return stack(
         release.read(table).agg(
             F.lit(page).alias("page"),

@@ -274,7 +274,7 @@ def selection_measures(
     Returns a row per selection, with its change on the same days a year earlier. All selections
     share one pass over the crimes.
     """
-    return selections.selection_totals(*_model_and_selections(spark, data_dir, store_dir))
+    return _selected_counts(spark, data_dir, store_dir).totals()
 
 
 def top_areas_with_total(
@@ -284,7 +284,7 @@ def top_areas_with_total(
 
     The total row counts all the areas that are selected, shown or not.
     """
-    return selections.top_areas(*_model_and_selections(spark, data_dir, store_dir))
+    return _selected_counts(spark, data_dir, store_dir).top_areas()
 
 
 def top_clusters_frequency(
@@ -295,8 +295,7 @@ def top_clusters_frequency(
     Each cluster, and the total of those shown, is given as a fraction of the crimes in all
     clusters, including clusters that the selection filters out.
     """
-    model, saved = _model_and_selections(spark, data_dir, store_dir)
-    return selections.top_clusters(model, saved, ["crimes", "frequency"])
+    return _selected_counts(spark, data_dir, store_dir).top_clusters(["crimes", "frequency"])
 
 
 def top_clusters_arrests(
@@ -306,8 +305,7 @@ def top_clusters_arrests(
 
     Clusters are ranked by crimes, so this chart lines up with that of their frequency.
     """
-    model, saved = _model_and_selections(spark, data_dir, store_dir)
-    return selections.top_clusters(model, saved, ["arrests", "arrests_share"])
+    return _selected_counts(spark, data_dir, store_dir).top_clusters(["arrests", "arrests_share"])
 
 
 def period_captions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -325,16 +323,17 @@ def ad_hoc_measure_query(
     store_dir: str | None = None,
     measures: Sequence[str] = ("crimes", "arrests_share", "crimes_change", "top_areas_crimes"),
     by: Sequence[str] = ("area",),
-    where: Mapping[str, Sequence] | None = None,
+    where: Mapping[str, Sequence | Mapping] | None = None,
     grain: str | None = "quarter",
     top_n: int = 5,
+    totals: bool = False,
 ) -> DataFrame:
     """Answer a question that no standing report covers.
 
     ``MeasureQuery`` describes the arguments. The defaults give each area's crimes, share of arrests
     and change per quarter, and repeat the crimes of each quarter's top areas.
     """
-    query = MeasureQuery(measures, by, where or {}, grain, top_n)
+    query = MeasureQuery(measures, by, where or {}, grain, top_n, totals)
     return query.evaluate(Workspace(spark, data_dir, store_dir).model(*query.model_columns))
 
 
@@ -350,8 +349,9 @@ def dashboard_page_extracts(
     return dashboard.publish_extracts(workspace.store, model, workspace.input("report_selections"))
 
 
-def _model_and_selections(
+def _selected_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None
-) -> tuple[ReportModel, DataFrame]:
+) -> selections.DatedCounts:
     workspace = Workspace(spark, data_dir, store_dir)
-    return workspace.model(*selections.MODEL_COLUMNS), workspace.input("report_selections")
+    model = workspace.model(*selections.MODEL_COLUMNS)
+    return selections.DatedCounts.of(model, workspace.input("report_selections"))

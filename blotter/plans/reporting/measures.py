@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import rules
+from blotter.functions.counting import count_reports
 from blotter.functions.labels import compact_count, decode
 from blotter.functions.logic import all_of
 from blotter.functions.ratios import relative_change
@@ -65,9 +66,11 @@ def counts(
     else:
         status = ["status"] if any(COUNTS[name].replaces for name in measures) else []
         rows = model.star([*by, *where, *status]).filter(all_of(where.values()))
-        result = rows.groupBy(*by).agg(
-            *(F.nullifzero(F.count_if(COUNTS[name].condition())).alias(name) for name in measures)
+        figures = (
+            F.nullifzero(count_reports(rows, COUNTS[name].condition())).alias(name)
+            for name in measures
         )
+        result = rows.groupBy(*by).agg(*figures)
     return result if keep_empty else result.dropna(how="all", subset=list(measures))
 
 
@@ -79,12 +82,9 @@ def _counts_by_status(
     tests = {name: test for name, test in where.items() if name in STATUS_COLUMNS}
     other_by = [name for name in by if name not in shown]
     other_tests = {name: test for name, test in where.items() if name not in tests}
-    per_status = (
-        model.star([*other_by, *other_tests, "status"])
-        .filter(all_of(other_tests.values()))
-        .groupBy(*other_by, F.col("status").alias("counted_status"))
-        .count()
-    )
+    rows = model.star([*other_by, *other_tests, "status"]).filter(all_of(other_tests.values()))
+    grouped = rows.groupBy(*other_by, F.col("status").alias("counted_status"))
+    per_status = grouped.agg(count_reports(rows).alias("count"))
 
     def sees(measure: Count) -> Column:
         groups = [(name, F.equal_null(name, f"member.{name}")) for name in shown]

@@ -8,75 +8,109 @@ the counts of the months that it covers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import in_range_a_year_earlier, month_start, months_covering
 from blotter.functions.ratios import relative_change
+from blotter.operators.totals import aggregate_levels
 from blotter.plans.reporting import top_n
-from blotter.plans.reporting.measures import counts, year_captions
+from blotter.plans.reporting.measures import COUNTS, counts, year_captions
 from blotter.plans.reporting.model import ReportModel
+from blotter.sources.scratch import materialize
 
 # A selection's lists, and the model column that each one filters.
 LIST_FILTERS = {"areas": "area", "clusters": "crime_cluster", "victim_sexes": "victim_sex"}
 MODEL_COLUMNS = (*LIST_FILTERS.values(), "status")
 MEASURES = ("crimes", "arrests", "juvenile_arrests")
 
-
-def selected_counts(
-    model: ReportModel, selections: DataFrame, by: Sequence[str], all_clusters: bool = False
-) -> DataFrame:
-    """The base counts per selection and group.
-
-    With ``all_clusters`` the clusters list does not filter, and ``by`` may name ``is_chosen``
-    to learn which clusters it would have let through.
-    """
-    months = months_covering(F.col("first_day"), F.col("last_day"))
-    extra = [name for name in by if name not in (*selections.columns, "is_chosen", "month_start")]
-    days = _matching_days(model, selections, months, extra).filter(_in_range())
-    chosen = days if all_clusters else days.filter("is_chosen")
-    return chosen.groupBy("selection_id", *by).agg(*(F.sum(name).alias(name) for name in MEASURES))
-
-
-def selection_totals(model: ReportModel, selections: DataFrame) -> DataFrame:
-    """Each selection's base counts, and its crimes against the same days a year before."""
-    first_day, last_day = F.col("first_day"), F.col("last_day")
-    months = F.array_union(
-        months_covering(first_day, last_day),
-        months_covering(F.add_months(first_day, -12), F.add_months(last_day, -12)),
-    )
-    is_prior = in_range_a_year_earlier(F.col("report_date"), first_day, last_day)
-    totals = (
-        _matching_days(model, selections, months)
-        .filter("is_chosen")
-        .groupBy("selection_id")
-        .agg(
-            *(F.sum(F.when(_in_range(), F.col(name))).alias(name) for name in MEASURES),
-            F.sum(F.when(is_prior, F.col("crimes"))).alias("prior_crimes"),
+_BASE = ("report_date", *LIST_FILTERS.values())
+
+
+@dataclass(frozen=True)
+class DatedCounts:
+    """The base counts per date and filter column, and the selections that they were dated for."""
+
+    counts: DataFrame
+    selections: DataFrame
+
+    @classmethod
+    def of(cls, model: ReportModel, selections: DataFrame) -> DatedCounts:
+        ranges = _within_calendar(model, selections)
+        return cls(counts(_dated_coarsely(model, ranges), MEASURES, _BASE), ranges)
+
+    @classmethod
+    def by_each(
+        cls, model: ReportModel, selections: DataFrame, breakdowns: Sequence[Sequence[str]]
+    ) -> list[DatedCounts]:
+        """The counts by each of several different lists of further columns, from one scan."""
+        ranges = _within_calendar(model, selections)
+        levels = {number: [*_BASE, *extra] for number, extra in enumerate(breakdowns)}
+        rows = _dated_coarsely(model, ranges).star(chain(["status"], *levels.values()))
+        figures = (F.nullifzero(F.count_if(COUNTS[n].condition())).alias(n) for n in MEASURES)
+        stored = materialize(aggregate_levels(rows, levels, "level", *figures), "level")
+        return [cls(stored.filter(F.col("level") == number), ranges) for number in levels]
+
+    def selected(self, by: Sequence[str], all_clusters: bool = False) -> DataFrame:
+        """The base counts per selection and group.
+
+        With ``all_clusters`` the clusters list does not filter, and ``by`` may name ``is_chosen``
+        to learn which clusters it would have let through.
+        """
+        months = months_covering(F.col("first_day"), F.col("last_day"))
+        days = self._matching_days(months).filter(_in_range())
+        groups = (days if all_clusters else days.filter("is_chosen")).groupBy("selection_id", *by)
+        return groups.agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+    def totals(self) -> DataFrame:
+        """Each selection's base counts, and its crimes against the same days a year before."""
+        first_day, last_day = F.col("first_day"), F.col("last_day")
+        months = F.array_union(
+            months_covering(first_day, last_day),
+            months_covering(F.add_months(first_day, -12), F.add_months(last_day, -12)),
+        )
+        is_prior = in_range_a_year_earlier(F.col("report_date"), first_day, last_day)
+        totals = (
+            self._matching_days(months)
+            .filter("is_chosen")
+            .groupBy("selection_id")
+            .agg(
+                *(F.sum(F.when(_in_range(), F.col(name))).alias(name) for name in MEASURES),
+                F.sum(F.when(is_prior, F.col("crimes"))).alias("prior_crimes"),
+            )
+        )
+        return (
+            self.selections.select("selection_id")
+            .join(totals, "selection_id", "left")
+            .withColumn("crimes_change", relative_change(F.col("crimes"), F.col("prior_crimes")))
         )
-    )
-    return (
-        selections.select("selection_id")
-        .join(totals, "selection_id", "left")
-        .withColumn("crimes_change", relative_change(F.col("crimes"), F.col("prior_crimes")))
-    )
-
 
-def top_areas(model: ReportModel, selections: DataFrame) -> DataFrame:
-    """Each selection's top areas, with a total over all the areas that it selects."""
-    areas = selected_counts(model, selections, ["top_n_areas", "area"])
-    return top_n.top_areas(areas, ["selection_id"], F.col("top_n_areas"))
+    def top_areas(self) -> DataFrame:
+        """Each selection's top areas, with a total over all the areas that it selects."""
+        areas = self.selected(["top_n_areas", "area"])
+        return top_n.top_areas(areas, ["selection_id"], F.col("top_n_areas"))
 
+    def top_clusters(self, figures: Sequence[str]) -> DataFrame:
+        """Each selection's top clusters and their total, with the named ``figures``."""
+        clusters = self.selected(["top_n_crimes", "crime_cluster", "is_chosen"], all_clusters=True)
+        return top_n.top_clusters(clusters, ["selection_id"], F.col("top_n_crimes")).select(
+            "selection_id", "is_total", "crime_cluster", "cluster_rank", *figures
+        )
 
-def top_clusters(model: ReportModel, selections: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Each selection's top clusters and their total, with the named ``figures``."""
-    by = ["top_n_crimes", "crime_cluster", "is_chosen"]
-    clusters = selected_counts(model, selections, by, all_clusters=True)
-    return top_n.top_clusters(clusters, ["selection_id"], F.col("top_n_crimes")).select(
-        "selection_id", "is_total", "crime_cluster", "cluster_rank", *figures
-    )
+    def _matching_days(self, months: Column) -> DataFrame:
+        """The counts in each selection's ``months`` that pass its area and sex lists."""
+        lowered = {name: F.transform(name, F.lower) for name in LIST_FILTERS}
+        wanted = self.selections.withColumns(lowered).withColumn("month_start", F.explode(months))
+        return (
+            self.counts.withColumn("month_start", month_start("report_date"))
+            .withColumns({f"{name}_entry": F.lower(own) for name, own in LIST_FILTERS.items()})
+            .join(wanted, "month_start")
+            .filter(_allows("areas") & _allows("victim_sexes"))
+            .withColumn("is_chosen", _allows("clusters"))
+        )
 
 
 def captions(model: ReportModel, selections: DataFrame) -> DataFrame:
@@ -101,23 +135,6 @@ def _within_calendar(model: ReportModel, selections: DataFrame) -> DataFrame:
     )
 
 
-def _matching_days(
-    model: ReportModel, selections: DataFrame, months: Column, extra: Sequence[str] = ()
-) -> DataFrame:
-    """Dated counts in each selection's ``months`` that pass its area and sex lists."""
-    by = list(dict.fromkeys(["report_date", *LIST_FILTERS.values(), *extra]))
-    ranges = _within_calendar(model, selections)
-    folded = ranges.withColumns({name: F.transform(name, F.lower) for name in LIST_FILTERS})
-    return (
-        counts(_dated_coarsely(model, ranges), MEASURES, by)
-        .withColumn("month_start", month_start("report_date"))
-        .withColumns({f"{name}_entry": F.lower(own) for name, own in LIST_FILTERS.items()})
-        .join(folded.withColumn("month_start", F.explode(months)), "month_start")
-        .filter(_allows("areas") & _allows("victim_sexes"))
-        .withColumn("is_chosen", _allows("clusters"))
-    )
-
-
 def _dated_coarsely(model: ReportModel, ranges: DataFrame) -> ReportModel:
     """Date crimes to the first of their month, unless a range or its prior year cuts that month."""
     borders = ranges.select(F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("day"))
