@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from blotter.sources.scratch import scratch_path
 from blotter.sources.store import Store
 from blotter.streaming import runner
 
-INSTALMENTS = 3
+MIN_INSTALMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Channel:
 
     arrival: str
     deliver: Callable[[DataFrame, str], None]
-    read: Callable[[SparkSession, str], DataFrame]
+    read: Callable[[SparkSession, str, float], DataFrame]
 
 
 UPDATES = Channel(
@@ -32,10 +33,11 @@ UPDATES = Channel(
     read=runner.read_updates,
 )
 
+# A download's parts must share a batch, so only the instalments bound these batches.
 DOWNLOADS = Channel(
     arrival="file_name",
     deliver=csv_files.write_split_files,
-    read=lambda spark, inbox: csv_files.read_split_files(spark.readStream, inbox),
+    read=lambda spark, inbox, _: csv_files.read_split_files(spark.readStream, inbox),
 )
 
 
@@ -44,17 +46,19 @@ def backfill(
     channel: Channel,
     store: Store,
     handle: runner.BatchHandler,
-    instalments: int = INSTALMENTS,
+    archive_mb: float,
+    batch_mb: float = runner.BATCH_MB,
 ) -> None:
-    """Stream an archive in order of arrival, in instalments that are published one by one.
+    """Stream an archive in order of arrival, in instalments of about one batch each.
 
     The stream stops after each instalment and resumes from its checkpoint for the next. Handlers
     ignore what they have seen, so a backfill may be repeated or overlap the live stream.
     """
     name, inbox = f"backfill-{uuid4().hex[:12]}", scratch_path(store.spark, "inbox")
+    instalments = max(MIN_INSTALMENTS, ceil(archive_mb / batch_mb))
     for part in _in_instalments(archive, channel.arrival, instalments) or [archive]:
         channel.deliver(part, inbox)
-        runner.catch_up(channel.read(store.spark, inbox), store, name, handle)
+        runner.catch_up(channel.read(store.spark, inbox, batch_mb), store, name, handle)
 
 
 def _in_instalments(archive: DataFrame, arrival: str, instalments: int) -> list[DataFrame]:

@@ -22,14 +22,20 @@ ADDRESS_UPSERTS_TABLE = "feed_state.address_upserts"
 MAX_PAUSE_DAYS = 3
 
 
-def find_bursts(upserts: DataFrame) -> DataFrame:
-    """All bursts among distinct upserts, including those of a single report."""
+def find_bursts(upserts: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """All bursts among distinct upserts, including those of a single report.
+
+    ``starts`` limits them to some addresses, each ``since`` the start of a burst. It is joined to
+    the days of an address and not to its upserts, which only ever meet the days with their salt.
+    """
     rows = with_salt(upserts.withColumn("day", F.to_date("changed_at")), "update_id")
     days = rows.groupBy(*ADDRESS, "day").agg(
         F.min("changed_at").alias("day_first"),
         F.max("changed_at").alias("day_last"),
         salts_in_use(),
     )
+    if starts is not None:
+        days = days.join(starts, list(ADDRESS)).filter(F.col("day_first") >= F.col("since"))
     chained = with_session_start(days, ADDRESS, "day_first", "day_last", _max_pause())
     return (
         join_salted(rows, chained, [*ADDRESS, "day"])
@@ -53,18 +59,18 @@ def update_bursts(draft: Draft, updates: DataFrame) -> None:
 
     address = list(ADDRESS)
     earliest = fresh.groupBy(address).agg(F.min("changed_at").alias("since"))
-    reached = draft.read(BURSTS_TABLE).join(earliest, address)
+    horizon = month_number(fresh.agg(F.min("changed_at")).scalar() - _max_pause())
+    # An address has at most one burst every few days, so it cannot be hot among the bursts.
+    stored = draft.read(BURSTS_TABLE).filter(F.col("last_month") >= horizon)
+    reached = stored.join(earliest, address)
     reopened = reached.filter(F.col("last_at") + _max_pause() >= F.col("since"))
+    reopened = materialize(reopened.select(*address, "first_at", "last_month"))
     starts = stack([earliest, reopened.select(*address, F.col("first_at").alias("since"))])
     starts = materialize(starts.groupBy(address).agg(F.min("since").alias("since")))
 
-    def from_start(table: str, moment: str) -> DataFrame:
-        recent = draft.read(table).filter(F.col(moment) >= starts.agg(F.min("since")).scalar())
-        return recent.join(starts, address).filter(F.col(moment) >= F.col("since"))
-
-    redone = materialize(find_bursts(from_start(ADDRESS_UPSERTS_TABLE, "changed_at")))
-    outgoing = from_start(BURSTS_TABLE, "first_at").select(*address, "first_at")
-    replace_rows(draft, BURSTS_TABLE, outgoing, redone)
+    first_start = starts.agg(F.min("since")).scalar()
+    recent = draft.read(ADDRESS_UPSERTS_TABLE).filter(F.col("changed_at") >= first_start)
+    replace_rows(draft, BURSTS_TABLE, reopened, materialize(find_bursts(recent, starts)))
 
 
 def read_bursts(release: Release, min_reports: int = 2) -> DataFrame:

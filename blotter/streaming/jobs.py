@@ -2,7 +2,8 @@
 
 With an ``inbox`` a job processes the files that have arrived there since it last ran, and stops.
 Without one it backfills its tables from the archived feed in the input folder. To keep a stream
-running, pass the same handler to ``runner.start`` with an interval.
+running, pass the same handler to ``runner.start`` with an interval. A backlog is worked off in
+batches of ``batch_mb`` megabytes.
 """
 
 from __future__ import annotations
@@ -17,51 +18,71 @@ from blotter.sources import csv_files
 from blotter.sources.store import Release
 from blotter.streaming import bursts, logs, runner, totals
 from blotter.streaming.backfill import DOWNLOADS, UPDATES, backfill
+from blotter.streaming.runner import BATCH_MB
 
 
 def stream_csv_extracts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Load CSV downloads into staging as they land, each file exactly once.
 
     Returns the ledger: a row per file with its bad, invalid and loaded records. Repeated reports
-    are not removed here.
+    are not removed here. Files in an inbox are read by their headings. One that lacks a heading
+    stops the stream, which resumes once the file is put right.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     store = workspace.store
     if inbox:
-        lines = csv_files.read_whole_files(spark.readStream, inbox)
+        lines = csv_files.read_whole_files(runner.bounded_reader(spark, batch_mb), inbox)
         runner.catch_up(lines, store, "downloads", logs.stage_downloads)
     else:
-        backfill(workspace.input("extract_lines"), DOWNLOADS, store, logs.stage_downloads)
+        archive, size = workspace.input("extract_lines"), workspace.input_mb("extract_lines")
+        backfill(archive, DOWNLOADS, store, logs.stage_extract_lines, size, batch_mb)
     return store.current().read(logs.DOWNLOAD_LEDGER_TABLE)
 
 
 def stream_ingest_updates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Turn the raw change feed into a clean log that holds every usable update once.
 
     Returns the log, superseded updates included. The others go to quarantine.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    return _follow(workspace, inbox, "change_log", logs.append_changes).read(logs.CHANGE_LOG_TABLE)
+    release = _follow(workspace, inbox, batch_mb, "change_log", logs.append_changes)
+    return release.read(logs.CHANGE_LOG_TABLE)
 
 
 def stream_latest_reports(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Hold the current version of every report that the feed has touched.
 
     Returns a row per report. A withdrawn one stays as a marker without values.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    release = _follow(workspace, inbox, "latest_reports", logs.upsert_latest)
+    release = _follow(workspace, inbox, batch_mb, "latest_reports", logs.upsert_latest)
     return release.read(logs.LATEST_REPORTS_TABLE).select(*logs.LATEST_REPORT_COLUMNS)
 
 
 def stream_monthly_totals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Keep each district's monthly counts current between rebuilds.
 
@@ -72,12 +93,16 @@ def stream_monthly_totals(
     if totals.MONTHLY_TOTALS_TABLE not in workspace.store.current():
         facts = workspace.extract_facts("crime_key", "report_date", "district", "status")
         totals.start_monthly_totals(workspace.store, facts)
-    release = _follow(workspace, inbox, "monthly_totals", totals.update_monthly_totals)
+    release = _follow(workspace, inbox, batch_mb, "monthly_totals", totals.update_monthly_totals)
     return release.read(totals.MONTHLY_TOTALS_TABLE)
 
 
 def stream_daily_area_activity(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Monitor the feed: how many reports each area files or changes per day, and how many late.
 
@@ -85,7 +110,7 @@ def stream_daily_area_activity(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     workspace.warehouse([DIMENSIONS["district"].table])
-    release = _follow(workspace, inbox, "area_activity", totals.update_area_activity)
+    release = _follow(workspace, inbox, batch_mb, "area_activity", totals.update_area_activity)
     return release.read(totals.AREA_ACTIVITY_TABLE)
 
 
@@ -94,6 +119,7 @@ def stream_top_districts(
     data_dir: str,
     store_dir: str | None = None,
     inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
     n: int = 5,
 ) -> DataFrame:
     """Rank the districts by how many reports were filed or changed there in four weeks.
@@ -101,39 +127,48 @@ def stream_top_districts(
     A period starts every Monday. Returns the first ``n`` ranks of each, ties included.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    release = _follow(workspace, inbox, "leaderboard", partial(totals.update_leaderboard, n=n))
-    return release.read(totals.LEADERBOARD_TABLE)
+    update = partial(totals.update_leaderboard, n=n)
+    return _follow(workspace, inbox, batch_mb, "leaderboard", update).read(totals.LEADERBOARD_TABLE)
 
 
 def stream_status_transitions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Measure how cases move from one status to another, and how long that takes.
 
     Returns a row per month and pair of statuses, in which 0 stands for withdrawn.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    release = _follow(workspace, inbox, "transitions", totals.update_transitions)
+    release = _follow(workspace, inbox, batch_mb, "transitions", totals.update_transitions)
     return totals.read_transitions(release)
 
 
 def stream_address_bursts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    inbox: str | None = None,
+    batch_mb: float = BATCH_MB,
 ) -> DataFrame:
     """Spot addresses where several reports are filed or changed with pauses of 72 hours at most.
 
     Returns a row per burst. A late update can join two bursts into one.
     """
     workspace = Workspace(spark, data_dir, store_dir)
-    return bursts.read_bursts(_follow(workspace, inbox, "bursts", bursts.update_bursts))
+    return bursts.read_bursts(_follow(workspace, inbox, batch_mb, "bursts", bursts.update_bursts))
 
 
 def _follow(
-    workspace: Workspace, inbox: str | None, name: str, handle: runner.BatchHandler
+    workspace: Workspace, inbox: str | None, batch_mb: float, name: str, handle: runner.BatchHandler
 ) -> Release:
     store = workspace.store
     if inbox:
-        runner.catch_up(runner.read_updates(workspace.spark, inbox), store, name, handle)
+        runner.catch_up(runner.read_updates(workspace.spark, inbox, batch_mb), store, name, handle)
     else:
-        backfill(workspace.input("report_updates"), UPDATES, store, handle)
+        archive, size = workspace.input("report_updates"), workspace.input_mb("report_updates")
+        backfill(archive, UPDATES, store, handle, size, batch_mb)
     return store.current()

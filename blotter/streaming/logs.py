@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.concurrency import map_concurrently
 from blotter.functions.dates import month_number
 from blotter.operators.changes import replace_rows
-from blotter.operators.dedupe import latest_per_key, newer_than
+from blotter.operators.dedupe import latest_per_key
 from blotter.plans.maintenance import feed
 from blotter.plans.warehouse import staging
 from blotter.schemas import EXTRACT_SCHEMA, FACT_COLUMNS
-from blotter.sources.csv_files import parse_records
+from blotter.sources import downloads
+from blotter.sources.csv_files import parse_records, path_of
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, rebalanced
+from blotter.streaming.state import near_keys
 
 DOWNLOADED_REPORTS_TABLE = "staging.downloaded_reports"
 REFUSED_RECORDS_TABLE = "quarantine.downloaded_records"
@@ -27,21 +31,40 @@ LATEST_REPORT_COLUMNS = (*FACT_COLUMNS, "update_id", "changed_at", "withdrawn")
 
 
 def append_unseen(draft: Draft, log: str, updates: DataFrame) -> DataFrame:
-    """Append one copy of each update that the table ``log`` does not hold yet, and return those.
+    """Append the ``unseen`` updates to the table ``log``, and return them."""
+    return draft.append(log, unseen(draft, log, updates))
+
+
+def unseen(draft: Draft, log: str, updates: DataFrame) -> DataFrame:
+    """One copy of each update that the table ``log`` does not hold yet.
 
     Copies are identical down to their delivery date, so older parts of the log are skipped.
     """
-    unseen = updates.distinct()
-    if log in draft:
-        earliest = updates.agg(F.min("delivered_on")).scalar()
-        recent = draft.read(log).filter(F.col("delivered_on") >= earliest)
-        unseen = unseen.join(recent, "update_id", "left_anti")
-    return draft.append(log, unseen)
+    if log not in draft:
+        return updates.distinct()
+    earliest = updates.agg(F.min("delivered_on")).scalar()
+    recent = draft.read(log).filter(F.col("delivered_on") >= earliest)
+    return updates.distinct().join(recent, "update_id", "left_anti")
 
 
 def stage_downloads(draft: Draft, lines: DataFrame) -> None:
+    """Stage the lines of whole CSV files by each file's header. A faulty header fails the batch."""
+    files = lines.select("file_uri").distinct().select(path_of(F.col("file_uri"))).collect()
+    # Spark's readers take a path as a pattern.
+    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for (path,) in files]
+    layouts = downloads.read_layouts(lines.sparkSession, patterns)
+    downloads.require_loadable(layouts)
+    _stage_records(draft, downloads.parse_downloads(lines, layouts))
+
+
+def stage_extract_lines(draft: Draft, lines: DataFrame) -> None:
+    """Stage lines that hold just the twenty report columns, in order."""
+    _stage_records(draft, parse_records(lines, EXTRACT_SCHEMA))
+
+
+def _stage_records(draft: Draft, records: DataFrame) -> None:
     """Stage the valid reports of new CSV files, quarantine the other records, and count both."""
-    records = parse_records(draft.not_in(DOWNLOAD_LEDGER_TABLE, lines, "file_name"), EXTRACT_SCHEMA)
+    records = draft.not_in(DOWNLOAD_LEDGER_TABLE, records, "file_name")
     is_bad, is_loaded = ~F.col("is_good"), F.isnull("reason")
     reason = F.when(is_bad, "bad_record").when(~staging.is_valid(), staging.invalid_reason())
     # Parsing happens once, and only refused records need their text kept.
@@ -89,6 +112,11 @@ def upsert_latest(draft: Draft, updates: DataFrame) -> None:
     if LATEST_REPORTS_TABLE not in draft:
         draft.write(LATEST_REPORTS_TABLE, rebalanced(latest, "changed_month"), "changed_month")
         return
-    stored = draft.read(LATEST_REPORTS_TABLE)
-    newer = materialize(newer_than(latest, stored, "crime_key", feed.UPDATE_ORDER))
-    replace_rows(draft, LATEST_REPORTS_TABLE, newer.select("crime_key"), newer)
+    latest, position = materialize(latest), F.struct(*feed.UPDATE_ORDER)
+    stored = near_keys(draft.read(LATEST_REPORTS_TABLE), latest).select(
+        "crime_key", position.alias("stored_position"), F.col("changed_month").alias("stored_month")
+    )
+    is_newer = F.isnull("stored_position") | (position > F.col("stored_position"))
+    newer = materialize(latest.join(stored, "crime_key", "left").filter(is_newer))
+    outgoing = newer.select("crime_key", F.col("stored_month").alias("changed_month")).dropna()
+    replace_rows(draft, LATEST_REPORTS_TABLE, outgoing, newer.select(latest.columns))

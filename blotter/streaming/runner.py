@@ -8,10 +8,12 @@ instead, which are published together with its results and which other jobs can
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from blotter.concurrency import map_concurrently
 from blotter.errors import StoreError
 from blotter.schemas import UPDATE_SCHEMA, ddl
 from blotter.sources.constants import small_table
@@ -20,10 +22,18 @@ from blotter.sources.store import Draft, Store
 
 BatchHandler = Callable[[Draft, DataFrame], None]
 
+BATCH_MB = 4096
 
-def read_updates(spark: SparkSession, inbox: str) -> DataFrame:
+
+def bounded_reader(spark: SparkSession, batch_mb: float = BATCH_MB) -> DataStreamReader:
+    """A reader whose batches hold at most so many megabytes of files, or one larger file."""
+    return spark.readStream.option("maxBytesPerTrigger", ceil(batch_mb * 2**20))
+
+
+def read_updates(spark: SparkSession, inbox: str, batch_mb: float = BATCH_MB) -> DataFrame:
     """The change feed as a stream of the Parquet files that arrive in or below a folder."""
-    return spark.readStream.schema(ddl(UPDATE_SCHEMA)).parquet(inbox, recursiveFileLookup=True)
+    reader = bounded_reader(spark, batch_mb).schema(ddl(UPDATE_SCHEMA))
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def start(
@@ -33,6 +43,7 @@ def start(
 
     All tables that a batch changes are published in one release, together with the batch's
     number. Spark repeats the last batch after a crash, and that number shows if it is in already.
+    Tables that batches have spread over many folders are compacted on the way.
     """
     mark = _mark(name)
 
@@ -44,6 +55,7 @@ def start(
         if batch_id > published:
             with self_contained_step(store.spark):
                 handle(draft, batch)
+            map_concurrently(store.spark, draft.fold, sorted(draft.finished))
             draft.marks[mark] = batch_id
             draft.publish()
 

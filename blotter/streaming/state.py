@@ -1,0 +1,40 @@
+"""Stream state that is looked up by report number.
+
+Such a table is stored in key order, and a batch asks only for the ranges of numbers that it has.
+Parquet's statistics then skip the rest. Report numbers grow with time and most changes concern
+recent reports, so a batch reads a small part of the history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.functions.logic import any_of
+
+# The most ranges in one scan's filter.
+MAX_RANGES = 32
+# Numbers of equal length are grouped by this many leading digits, which bounds the groups.
+LEADING_DIGITS = 4
+
+
+def in_key_order(rows: DataFrame) -> DataFrame:
+    """State rows laid out so that every file holds a narrow range of numbers."""
+    return rows.orderBy("crime_key")
+
+
+def near_keys(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """The state rows in the batch's ranges of report numbers, which include all of its reports."""
+    ranges = key_ranges(batch)
+    return state.filter(any_of(F.col("crime_key").between(low, high) for low, high in ranges))
+
+
+def key_ranges(batch: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that cover a batch's report numbers and leave out its widest gaps."""
+    digits = F.col("crime_key").cast("string")
+    groups = batch.groupBy(F.length(digits), F.left(digits, F.lit(LEADING_DIGITS)))
+    bounds = groups.agg(F.min("crime_key").alias("low"), F.max("crime_key").alias("high"))
+    spans = sorted(bounds.select("low", "high").collect())
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1].high - spans[at].low)
+    cuts = sorted({0, *widest[: MAX_RANGES - 1], len(spans)})
+    return [(spans[first].low, spans[end - 1].high) for first, end in zip(cuts, cuts[1:])]

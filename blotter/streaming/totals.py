@@ -11,7 +11,7 @@ from blotter import rules
 from blotter.functions.dates import hour_number, month_start, seconds_between, week_start
 from blotter.operators.changes import add_to_totals
 from blotter.operators.dedupe import latest_per_key
-from blotter.operators.joins import stack
+from blotter.operators.joins import lookup_salted, stack
 from blotter.operators.ranking import rank_within
 from blotter.operators.sequences import with_neighbours
 from blotter.plans.maintenance import feed
@@ -19,9 +19,9 @@ from blotter.plans.reporting.measures import COUNTS
 from blotter.plans.reporting.model import in_model_period
 from blotter.plans.warehouse.fact import is_arrest, is_firearm
 from blotter.schemas import DIMENSIONS
-from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release, Store
-from blotter.streaming.logs import append_unseen
+from blotter.streaming.logs import append_unseen, unseen
+from blotter.streaming.state import in_key_order, near_keys
 
 MONTHLY_TOTALS_TABLE = "feed.monthly_totals"
 AREA_ACTIVITY_TABLE = "feed.daily_area_activity"
@@ -49,7 +49,8 @@ def start_monthly_totals(store: Store, facts: DataFrame) -> None:
         F.lit(None).cast("bigint").alias("update_id"),
         _counted_in(),
     )
-    _add_to_monthly_totals(draft, draft.write(COUNTED_REPORTS_TABLE, counted), {"counted_in": 1})
+    stored = draft.write(COUNTED_REPORTS_TABLE, in_key_order(counted))
+    _add_to_monthly_totals(draft, stored, {"counted_in": 1})
     draft.publish()
 
 
@@ -57,9 +58,9 @@ def update_monthly_totals(draft: Draft, updates: DataFrame) -> None:
     """Move each report that has a newer update out of its old group and into its new one."""
     cleaned = feed.clean_updates(updates, ["report_date", "district", "status"])
     states = cleaned.select("crime_key", *feed.UPDATE_ORDER, _counted_in())
-    latest = latest_per_key(states, ["crime_key"], feed.UPDATE_ORDER)
-    known = draft.read(COUNTED_REPORTS_TABLE).withColumn("was_known", F.lit(True))
-    arrived = draft.append(COUNTED_REPORTS_TABLE, latest)
+    stored = draft.read(COUNTED_REPORTS_TABLE)
+    arrived = draft.append(COUNTED_REPORTS_TABLE, _latest_states(states))
+    known = near_keys(stored, arrived).withColumn("was_known", F.lit(True))
 
     position = F.struct(*feed.UPDATE_ORDER)
     moves = (
@@ -71,6 +72,11 @@ def update_monthly_totals(draft: Draft, updates: DataFrame) -> None:
         )
     )
     _add_to_monthly_totals(draft, moves, {"before": -1, "after": 1})
+    draft.fold(COUNTED_REPORTS_TABLE, _latest_states)
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    return in_key_order(latest_per_key(states, ["crime_key"], feed.UPDATE_ORDER))
 
 
 def _counted_in() -> Column:
@@ -145,10 +151,11 @@ def update_transitions(draft: Draft, updates: DataFrame) -> None:
         "crime_key", *feed.UPDATE_ORDER, "delivered_on", state
     )
     known = draft.read(STATES_TABLE) if STATES_TABLE in draft else None
-    histories = append_unseen(draft, STATES_TABLE, states).withColumn("sign", F.lit(1))
+    fresh = draft.append(STATES_TABLE, in_key_order(unseen(draft, STATES_TABLE, states)))
+    histories = fresh.withColumn("sign", F.lit(1))
     if known is not None:
-        touched = materialize(histories.select("crime_key").distinct())
-        earlier = known.join(touched, "crime_key", "left_semi")
+        touched = fresh.select("crime_key").distinct()
+        earlier = lookup_salted(near_keys(known, fresh), touched, ["crime_key"], ["update_id"])
         histories = stack([histories, earlier.withColumn("sign", F.explode(F.lit([-1, 1])))])
 
     histories = histories.withColumn("hour", hour_number("changed_at"))
@@ -164,6 +171,7 @@ def update_transitions(draft: Draft, updates: DataFrame) -> None:
         (waited * F.col("sign")).alias("seconds"),
     )
     add_to_totals(draft, TRANSITIONS_TABLE, deltas, ["month_start", "from_status", "to_status"])
+    draft.fold(STATES_TABLE, in_key_order)
 
 
 def read_transitions(release: Release) -> DataFrame:
