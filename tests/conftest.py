@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -50,3 +51,32 @@ def odd_city(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that plans as for large data: no broadcast by size, and no merging of tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def rows_read(spark) -> Callable[[], int]:
+    """Gives the number of rows that Spark has read from files since the last call."""
+    context, newest = spark.sparkContext._jsc.sc(), None
+
+    def since_last_call() -> int:
+        nonlocal newest
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        seen, newest = newest, newest_first.head().stageId() if newest_first.nonEmpty() else -1
+        stages, total = newest_first.iterator(), 0
+        while seen is not None and stages.hasNext() and (stage := stages.next()).stageId() > seen:
+            total += stage.inputRecords()
+        return total
+
+    since_last_call()
+    return since_last_call

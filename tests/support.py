@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.schemas import INPUT_SCHEMAS, ddl
+from blotter.sources.downloads import REPORT_HEADINGS
 from blotter.sql_definitions import definition
 
 ARROW_TYPES = {
@@ -28,6 +31,8 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+HEADER = ",".join(REPORT_HEADINGS)
+
 ORDINARY_REPORT = {
     "dr_no": "1",
     "date_rptd": "03/07/2021 12:00:00 AM",
@@ -85,6 +90,20 @@ def listed(district: int, area: int | str | None = 1, bureau: str | None = "UP B
     }
 
 
+def edits(kind: str, *requests: tuple, first_id: int = 1) -> list[dict]:
+    """Requests of one kind, in order, each as (dimension, old key) or (dimension, old, new)."""
+    return [
+        {"edit_id": at, "edit_kind": kind, **dict(zip(("dim_name", "old_key", "new_key"), request))}
+        for at, request in enumerate(requests, first_id)
+    ]
+
+
+def as_csv(records: Iterable[Iterable], **dialect) -> str:
+    text = io.StringIO()
+    csv.writer(text, **dialect).writerows(records)
+    return text.getvalue()
+
+
 def arrow_input(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in INPUT_SCHEMAS[name].items())
     return pa.Table.from_pylist(list(rows), schema)

@@ -7,10 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import with_group_figures
+from blotter.operators.joins import stack, with_group_figures
+from blotter.plans.reporting import dashboard
+from blotter.plans.reporting.ad_hoc import MEASURES, MeasureQuery
 from blotter.plans.reporting.measures import counts
+from blotter.plans.warehouse import staging
 from blotter.plans.workspace import Workspace
 from blotter.registry import all_jobs
+from tests.support import report
 
 
 @pytest.fixture
@@ -25,8 +29,57 @@ def plan_of(capsys):
 def test_staging_shuffles_once_after_reducing_and_only_what_is_needed(spark, sample_city, plan_of):
     plan = plan_of(Workspace(spark, sample_city).extract_facts("report_date", "district"))
     assert plan.count("Exchange") == 1
-    assert re.findall(r"partial_first\((\w+)", plan) == ["kept"]
-    assert re.search(r"struct\(report_date, [\w#]+, district, [\w#]+\) AS kept", plan)
+    assert re.findall(r"partial_first\((\w+)", plan) == ["report_date", "district"]
+    assert "Sort" not in plan
+
+    with_text = plan_of(Workspace(spark, sample_city).extract_facts("district", "victim_sex"))
+    assert re.findall(r"partial_first\((\w+)", with_text) == ["kept"]
+    assert re.search(r"struct\(district, [\w#]+, victim_sex, [\w#]+\) AS kept", with_text)
+
+
+def test_staging_with_its_quarantine_shuffles_once_and_spreads_a_crowded_number(
+    uncoalesced, plan_of
+):
+    number = F.when(F.col("id") % 3 == 0, 999_999).otherwise(F.col("id"))
+    values = {**report(1), "dr_no": number, "vict_age": F.col("id") % 90, "extract_name": "recent"}
+    columns = (F.lit(value).cast("string").alias(name) for name, value in values.items())
+    judged = staging.judge_rows(uncoalesced.range(0, 60_000, 1, 100).select(*columns))
+    plan = plan_of(judged)
+    assert plan.count("Exchange") == plan.count("Range (") == 1 and "Join" not in plan
+
+    tasks = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("refusal")).collect()
+    assert sum(refused for _, _, refused in tasks) == 20_000
+    assert max(rows for _, rows, _ in tasks) < 60_000 / 6
+
+
+def test_a_rebuild_reads_its_input_at_most_ten_times_over(spark, sample_city, rows_read):
+    raw_rows = Workspace(spark, sample_city).raw_reports().count()
+    rows_read()
+    all_jobs()["rebuild_warehouse"](spark, sample_city).collect()
+    assert rows_read() <= 10 * raw_rows
+
+
+def test_a_question_reads_the_dates_once_and_the_two_years_it_compares_once(
+    spark, sample_store, rows_read
+):
+    model = Workspace(spark, "", sample_store).model()
+    all_rows, two_years = model.crimes.count(), model.crimes.filter("report_year IN (2019, 2020)")
+    expected = all_rows + two_years.count()
+    question = MeasureQuery(MEASURES, ["area"], {"report_year": [2020]}, totals=True)
+    rows_read()
+    answer = question.evaluate(model)
+    assert rows_read() == pytest.approx(expected, abs=5)
+    assert {*answer.inputFiles()}.isdisjoint(model.crimes.inputFiles())
+
+
+def test_all_visuals_come_from_two_scans_of_the_crimes(spark, sample_city, sample_store, rows_read):
+    workspace = Workspace(spark, sample_city, sample_store)
+    model = workspace.model()
+    all_rows = model.crimes.count()
+    rows_read()
+    visuals = dashboard.visuals(model, workspace.input("report_selections"))
+    assert rows_read() < 2.5 * all_rows
+    assert {*stack(visuals.values()).inputFiles()}.isdisjoint(model.crimes.inputFiles())
 
 
 def test_a_measure_prunes_years_and_columns_and_shuffles_once(spark, sample_store, plan_of):

@@ -115,6 +115,24 @@ def test_leap_days_count_once_in_months_and_follow_their_own_rule_by_day(spark):
     assert_rows(MeasureQuery(["prior_crimes"], where=late_february).evaluate(model), [])
 
 
+def test_a_date_range_selects_its_days_and_the_same_days_a_year_before(spark):
+    days = {"2019-03-09": 1, "2019-03-10": 2, "2019-04-02": 4, "2020-03-10": 8, "2020-04-01": 16}
+    model = model_of(spark, [fact for day, count in days.items() for fact in crimes(count, day)])
+    for ends, expected in [
+        ({"from": "2020-03-10", "to": "2020-04-01"}, (24, 2)),
+        ({"from": date(2020, 3, 11), "to": None}, (16, 4)),
+        ({"to": "2019-03-10"}, (3, None)),
+    ]:
+        question = MeasureQuery(["crimes", "prior_crimes"], where={"report_date": ends})
+        assert_rows(question.evaluate(model), [expected])
+
+
+def test_detail_rows_and_their_total_come_in_one_answer(five_five_three_one):
+    question = MeasureQuery(["top_areas_crimes"], by=["area"], grain="year", top_n=1, totals=True)
+    expected = [(False, 2020, "North", 5), (False, 2020, "South", 5), (True, 2020, None, 14)]
+    assert_rows(question.evaluate(five_five_three_one), expected)
+
+
 def test_top_areas_rank_densely_and_their_total_covers_all_areas(five_five_three_one):
     detail = MeasureQuery(["top_areas_crimes"], by=["area"], top_n=2)
     assert_rows(detail.evaluate(five_five_three_one), [("North", 5), ("South", 5), ("East", 3)])

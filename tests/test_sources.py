@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import io
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -18,19 +17,13 @@ from blotter.schemas import EXTRACT_SCHEMA, SOURCE_HEADINGS
 from blotter.sources import csv_files
 from blotter.sources.catalog import register_views
 from blotter.sources.inputs import read_input, require_schema
-from blotter.sources.scratch import materialize, scratch_path, self_contained_step
-from tests.support import assert_rows, frame, report
+from blotter.sources.scratch import materialize, repeat_until, scratch_path, self_contained_step
+from tests.support import as_csv, assert_rows, frame, report
 
 THREE_FIELDS = dict.fromkeys("abc", "string")
 YEARLY = "key int, year int"
 
 
-def as_csv(records, **dialect) -> str:
-    text = io.StringIO()
-    csv.writer(text, **dialect).writerows(records)
-    return text.getvalue()
-
-
 def test_a_missing_or_retyped_column_is_named_in_the_error(spark):
     rows = frame(spark, "b int, a string", [])
     with pytest.raises(InputError, match="b should be string but is int; c .* is missing"):
@@ -80,8 +73,9 @@ def test_bad_records_are_marked_and_blank_lines_skipped(spark):
 def test_whole_files_lose_their_first_line_and_nothing_else(spark, tmp_path):
     lines = ['"x", 1,\\', "a,b,c", '1,2,"cut', "#,,"]
     (tmp_path / "week 1+2.csv").write_text("\r\n".join(["a,b,c", *lines]))
-    read = csv_files.read_whole_files(spark.read, str(tmp_path))
-    assert_rows(read, [("week 1+2.csv", line) for line in lines])
+    headers = csv_files.read_headers(spark, [str(tmp_path)]).toDF("file_uri", "header", "name")
+    read = headers.join(csv_files.read_whole_files(spark.read, str(tmp_path)), "file_uri")
+    assert_rows(read.drop("file_uri"), [("a,b,c", "week 1+2.csv", line) for line in lines])
 
 
 def test_exported_files_have_a_header_and_read_back_unchanged(spark, tmp_path):
@@ -106,6 +100,29 @@ def test_a_step_frees_its_own_intermediate_results_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    passes = []
+
+    def is_done(rows) -> bool:
+        passes.append(Path(urlparse(rows.inputFiles()[0]).path))
+        return rows.first().id == 3
+
+    assert_rows(repeat_until(spark.range(1), lambda r: r.selectExpr("id + 1 id"), is_done), [(3,)])
+    assert [path.exists() for path in passes] == [False, False, False, True]
+
+
+def test_of_simultaneous_writers_of_one_file_exactly_one_succeeds(spark, store):
+    def write(attempt: int) -> list[int]:
+        try:
+            store.folder.create_text(f"files/{attempt // 8}", str(attempt))
+        except FileExistsError:
+            return []
+        return [attempt]
+
+    winners = sum(map_concurrently(spark, write, range(80)), [])
+    assert winners == [int(store.folder.read_text(name)) for name in store.folder.find("files/*")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from blotter.sources import store as stores
 from blotter.sources.store import Draft
-from blotter.streaming import jobs, logs, runner
-from tests.support import arrow_input, assert_rows, defined_result, report, upsert, withdrawal
+from blotter.streaming import jobs, logs, runner, totals
+from tests.support import (
+    HEADER,
+    arrow_input,
+    assert_rows,
+    defined_result,
+    report,
+    upsert,
+    withdrawal,
+)
 
 FEED_JOBS = [
     jobs.stream_ingest_updates,
@@ -100,7 +112,7 @@ def test_each_download_is_staged_once_and_its_refused_records_are_kept(
 ):
     good, invalid = (",".join(row.values()) for row in (report(1), report(2, vict_age="old")))
     for name, lines in (("a.csv", [good, "1,cut", ""]), ("b.csv", [good, invalid])):
-        (inbox / name).write_text("\n".join(["header", *lines]))
+        (inbox / name).write_text("\n".join([HEADER, *lines]))
         ledger = jobs.stream_csv_extracts(spark, str(tmp_path), store.folder.path(), str(inbox))
 
     counts = ledger.drop("first_date", "last_date")
@@ -115,3 +127,40 @@ def test_each_download_is_staged_once_and_its_refused_records_are_kept(
 def test_repeating_a_backfill_loads_no_file_twice(spark, odd_city, store):
     once = jobs.stream_csv_extracts(spark, odd_city, store.folder.path())
     assert_rows(jobs.stream_csv_extracts(spark, odd_city, store.folder.path()), once)
+
+
+def start_totals(spark, store, reports: int) -> None:
+    facts = spark.range(reports).select(
+        F.col("id").alias("crime_key"),
+        F.lit(date(2021, 3, 7)).alias("report_date"),
+        F.lit(108).cast("smallint").alias("district"),
+        F.lit(5).cast("smallint").alias("status"),
+    )
+    totals.start_monthly_totals(store, facts)
+
+
+def test_a_small_batch_reads_only_a_part_of_a_large_state(uncoalesced, store, inbox, rows_read):
+    start_totals(uncoalesced, store, 400_000)
+    arrests = [report(key, status_cd="AA") for key in (5, 399_000, 399_999)]
+    deliver(inbox, "week", [upsert(at, "2025-01-01", 0, row) for at, row in enumerate(arrests)])
+    rows_read()
+    counts = jobs.stream_monthly_totals(uncoalesced, "", store.folder.path(), str(inbox))
+    assert rows_read() < 400_000 / 3
+    assert_rows(counts, [(date(2021, 3, 1), 108, 400_000, 3, 0)])
+
+
+def test_a_backlog_comes_in_bounded_batches_that_compact_their_state(
+    spark, store, inbox, monkeypatch
+):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
+    start_totals(spark, store, 50_000)
+    (base,) = store.current().tables[totals.COUNTED_REPORTS_TABLE].folders
+    for week, status in enumerate(("AA", "IC", "JA")):
+        deliver(inbox, status, [upsert(week, "2025-01-01", week, report(7, status_cd=status))])
+    counts = jobs.stream_monthly_totals(spark, "", store.folder.path(), str(inbox), batch_mb=1e-6)
+
+    release = store.current()
+    assert_rows(counts, [(date(2021, 3, 1), 108, 50_000, 1, 1)])
+    assert release.marks["stream:monthly_totals"] == 2
+    assert base in release.tables[totals.COUNTED_REPORTS_TABLE].folders
+    assert release.read(totals.COUNTED_REPORTS_TABLE).count() == 50_001

@@ -16,6 +16,7 @@ from blotter.plans.warehouse.fact import clean_reports
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.store import Store
 from tests.support import (
+    HEADER,
     arrow_input,
     assert_rows,
     defined_result,
@@ -45,20 +46,24 @@ def test_copies_count_once_and_a_key_with_two_versions_is_refused_whole(spark):
         ],
     )
     assert_rows(staging.stage(raw).select("crime_key"), [(0,), (1,)])
-    refused = staging.refused_rows(raw, staging.resolve_keys(raw))
+    refused = staging.refused_rows(staging.judge_rows(raw))
     assert_rows(
         refused.select("reason", "malformed_columns"),
         [("malformed", "vict_age,lat"), ("missing_key", "crm_cd"), *[("key_conflict", None)] * 3],
     )
 
 
-def test_the_quarantine_is_the_same_when_repeated_keys_are_too_many_to_broadcast(
-    spark, odd_city, monkeypatch
-):
-    monkeypatch.setattr(staging, "MAX_BROADCAST_KEYS", 20)
-    monkeypatch.setattr(staging, "CROWDED_KEYS", 10)
-    expected = defined_result(odd_city, "quarantine_reports").fetchall()
-    assert_rows(quarantine_reports(spark, odd_city), expected)
+def test_staging_is_the_same_whether_or_not_a_number_is_crowded(spark, odd_city, monkeypatch):
+    monkeypatch.setattr(staging, "CROWDED_ROWS", 1)
+    monkeypatch.setattr(staging, "CROWDED_KEYS", 60)
+    for job in (quarantine_reports, jobs.stage_reports):
+        assert_rows(job(spark, odd_city), defined_result(odd_city, job.__name__).fetchall())
+
+
+def test_a_dimension_is_in_key_order_across_its_files(uncoalesced, odd_city):
+    files = sorted(jobs.dim_ethnicity(uncoalesced, odd_city).inputFiles())
+    keys = [key for name in files for key in pq.read_table(name)["victim_ethnicity"].to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys)
 
 
 def test_each_cleaning_rule(spark):
@@ -201,7 +206,7 @@ def test_every_raw_row_is_accepted_a_copy_or_refused(spark, tmp_path, store):
 def test_imports_keep_what_they_could_not_read(spark, tmp_path: Path, store):
     downloads, folder = tmp_path / "downloads", store.folder.path()
     downloads.mkdir()
-    (downloads / "a.csv").write_text("\n".join(["header", ",".join(report(1).values()), "1,cut"]))
+    (downloads / "a.csv").write_text("\n".join([HEADER, ",".join(report(1).values()), "1,cut"]))
     data_dir = write_inputs(tmp_path, reporting_districts=[{**listed(5), "shape_area": "n/a"}])
 
     imported = jobs.import_csv_extracts(spark, data_dir, folder, csv_dir=str(downloads))
