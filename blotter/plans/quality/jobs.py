@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.plans.quality import raw_checks, repairs
-from blotter.plans.warehouse import constraints, dimensions, staging
+from blotter.plans.warehouse import dimensions, staging
+from blotter.plans.warehouse.constraints import Inspection
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE
 from blotter.plans.workspace import Workspace
+from blotter.schemas import DIMENSIONS
 from blotter.sources.scratch import materialize, self_contained_step
 
 BALANCE_TABLE = "audit.row_balance"
@@ -74,7 +77,20 @@ def check_warehouse(spark: SparkSession, data_dir: str, store_dir: str | None =
     Returns a row per constraint with the number of rows that break it.
     """
     store = Workspace(spark, data_dir, store_dir).warehouse()
-    return constraints.Inspection.of(store.current()).constraints()
+    return Inspection.of(store.current()).constraints()
+
+
+def check_exported_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the same constraints on another system's warehouse, before it is trusted or taken over.
+
+    Its fact is the input ``stored_facts``, and its dimensions are stacked in ``stored_members``.
+    Returns a row per constraint with the number of rows that break it.
+    """
+    workspace = Workspace(spark, data_dir)
+    lettered = F.col("dim_name").isin([name for name in DIMENSIONS if DIMENSIONS[name].lettered])
+    key = F.when(lettered, F.col("letter_key")).otherwise(F.col("number_key").cast("string"))
+    members = workspace.input("stored_members").withColumn("member", key)
+    return Inspection(workspace.input("stored_facts"), members, list(DIMENSIONS)).constraints()
 
 
 def audit_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,14 @@ INPUT_SCHEMAS = {
     "extract_lines": LINE_SCHEMA,
     "download_lines": LINE_SCHEMA,
     "fact_inserts": {"insert_id": "bigint", "named_columns": "array<string>", **FACT_SCHEMA},
+    "stored_facts": {**FACT_SCHEMA, "loaded_at": "timestamp_ntz"},
+    "stored_members": {
+        "dim_name": "string",
+        "number_key": "smallint",
+        "letter_key": "string",
+        "label": "string",
+        "loaded_at": "timestamp_ntz",
+    },
     "reporting_districts": dict.fromkeys(
         ("repdist", "prec", "bureau", "shape_area", "shape_length"), "string"
     ),
