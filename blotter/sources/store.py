@@ -17,7 +17,7 @@ import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -77,12 +77,11 @@ class Release:
         return rows.join(self.read(name), key, "left_anti") if name in self else rows
 
     def _read_files(self, table: TableFiles) -> DataFrame:
-        reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
-        path = self.store.folder.path
+        scan = partial(self.store.scan, json.dumps(table.schema))
         if table.partition_by is None:
-            return reader.parquet(*map(path, table.folders))
+            return scan(*table.folders)
         parts = (
-            reader.parquet(path(folder)).filter(F.col(table.partition_by).isin(partitions))
+            scan(folder).filter(F.col(table.partition_by).isin(partitions))
             for folder, partitions in table.folders.items()
         )
         return reduce(DataFrame.unionByName, parts)
@@ -211,6 +210,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        # Folders never change, so a job that reads a table often lists its files only once.
+        self.scan = lru_cache(maxsize=64)(self._scan)
 
     def current(self) -> Release:
         """The latest release; an empty one if nothing is published yet."""
@@ -253,3 +254,7 @@ class Store:
             for folder in self.folder.find(f"[!_]*/*/{'[0-9]' * 8}-*")
             if folder not in used and int(folder.rsplit("/", 1)[1][:8]) <= current.number
         ]
+
+    def _scan(self, schema: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+        return reader.parquet(*map(self.folder.path, folders))
