@@ -11,16 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from blotter.errors import BlotterError
-from blotter.registry import Job, all_jobs
+from blotter.registry import JOB_MODULES, Job, all_jobs
 from blotter.session import build_session
 from blotter.sources.catalog import register_views
 from blotter.sources.csv_files import export_csv
 from blotter.sources.store import Store
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> int:
     """Run one command. The exit status is 1 if the job refused its input or failed a check."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         arguments.run(spark, arguments)
@@ -30,11 +30,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = JOB_MODULES) -> argparse.ArgumentParser:
     """A command per job, whose options are the job's keyword arguments, and one for upkeep."""
-    parser = argparse.ArgumentParser(prog="blotter", description="Run a crime warehouse job.")
+    parser = argparse.ArgumentParser(prog="blotter", description="Run one job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         _add_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
 

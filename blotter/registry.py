@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -21,11 +21,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }
