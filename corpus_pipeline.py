@@ -7,6 +7,8 @@ rows for no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from blotter.llm.jobs import MAX_COPIES, MIX_BUDGET, QUALITY_METADATA, SHARDS, S
 from blotter.llm.mixing import plan_mixture, take_mixture
 from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.quality import QualityClassifier
-from blotter.llm.sharding import assign_shards
+from blotter.llm.sharding import assign_shards, write_shards
+from blotter.session import build_session
 from blotter.sources.folders import Folder
 from blotter.sources.scratch import scratch_path, self_contained_step
 
@@ -85,3 +88,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
             folder.create_text(f"{name}.done", attempt)
         docs = spark.read.parquet(folder.path(folder.read_text(f"{name}.done")))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the input tables")
+    parser.add_argument("shard_dir", help="new folder for the shards")
+    parser.add_argument("--work-dir", help="folder in which finished stages are kept for a rerun")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    write_shards(run(spark, arguments.data_dir, arguments.work_dir), arguments.shard_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -107,7 +107,9 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
-    assert_rows(corpus_pipeline.run(spark, data_dir, str(work)), shards)
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards"), "--work-dir", str(work)])
+    stored = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "text")
+    assert_rows(stored, [(row.shard, row.slot, row.text) for row in shards])
 
 
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
