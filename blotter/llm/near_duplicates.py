@@ -1,10 +1,14 @@
 """An exact Jaccard self-join on word shingles, by prefix trees.
 
 Two sets can only be similar if their first common shingle, in the corpus's rarest-first order,
-leaves enough of both to reach the threshold. Each distinct set is therefore sent to the anchors of
-its leading symbols. The sets of an anchor are stored in a trie and probed against it, and a pair
-counts only at the anchor of its first common symbol. A crowded anchor is cut into tiles of bounded
-size. Tiles return link counts and a spanning forest, never the pairs.
+leaves enough of both to reach the threshold. Each set is therefore sent to the anchors of its
+leading symbols. The sets of an anchor are stored in a trie and probed against it, and a pair counts
+only at the anchor of its first common symbol. A crowded anchor is cut into tiles of bounded size.
+Tiles return link counts and a spanning forest, never the pairs.
+
+*Twins*, sets of one size with the same symbols, overlap every other set equally and go through the
+join as one. That covers exact copies, and also the largest groups of near copies: pages from one
+template that differ in a serial number.
 """
 
 from __future__ import annotations
@@ -72,13 +76,16 @@ def jaccard_join(
     )
     forest = materialize(_link_tiles(_tiles(distinct_sets, ratio, tile_symbols), ratio))
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    shared = F.col("symbols")[0]["rest"]
+    twins_link = shared * ratio.denominator >= (2 * F.col("size") - shared) * ratio.numerator
+    n_links = F.coalesce("links", F.lit(0)) + F.when(twins_link, F.col("copies") - 1).otherwise(0)
     groups = with_component(
         distinct_sets.join(links, "node", "left"), "node", forest.select("node", "root")
     ).select(
         "fingerprint",
         "salts",
-        F.col("component.id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.when(n_links > 0, F.col("component.id")).alias("component_id"),
+        n_links.alias("n_links"),
     )
     linked = join_salted(candidates, groups, ["fingerprint"])
     return stack([linked, sets.filter(F.col("symbols").isNull())]).select(
@@ -100,7 +107,7 @@ def drop_near_duplicates(
     """Keep, with all its columns, the document with the smallest id of each linked group.
 
     Wordless documents and rows without an id belong to no group and stay. Of the rows that share
-    an id, only the one that sorts first can stay.
+    an id, only the one that sorts first as text can stay.
     """
     groups = jaccard_join(docs, width, threshold, id_column=id_column, text_column=text_column)
     is_first = F.bool_or(F.col(id_column) == F.col("component_id")).alias("is_first")
@@ -111,7 +118,8 @@ def drop_near_duplicates(
     if repeated_ids.isEmpty():
         return kept
     repeated = wrapped(docs, id=F.col(id_column)).join(repeated_ids, "id", "semi")
-    return kept.union(unwrapped(repeated.groupBy("id").agg(F.min("row").alias("row"))))
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return kept.union(unwrapped(repeated.groupBy("id").agg(first)))
 
 
 def _leads(symbol: Column, ratio: Fraction) -> Column:

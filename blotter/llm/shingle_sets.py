@@ -5,7 +5,7 @@ become one *symbol* whose weight is their number. A passage of a thousand words
 share is then one symbol, and shingles that no other document has are only counted. The sets keep
 all their overlaps and are a small fraction of the text.
 
-Frequencies are exact, and take one pass over the text and two shuffles:
+Frequencies are exact. The text is cut into shingles once, and two shuffles follow:
 
 1. Each block of documents posts its distinct shingles to hash buckets, one parcel per bucket. A
    shingle is posted once per block however many documents hold it, so none is hot. It is tagged
@@ -18,6 +18,7 @@ Frequencies are exact, and take one pass over the text and two shuffles:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.llm.arrays import (
     as_lists,
@@ -39,10 +41,12 @@ from blotter.llm.arrays import (
 from blotter.llm.frames import shuffle_partitions
 from blotter.llm.words import WHITESPACE, Words, shingles, text_blocks
 
+# A bucket gets the shingles of at most this much text, and needs some 15 times as much memory.
+BUCKET_BYTES = 32 << 20
 # Blocks grow with the number of buckets, within these bounds, so that parcels stay well filled.
 SMALLEST_BLOCK, LARGEST_BLOCK, BLOCK_BYTES_PER_BUCKET = 4 << 20, 64 << 20, 2 << 10
 
-_ROSTER = "roster array<struct<id long, size long, fingerprint binary, cohorts array<int>>>"
+_ROSTER = "roster array<struct<id long, size long, cohorts array<int>>>"
 _PARCELS = (
     f"bucket int, block long, {_ROSTER}, "
     "shingle array<long>, cohort array<int>, holders array<int>, first_id array<long>"
@@ -61,13 +65,12 @@ _COHORT_SYMBOL = ["cohort", "frequency", "symbol", "anchor"]
 def ordered_sets(texts: DataFrame, width: int) -> DataFrame:
     """One row per row of ``texts`` (``id`` long and not null, ``text``), describing its set.
 
-    ``size`` counts the distinct shingles and ``fingerprint`` is a 128-bit hash of them. ``symbols``
-    lists the shared ones by ``frequency`` and then ``symbol``. Each has its ``weight``, the
-    ``rest`` of the set's weight from it onward, and an ``anchor``: the smallest id that holds it.
-
-    There is one bucket per shuffle partition, and its task needs about 100 bytes per shingle.
+    ``size`` counts the distinct shingles. ``symbols`` lists the shared ones by ``frequency`` and
+    then ``symbol``. Each has its ``weight``, the ``rest`` of the set's weight from it onward, and
+    an ``anchor``: the smallest id that holds it. ``fingerprint`` is a 128-bit hash of both columns.
     """
-    buckets = shuffle_partitions(texts)
+    partitions, text_bytes = shuffle_partitions(texts), texts.agg(F.sum(F.octet_length("text")))
+    buckets = partitions * ceil((text_bytes.first()[0] or 1) / (partitions * BUCKET_BYTES))
     block_bytes = min(max(buckets * BLOCK_BYTES_PER_BUCKET, SMALLEST_BLOCK), LARGEST_BLOCK)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +80,7 @@ def ordered_sets(texts: DataFrame, width: int) -> DataFrame:
 
     # The sort makes a repeated task cut the same blocks, whatever order its rows arrive in.
     parcels = texts.sortWithinPartitions("id", "text").mapInArrow(post, _PARCELS)
-    by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    by_bucket = parcels.repartitionById(partitions, "bucket").groupBy("bucket")
     answers = by_bucket.applyInArrow(_answers, _ANSWERS)
     return answers.groupBy("block").applyInArrow(_sets, _SETS)
 
@@ -92,14 +95,9 @@ def _parcels(rows: pa.Table, block: int, width: int, buckets: int) -> pa.RecordB
     example[cohort] = np.arange(len(cohort))
     members = row[ranges(starts[example], holders[example])]
     cohorts = owners_of(holders[example])[np.argsort(members)].astype(np.int32)
+    sizes, memberships = (np.bincount(each, minlength=len(ids)) for each in (row, members))
     roster = pa.StructArray.from_arrays(
-        [
-            ids,
-            np.bincount(row, minlength=len(ids)),
-            _fingerprints(shingle, row, len(ids)),
-            as_lists(cohorts, np.bincount(members, minlength=len(ids))),
-        ],
-        ["id", "size", "fingerprint", "cohorts"],
+        [ids, sizes, as_lists(cohorts, memberships)], ["id", "size", "cohorts"]
     )
 
     bucket = (shingle[starts] % np.uint64(buckets)).astype(np.int64)
@@ -135,13 +133,6 @@ def _distinct_shingles(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarr
     return shingle[distinct], pairs[distinct] & 0xFFFFFFFF
 
 
-def _fingerprints(shingle: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
-    sums, parities = np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
-    np.add.at(sums, row, shingle)
-    np.bitwise_xor.at(parities, row, shingle)
-    return pa.array([pair.tobytes() for pair in np.column_stack((sums, parities))], pa.binary())
-
-
 def _answers(parcels: pa.Table) -> pa.Table:
     shingle = flat(parcels["shingle"])
     order = np.argsort(shingle)
@@ -185,5 +176,13 @@ def _sets(answers: pa.Table) -> pa.Table:
     held["rest"] = held[::-1].groupby("row")["weight"].cumsum()
     fields = ["frequency", "symbol", "anchor", "weight", "rest"]
     symbols = pa.StructArray.from_arrays([held[name].to_numpy(np.int64) for name in fields], fields)
-    per_row = as_lists(symbols, np.bincount(held["row"], minlength=len(roster)))
-    return roster.drop_columns("cohorts").append_column("symbols", per_row)
+    lengths = np.bincount(held["row"], minlength=len(roster))
+    fingerprints = _fingerprints(np.asarray(roster["size"]), held["symbol"].to_numpy(), lengths)
+    sets = roster.drop_columns("cohorts").append_column("fingerprint", fingerprints)
+    return sets.append_column("symbols", as_lists(symbols, lengths))
+
+
+def _fingerprints(sizes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    sums = reduce_lists(np.add, scramble(symbols), lengths) + scramble(sizes)
+    parities = reduce_lists(np.bitwise_xor, symbols, lengths).view(np.uint64)
+    return pa.array([pair.tobytes() for pair in np.column_stack((sums, parities))], pa.binary())

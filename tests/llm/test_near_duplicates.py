@@ -53,6 +53,7 @@ def corpus_with_copies(seed: int) -> list[tuple]:
 @pytest.mark.parametrize(("width", "percent", "tile_symbols"), [(5, 75, 400_000), (2, 60, 2_000)])
 def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, percent, tile_symbols):
     monkeypatch.setattr(shingle_sets, "LARGEST_BLOCK", 5_000)
+    monkeypatch.setattr(shingle_sets, "BUCKET_BYTES", 5_000)
     rows = corpus_with_copies(width)
     found = jaccard_join(documents(spark, rows), width, percent / 100, tile_symbols=tile_symbols)
     assert_rows(found, brute_force(rows, width, percent))
@@ -77,6 +78,16 @@ def test_ties_long_texts_repeats_nulls_and_clashing_columns(spark):
     assert_rows(found, expected)
 
 
+def test_pages_of_one_template_link_to_each_other_only_if_they_are_alike_enough(spark):
+    random = Random(3)
+    close, bridged, apart = (prose(random, 84) for _ in range(3))
+    filled = [(close, 3), (bridged, 20), (apart, 20)] * 30
+    texts = [bridged, *(f"{template} {prose(random, own, 10**9)}" for template, own in filled)]
+    expected = brute_force(list(enumerate(texts)))
+    assert [row[2:] for row in expected[-3:]] == [(1, 29), (0, 1), (90, 0)]
+    assert_rows(jaccard_join(documents(spark, enumerate(texts))), expected)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     kept = [(1, "a b"), (3, "c"), (5, None), (6, None), (7, ""), (None, "a b")]
     copies = [(2, "A  b"), (3, "c"), (4, "c"), (4, "c")]
