@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import without_ids
 from blotter.llm.inverted_index import PositionalIndex, index_terms
-from blotter.operators.joins import join_salted, salts_in_use, with_salt
+from blotter.operators.joins import lookup_salted
 from blotter.sources.scratch import materialize, scratch_path
 
 WINDOW_WORDS = 10
@@ -95,8 +95,6 @@ def _merged_spans(matches: DataFrame) -> DataFrame:
 
 def _items_found(matches: DataFrame, windows: DataFrame) -> DataFrame:
     """The join is salted, as one window can be in a large share of the documents."""
-    hits = with_salt(matches.select(*_ROW, "phrase_id"), *_ROW)
-    found = hits.groupBy("phrase_id").agg(salts_in_use())
-    named = join_salted(hits, found.join(windows.drop("terms"), "phrase_id"), ["phrase_id"])
+    named = lookup_salted(matches, windows.drop("terms"), ["phrase_id"], _ROW)
     items = named.select(*_ROW, F.explode("items").alias("item"))
     return items.groupBy(*_ROW).agg(F.sort_array(F.collect_set("item")).alias("items"))

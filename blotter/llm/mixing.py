@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import unwrapped, wrapped
-from blotter.operators.joins import join_null_safe, join_salted, salts_in_use, stack, with_salt
+from blotter.operators.joins import join_null_safe, lookup_salted, stack
 from blotter.sources.scratch import materialize
 
 FAN_IN = 512
@@ -62,7 +62,7 @@ def plan_mixture(
     sized = docs.select(*keys.values(), size.cast("long")).toDF(*keys, "size")
     documents = materialize(sized.groupBy(*_DOCUMENT, "size").agg(F.count("*").alias("rows")))
 
-    documents = with_salt(documents.withColumn("words", F.col("size") * F.col("rows")), *_DOCUMENT)
+    documents = documents.withColumn("words", F.col("size") * F.col("rows"))
     totals = documents.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
     )
@@ -136,8 +136,7 @@ def _weight(weights: Weights) -> Column:
 def _with_source_columns(documents: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
     if n_sources <= BROADCAST_SOURCES:
         return join_null_safe(documents, F.broadcast(sources), ["source"])
-    salts = documents.groupBy("source").agg(salts_in_use())
-    return join_salted(documents, join_null_safe(sources, salts, ["source"]), ["source"])
+    return lookup_salted(documents, sources, ["source"], _DOCUMENT)
 
 
 def _round_up_the_tree(open_rows: DataFrame, nodes: int, fan_in: int) -> DataFrame:
