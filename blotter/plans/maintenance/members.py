@@ -13,7 +13,13 @@ from blotter.operators.joins import stack
 from blotter.plans.warehouse.districts import place_districts
 from blotter.plans.warehouse.key_map import KeyMap, as_key, spare_key
 from blotter.plans.warehouse.profile import Profile, count_codes
-from blotter.plans.warehouse.tables import BLOCKS_TABLE, KEY_LEDGERS, stamp, stored_dimensions
+from blotter.plans.warehouse.tables import (
+    BLOCKS_TABLE,
+    KEY_LEDGERS,
+    members_by_code,
+    stamp,
+    stored_dimensions,
+)
 from blotter.schemas import DIMENSIONS
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, Release
@@ -53,7 +59,7 @@ def add_missing_members(
 def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
     """The members of dimensions with numeric codes, marking those added since the rebuild."""
     members = stack(
-        _by_code(release, name).select(
+        members_by_code(release, name).select(
             F.lit(name).alias("dim_name"),
             F.col(DIMENSIONS[name].key).alias("member_key"),
             F.col(DIMENSIONS[name].label or "area").alias("label"),
@@ -73,11 +79,6 @@ def member_listing(release: Release, names: Sequence[str]) -> DataFrame:
     return members.join(once, ["dim_name", "member_key"], "left").fillna({"is_new": False})
 
 
-def _by_code(release: Release, name: str) -> DataFrame:
-    """A stored dimension with the source's codes in place of its keys."""
-    return KeyMap.of(release).inverse().on_members(name, release.read(DIMENSIONS[name].table))
-
-
 def _codes_without_member(release: Release, profile: Profile, names: Sequence[str]) -> DataFrame:
     def codes(name: str, rows: DataFrame, column: str, *more: str) -> DataFrame:
         return rows.select(F.lit(name), F.col(column).cast("string"), *more).toDF(*_CODE, *more)
@@ -86,7 +87,9 @@ def _codes_without_member(release: Release, profile: Profile, names: Sequence[st
         codes(name, profile.cleaned(name), DIMENSIONS[name].fact_column, "delivered_on")
         for name in names
     )
-    known = stack(codes(name, _by_code(release, name), DIMENSIONS[name].key) for name in names)
+    known = stack(
+        codes(name, members_by_code(release, name), DIMENSIONS[name].key) for name in names
+    )
     first_used = used.groupBy(_CODE).agg(F.min("delivered_on").alias("first_delivered_on"))
     return first_used.join(known, _CODE, "left_anti")
 

@@ -77,6 +77,11 @@ def write_dimension(draft: Draft, name: str, members: DataFrame) -> DataFrame:
     return draft.write(DIMENSIONS[name].table, in_key_order(name, stamp(members, draft)))
 
 
+def members_by_code(release: Release, name: str) -> DataFrame:
+    """A stored dimension with the source's codes in place of its keys."""
+    return KeyMap.of(release).inverse().on_members(name, release.read(DIMENSIONS[name].table))
+
+
 def described_facts(release: Release, names: Sequence[str]) -> DataFrame:
     """The facts of all years with the named dimensions' descriptions, or a district's area."""
     facts, labels = release.read(FACT_TABLE), []

@@ -14,9 +14,10 @@ from blotter.plans.warehouse import staging
 from blotter.plans.warehouse.dimensions import source_columns
 from blotter.plans.warehouse.districts import type_district_list
 from blotter.plans.warehouse.fact import RULE_DIMENSIONS, stage_and_clean
-from blotter.plans.warehouse.key_map import KeyMap
+from blotter.plans.warehouse.key_map import MODEL_KEYS, WAREHOUSE_KEYS, KeyMap
 from blotter.plans.warehouse.profile import Profile, count_codes
 from blotter.plans.warehouse.rebuild import Rebuild
+from blotter.plans.warehouse.tables import members_by_code
 from blotter.schemas import DIMENSIONS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.folders import Folder
 from blotter.sources.inputs import read_input
@@ -56,9 +57,12 @@ class Workspace:
         return type_district_list(self.input("reporting_districts"))
 
     def district_shapes(self) -> DataFrame:
-        """Districts with their shapes, which the model's lookup does not keep."""
-        release, table = self.store.current(), DIMENSIONS["district"].table
-        return release.read(table) if table in release else self.district_list()
+        """Districts, under the model's keys, with the shapes that its lookup does not keep."""
+        release = self.store.current()
+        if DIMENSIONS["district"].table not in release:
+            return self.district_list()
+        keys = KeyMap.of(release, MODEL_KEYS if CRIMES_TABLE in release else WAREHOUSE_KEYS)
+        return keys.on_members("district", members_by_code(release, "district"))
 
     def staged(self, *columns: str) -> DataFrame:
         """Some columns of the staged reports, computed once so that they can be read often."""

@@ -18,7 +18,7 @@ from blotter.plans.maintenance import feed
 from blotter.plans.reporting.measures import COUNTS
 from blotter.plans.reporting.model import in_model_period
 from blotter.plans.warehouse.fact import is_arrest, is_firearm
-from blotter.schemas import DIMENSIONS
+from blotter.plans.warehouse.tables import members_by_code
 from blotter.sources.store import Draft, Release, Store
 from blotter.streaming.logs import append_unseen, unseen
 from blotter.streaming.state import in_key_order, near_keys
@@ -109,7 +109,7 @@ def update_area_activity(draft: Draft, updates: DataFrame) -> None:
         "late_upserts": F.datediff("delivered_on", changed_on) > LATE_AFTER_DAYS,
     }
     # Districts have four digits, so the dimension has at most 10,000 rows.
-    areas = F.broadcast(draft.read(DIMENSIONS["district"].table).select("district", "area"))
+    areas = F.broadcast(members_by_code(draft, "district").select("district", "area"))
     deltas = fresh.join(areas, "district", "left").select(
         changed_on.alias("changed_on"),
         "area",

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blotter.errors import IntegrityError
+from blotter.plans.analysis.jobs import district_density
 from blotter.plans.maintenance import jobs
 from blotter.plans.reporting.jobs import ad_hoc_measure_query, kpi_cards, refresh_report_model
 from blotter.plans.warehouse import rebuild, staging
@@ -17,6 +18,7 @@ from blotter.plans.warehouse.constraints import violations
 from blotter.plans.warehouse.tables import described_facts
 from blotter.plans.workspace import Workspace
 from blotter.schemas import FACT_TABLE
+from blotter.streaming.jobs import stream_daily_area_activity
 from tests.support import (
     arrow_input,
     assert_rows,
@@ -128,6 +130,24 @@ def test_a_deleted_members_code_gets_a_new_member_and_not_its_old_key(spark, tmp
     assert_rows(facts.select("crime_key", "main_crime", "crime_name"), expected)
 
 
+def test_a_stream_and_an_older_model_still_find_swapped_districts(spark, tmp_path, store):
+    swap = (("district", "108", "9"), ("district", "205", "108"), ("district", "9", "205"))
+    data_dir = write_inputs(
+        tmp_path,
+        reports_recent=[report(1), report(2, area="2", area_name="Dale", rpt_dist_no="205")],
+        report_updates=feed(report(3)),
+        reporting_districts=[listed(108), listed(205, 2)],
+        dimension_edits=edits("rekey", *swap),
+    )
+    arguments = (spark, data_dir, store.folder.path())
+    refresh_report_model(*arguments)
+    densities = district_density(*arguments).collect()
+    jobs.cascade_key_updates(*arguments)
+
+    assert_rows(district_density(*arguments), densities)
+    assert_rows(stream_daily_area_activity(*arguments).select("area"), [("Hill",)])
+
+
 def test_reports_lose_nothing_after_a_merge_into_a_new_store(spark, tmp_path, store):
     data_dir = write_inputs(
         tmp_path,
