@@ -136,7 +136,7 @@ class Draft(Release):
         folder, partitions = self._write_folder(name, typed, table.partition_by)
         folders = {**table.folders_without(replacing), folder: partitions}
         self._finish(name, replace(table, folders=folders))
-        return self.store.spark.read.schema(schema).parquet(self.store.folder.path(folder))
+        return self.store.scan(json.dumps(table.schema), folder)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables side by side."""
