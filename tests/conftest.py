@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -80,3 +81,19 @@ def rows_read(spark) -> Callable[[], int]:
 
     since_last_call()
     return since_last_call
+
+
+@pytest.fixture
+def vanishing_shuffles(spark):
+    """Make Spark forget all map output every second, as it does for a lost executor."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def forget() -> None:
+        while not done.wait(1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=forget)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()

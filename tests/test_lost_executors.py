@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-from threading import Event, Thread
-
 import pytest
 
 from blotter.registry import all_jobs
 from tests.support import assert_rows, defined_result
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Make Spark forget all map output every second, as it does for a lost executor."""
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
-
-    def forget() -> None:
-        while not done.wait(1):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=forget)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", ["merge_report_updates", "street_spelling_groups"])
 def test_recomputed_stages_change_nothing(spark, odd_city, vanishing_shuffles, name):
     assert_rows(all_jobs()[name](spark, odd_city), defined_result(odd_city, name).fetchall())
