@@ -6,7 +6,7 @@ their out-of-fold probabilities, and not on the true labels or on their fit to t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -48,20 +48,24 @@ class ClassifierChain:
     ) -> ClassifierChain:
         """Fit a link per column of ``labels``. The examples must be in random order."""
         fold_of = np.arange(len(labels)) % folds
-        parts = [examples.take(np.flatnonzero(fold_of == fold)) for fold in range(folds)]
-        marks = [labels[fold_of == fold] for fold in range(folds)]
+        # Only features of positive examples can be evidence. Fitting works on those, renumbered.
+        candidates = np.unique(examples.take(np.flatnonzero(labels.any(axis=1))).columns)
+        parts = [
+            examples.take(np.flatnonzero(fold_of == fold)).only(candidates, n_features)
+            for fold in range(folds)
+        ]
         earlier, links = [np.zeros((len(part), 0)) for part in parts], []
         for category in range(labels.shape[1]):
             data = [
-                _Fold(part, mark[:, category], known, n_features)
-                for part, mark, known in zip(parts, marks, earlier)
+                _Fold(part, labels[fold_of == fold, category], earlier[fold], len(candidates))
+                for fold, part in enumerate(parts)
             ]
             links.append(_fit_link(data))
             for fold, held_out in enumerate(data if category + 1 < labels.shape[1] else ()):
                 link = _fit_link(data[:fold] + data[fold + 1 :])
-                unseen = link.predict(held_out.rows, held_out.earlier, n_features)
+                unseen = link.predict(held_out.rows, held_out.earlier, len(candidates))
                 earlier[fold] = np.column_stack((held_out.earlier, unseen))
-        return cls(links, n_features)
+        return cls([replace(link, columns=candidates[link.columns]) for link in links], n_features)
 
     def predict(self, rows: SparseRows) -> np.ndarray:
         """The probabilities as ``[row, category]``."""
@@ -77,8 +81,8 @@ class _Fold:
     def __init__(self, rows: SparseRows, labels: np.ndarray, earlier: np.ndarray, n_features: int):
         self.rows, self.labels, self.earlier = rows, labels, earlier
         positives = rows.take(np.flatnonzero(labels))
-        self.in_all = np.bincount(rows.columns, minlength=n_features).astype(np.int32)
-        self.in_positives = np.bincount(positives.columns, minlength=n_features).astype(np.int32)
+        self.in_all = np.bincount(rows.columns, minlength=n_features)
+        self.in_positives = np.bincount(positives.columns, minlength=n_features)
 
 
 def _fit_link(folds: list[_Fold]) -> Link:
@@ -86,12 +90,9 @@ def _fit_link(folds: list[_Fold]) -> Link:
     earlier = np.concatenate([fold.earlier for fold in folds])
     columns, scales = _telling_features(folds, labels.sum(), len(labels))
 
-    place = np.full(len(folds[0].in_all), -1, np.int32)
-    place[columns] = np.arange(len(columns))
-    feature = np.concatenate([place[fold.rows.columns] for fold in folds])
-    lengths = np.concatenate([fold.rows.lengths for fold in folds])
-    row = owners_of(reduce_lists(np.add, (feature >= 0).astype(np.int32), lengths))
-    feature = feature[feature >= 0]
+    used = [fold.rows.only(columns, len(fold.in_all)) for fold in folds]
+    feature = np.concatenate([rows.columns for rows in used], dtype=np.int64)
+    row = owners_of(np.concatenate([rows.lengths for rows in used]))
 
     # Full-batch Adam, with the bias and the earlier probabilities as the first parameters.
     dense = np.column_stack((np.ones(len(labels)), earlier))

@@ -38,3 +38,13 @@ def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """
     listed = F.col("id").eqNullSafe(F.col("listed"))
     return unwrapped(wrapped(rows, id=F.col(id_column)).join(ids.toDF("listed"), listed, "anti"))
+
+
+def smallest_hashes(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """A repeatable sample: at most ``limit`` distinct rows, those whose keys hash lowest.
+
+    Only rows with a chance leave their task, so the final cut does not grow with the table.
+    """
+    share = min(1.0, (2 * limit + 100) / max(1, rows.count()))
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    return rows.filter(draw < share).distinct().orderBy(draw, key).limit(limit)

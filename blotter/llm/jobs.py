@@ -97,7 +97,7 @@ def mix_sources(
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the probability that it is of good quality, and the verdict.
+    """Give every document the probability that it is of good quality, and the decision.
 
     The labels of the ``held_out`` fifth are not learnt from, so they can measure the model.
     """

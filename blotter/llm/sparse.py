@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import as_lists, bounds_of, flat, lengths_of, owners_of, ranges, runs
-from blotter.llm.frames import shuffle_partitions
+from blotter.llm.frames import shuffle_partitions, smallest_hashes
 from blotter.llm.words import text_blocks
+from blotter.sources.scratch import materialize
 
 # Texts are turned into features this many bytes at a time, which keeps the arrays in cache.
 BLOCK_BYTES = 1 << 20
@@ -43,6 +44,14 @@ class SparseRows:
         cells = ranges(bounds_of(self.lengths)[rows], self.lengths[rows])
         return SparseRows(self.lengths[rows], self.columns[cells], self.values[cells])
 
+    def only(self, columns: np.ndarray, width: int) -> SparseRows:
+        """Just some of the ``width`` columns, numbered by their place among those."""
+        place = np.full(width, -1, np.int32)
+        place[columns] = np.arange(len(columns))
+        cells = np.flatnonzero((place >= 0)[self.columns])
+        lengths = np.diff(np.searchsorted(cells, bounds_of(self.lengths)))
+        return SparseRows(lengths, place[self.columns[cells]], self.values[cells])
+
     def extended(self, columns: np.ndarray, values: np.ndarray) -> SparseRows:
         """Give every row the same number of further cells, which come as ``[row, cell]``."""
         ends = bounds_of(self.lengths)[1:].repeat(columns.shape[1])
@@ -65,7 +74,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     highest = (F.max(name).alias(name) for name in labels.columns if name != "id")
     known = labels.dropna().groupBy("id").agg(*highest).join(docs.select("id"), "id", "semi")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    chosen = smallest_hashes(materialize(known), "id", max_examples)
     rows = docs.join(F.broadcast(chosen), "id")
     spread = rows.repartition(shuffle_partitions(rows), "id")
     return spread.groupBy("id").agg(F.min(F.struct("*")).alias("row")).select("row.*")
@@ -92,6 +101,7 @@ def gather_examples(
     schema = "order long, labels array<float>, columns array<int>, values array<float>"
     examples = ordered.mapInArrow(featurise, schema).toArrow()
     examples = examples.take(np.unique(examples["order"], return_index=True)[1])
+    pa.default_memory_pool().release_unused()
     lengths = lengths_of(examples["columns"])
     matrix = SparseRows(lengths, flat(examples["columns"]), flat(examples["values"]))
     return matrix, flat(examples["labels"]).reshape(-1, len(labels))

@@ -75,17 +75,17 @@ def test_the_sample_is_bounded_and_has_each_labelled_id_once(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "verdict", "label", "accuracy"),
+    ("job", "decision", "label", "accuracy"),
     [
         (jobs.score_quality, "predicted", "quality", 0.98),
         (jobs.score_toxicity, "toxic", "toxic", 0.97),
     ],
 )
-def test_held_out_accuracy(spark, large_corpus, job, verdict, label, accuracy):
+def test_held_out_accuracy(spark, large_corpus, job, decision, label, accuracy):
     labels = spark.read.parquet(f"{large_corpus}/labels.parquet").select("doc_id", label)
     held_out = job(spark, large_corpus).filter("held_out")
     scored = held_out.join(labels.toDF("doc_id", "truth"), "doc_id")
-    is_right = F.col(verdict).cast("int") == F.col("truth")
+    is_right = F.col(decision).cast("int") == F.col("truth")
     assert scored.agg(F.avg(is_right.cast("int"))).first()[0] >= accuracy
 
 
