@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of, names_where
 from blotter.operators.joins import stack
+from blotter.operators.key_ranges import near_keys
 from blotter.sources.store import Draft, rebalanced
 
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
@@ -35,21 +36,23 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def replace_rows(draft: Draft, table: str, outgoing: DataFrame, *incoming: DataFrame) -> DataFrame:
+def replace_rows(draft: Draft, table: str, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Take the rows that match ``outgoing`` out of a partitioned table, and add ``incoming``.
 
-    Rows match on all columns of ``outgoing``. If those include the partition, the table need not be
-    searched. Only partitions that lose or gain a row are written again, and their rows are
-    returned. The frames are read twice, so pass stored rows.
+    Rows match on all columns of ``outgoing``. Unless those include the partition, the table is
+    searched near the values of the first, an integer key. Only partitions that lose or gain a row
+    are written again, and their rows are returned. The frames are read often, so pass stored rows.
     """
     stored, partition = draft.read(table), draft.tables[table].partition_by
-    is_located = partition in outgoing.columns
-    losing = outgoing if is_located else stored.join(outgoing, outgoing.columns, "left_semi")
+    losing = outgoing
+    if partition not in outgoing.columns:
+        nearby = stored.filter(near_keys(outgoing, outgoing.columns[0]))
+        losing = nearby.join(outgoing, outgoing.columns, "left_semi")
 
     def exchange(rows: DataFrame) -> DataFrame:
-        return stack([rows.join(outgoing, outgoing.columns, "left_anti"), *incoming])
+        return stack([rows.join(outgoing, outgoing.columns, "left_anti"), incoming])
 
-    touching = stack(rows.select(partition) for rows in (losing, *incoming))
+    touching = stack(rows.select(partition) for rows in (losing, incoming))
     return rewrite_partitions(draft, table, touching, exchange)
 
 

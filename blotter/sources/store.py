@@ -33,8 +33,13 @@ MAX_FOLDERS = 8
 
 
 def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Rows laid out for few, evenly sized files. A partition that is too large is split."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+    """Rows laid out for few, evenly sized files. A partition that is too large is split.
+
+    A partition's files are sorted by the first column, the key, so that lookups can skip most rows.
+    """
+    if not partition_by:
+        return rows.hint("rebalance")
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, rows.columns[0])
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from blotter.concurrency import map_concurrently
 from blotter.functions.dates import month_number
 from blotter.operators.changes import replace_rows
 from blotter.operators.dedupe import latest_per_key
+from blotter.operators.key_ranges import near_keys
 from blotter.plans.maintenance import feed
 from blotter.plans.warehouse import staging
 from blotter.schemas import EXTRACT_SCHEMA, FACT_COLUMNS
@@ -18,7 +19,6 @@ from blotter.sources import downloads
 from blotter.sources.csv_files import parse_records, path_of
 from blotter.sources.scratch import materialize
 from blotter.sources.store import Draft, rebalanced
-from blotter.streaming.state import near_keys
 
 DOWNLOADED_REPORTS_TABLE = "staging.downloaded_reports"
 REFUSED_RECORDS_TABLE = "quarantine.downloaded_records"
@@ -113,7 +113,8 @@ def upsert_latest(draft: Draft, updates: DataFrame) -> None:
         draft.write(LATEST_REPORTS_TABLE, rebalanced(latest, "changed_month"), "changed_month")
         return
     latest, position = materialize(latest), F.struct(*feed.UPDATE_ORDER)
-    stored = near_keys(draft.read(LATEST_REPORTS_TABLE), latest).select(
+    nearby = draft.read(LATEST_REPORTS_TABLE).filter(near_keys(latest))
+    stored = nearby.select(
         "crime_key", position.alias("stored_position"), F.col("changed_month").alias("stored_month")
     )
     is_newer = F.isnull("stored_position") | (position > F.col("stored_position"))

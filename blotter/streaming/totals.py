@@ -12,6 +12,7 @@ from blotter.functions.dates import hour_number, month_start, seconds_between, w
 from blotter.operators.changes import add_to_totals
 from blotter.operators.dedupe import latest_per_key
 from blotter.operators.joins import lookup_salted, stack
+from blotter.operators.key_ranges import near_keys
 from blotter.operators.ranking import rank_within
 from blotter.operators.sequences import with_neighbours
 from blotter.plans.maintenance import feed
@@ -21,7 +22,6 @@ from blotter.plans.warehouse.fact import is_arrest, is_firearm
 from blotter.plans.warehouse.tables import members_by_code
 from blotter.sources.store import Draft, Release, Store
 from blotter.streaming.logs import append_unseen, unseen
-from blotter.streaming.state import in_key_order, near_keys
 
 MONTHLY_TOTALS_TABLE = "feed.monthly_totals"
 AREA_ACTIVITY_TABLE = "feed.daily_area_activity"
@@ -49,7 +49,7 @@ def start_monthly_totals(store: Store, facts: DataFrame) -> None:
         F.lit(None).cast("bigint").alias("update_id"),
         _counted_in(),
     )
-    stored = draft.write(COUNTED_REPORTS_TABLE, in_key_order(counted))
+    stored = draft.write(COUNTED_REPORTS_TABLE, _in_key_order(counted))
     _add_to_monthly_totals(draft, stored, {"counted_in": 1})
     draft.publish()
 
@@ -60,7 +60,7 @@ def update_monthly_totals(draft: Draft, updates: DataFrame) -> None:
     states = cleaned.select("crime_key", *feed.UPDATE_ORDER, _counted_in())
     stored = draft.read(COUNTED_REPORTS_TABLE)
     arrived = draft.append(COUNTED_REPORTS_TABLE, _latest_states(states))
-    known = near_keys(stored, arrived).withColumn("was_known", F.lit(True))
+    known = stored.filter(near_keys(arrived)).withColumn("was_known", F.lit(True))
 
     position = F.struct(*feed.UPDATE_ORDER)
     moves = (
@@ -76,7 +76,7 @@ def update_monthly_totals(draft: Draft, updates: DataFrame) -> None:
 
 
 def _latest_states(states: DataFrame) -> DataFrame:
-    return in_key_order(latest_per_key(states, ["crime_key"], feed.UPDATE_ORDER))
+    return _in_key_order(latest_per_key(states, ["crime_key"], feed.UPDATE_ORDER))
 
 
 def _counted_in() -> Column:
@@ -151,11 +151,11 @@ def update_transitions(draft: Draft, updates: DataFrame) -> None:
         "crime_key", *feed.UPDATE_ORDER, "delivered_on", state
     )
     known = draft.read(STATES_TABLE) if STATES_TABLE in draft else None
-    fresh = draft.append(STATES_TABLE, in_key_order(unseen(draft, STATES_TABLE, states)))
+    fresh = draft.append(STATES_TABLE, _in_key_order(unseen(draft, STATES_TABLE, states)))
     histories = fresh.withColumn("sign", F.lit(1))
     if known is not None:
-        touched = fresh.select("crime_key").distinct()
-        earlier = lookup_salted(near_keys(known, fresh), touched, ["crime_key"], ["update_id"])
+        nearby, touched = known.filter(near_keys(fresh)), fresh.select("crime_key").distinct()
+        earlier = lookup_salted(nearby, touched, ["crime_key"], ["update_id"])
         histories = stack([histories, earlier.withColumn("sign", F.explode(F.lit([-1, 1])))])
 
     histories = histories.withColumn("hour", hour_number("changed_at"))
@@ -171,10 +171,15 @@ def update_transitions(draft: Draft, updates: DataFrame) -> None:
         (waited * F.col("sign")).alias("seconds"),
     )
     add_to_totals(draft, TRANSITIONS_TABLE, deltas, ["month_start", "from_status", "to_status"])
-    draft.fold(STATES_TABLE, in_key_order)
+    draft.fold(STATES_TABLE, _in_key_order)
 
 
 def read_transitions(release: Release) -> DataFrame:
     """The stored transitions, with the mean hours since the update before."""
     hours = F.col("seconds").cast("double") / 3600 / F.col("transitions")
     return release.read(TRANSITIONS_TABLE).withColumn("mean_hours", hours).drop("seconds")
+
+
+def _in_key_order(states: DataFrame) -> DataFrame:
+    """State rows laid out so that every file holds a narrow range of report numbers."""
+    return states.orderBy("crime_key")

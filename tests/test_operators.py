@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import dedupe, integrity, joins, quantiles, ranking, sequences
+from blotter.operators import dedupe, integrity, joins, key_ranges, quantiles, ranking, sequences
 from blotter.operators.changes import differences
 from blotter.operators.graph import with_component
 from blotter.operators.grid import nearest_site
@@ -203,3 +203,12 @@ def test_differences_treat_null_as_equal_to_null(spark):
     new = frame(spark, schema, [(1, None, "x"), (2, "x", None), (4, None, None)])
     expected = [(2, "changed", "a,b"), (3, "removed", None), (4, "added", None)]
     assert_rows(differences(old, new, "key").drop("old", "new"), expected)
+
+
+def test_key_ranges_cover_a_batch_and_leave_out_its_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 3)
+    batch = frame(spark, "id long", zip((5, 8, 700, 701, 25_000, 25_003)))
+    table = spark.range(30_000)
+    expected = (*range(5, 9), 700, 701, *range(25_000, 25_004))
+    assert_rows(table.filter(key_ranges.near_keys(batch, "id")), zip(expected))
+    assert table.filter(key_ranges.near_keys(batch.limit(0), "id")).isEmpty()
