@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from blotter.functions.logic import all_of
 
 # The most parts into which a salted group is split. Only the salts in use cost anything.
 SALTS = 4096
+LETTER_SALTS = 256
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -66,6 +68,20 @@ def lookup_salted(
     return join_salted(salted, join_null_safe(in_use, lookup, keys), keys)
 
 
+def join_letter_codes(
+    rows: DataFrame, members: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on a code that can be any text but is nearly always one of a few capital letters.
+
+    Spark broadcasts the members while they are few. If junk codes make them many, each letter is
+    already split over many tasks by the values of the column ``spread_by``.
+    """
+    copies = F.when(F.col(key).isin(*ascii_uppercase), LETTER_SALTS).otherwise(1)
+    spread = rows.withColumn("letter_salt", F.pmod(F.hash(spread_by), copies))
+    repeated = members.withColumn("letter_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return spread.join(repeated, [key, "letter_salt"], how).drop("letter_salt")
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Ask for a shuffle join. Spark sizes exploded rows as if they had not been multiplied."""
     return exploded.hint("merge")

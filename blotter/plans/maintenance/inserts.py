@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.logic import any_of
 from blotter.operators.integrity import with_defaults
+from blotter.operators.joins import join_letter_codes
 from blotter.plans.warehouse.tables import LEDGERS, append_facts
 from blotter.schemas import (
     DIMENSIONS,
@@ -34,8 +35,13 @@ def decide_inserts(
     """
     rows = with_defaults(statements, F.col("named_columns"), FACT_SCHEMA, FACT_DEFAULTS)
     for name, dimension in DIMENSIONS.items():
-        members = dimensions[name].select(F.col(dimension.key).alias(f"{name}_member"))
-        rows = rows.join(members, F.col(dimension.fact_column) == F.col(f"{name}_member"), "left")
+        column = dimension.fact_column
+        members = dimensions[name].select(dimension.key, F.lit(True)).toDF(column, f"{name}_member")
+        if dimension.lettered:
+            rows = join_letter_codes(rows, members, column, "insert_id", "left")
+        else:
+            # Four-digit codes bound a dimension to 10,000 rows.
+            rows = rows.join(F.broadcast(members), column, "left")
     refusal = F.when(any_of(map(F.isnull, REQUIRED_FACT_COLUMNS)), "null_required").when(
         any_of(F.isnull(f"{name}_member") for name in DIMENSIONS), "unknown_member"
     )

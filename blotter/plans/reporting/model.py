@@ -16,6 +16,7 @@ from blotter.functions.counting import WEIGHT, count_reports
 from blotter.functions.dates import month_number, month_start
 from blotter.functions.labels import band
 from blotter.functions.logic import all_of
+from blotter.operators.joins import join_letter_codes
 from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
 from blotter.plans.warehouse.fact import RULE_DIMENSIONS, stage_and_clean
@@ -168,9 +169,11 @@ class ReportModel:
         for name in lookups_for(columns):
             dimension = DIMENSIONS[name]
             lookup = self.lookups[name].withColumnRenamed(dimension.key, dimension.fact_column)
-            # Four-digit keys bound a lookup to 10,000 rows. Spark sizes the others by file.
-            bounded = lookup if dimension.lettered else F.broadcast(lookup)
-            rows = rows.join(bounded, dimension.fact_column)
+            if dimension.lettered:
+                rows = join_letter_codes(rows, lookup, dimension.fact_column, "report_date")
+            else:
+                # Four-digit codes bound a lookup to 10,000 rows.
+                rows = rows.join(F.broadcast(lookup), dimension.fact_column)
         return rows.select(*columns, *({WEIGHT} & {*self.crimes.columns}))
 
     def checked_star(self) -> DataFrame:

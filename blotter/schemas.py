@@ -140,8 +140,8 @@ class Dimension:
         fact_column: the fact's foreign key.
         label: its required description, if it has one.
         unknown: key of the member for "not known", which is also the fact column's default.
-        lettered: whether keys are letters. Otherwise they are numbers of up to four digits,
-            so the table cannot exceed 10,000 rows.
+        lettered: whether keys are letters. Otherwise the source's codes are numbers of up to four
+            digits, so the table cannot exceed 10,000 rows.
     """
 
     table: str

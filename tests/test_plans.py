@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import stack, with_group_figures
+from blotter.operators.joins import join_letter_codes, stack, with_group_figures
 from blotter.plans.reporting import dashboard
 from blotter.plans.reporting.ad_hoc import MEASURES, MeasureQuery
 from blotter.plans.reporting.measures import counts
@@ -117,6 +117,14 @@ def test_no_nested_loops_and_no_python_per_row(spark, sample_city, sample_store,
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_one_letter_is_spread_over_the_tasks_when_its_lookup_is_not_broadcast(uncoalesced):
+    code = F.when(F.col("id") < 100, F.col("id").cast("string")).otherwise("H").alias("code")
+    members = uncoalesced.range(101).select(code)
+    joined = join_letter_codes(uncoalesced.range(40_000).select("id", code), members, "code", "id")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 40_000 / 5
+
+
 def test_a_salted_join_spreads_one_huge_group_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
