@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.frames import smallest_hashes
 from blotter.llm.licence_texts import FUNCTION_WORDS, LOOK_ALIKE_PROSE, TEMPLATES
 from blotter.sources.constants import small_table
 from blotter.sources.scratch import materialize
@@ -109,6 +110,8 @@ class LicenceClassifier:
         scored = self._margins(featured.withColumn("grams", _grams(F.col("words"))), keys)
         chances = self._probabilities(F.lit(self.temperature), F.lit(self.unknown_shift))
         best = F.array_position("chances", F.array_max("chances")) - 1
+        best_family = F.array_max(F.slice("margins", 2, len(self.classes)))
+        scored = scored.filter(best_family > F.col("margins")[0] + self.unknown_shift)
         predicted = scored.withColumn("chances", chances).select(
             *keys,
             "grams",
@@ -218,11 +221,11 @@ def _by_family(notices: DataFrame) -> DataFrame:
 
 def _background(docs: DataFrame, text_column: str, known: list[list[str]], limit: int) -> DataFrame:
     """The ``words`` of a bounded sample of paragraphs, without those that resemble a template."""
-    texts = docs.select(F.col(text_column).alias("text")).dropna()
+    texts = docs.select(F.col(text_column).alias("text"))
     parts = F.split("text", _PARAGRAPH_END)
     one_part = F.get(parts, F.pmod(F.hash("text"), F.size(parts)))
-    chosen = texts.orderBy(F.xxhash64("text")).limit(limit).select(_words(one_part).alias("words"))
-    sample = materialize(chosen.distinct()).withColumn("grams", _grams(F.col("words")))
+    chosen = smallest_hashes(texts, "text", limit).dropna().select(_words(one_part).alias("words"))
+    sample = materialize(chosen.distinct().withColumn("grams", _grams(F.col("words"))))
     templates = F.from_json(F.lit(json.dumps(known)), "array<array<string>>")
     resembles = F.exists(templates, lambda template: _containment(template) >= 0.5)
     return sample.filter(~resembles).select("words")
