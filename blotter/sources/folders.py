@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -96,9 +96,11 @@ class Folder:
 
     def _claim(self, pending, name: str) -> None:
         if self._root.startswith("file:"):
-            # Renaming on a disk replaces the target, whereas linking refuses to.
-            os.link(pending.toUri().getPath(), self._locate(name).toUri().getPath())
-        elif self.exists(name) or not self._fs.rename(pending, self._locate(name)):
+            # Renaming on a disk replaces the target, whereas linking refuses to. If the link fails,
+            # the name is taken, as the test below will find, or the disk has no links.
+            with suppress(OSError):
+                return os.link(pending.toUri().getPath(), self._locate(name).toUri().getPath())
+        if self.exists(name) or not self._fs.rename(pending, self._locate(name)):
             raise FileExistsError(self.path(name))
 
     def _new_subfolder(self, prefix: str):
