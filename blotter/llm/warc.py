@@ -175,6 +175,9 @@ def _revisit(place: str, record: Record, payload_digest: str, original: dict) ->
         "WARC-Refers-To-Date": original["date"],
         **{name: record.field(name) for name in kept},
     }
+    if record_id := record.field("WARC-Record-ID"):
+        # Request and metadata records name their capture by this id.
+        fields["WARC-Record-ID"] = record_id
     return new_record("revisit", place, record.field("WARC-Date"), record.http_parts()[0], fields)
 
 
@@ -211,7 +214,7 @@ def _per_archive(files: DataFrame, work: Callable[..., Iterable[dict]], schema:
                 while rows := list(islice(results, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return files.repartition(shuffle_partitions(files), "archive").mapInArrow(each, schema)
+    return files.repartition(shuffle_partitions(files)).mapInArrow(each, schema)
 
 
 def _new_folder(spark: SparkSession, path: str) -> str:
