@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import (
     as_lists,
+    bounds_of,
     flat,
     lengths_of,
     owners_of,
@@ -134,14 +135,9 @@ def _distinct_shingles(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _answers(parcels: pa.Table) -> pa.Table:
-    shingle = flat(parcels["shingle"])
-    order = np.argsort(shingle)
-    starts, blocks = runs(shingle[order])
-    frequency = reduce_lists(np.add, flat(parcels["holders"])[order].astype(np.int64), blocks)
-    starts, blocks, frequency = (values[frequency > 1] for values in (starts, blocks, frequency))
-
-    shared = order[ranges(starts, blocks)]
-    parcel = owners_of(lengths_of(parcels["shingle"]))[shared]
+    shared, blocks = _shared_postings(flat(parcels["shingle"]), flat(parcels["holders"]))
+    frequency = reduce_lists(np.add, flat(parcels["holders"])[shared].astype(np.int64), blocks)
+    parcel = np.searchsorted(bounds_of(lengths_of(parcels["shingle"])), shared, "right") - 1
     cohort = flat(parcels["cohort"])[shared]
     holders = scramble(scramble(np.asarray(parcels["block"]))[parcel] + cohort.astype(np.uint64))
     per_shingle = {
@@ -164,6 +160,15 @@ def _answers(parcels: pa.Table) -> pa.Table:
     return answers.filter((filling > 0) | (lengths_of(parcels["roster"]) > 0))
 
 
+def _shared_postings(shingle: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of shingles with several holders, by shingle, and how many each shingle has."""
+    order = np.argsort(shingle)
+    repeats, is_shared = np.diff(shingle[order]) == 0, (holders > 1)[order]
+    is_shared[1:] |= repeats
+    is_shared[:-1] |= repeats
+    return order[is_shared], runs(shingle[order[is_shared]])[1]
+
+
 def _sets(answers: pa.Table) -> pa.Table:
     roster = pa.Table.from_struct_array(pc.list_flatten(answers["roster"]))
     parts = pd.DataFrame({name: flat(answers[name]) for name in (*_COHORT_SYMBOL, "weight")})
