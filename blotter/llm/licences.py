@@ -56,7 +56,7 @@ class LicenceClassifier:
         """Learn the families from variants of their templates, and the unknown class from prose.
 
         The prose is a paragraph each of at most ``max_background`` documents, chosen by hash, and
-        sentences that only sound like licences. A quarter of the examples is held back to
+        sentences that only sound like licences. Some of the examples are held back to
         calibrate the probabilities. An empty corpus leaves just those sentences.
         """
         spark, classes = docs.sparkSession, (UNKNOWN, *templates)
@@ -108,11 +108,12 @@ class LicenceClassifier:
         featured = paragraphs.filter(F.exists("words", lambda word: word.isin(*self.content_words)))
         keys = ["id", "text_hash", "paragraph"]
         scored = self._margins(featured.withColumn("grams", _grams(F.col("words"))), keys)
+        best_family = F.array_max(F.slice("margins", 2, len(self.classes)))
+        licensed = scored.filter(best_family > F.col("margins")[0] + self.unknown_shift)
+
         chances = self._probabilities(F.lit(self.temperature), F.lit(self.unknown_shift))
         best = F.array_position("chances", F.array_max("chances")) - 1
-        best_family = F.array_max(F.slice("margins", 2, len(self.classes)))
-        scored = scored.filter(best_family > F.col("margins")[0] + self.unknown_shift)
-        predicted = scored.withColumn("chances", chances).select(
+        predicted = licensed.withColumn("chances", chances).select(
             *keys,
             "grams",
             F.get(F.lit(list(self.classes)), best.cast("int")).alias("family"),
@@ -190,6 +191,8 @@ class LicenceClassifier:
             .orderBy("loss", "temperature", "unknown_shift")
             .first()
         )
+        if best is None:
+            return self
         return replace(self, temperature=best.temperature, unknown_shift=best.unknown_shift)
 
 
@@ -241,12 +244,11 @@ def _examples(written: DataFrame, background: DataFrame) -> DataFrame:
     variants = (
         written.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
         .withColumn("example", F.xxhash64("words", "variant"))
-        .select("example", "family", F.filter("words", stays).alias("words"))
+        .select("example", "family", F.filter("words", stays).alias("kept"), "words")
     )
-    prose = background.select(F.xxhash64("words").alias("example"), F.lit(UNKNOWN), "words")
+    prose = background.select(F.xxhash64("words"), F.lit(UNKNOWN), "words", F.lit(None))
+    # Equal examples fall on the same side, and an intact sentence is always learnt.
+    held_out = (F.xxhash64("kept") % 3 == 0) & ~F.equal_null("kept", "words")
     return variants.union(prose).select(
-        "example",
-        "family",
-        _grams(F.col("words")).alias("grams"),
-        (F.pmod("example", F.lit(4)) == 0).alias("held_out"),
+        "example", "family", _grams(F.col("kept")).alias("grams"), held_out.alias("held_out")
     )
