@@ -95,40 +95,19 @@ def judge_rows(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataF
     column alone and settled by an aggregate. Their rows, like those without a number, then stay in
     the pieces in which they were read.
     """
-    number, validity = parsing.REPORT_NUMBER.parse(F.col("dr_no")), is_valid()
-    crowded, agreed = _settle_crowded_numbers(raw, number)
-
-    is_crowded, valid = F.col("number").isin(crowded), F.col("valid")
-    piece = F.when(F.isnull("number") | is_crowded, F.spark_partition_id())
-    in_order = Window.partitionBy("number", "piece").orderBy(valid.desc())
-    same = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    version = F.when(valid & (F.col("copies") > 1), fingerprint(*_staged_values().values()))
-    in_conflict = is_crowded | (F.min("version").over(same) != F.max("version").over(same))
-    marked = (
-        raw.filter(~(number.isin(agreed) & validity))
-        .withColumn("number", number)
-        .withColumn("piece", piece)
-        .repartition("number", "piece")
-        .withColumn("valid", validity)
-        .withColumns({"copies": F.count_if(valid).over(same), "nth": F.row_number().over(in_order)})
-        .withColumn("version", version)
-        .withColumn("is_refused", ~valid | in_conflict.eqNullSafe(True))
-        .filter(F.col("is_refused") | (F.col("nth") == 1))
-    )
-    refusal = F.struct(
-        "extract_name",
-        F.when(valid, "key_conflict").otherwise(invalid_reason()).alias("reason"),
-        *EXTRACT_SCHEMA,
-    )
-    values = _staged_values()
-    judged = marked.select(
+    crowded, agreed = _settle_crowded_numbers(raw)
+    is_settled = _number().isin(agreed) & is_valid() if agreed else F.lit(False)
+    values, valid = _staged_values(), F.col("valid")
+    reason = F.when(valid, "key_conflict").otherwise(invalid_reason()).alias("reason")
+    refusal = F.when(F.col("is_refused"), F.struct("extract_name", reason, *EXTRACT_SCHEMA))
+
+    marked = _mark_rows(raw.filter(~is_settled), crowded, fingerprint(*values.values()))
+    judged = marked.filter(F.col("is_refused") | (F.col("nth") == 1)).select(
         *(F.when(valid, values[name]).alias(name) for name in columns),
         "copies",
-        F.when(F.col("is_refused"), refusal).alias("refusal"),
+        refusal.alias("refusal"),
     )
-    if not agreed:
-        return judged
-    return stack([judged, _unanimous(raw.filter(number.isin(agreed)), columns)])
+    return stack([judged, _unanimous(raw.filter(is_settled), columns)]) if agreed else judged
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -177,11 +156,35 @@ def _unanimous(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_number(raw, columns).filter(~F.col("in_conflict")).drop("in_conflict")
 
 
-def _settle_crowded_numbers(raw: DataFrame, number: Column) -> tuple[list[int], list[int]]:
+def _number() -> Column:
+    return parsing.REPORT_NUMBER.parse(F.col("dr_no"))
+
+
+def _settle_crowded_numbers(raw: DataFrame) -> tuple[list[int], list[int]]:
     """The crowded report numbers, and those of them whose valid rows all agree."""
-    counted = raw.groupBy(number.alias("number")).count().filter(F.col("count") > CROWDED_ROWS)
+    counted = raw.groupBy(_number().alias("number")).count().filter(F.col("count") > CROWDED_ROWS)
     commonest = counted.orderBy(F.desc("count"), "number").limit(CROWDED_KEYS).collect()
     crowded = [row.number for row in commonest if row.number is not None]
-    settled = _per_number(raw.filter(number.isin(crowded)), ()).collect() if crowded else []
-    agreed = [row.crime_key for row in settled if not row.in_conflict]
-    return crowded, agreed
+    settled = _per_number(raw.filter(_number().isin(crowded)), ()).collect() if crowded else []
+    return crowded, [row.crime_key for row in settled if not row.in_conflict]
+
+
+def _mark_rows(raw: DataFrame, crowded: Sequence[int], version: Column) -> DataFrame:
+    """Add ``valid``, ``is_refused``, and how many valid ``copies`` a row is the ``nth`` of.
+
+    Any valid row of a crowded number is known to be in conflict. Versions are compared only where a
+    number is repeated, which is seldom.
+    """
+    is_crowded, valid = F.col("number").isin(crowded), F.col("valid")
+    in_order = Window.partitionBy("number", "piece").orderBy(valid.desc())
+    same = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_conflict = is_crowded | (F.min("version").over(same) != F.max("version").over(same))
+    return (
+        raw.withColumn("number", _number())
+        .withColumn("piece", F.when(F.isnull("number") | is_crowded, F.spark_partition_id()))
+        .repartition("number", "piece")
+        .withColumn("valid", is_valid())
+        .withColumns({"copies": F.count_if(valid).over(same), "nth": F.row_number().over(in_order)})
+        .withColumn("version", F.when(valid & (F.col("copies") > 1), version))
+        .withColumn("is_refused", ~valid | in_conflict.eqNullSafe(True))
+    )
