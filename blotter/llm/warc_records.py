@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha1
-from io import BufferedReader
-from itertools import chain
+from itertools import chain, repeat
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyarrow.fs import FileSystem
@@ -18,14 +19,21 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNK_BYTES, _LARGEST_MEMBER = 32 << 10, 8 << 20
 
 
 @dataclass
 class Record:
-    """The named fields of a record, without its length, and its content block."""
+    """The named fields of a record and its content block.
+
+    A record that was read keeps its ``head`` and, if it had one to itself, its gzip ``member``. It
+    is then copied byte for byte, and without being compressed again.
+    """
 
     fields: dict[str, str | None]
     block: bytes
+    head: bytes | None = None
+    member: bytes | None = None
 
     def field(self, name: str) -> str | None:
         """A field's value. Field names are not case-sensitive."""
@@ -41,9 +49,8 @@ class Record:
         return head + blank_line, payload
 
     def encode(self) -> bytes:
-        fields = {**self.fields, "Content-Length": len(self.block)}
-        lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-        head = "\r\n".join(("WARC/1.1", *lines)).encode()
+        lines = (f"{name}: {value}" for name, value in self.fields.items() if value is not None)
+        head = self.head or "\r\n".join(("WARC/1.1", *lines)).encode()
         return b"".join((head, _BLANK_LINE, self.block, _BLANK_LINE))
 
 
@@ -59,6 +66,7 @@ def new_record(kind: str, place: str, date: str, block: bytes, fields: dict) ->
         "WARC-Record-ID": f"<urn:uuid:{uuid5(NAMESPACE_URL, place)}>",
         "WARC-Date": date,
         "WARC-Block-Digest": digest_of(block),
+        "Content-Length": str(len(block)),
     }
     return Record(common | fields, block)
 
@@ -72,26 +80,59 @@ def write_archive(uri: str, records: Iterable[Record], date: str) -> None:
     pending = f"{folder}/_{uuid4().hex}.pending"
     with files.open_output_stream(pending, compression=None, buffer_size=1 << 20) as archive:
         for record in chain([info], records):
-            archive.write(gzip.compress(record.encode(), GZIP_LEVEL, mtime=0))
+            archive.write(record.member or gzip.compress(record.encode(), GZIP_LEVEL, mtime=0))
     files.move(pending, path)
 
 
 def read_archive(uri: str) -> Iterator[Record]:
     """The records of a ``.warc`` or ``.warc.gz`` file, one at a time. Damage is an error."""
     files, path = FileSystem.from_uri(uri)
-    with files.open_input_stream(path, compression="detect") as raw:
-        archive = BufferedReader(raw, 1 << 20)
-        while version := archive.readline():
-            if not version.startswith(b"WARC/"):
-                raise ValueError(f"{uri} has {version[:40]!r} where a record should start")
-            fields, length = {}, 0
-            while line := archive.readline().rstrip(b"\r\n"):
-                name, _, value = line.decode(errors="replace").partition(":")
-                if name.lower() == "content-length":
-                    length = int(value)
-                else:
-                    fields[name] = value.strip()
-            block = archive.read(length)
-            if archive.read(len(_BLANK_LINE)) != _BLANK_LINE:
-                raise ValueError(f"{uri} has a record that is cut off or longer than it says")
-            yield Record(fields, block)
+    with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as archive:
+        chunks, unread = iter(partial(archive.read, _CHUNK_BYTES), b""), bytearray()
+        pieces = _inflated(chunks, uri) if path.endswith(".gz") else zip(chunks, repeat(None))
+        for content, member in pieces:
+            is_first = not unread
+            unread += content
+            while record := _take_record(unread, uri):
+                record.member, is_first = member if is_first and not unread else None, False
+                yield record
+    if unread:
+        raise ValueError(f"{uri} is cut off in a record")
+
+
+def _inflated(chunks: Iterable[bytes], uri: str) -> Iterator[tuple[bytes, bytes | None]]:
+    """Pieces of a gzip file's content, each with its stored bytes if it is one whole member."""
+    inflater, content, stored, is_whole = zlib.decompressobj(31), bytearray(), bytearray(), True
+    for chunk in chunks:
+        while chunk:
+            content += inflater.decompress(chunk)
+            stored += chunk[: len(chunk) - len(inflater.unused_data)]
+            chunk = inflater.unused_data
+            if inflater.eof or len(content) > _LARGEST_MEMBER:
+                yield content, stored if is_whole and inflater.eof else None
+                content, stored, is_whole = bytearray(), bytearray(), inflater.eof
+            if inflater.eof:
+                inflater = zlib.decompressobj(31)
+    if stored or not is_whole:
+        raise ValueError(f"{uri} is cut off in a gzip member")
+
+
+def _take_record(unread: bytearray, uri: str) -> Record | None:
+    """Remove the first record from a buffer, if all of it is there."""
+    if not unread.startswith(b"WARC/"[: len(unread)]):
+        raise ValueError(f"{uri} has {bytes(unread[:40])!r} where a record should start")
+    head_end = unread.find(_BLANK_LINE)
+    if head_end < 0:
+        return None
+    head = bytes(unread[:head_end])
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    record = Record({name: value.strip() for name, _, value in lines}, b"", head)
+    start = head_end + len(_BLANK_LINE)
+    end = start + int(record.field("Content-Length") or 0)
+    if len(unread) < end + len(_BLANK_LINE):
+        return None
+    if not unread.startswith(_BLANK_LINE, end):
+        raise ValueError(f"{uri} has a record that is longer than it says")
+    record.block = bytes(unread[start:end])
+    del unread[: end + len(_BLANK_LINE)]
+    return record

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from blotter.errors import StoreError
-from blotter.llm import warc
+from blotter.llm import warc, warc_records
 from blotter.llm.warc_records import digest_of, read_archive
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
@@ -31,6 +31,12 @@ def pages(spark, rows=PAGES):
     return frame(spark, "page_id long, url string, html string", rows).repartition(2)
 
 
+def record(kind: str, day: int) -> bytes:
+    """A made-up record in the manner of an older crawler."""
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Date: 2020-01-0{day}T00:00:00Z\r\n"
+    return f"{head}content-length: 21\r\n\r\nHTTP/1.0 200 OK\r\n\r\nhi\r\n\r\n".encode()
+
+
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory) -> tuple[str, str]:
     root = tmp_path_factory.mktemp("archives")
@@ -94,10 +100,6 @@ def test_a_second_pass_changes_nothing_and_small_payloads_can_stay(spark, folder
 
 
 def test_foreign_archives_keep_their_earliest_capture_and_other_records(spark, tmp_path):
-    def record(kind: str, day: int) -> bytes:
-        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Date: 2020-01-0{day}T00:00:00Z\r\n"
-        return f"{head}content-length: 21\r\n\r\nHTTP/1.0 200 OK\r\n\r\nhi\r\n\r\n".encode()
-
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc").write_bytes(record("request", 2) + record("response", 2))
     (tmp_path / "in/b.warc.gz").write_bytes(gzip.compress(record("response", 1)))
@@ -110,10 +112,30 @@ def test_foreign_archives_keep_their_earliest_capture_and_other_records(spark, t
         "a.warc.gz": ["warcinfo", "request", "revisit"],
         "b.warc.gz": ["warcinfo", "response"],
     }
-
-    (tmp_path / "cut.warc").write_bytes(record("response", 1)[:-6])
-    with pytest.raises(ValueError, match="cut off"):
-        list(read_archive((tmp_path / "cut.warc").as_uri()))
+    assert record("request", 2) in gzip.decompress((tmp_path / "out/a.warc.gz").read_bytes())
+
+
+def test_records_are_found_however_the_file_is_compressed_and_damage_is_an_error(
+    tmp_path, monkeypatch
+):
+    def read(name: str, content: bytes) -> list[tuple[bytes, bool]]:
+        (tmp_path / name).write_bytes(content)
+        records = read_archive((tmp_path / name).as_uri())
+        return [(each.encode(), bool(each.member)) for each in records]
+
+    monkeypatch.setattr(warc_records, "_CHUNK_BYTES", 7)
+    monkeypatch.setattr(warc_records, "_LARGEST_MEMBER", 250)
+    one = record("response", 1)
+    members = b"".join(map(gzip.compress, (one, one * 2, one[:50], one[50:], one * 9, one)))
+    assert read("a.warc.gz", members) == [(one, True), *[(one, False)] * 12, (one, True)]
+    for name, damaged, complaint in [
+        ("a.warc.gz", members[:-3], "cut off"),
+        ("a.warc", one[:-6], "cut off"),
+        ("a.warc", one.replace(b"hi", b"high"), "longer than it says"),
+        ("a.warc", one + b"<html>", "where a record should start"),
+    ]:
+        with pytest.raises(ValueError, match=complaint):
+            read(name, damaged)
 
 
 def test_no_pages_give_no_records_and_archives_are_never_overwritten(spark, folders, tmp_path):
