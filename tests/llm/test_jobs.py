@@ -43,6 +43,11 @@ def test_job_matches_its_definition(spark, sample_corpus, tables, name):
     assert_rows(result, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["archive_pages", "near_duplicate_groups"])
+def test_recomputed_stages_change_nothing(spark, sample_corpus, tables, vanishing_shuffles, name):
+    assert_rows(getattr(jobs, name)(spark, sample_corpus), tables.sql(definition(name)).fetchall())
+
+
 def test_the_shard_manifest_describes_every_text(spark, sample_corpus, texts):
     rows = jobs.shard_documents(spark, sample_corpus).collect()
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}

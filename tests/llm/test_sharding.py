@@ -48,10 +48,8 @@ def test_shards_are_even_and_one_more_takes_only_its_share(spark):
     assert moved == {16: pytest.approx(2000, rel=0.08)}
 
 
-def test_a_common_key_stays_in_one_shard_but_not_in_one_task(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    docs = session.range(8_000).toDF("doc_id").withColumn("host", F.lit("example.org"))
+def test_a_common_key_stays_in_one_shard_but_not_in_one_task(uncoalesced):
+    docs = uncoalesced.range(8_000).toDF("doc_id").withColumn("host", F.lit("example.org"))
     placed = assign_shards(docs, 4, "host").withColumn("task", F.spark_partition_id()).collect()
     assert len({row.shard for row in placed}) == 1
     assert max(Counter(row.task for row in placed).values()) < 8_000 / 6
