@@ -69,7 +69,11 @@ def replace_facts(draft: Draft, outgoing: DataFrame, facts: DataFrame) -> DataFr
 
 def in_key_order(name: str, members: DataFrame) -> DataFrame:
     """A dimension sorted by key, within and across its files."""
-    return members.orderBy(DIMENSIONS[name].key)
+    dimension = DIMENSIONS[name]
+    if dimension.lettered:
+        return members.orderBy(dimension.key)
+    # At most 10,000 rows make one file, which spares the sampling pass of a general sort.
+    return members.repartition(1).sortWithinPartitions(dimension.key)
 
 
 def write_dimension(draft: Draft, name: str, members: DataFrame) -> DataFrame:
