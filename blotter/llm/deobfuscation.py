@@ -6,6 +6,8 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from html import unescape
+from urllib.parse import unquote
 
 # A transducer lists its replacements from left to right, as (start, end, new text).
 Edit = tuple[int, int, str]
@@ -18,23 +20,37 @@ LOOK_ALIKES = {
     **dict.fromkeys("。｡", "."),
 }
 DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Words that repeat the digit after them.
+REPEATS = {"double": 2, "triple": 3}
+# What stands in brackets for the two signs, in English, French, Spanish and German.
+AT_NAMES = ("@", "at", "arobase", "arroba", "ät")
+DOT_NAMES = (".", "dot", "period", "point", "punto", "punkt")
 # A bare "at" is read as @ only before a disguised name with one of these endings.
 DOMAIN_ENDINGS = "com org net edu gov mil info biz io co uk de fr es nl ru cn jp ca au eu".split()
 
 # Accented Latin letters are ordinary text, so nearly all European prose passes untouched.
 _UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-ɏ]")
+_ENTITY = re.compile(r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|hyphen|nbsp|shy);")
+_PERCENT_CODE = re.compile(r"%(?:40|2[0bde])")
+_SPACED_OUT = re.compile(r"(?<!\w)[a-z0-9](?: [a-z0-9._+@-](?!\w)){6,}")
 
-_NAME = f"(?:{'|'.join(DIGIT_NAMES)})"
-_DIGIT = rf"(?:[0-9]|(?<![^\W\d]){_NAME}(?![^\W\d]))"
+_NAME = f"(?:{'|'.join(DIGIT_NAMES)}|oh)"
+_REPEAT = "|".join(REPEATS)
+_DIGIT = rf"(?:[0-9]|(?<![^\W\d])(?:(?:{_REPEAT})[ -])?{_NAME}(?![^\W\d]))"
 _ANY_NAME = [re.compile(rf"{name}(?![a-z])(?<![a-z]{name})") for name in DIGIT_NAMES]
 _NUMBER = re.compile(rf"(?:\bplus )?{_DIGIT}(?:(?: point |[ ,.()-]{{0,3}}){_DIGIT}){{3,}}")
-_NUMBER_PART = re.compile(rf"{_NAME}|plus | point |(?<=[a-z])[ ,-]+|[ ,-]+(?=[a-z])")
-_PLAIN_PARTS = {"plus ": "+", " point ": ".", **dict(zip(DIGIT_NAMES, "0123456789"))}
+_NUMBER_PART = re.compile(
+    rf"(?:({_REPEAT})[ -])?({_NAME}|plus | point |(?<=[a-z])[ ,-]+|[ ,-]+(?=[a-z]))"
+)
+_PLAIN_PARTS = {"plus ": "+", " point ": ".", "oh": "0", **dict(zip(DIGIT_NAMES, "0123456789"))}
 
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?: ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot |_dot_)"
+_BRACKETED_AT, _BRACKETED_DOT = (
+    f" ?{_OPEN}(?:{'|'.join(map(re.escape, names))}){_CLOSE} ?" for names in (AT_NAMES, DOT_NAMES)
+)
+_DOT = f"(?:{_BRACKETED_DOT}| dot |_dot_)"
 _DOMAIN = rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_DOT})){{0,6}}[a-z0-9-]{{1,63}}{_DOT}"
-_AT = rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ |(?: at |_at_)(?={_DOMAIN}(?:{'|'.join(DOMAIN_ENDINGS)})\b)"
+_AT = rf"{_BRACKETED_AT}| @ |(?: at |_at_)(?={_DOMAIN}(?:{'|'.join(DOMAIN_ENDINGS)})\b)"
 _SIGN = re.compile(rf"(?<=[a-z0-9])(?:({_AT})|{_DOT})(?=[a-z0-9])")
 _SIGN_HINTS = ("[", "(", "{", "<", " dot ", "_dot_", " @ ")
 
@@ -68,7 +84,7 @@ class Deobfuscated:
     def __init__(self, source: str):
         self.text = source.encode().lower().decode()
         self.steps: list[Rewriting] = []
-        for transducer in (homoglyphs, at_and_dot, spelled_digits):
+        for transducer in (escapes, homoglyphs, spaced_letters, at_and_dot, spelled_digits):
             if edits := list(transducer(self.text)):
                 self.steps.append(Rewriting(self.text, edits))
                 self.text = self.steps[-1].text
@@ -79,6 +95,13 @@ class Deobfuscated:
         return start, end
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """Decode HTML character references such as "&#64;", and percent-coded signs such as "%40"."""
+    found = [*_ENTITY.finditer(text), *_PERCENT_CODE.finditer(text)]
+    for match in sorted(found, key=re.Match.start):
+        yield *match.span(), unescape(unquote(match[0])).encode().lower().decode()
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Turn look-alikes, styled letters and foreign digits into ASCII, and drop invisible marks."""
     for match in _UNUSUAL.finditer(text):
@@ -93,6 +116,14 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield *match.span(), plain.lower()
 
 
+def spaced_letters(text: str) -> Iterator[Edit]:
+    """Close the gaps of an address that is written with a space after every character."""
+    if " @ " in text:
+        for run in _SPACED_OUT.finditer(text):
+            if "@" in run[0]:
+                yield from ((gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
 def at_and_dot(text: str) -> Iterator[Edit]:
     """Turn "[at]", "(dot)", " dot " and their like, between letters or digits, into the signs."""
     if any(hint in text for hint in _SIGN_HINTS):
@@ -105,4 +136,4 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     if any(name.search(text) for name in _ANY_NAME):
         for number in _NUMBER.finditer(text):
             for part in _NUMBER_PART.finditer(text, *number.span()):
-                yield *part.span(), _PLAIN_PARTS.get(part[0], "")
+                yield *part.span(), _PLAIN_PARTS.get(part[2], "") * REPEATS.get(part[1], 1)

@@ -20,10 +20,11 @@ _SPAN = pa.struct(
 def personal_spans(text: Column) -> Column:
     """The identifiers in a text, as spans of its code points with the end exclusive.
 
-    The text is searched as it stands, and again after undoing homoglyphs, at/dot disguises and
-    spelled digits. What only the second search finds is mapped back to the source's characters and
-    marked ``disguised``. Spans are sorted by kind, as in ``KINDS``, and then by start. They may
-    overlap. A null or empty text has none, and a long one is searched to its end.
+    The text is searched as it stands, and again after undoing escapes, homoglyphs, spaced letters,
+    at/dot disguises and spelled digits. What only the second search finds is mapped back to the
+    source's characters and marked ``disguised``. Spans are sorted by kind, as in ``KINDS``, and
+    then by start. They may overlap. A null or empty text has none, and a long one is searched to
+    its end.
     """
 
     def find_all(texts: pa.Array) -> pa.Array:

@@ -25,6 +25,14 @@ DISGUISED = [
     ("email", "jo dot doe at mail dot example dot com"),
     ("email", "jo＠ехаmрlе．com"),
     ("email", "jo@exam​ple.c­om"),
+    ("email", "&#74;o&#x40;example&period;co&#109;"),
+    ("email", "jo&#xFF20;exam&shy;ple.com"),
+    ("email", "jo%40example%2Ecom"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo [arroba] example [punto] es"),
+    ("email", "jo(ät)example(Punkt)de"),
+    ("phone", "%2B1%20555%20010%200199"),
+    ("phone", "plus one triple five, oh one oh, oh one double-nine"),
     ("ip", "192 dot 0 dot 2 dot 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
@@ -35,10 +43,12 @@ DISGUISED = [
 ]
 HARMLESS = [
     "Look at example.com, or at the dot on the map.",
+    "Oh, a double room for one is 100%25 off &#38; costs &#0;&#9999999; from a b c d e f g @ noon.",
     "Someone gave one or two phones to nine of them at noon.",
     "Version 1.2.3, the address 256.1.1.1 and the card 4111111111111112 are no such things.",
     "+1 555 is too short, 4111 1111 1111 1111 1111 too long, and Привет is a greeting.",
 ]
+FILLERS = ["a", "7", "1.", "a@", "+1", "one ", "x dot ", "x at ", "x @ ", "&#64;", "double one "]
 
 
 def test_spans_point_at_the_source_characters(spark):
@@ -63,6 +73,7 @@ def test_the_fast_detectors_equal_their_plain_patterns():
 def test_offsets_never_run_backwards_or_out_of_the_source():
     random = Random(2)
     parts = ["a", "1", " ", "one", " dot ", "[at]", "​", "ﬃ", "é", "о", "two ", "plus "]
+    parts += ["&#64;", "&#1;", "%2e", "double ", "oh ", "a @ b . c d "]
     for _ in range(2000):
         source = "".join(random.choices(parts, k=15))
         plain = Deobfuscated(source)
@@ -70,7 +81,7 @@ def test_offsets_never_run_backwards_or_out_of_the_source():
         assert spans == sorted(spans) and all(0 <= a < b <= len(source) for a, b in spans)
 
 
-@pytest.mark.parametrize("filler", ["a", "7", "1.", "a@", "+1", "one ", "x dot ", "x at "])
+@pytest.mark.parametrize("filler", FILLERS)
 def test_an_endless_word_or_number_is_searched_to_its_end(spark, filler):
     row = find_personal_data(documents(spark, [(1, filler * 200_000 + "; jo@b.io")], 1)).first()
     assert ("email", len(row.text) - 7, len(row.text), False) in row.spans
