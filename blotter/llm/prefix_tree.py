@@ -11,6 +11,8 @@ import numpy as np
 
 # The most pairs of symbol and probe that one descent keeps in memory.
 PROBE_CELLS = 1 << 21
+# Picking out one cell takes about as long as adding this many that lie side by side.
+_GATHER_COST = 32
 
 
 @dataclass
@@ -91,7 +93,9 @@ class PrefixTree:
         def enough(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
             return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 
-        held = np.zeros((len(self._weights), len(probes)), np.int64)
+        # No overlap exceeds a probe's total, and narrow numbers are added many at a time.
+        narrow = np.min_scalar_type(-1 - self._totals[probes].max())
+        held = np.zeros((len(self._weights), len(probes)), narrow)
         for column, probe in enumerate(probes):
             symbols = self._symbols(self._paths[probe])
             held[symbols, column] = self._weights[symbols]
@@ -103,9 +107,11 @@ class PrefixTree:
         while pending:
             node, alive, before = pending.pop()
             # The overlap with the path so far is counted once for all the sets below it.
-            on_edge = held[node.edge[:, None], alive]
-            overlap = before + on_edge.sum(axis=0)
-            allowed = (before > 0) | (overlap == 0) | may_start[node.edge[(on_edge > 0).argmax(0)]]
+            overlap = before + _column_sums(held, node.edge, alive)
+            allowed = (before > 0) | (overlap == 0)
+            if not allowed.all():
+                first_common = (held[node.edge[:, None], alive[~allowed]] > 0).argmax(axis=0)
+                allowed[~allowed] = may_start[node.edge[first_common]]
 
             # Two rests share at most the shorter, and at least what cannot fit side by side.
             rest = probe_rest[node.edge[-1], alive]
@@ -123,3 +129,10 @@ class PrefixTree:
             if undecided.any():
                 alive, overlap = alive[undecided], overlap[undecided]
                 pending.extend((child, alive, overlap) for child in node.children)
+
+
+def _column_sums(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Some columns' sums over some rows. Unless they are few, adding whole rows is quicker."""
+    if len(columns) * _GATHER_COST < table.shape[1]:
+        return table[rows[:, None], columns].sum(axis=0)
+    return table[rows].sum(axis=0, dtype=table.dtype)[columns]
