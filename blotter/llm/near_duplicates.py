@@ -9,6 +9,9 @@ Tiles return link counts and a spanning forest, never the pairs.
 *Twins*, sets of one size with the same symbols, overlap every other set equally and go through the
 join as one. That covers exact copies, and also the largest groups of near copies: pages from one
 template that differ in a serial number.
+
+Counting every link of a crowd takes tiles in the square of its size. Finding its groups does not:
+a few tiles per part connect nearly all of it, and sets that are connected need not meet again.
 """
 
 from __future__ import annotations
@@ -26,15 +29,25 @@ from blotter.llm.frames import shuffle_partitions, unwrapped, without_ids, wrapp
 from blotter.llm.prefix_tree import PrefixTree
 from blotter.llm.shingle_sets import ordered_sets
 from blotter.operators.graph import with_component
-from blotter.operators.joins import join_salted, salts_in_use, stack, with_group_figures, with_salt
+from blotter.operators.joins import (
+    join_salted,
+    lookup_salted,
+    salts_in_use,
+    stack,
+    with_group_figures,
+    with_salt,
+)
 from blotter.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 # The most symbols on one side of a tile. Every set counts for some more than it has.
 TILE_SYMBOLS, SYMBOLS_PER_SET = 400_000, 100
+# An anchor of more parts is a crowd. Up to here, all tiles cost no more than those along a tree.
+FEW_PARTS = 4
 
 _NODE = "struct<id long, fingerprint binary>"
+_SET = ("node", "size", "copies", "symbols")
 
 
 def jaccard_join(
@@ -45,12 +58,14 @@ def jaccard_join(
     id_column: str = "doc_id",
     text_column: str = "text",
     tile_symbols: int = TILE_SYMBOLS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
 
     Words are cut at ASCII white space, with A-Z lower-cased. Each row with an integer id gives one
     row: the id, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
-    ``n_links`` (the other rows it is linked to directly, exact copies included).
+    ``n_links`` (the other rows it is linked to directly, exact copies included). Without
+    ``count_links`` that last column is left out, and the same groups are found with less work.
 
     A text of fewer words is one shingle. A null or wordless text has none and links to nothing.
     Texts of any length count whole, and a similarity equal to the threshold links. Rows that
@@ -74,7 +89,7 @@ def jaccard_join(
             salts_in_use(),
         )
     )
-    forest = materialize(_link_tiles(_tiles(distinct_sets, ratio, tile_symbols), ratio))
+    forest = (_all_links if count_links else _spanning_links)(distinct_sets, ratio, tile_symbols)
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     shared = F.col("symbols")[0]["rest"]
     twins_link = shared * ratio.denominator >= (2 * F.col("size") - shared) * ratio.numerator
@@ -88,12 +103,13 @@ def jaccard_join(
         n_links.alias("n_links"),
     )
     linked = join_salted(candidates, groups, ["fingerprint"])
-    return stack([linked, sets.filter(F.col("symbols").isNull())]).select(
+    result = stack([linked, sets.filter(F.col("symbols").isNull())]).select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -109,7 +125,9 @@ def drop_near_duplicates(
     Wordless documents and rows without an id belong to no group and stay. Of the rows that share
     an id, only the one that sorts first as text can stay.
     """
-    groups = jaccard_join(docs, width, threshold, id_column=id_column, text_column=text_column)
+    groups = jaccard_join(
+        docs, width, threshold, id_column=id_column, text_column=text_column, count_links=False
+    )
     is_first = F.bool_or(F.col(id_column) == F.col("component_id")).alias("is_first")
     ids = groups.groupBy(F.col(id_column).alias("id")).agg(is_first, F.count("*").alias("rows"))
     surplus = materialize(ids.filter(~F.col("is_first") | (F.col("rows") > 1)))
@@ -127,19 +145,82 @@ def _leads(symbol: Column, ratio: Fraction) -> Column:
     return symbol["rest"] * ratio.denominator >= F.col("size") * ratio.numerator
 
 
-def _tiles(sets: DataFrame, ratio: Fraction, tile_symbols: int) -> DataFrame:
-    """Deal the sets of each anchor into parts, and give every two parts a tile to meet in."""
+def _all_links(sets: DataFrame, ratio: Fraction, tile_symbols: int) -> DataFrame:
+    """Let every two parts of each anchor meet, so that every link is counted once."""
+    dealt = _dealt(_routed(sets, ratio), tile_symbols)
+    return materialize(_link_tiles(_tiles(dealt, _first(F.col("parts"))), ratio))
+
+
+def _spanning_links(sets: DataFrame, ratio: Fraction, tile_symbols: int) -> DataFrame:
+    """Enough of the links to connect all that they connect.
+
+    The parts of a crowd first meet only their neighbours in a binary tree. Then every pair that
+    is not within the largest group so found is tried, so only links that join nothing are skipped.
+    """
+    routed, part, parts = _routed(sets, ratio), F.col("part"), F.col("parts")
+    family = F.array(F.floor((part - 1) / 2), part, 2 * part + 1, 2 * part + 2)
+    neighbours = F.filter(family, lambda other: other.between(0, parts - 1))
+    partners = F.when(parts > FEW_PARTS, neighbours).otherwise(_first(parts))
+    forest = materialize(_link_tiles(_tiles(_dealt(routed, tile_symbols), partners), ratio))
+
+    loads = routed.groupBy("anchor").agg(F.sum("load").alias("load"))
+    crowds = materialize(loads.filter(F.col("load") > FEW_PARTS * tile_symbols).select("anchor"))
+    if crowds.isEmpty():
+        return forest
+    linked = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    stars = materialize(with_component(linked, "node", forest.select("node", "root")))
+    members = (
+        lookup_salted(routed, crowds, ["anchor"], ["node"])
+        .join(stars.drop("links"), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    late = _link_tiles(_outsider_tiles(materialize(members), tile_symbols), ratio)
+    return stack([stars.withColumnRenamed("component", "root"), materialize(late)])
+
+
+def _outsider_tiles(members: DataFrame, tile_symbols: int) -> DataFrame:
+    """Tiles in which the sets outside an anchor's largest ``component`` meet all of its sets."""
+    components = members.groupBy("anchor", "component").agg(F.sum("load").alias("load"))
+    anchors = components.groupBy("anchor").agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        F.ceil(F.max("load") / tile_symbols).alias("inner_parts"),
+        F.ceil((F.sum("load") - F.max("load")) / tile_symbols).alias("outer_parts"),
+    )
+    inner, outer, draw = F.col("inner_parts"), F.col("outer_parts"), F.xxhash64("node")
+    is_inside = F.col("component") == F.col("largest")
+    part = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = _first(F.when(is_inside, outer).otherwise(outer + inner))
+    unsettled = lookup_salted(members, anchors.filter(outer > 0), ["anchor"], ["node"])
+    return _tiles(unsettled.withColumn("part", part), partners)
+
+
+def _routed(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Every set once per ``anchor`` of its leading symbols, with the ``load`` it adds to a tile."""
     anchors = F.array_distinct(F.filter("symbols", lambda symbol: _leads(symbol, ratio))["anchor"])
-    routed = sets.select("node", "size", "copies", "symbols", F.explode(anchors).alias("anchor"))
-    load = F.sum(F.size("symbols") + SYMBOLS_PER_SET)
-    figures = {"sets": F.count("*"), "parts": F.ceil(load / tile_symbols)}
+    routed = sets.select(*_SET, F.explode(anchors).alias("anchor"))
+    return routed.withColumn("load", F.size("symbols") + SYMBOLS_PER_SET)
+
+
+def _dealt(routed: DataFrame, tile_symbols: int) -> DataFrame:
+    """Give each set a ``part`` among the ``parts`` of its anchor, unless it is alone there."""
+    figures = {"sets": F.count("*"), "parts": F.ceil(F.sum("load") / tile_symbols)}
     return (
         with_group_figures(routed, ["anchor"], ["node"], figures)
         .filter(F.col("sets") > 1)
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )
+
+
+def _first(parts: Column) -> Column:
+    return F.sequence(F.lit(0), parts - 1)
+
+
+def _tiles(dealt: DataFrame, partners: Column) -> DataFrame:
+    """Send each set to one tile per part that its own is to meet. Partners name each other."""
+    return (
+        dealt.select(*_SET, "anchor", "part", F.explode(partners).alias("other"))
         .withColumns({"probing": F.least("part", "other"), "stored": F.greatest("part", "other")})
-        .drop("sets", "parts", "other")
+        .drop("other")
     )
 
 

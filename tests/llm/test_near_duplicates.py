@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm import prefix_tree, shingle_sets
+from blotter.llm import near_duplicates, prefix_tree, shingle_sets
 from blotter.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from blotter.llm.words import WHITESPACE, Words, text_blocks
 from tests.llm.support import documents, prose, with_clashing_columns, words_of
@@ -59,6 +59,30 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, per
     assert_rows(found, brute_force(rows, width, percent))
 
 
+@pytest.mark.parametrize(("width", "percent", "tile_symbols"), [(5, 75, 600), (3, 90, 1_500)])
+def test_groups_are_the_same_when_links_are_not_counted(spark, width, percent, tile_symbols):
+    rows = corpus_with_copies(width)
+    found = jaccard_join(
+        documents(spark, rows), width, percent / 100, tile_symbols=tile_symbols, count_links=False
+    )
+    assert_rows(found, [row[:3] for row in brute_force(rows, width, percent)])
+
+
+def test_a_crowd_is_grouped_with_a_few_tiles_per_set(spark, monkeypatch):
+    link_tiles, most_tiles = near_duplicates._link_tiles, []
+
+    def recording(tiles, ratio):
+        most_tiles.append(tiles.groupBy("anchor", "node").count().agg({"count": "max"}).first()[0])
+        return link_tiles(tiles, ratio)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", recording)
+    words = prose(Random(4), 300).split()
+    texts = [" ".join(words[:at] + words[at + 1 :]) for at in range(len(words))]
+    found = jaccard_join(documents(spark, enumerate(texts)), tile_symbols=6_000, count_links=False)
+    assert_rows(found.select("component_id"), [(0,)] * len(texts))
+    assert most_tiles == [4, None]
+
+
 def test_ties_long_texts_repeats_nulls_and_clashing_columns(spark):
     long = prose(Random(1), 200_000)
     rows = [
