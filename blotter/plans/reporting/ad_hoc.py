@@ -23,8 +23,15 @@ from blotter.plans.reporting.measures import (
     card_labels,
     counts,
     most_common_crime,
+    year_captions,
+)
+from blotter.plans.reporting.model import (
+    DATE_PARTS,
+    STAR_COLUMNS,
+    ReportModel,
+    Summary,
+    with_date_parts,
 )
-from blotter.plans.reporting.model import DATE_PARTS, STAR_COLUMNS, ReportModel, with_date_parts
 
 GRAINS = {
     "year": ("report_year",),
@@ -41,10 +48,13 @@ MEMBER_MEASURES = {
     "top_clusters_arrests": "crime_cluster",
 }
 
+TITLES = ("crimes_title", "juvenile_title", "trend_title")
+
 MEASURES = (
     *(form.format(name) for name in COUNTS for form in ("{}", "{}_share", "prior_{}", "{}_change")),
     *(f"{name}_label" for name in CARD_TIERS),
     *MEMBER_MEASURES,
+    *TITLES,
 )
 
 _CALENDAR_COLUMNS = ("report_date", *DATE_PARTS)
@@ -60,7 +70,7 @@ class MeasureQuery:
     Attributes:
         measures: names from ``MEASURES``. A share is a fraction of everything that the filters
             select. A top-N measure is shown per member if its column is in ``by``, and as its
-            total otherwise.
+            total otherwise. A title names the selected years, and is the same in all groups.
         by: model columns to group by.
         where: for each filtered column, a condition, a list of allowed values, or a range such as
             ``{"from": "2021-03-01", "to": "2021-06-30"}``. Listed text is compared without regard
@@ -104,14 +114,19 @@ class MeasureQuery:
 
         The crimes are aggregated once, and all measures and totals come from that summary.
         """
-        where = {name: _condition(name, allowed) for name, allowed in self.where.items()}
-        late = {name: test for name, test in where.items() if name in _SET_ASIDE}
-        early = {name: test for name, test in where.items() if name not in late}
-        if dates := {name: test for name, test in where.items() if name in _CALENDAR_COLUMNS}:
+        (summary,) = model.summaries([self.summary_needed(model)])
+        return self.answer_from(summary)
+
+    def summary_needed(self, model: ReportModel) -> Summary:
+        """The counts that the question needs, already under the filters that all measures obey."""
+        late, early = self._conditions(set_aside=True), self._conditions(set_aside=False)
+        if dates := _on_dates(late):
             early["report_year"] = F.col("report_year").isin(self._years_read(model, dates))
-        columns = replace(self, where=late).model_columns
-        summary = model.summary(columns, early)
+        return Summary(replace(self, where=late).model_columns, early)
 
+    def answer_from(self, summary: ReportModel) -> DataFrame:
+        """What ``evaluate`` gives, from the model that was made for ``summary_needed``."""
+        late = self._conditions(set_aside=True)
         detail = self._answer(summary, late)
         if not self.totals:
             return detail
@@ -124,6 +139,10 @@ class MeasureQuery:
         """The counts that are wanted for the prior year."""
         return [n for n in COUNTS if {f"prior_{n}", f"{n}_change"}.intersection(self.measures)]
 
+    def _conditions(self, set_aside: bool) -> Filters:
+        names = (name for name in self.where if (name in _SET_ASIDE) == set_aside)
+        return {name: _condition(name, self.where[name]) for name in names}
+
     def _years_read(self, model: ReportModel, dates: Filters) -> list[int]:
         selected = _selected_days(model, dates).select(F.year("report_date")).distinct().collect()
         return sorted({year - back for (year,) in selected for back in (0, bool(self._compared))})
@@ -134,6 +153,9 @@ class MeasureQuery:
         result = parts.groupBy(*self.groups).agg(*(F.max(name).alias(name) for name in figures))
 
         derived = card_labels()
+        if any(name in TITLES for name in self.measures):
+            days, year = _selected_days(model, _on_dates(where)), F.year("report_date")
+            derived |= year_captions(*(days.agg(end(year)).scalar() for end in (F.min, F.max)))
         for name in COUNTS:
             if f"{name}_share" in self.measures:
                 selected = counts(model, [name], where=where).scalar()
@@ -147,7 +169,7 @@ class MeasureQuery:
     def _counts(self, model: ReportModel, where: Filters) -> Iterator[DataFrame]:
         yield counts(model, list(COUNTS), self.groups, where)
         if compared := self._compared:
-            dates = {name: test for name, test in where.items() if name in _CALENDAR_COLUMNS}
+            dates = _on_dates(where)
             others = {name: test for name, test in where.items() if name not in dates}
             earlier = _a_year_later(model, dates, by_day="report_date" in self.groups)
             prior = counts(earlier, compared, self.groups, others)
@@ -202,6 +224,10 @@ def _condition(name: str, allowed: Column | Sequence | Mapping) -> Column:
     )
 
 
+def _on_dates(where: Filters) -> Filters:
+    return {name: test for name, test in where.items() if name in _CALENDAR_COLUMNS}
+
+
 def _selected_days(model: ReportModel, dates: Filters) -> DataFrame:
     days = model.calendar().select(F.col("calendar_date").alias("report_date"))
     return with_date_parts(days, dates).filter(all_of(dates.values()))

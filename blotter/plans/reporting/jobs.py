@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans.reporting import dashboard, measures, reports, selections
+from blotter.plans.reporting import dashboard, measures, questions, reports, selections
 from blotter.plans.reporting.ad_hoc import MeasureQuery
 from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup, with_display_names
 from blotter.plans.reporting.model import CRIME_COLUMNS, CRIMES_TABLE, STAR_COLUMNS, ReportModel
@@ -337,6 +337,39 @@ def ad_hoc_measure_query(
     return query.evaluate(Workspace(spark, data_dir, store_dir).model(*query.model_columns))
 
 
+def answer_saved_questions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Answer all the questions that analysts keep in ``measure_questions``, from a shared scan.
+
+    Returns a row per question, period, group and measure, with a ``value`` or a text ``label``.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    asked = questions.read_questions(workspace.input("measure_questions"))
+    model = workspace.model(*questions.model_columns(asked))
+    return questions.answer_all(model, asked).withColumnRenamed("id", "question_id")
+
+
+def fill_dashboard_layout(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    where: Mapping[str, Sequence | Mapping] | None = None,
+    top_n: int = 5,
+) -> DataFrame:
+    """Compute the visuals that ``dashboard_visuals`` lays out, so that a new page needs no code.
+
+    ``where`` and ``top_n`` apply to all of them. Returns a row per visual, period, group and
+    measure, with a ``value`` or a text ``label``.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    layout = workspace.input("dashboard_visuals")
+    asked = questions.read_visuals(layout, where or {}, top_n)
+    model = workspace.model(*questions.model_columns(asked))
+    figures = questions.answer_all(model, asked).withColumnRenamed("id", "visual_id")
+    return layout.select("visual_id", "page_name", "visual_name").join(figures, "visual_id")
+
+
 def dashboard_page_extracts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from blotter.errors import IntegrityError
 from blotter.functions.counting import WEIGHT, count_reports
 from blotter.functions.dates import month_number, month_start
 from blotter.functions.labels import band
-from blotter.functions.logic import all_of
+from blotter.functions.logic import all_of, any_of
 from blotter.operators.joins import join_letter_codes
 from blotter.plans.reporting.lookups import LOOKUP_COLUMNS, as_lookup
 from blotter.plans.warehouse.dimensions import build_dimension, source_columns
@@ -68,6 +68,23 @@ def with_date_parts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: DATE_PARTS[name]("report_date") for name in missing})
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A request for the counts by ``columns`` of the crimes that pass ``where``.
+
+    Unless ``report_date`` is among the columns, a crime is dated to the first of its month.
+    """
+
+    columns: Sequence[str]
+    where: Mapping[str, Column]
+
+    @property
+    def kept(self) -> list[str]:
+        """The columns of the crimes table from which the wanted ones follow."""
+        keys = [DIMENSIONS[name].fact_column for name in lookups_for(self.columns)]
+        return [name for name in CRIME_COLUMNS if name in (*self.columns, *keys)]
+
+
 @dataclass(frozen=True)
 class ReportModel:
     """The crimes table and its lookups, by dimension name. All measures are defined on it.
@@ -147,20 +164,33 @@ class ReportModel:
         others = self.key_map.only(name for name in DIMENSIONS if name not in RULE_DIMENSIONS)
         return ReportModel(codes.on_facts(self.crimes), lookups, others)
 
-    def summary(self, columns: Iterable[str], where: Mapping[str, Column]) -> ReportModel:
-        """A small stored model with the same counts by ``columns``, of the crimes that pass.
+    def summaries(self, wanted: Sequence[Summary]) -> list[ReportModel]:
+        """For each request a small stored model with the same counts. All share one scan."""
+        kept = list(dict.fromkeys(name for summary in wanted for name in summary.kept))
+        rows = self.star(["report_date", *kept, *(name for each in wanted for name in each.where)])
+        passes = [all_of(summary.where.values()) for summary in wanted]
+        numbers = F.array(*(F.when(test, number) for number, test in enumerate(passes)))
+
+        def kept_for(name: str) -> Column:
+            keeping = [number for number, summary in enumerate(wanted) if name in summary.kept]
+            return F.when(F.col("summary").isin(keeping), F.col(name))
+
+        groups = {name: kept_for(name) for name in kept}
+        groups["report_date"] = kept_for("report_date").otherwise(month_start("report_date"))
+        counted = (
+            rows.filter(any_of(passes))
+            .withColumn("summary", F.explode(numbers))
+            .filter(F.col("summary").isNotNull())
+            .groupBy("summary", *(column.alias(name) for name, column in groups.items()))
+            .agg(count_reports(rows).alias(WEIGHT))
+        )
+        stored = materialize(counted, "summary")
 
-        It takes one scan. Unless ``report_date`` is among the columns, a crime is dated to the
-        first of its month.
-        """
-        columns = list(columns)
-        columns += [DIMENSIONS[name].fact_column for name in lookups_for(columns)]
-        kept = [name for name in CRIME_COLUMNS if name in columns and name != "report_date"]
-        day = F.col("report_date") if "report_date" in columns else month_start("report_date")
-        rows = self.star(["report_date", *kept, *where]).filter(all_of(where.values()))
-        groups = rows.groupBy(day.alias("report_date"), *kept)
-        counted = materialize(groups.agg(count_reports(rows).alias(WEIGHT)))
-        return replace(self, crimes=counted, whole=self)
+        def own_rows(number: int, summary: Summary) -> DataFrame:
+            columns = dict.fromkeys(["report_date", *summary.kept, WEIGHT])
+            return stored.filter(F.col("summary") == number).select(*columns)
+
+        return [replace(self, crimes=own_rows(*each), whole=self) for each in enumerate(wanted)]
 
     def star(self, columns: Iterable[str] = STAR_COLUMNS) -> DataFrame:
         """One row per crime with the given columns, joining only the lookups that hold them."""

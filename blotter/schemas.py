@@ -127,6 +127,24 @@ INPUT_SCHEMAS = {
         "top_n_areas": "int",
         "top_n_crimes": "int",
     },
+    "measure_questions": {
+        "question_id": "bigint",
+        "measures": "array<string>",
+        "group_by": "array<string>",
+        "time_grain": "string",
+        "date_from": "date",
+        "date_to": "date",
+        "filters": "array<struct<column_name:string,members:array<string>>>",
+        "top_n": "int",
+    },
+    "dashboard_visuals": {
+        "visual_id": "bigint",
+        "page_name": "string",
+        "visual_name": "string",
+        "measures": "array<string>",
+        "group_by": "array<string>",
+        "time_grain": "string",
+    },
 }
 
 

@@ -29,6 +29,9 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<column_name:string,members:array<string>>>": pa.list_(
+        pa.struct({"column_name": pa.string(), "members": pa.list_(pa.string())})
+    ),
 }
 
 HEADER = ",".join(REPORT_HEADINGS)
