@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from string import printable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def fold_code(text: Column) -> Column:
 
 def collapse_spaces(text: Column) -> Column:
     """The text with every run of spaces reduced to one, and none at either end."""
-    return F.regexp_replace(F.trim(text), " {2,}", " ")
+    return F.regexp_replace(F.trim(text), "  +", " ")
 
 
 def title_case(text: Column, separators: str = WORD_SEPARATORS) -> Column:
@@ -40,6 +41,16 @@ def title_case(text: Column, separators: str = WORD_SEPARATORS) -> Column:
     return F.array_join(F.transform(words, _capitalise), "")
 
 
+def collapsed_title_case(text: Column) -> Column:
+    """``title_case`` of the text after ``collapse_spaces``.
+
+    For ASCII text whose only separator is the space, the cheaper ``initcap`` gives the same.
+    """
+    plain = " " + "".join(each for each in printable if each not in WORD_SEPARATORS)
+    is_plain, collapsed = text.rlike(rf"\A[{re.escape(plain)}]*+\z"), collapse_spaces(text)
+    return F.when(is_plain, F.initcap(collapsed)).otherwise(title_case(collapsed))
+
+
 def _capitalise(word: Column) -> Column:
     return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
 

@@ -57,15 +57,23 @@ def replace_rows(draft: Draft, table: str, outgoing: DataFrame, incoming: DataFr
 
 
 def rewrite_partitions(
-    draft: Draft, table: str, touching: DataFrame, change: Callable[[DataFrame], DataFrame]
+    draft: Draft,
+    table: str,
+    touching: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    lay_out: Callable[[DataFrame, str], DataFrame] = rebalanced,
 ) -> DataFrame:
-    """Apply ``change`` to the partitions that occur in ``touching``, and return their new rows."""
+    """Apply ``change`` to the partitions that occur in ``touching``, and return their new rows.
+
+    A change that leaves every row in its partition can ``lay_out`` by ``in_file_order``, which
+    needs no shuffle.
+    """
     stored, partition = draft.read(table), draft.tables[table].partition_by
     touched = [row[partition] for row in touching.select(partition).distinct().collect()]
     rows = stored.filter(F.col(partition).isin(touched))
     if not touched:
         return rows
-    return draft.append(table, rebalanced(change(rows), partition), replacing=touched)
+    return draft.append(table, lay_out(change(rows), partition), replacing=touched)
 
 
 def add_to_totals(draft: Draft, table: str, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from blotter.plans.warehouse.key_map import Key, KeyMap, as_key
 from blotter.plans.warehouse.tables import KEY_LEDGERS, LEDGERS, all_members, in_key_order
 from blotter.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS
 from blotter.sources.scratch import materialize, self_contained_step
-from blotter.sources.store import Release, Store
+from blotter.sources.store import Release, Store, in_file_order
 
 REKEYS_TABLE = f"{KEY_LEDGERS}.rekeys"
 DELETES_TABLE = f"{LEDGERS}.deletes"
@@ -104,7 +104,7 @@ def apply_rekeys(store: Store, edits: DataFrame) -> Release:
     if moves.moves:
         map_concurrently(store.spark, renumber, moves.moves)
         moving = draft.read(FACT_TABLE).filter(moves.touches_fact())
-        written = rewrite_partitions(draft, FACT_TABLE, moving, moves.on_facts)
+        written = rewrite_partitions(draft, FACT_TABLE, moving, moves.on_facts, in_file_order)
         Inspection.of(draft, written).require_sound()
     return draft.publish()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter import rules
 from blotter.functions.labels import decode
 from blotter.functions.parsing import COORDINATE
-from blotter.functions.text import collapse_spaces, fold_code, title_case
+from blotter.functions.text import collapsed_title_case, fold_code
 from blotter.plans.warehouse.staging import stage
 from blotter.schemas import FACT_COLUMNS
 
@@ -50,10 +50,6 @@ def _status(code: Column) -> Column:
     return decode(fold_code(code), rules.STATUS_KEYS, rules.UNKNOWN_STATUS).cast("smallint")
 
 
-def _street(text: Column) -> Column:
-    return title_case(collapse_spaces(text))
-
-
 def _coordinate(text: Column) -> Column:
     return F.when(F.trim(text) != rules.MISSING_COORDINATE, COORDINATE.convert(text))
 
@@ -66,8 +62,8 @@ _CLEANING: dict[str, Callable[[Column], Column]] = {
     "location_type": partial(_described_code, description=_DESCRIPTIONS["location_type"]),
     "weapon": partial(_described_code, description=_DESCRIPTIONS["weapon"]),
     "status": _status,
-    "rounded_street": _street,
-    "cross_street": _street,
+    "rounded_street": collapsed_title_case,
+    "cross_street": collapsed_title_case,
     "latitude": _coordinate,
     "longitude": _coordinate,
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from blotter.plans.warehouse.dimensions import LEARNED_DIMENSIONS, source_column
 from blotter.plans.warehouse.fact import clean_reports
 from blotter.plans.warehouse.profile import Profile, count_codes
 from blotter.schemas import DIMENSIONS, FACT_TABLE, STAGED_COLUMNS, WAREHOUSE_TABLES
+from blotter.sources.scratch import self_contained_step
 from blotter.sources.store import Release, Store
 
 JUDGED_TABLE = "staging.judged_rows"
@@ -42,6 +43,10 @@ class Rebuild:
     ):
         self.draft = store.draft(run_id)
         tables.start_afresh(self.draft)
+        self._is_resumable = bool(run_id)
+        if not self._is_resumable:
+            # An earlier run's copy would not match the new warehouse.
+            self.draft.tables.pop(JUDGED_TABLE, None)
         self._raw = raw
         self._district_list = district_list
         self._tables = only
@@ -58,17 +63,11 @@ class Rebuild:
         pending = [name for name in names if name not in draft.finished]
         codes = ["crime_key", *source_columns(self._dimensions)]
         columns = STAGED_COLUMNS if FACT_TABLE in self._tables else codes
-        judged = self._once(JUDGED_TABLE, lambda: staging.judge_rows(self._raw, columns))
-        staged = staging.accepted(judged)
-
-        from_rows = {
-            FACT_TABLE: lambda: tables.write_fact(draft, clean_reports(staged)),
-            QUARANTINE_TABLE: lambda: draft.write(QUARANTINE_TABLE, staging.refused_rows(judged)),
-        }
-        steps = [from_rows[name] for name in pending if name in from_rows]
-        if from_profile := [name for name in pending if name not in from_rows]:
-            steps.append(lambda: self._write_from_profile(staged, from_profile))
-        run_concurrently(spark, *steps)
+        judge = partial(staging.judge_extracts, self._raw, columns)
+        with self_contained_step(spark):
+            # Only a run that can be resumed has a use for a stored copy of all judged rows.
+            judged = self._once(JUDGED_TABLE, judge) if self._is_resumable else judge()
+            self._write_from_rows(judged, pending)
 
     def finish(self) -> Release:
         """Write what is left, and publish it unless a constraint is broken."""
@@ -81,6 +80,17 @@ class Rebuild:
         self.inspection.require_sound()
         return self.draft.publish()
 
+    def _write_from_rows(self, judged: DataFrame, names: Sequence[str]) -> None:
+        draft, staged = self.draft, staging.accepted(judged)
+        from_rows = {
+            FACT_TABLE: lambda: tables.write_fact(draft, clean_reports(staged)),
+            QUARANTINE_TABLE: lambda: draft.write(QUARANTINE_TABLE, staging.refused_rows(judged)),
+        }
+        steps = [from_rows[name] for name in names if name in from_rows]
+        if from_profile := [name for name in names if name not in from_rows]:
+            steps.append(lambda: self._write_from_profile(staged, from_profile))
+        run_concurrently(draft.store.spark, *steps)
+
     def _write_from_profile(self, staged: DataFrame, names: Sequence[str]) -> None:
         counts = self._once(PROFILE_TABLE, lambda: count_codes(staged, self._dimensions))
         draft, profile = self.draft, Profile(counts, self._district_list)

@@ -16,6 +16,7 @@ from blotter.operators.dedupe import collapse_copies
 from blotter.operators.joins import stack
 from blotter.schemas import EXTRACT_SCHEMA, STAGED_COLUMNS, STAGED_NAMES
 from blotter.sources.inputs import require_schema
+from blotter.sources.scratch import materialize
 
 NOTATIONS = {
     "dr_no": parsing.REPORT_NUMBER,
@@ -42,6 +43,9 @@ CROWDED_ROWS = 10_000
 # Beyond its 1,000 most repeated numbers, none can have more than a thousandth of an extract's rows.
 CROWDED_KEYS = 1_000
 
+# The most report numbers in one broadcast.
+BROADCAST_KEYS = 4_000_000
+
 
 def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Check each extract's columns and stack them, marked with their ``extract_name``."""
@@ -88,6 +92,32 @@ def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     return _unanimous(raw, columns).select(*columns)
 
 
+def judge_extracts(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+    """The rows of ``judge_rows``, in a form that can be read often without judging them again.
+
+    Every row is validated and every number counted, but only the rows that are invalid or share
+    their number are shuffled and stored. The others are typed wherever they are read. If the
+    numbers in doubt are too many to broadcast, all rows are shuffled and stored.
+    """
+    # No report number is negative, so -1 can stand for all that are unreadable.
+    number = F.coalesce(_number(), F.lit(-1))
+    checked = raw.select(number.alias("listed"), is_valid().alias("valid"))
+    is_sound = ((F.count("*") == 1) & F.bool_and("valid")).alias("is_sound")
+    in_doubt = materialize(checked.groupBy("listed").agg(is_sound).filter(~F.col("is_sound")))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return materialize(judge_rows(rows).select(*columns, "copies", "refusal"))
+
+    if in_doubt.count() > BROADCAST_KEYS:
+        return judged(raw)
+    doubtful, sound = (
+        raw.join(F.broadcast(in_doubt), number == F.col("listed"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    typed = sound.select(staged_columns()).select(*columns, F.lit(1).cast("bigint").alias("copies"))
+    return stack([typed, judged(materialize(doubtful))])
+
+
 def judge_rows(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     """Every accepted report and every refused row, for ``accepted`` and ``refused_rows`` to read.
 

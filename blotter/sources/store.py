@@ -39,7 +39,12 @@ def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     if not partition_by:
         return rows.hint("rebalance")
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, rows.columns[0])
+    return in_file_order(rows.hint("rebalance", partition_by), partition_by)
+
+
+def in_file_order(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Each task's rows sorted by partition and then by the first column, the key."""
+    return rows.sortWithinPartitions(partition_by, rows.columns[0])
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,22 @@ def uncoalesced(spark):
 @pytest.fixture
 def rows_read(spark) -> Callable[[], int]:
     """Gives the number of rows that Spark has read from files since the last call."""
+    return _stage_meter(spark, lambda stage: stage.inputRecords())
+
+
+@pytest.fixture
+def bytes_shuffled(spark) -> Callable[[], int]:
+    """Gives the number of bytes that Spark has shuffled since the last call."""
+    return _stage_meter(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@pytest.fixture
+def bytes_written(spark) -> Callable[[], int]:
+    """Gives the number of bytes that Spark has written to tables since the last call."""
+    return _stage_meter(spark, lambda stage: stage.outputBytes())
+
+
+def _stage_meter(spark, figure: Callable[..., int]) -> Callable[[], int]:
     context, newest = spark.sparkContext._jsc.sc(), None
 
     def since_last_call() -> int:
@@ -76,7 +92,7 @@ def rows_read(spark) -> Callable[[], int]:
         seen, newest = newest, newest_first.head().stageId() if newest_first.nonEmpty() else -1
         stages, total = newest_first.iterator(), 0
         while seen is not None and stages.hasNext() and (stage := stages.next()).stageId() > seen:
-            total += stage.inputRecords()
+            total += figure(stage)
         return total
 
     since_last_call()

@@ -53,6 +53,15 @@ def test_title_case_agrees_with_plain_python_on_whole_texts(spark):
     check(spark, text.title_case, {value: titled(value) for value in values})
 
 
+def test_collapsed_title_case_equals_its_two_steps_for_plain_and_other_text(spark):
+    random = Random(5)
+    values = [None, *(f" {each}Ib{each}iB   {each}" for each in map(chr, range(256)))]
+    for alphabet in ("   aBiI1'#\t\n", "   aB-./ßǆİΣ"):
+        values += ["".join(random.choices(alphabet, k=length)) for length in range(100)]
+    expected = apply(spark, lambda value: text.title_case(text.collapse_spaces(value)), values)
+    check(spark, text.collapsed_title_case, expected)
+
+
 def test_collapse_spaces_leaves_other_white_space(spark):
     check(spark, text.collapse_spaces, {"  700   W  7TH ST ": "700 W 7TH ST", "a\t\tb": "a\t\tb"})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from blotter.plans.quality.jobs import BALANCE_TABLE, check_warehouse, quarantin
 from blotter.plans.reporting.jobs import publish_crime_report
 from blotter.plans.warehouse import constraints, imports, jobs, rebuild, staging, tables
 from blotter.plans.warehouse.fact import clean_reports
+from blotter.plans.workspace import Workspace
 from blotter.schemas import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources.store import Store
 from tests.support import (
@@ -60,6 +62,23 @@ def test_staging_is_the_same_whether_or_not_a_number_is_crowded(spark, odd_city,
         assert_rows(job(spark, odd_city), defined_result(odd_city, job.__name__).fetchall())
 
 
+@pytest.mark.parametrize("broadcast_keys", [staging.BROADCAST_KEYS, 0])
+def test_setting_sound_rows_aside_changes_no_verdict(spark, odd_city, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(staging, "BROADCAST_KEYS", broadcast_keys)
+    few = [report(0), report(1), report(" 01"), report(2, lat="x"), report(None)]
+    few += [report(3), report(3, vict_age="256"), report(4), report("04", status_cd="ic")]
+    for raw in (raw_rows(spark, few), Workspace(spark, odd_city).raw_reports()):
+        expected = Counter(staging.judge_rows(raw).collect())
+        assert Counter(staging.judge_extracts(raw).collect()) == expected
+
+
+def test_judged_rows_are_stored_for_a_resumable_rebuild_and_never_left_stale(spark, store):
+    raw = raw_rows(spark, [report(1), report(None)])
+    resumable = rebuild.Rebuild(store, raw, None, "run", only=[FACT_TABLE]).finish()
+    assert resumable.read(rebuild.JUDGED_TABLE).count() == 2
+    assert rebuild.JUDGED_TABLE not in rebuild.Rebuild(store, raw, None, only=[FACT_TABLE]).finish()
+
+
 def test_a_dimension_is_in_key_order_across_its_files(uncoalesced, odd_city):
     files = sorted(jobs.dim_ethnicity(uncoalesced, odd_city).inputFiles())
     keys = [key for name in files for key in pq.read_table(name)["victim_ethnicity"].to_pylist()]
