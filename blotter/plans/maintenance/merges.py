@@ -41,7 +41,7 @@ def merge_download(store: Store, raw: DataFrame, district_list: DataFrame | None
     """Make the stored fact equal to that of the raw reports. Unchanged rows keep their load."""
     draft = store.draft()
     with self_contained_step(store.spark):
-        judged = materialize(staging.judge_rows(raw))
+        judged = staging.judge_extracts(raw)
         staged = staging.accepted(judged)
         undated = staged.withColumn("delivered_on", F.lit(None).cast("date"))
         run_concurrently(

@@ -11,7 +11,7 @@ from blotter.plans.warehouse.constraints import Inspection
 from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE
 from blotter.plans.workspace import Workspace
 from blotter.schemas import DIMENSIONS
-from blotter.sources.scratch import materialize, self_contained_step
+from blotter.sources.scratch import self_contained_step
 
 BALANCE_TABLE = "audit.row_balance"
 
@@ -27,7 +27,7 @@ def quarantine_reports(
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
     with self_contained_step(spark):
-        judged = materialize(staging.judge_rows(raw, ["crime_key"]))
+        judged = staging.judge_extracts(raw, ["crime_key"])
         refused = draft.write(QUARANTINE_TABLE, staging.refused_rows(judged))
         balance = draft.write(BALANCE_TABLE, staging.row_balance(raw, judged, refused))
     staging.require_balance(balance)

@@ -21,7 +21,7 @@ from blotter.plans.warehouse.rebuild import QUARANTINE_TABLE, Rebuild
 from blotter.plans.workspace import Workspace
 from blotter.schemas import EXTRACT_SCHEMA, FACT_TABLE, WAREHOUSE_TABLES
 from blotter.sources import csv_files
-from blotter.sources.scratch import materialize, scratch_path, self_contained_step
+from blotter.sources.scratch import scratch_path, self_contained_step
 
 STAGED_TABLE = "staging.reports"
 STAGED_FACT_TABLE = "staging.crimes_fact"
@@ -85,7 +85,7 @@ def stage_reports(spark: SparkSession, data_dir: str, store_dir: str | None = No
     workspace = Workspace(spark, data_dir, store_dir)
     raw = workspace.raw_reports()
     with self_contained_step(spark):
-        judged = materialize(staging.judge_rows(raw))
+        judged = staging.judge_extracts(raw)
         staged, refused = staging.accepted(judged), staging.refused_rows(judged)
         release = workspace.store.publish({STAGED_TABLE: staged, QUARANTINE_TABLE: refused})
     return release.read(STAGED_TABLE)
@@ -100,7 +100,7 @@ def build_crime_fact(spark: SparkSession, data_dir: str, store_dir: str | None =
     workspace = Workspace(spark, data_dir, store_dir)
     raw, draft = workspace.raw_reports(), workspace.store.draft()
     with self_contained_step(spark):
-        judged = materialize(staging.judge_rows(raw))
+        judged = staging.judge_extracts(raw)
         facts, refused = clean_reports(staging.accepted(judged)), staging.refused_rows(judged)
         draft.write_all({STAGED_FACT_TABLE: facts, QUARANTINE_TABLE: refused})
     stored = draft.read(STAGED_FACT_TABLE)

@@ -54,3 +54,18 @@ def test_renumbering_shuffles_no_whole_facts_and_keeps_files_in_key_order(
     for name in renumbered.inputFiles():
         keys = pq.read_table(name)["crime_key"].to_pylist()
         assert keys == sorted(keys)
+
+
+def test_a_weekly_merge_shuffles_and_copies_only_the_raw_rows_in_doubt(
+    spark, tmp_path, bytes_shuffled, bytes_written
+):
+    extract = bulky_reports("status_desc")
+    archive, recent = extract[:500], extract[500:]
+    refreshed = [*recent[2:], report(501, vict_age="31"), report(REPORTS), report(0), archive[1]]
+    data_dir = write_inputs(
+        tmp_path, reports_archive=archive, reports_recent=recent, reports_refreshed=refreshed
+    )
+    merged = jobs.merge_weekly_extract(spark, data_dir)
+    assert bytes_shuffled() + bytes_written() < ONE_COPY / 2
+    kept = [(key, 1) for key in range(REPORTS) if key not in (0, 500, 501)]
+    assert_rows(merged.select("crime_key", "load_no"), [*kept, (501, 2), (REPORTS, 2)])
